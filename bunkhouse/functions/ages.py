@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 def age_in_years(birthday: Column, as_of: date) -> Column:
     """Completed years at the midnight that starts `as_of`, truncated toward zero.
 
-    Both moments are read as the number `yyyymmdd`, and a birthday later than midnight gets half
-    a day on top. Their difference then compares calendar fields, so a 29 February birthday has
-    passed on 1 March, and no time zone is involved.
+    Calendar fields are compared, not elapsed time. So a 29 February birthday has passed on
+    1 March, and no time zone is involved.
     """
+    return years_since(birth_stamp(birthday), as_of)
+
+
+def birth_stamp(birthday: Column) -> Column:
+    """A birthday as the number `yyyymmdd`, plus a half if it is later than midnight."""
     day = birthday.cast("date")
     past_midnight = F.when(birthday > day.cast("timestamp_ntz"), 0.5).otherwise(0.0)
-    born = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day) + past_midnight
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day) + past_midnight
+
+
+def years_since(stamp: Column, as_of: date) -> Column:
+    """`age_in_years` from a `birth_stamp`, which is cheap to repeat for many dates."""
     moment = as_of.year * 10_000 + as_of.month * 100 + as_of.day
-    return ((moment - born) / 10_000).cast("bigint")
+    return ((moment - stamp) / 10_000).cast("bigint")
 
 
 def round_to_integer(value: Column) -> Column:
-    """The nearest integer, with halves going away from zero."""
-    return F.round(value).cast("bigint")
+    """The nearest integer, halves away from zero. `round` would take every value through a decimal."""
+    return (value + F.signum(value) / 2).cast("bigint")

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 # Spark's casts also take padding, a plus sign, a bare year or a zone, so a pattern guards them.
 _INTEGER = r"\A-?[0-9]+\z"
-_DATETIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?\z"
+_DATETIME = r"""(?x) \A
+    (?= [1-9] | 0999-12-31.23:59:59\.[5-9] )  # rounds to the year 1000 or later
+    (?! 9999-12-31.23:59:59\.[5-9] )          # but not to the year 10000
+    \d\d\d\d-\d\d-\d\d
+    (?: [T\ ] \d\d:\d\d:\d\d (?: \.\d{1,6} )? )? \z"""
 _WHOLE_SECONDS = len("yyyy-mm-ddThh:mm:ss")
 
 
@@ -29,5 +33,4 @@ def to_datetime(text: Column) -> Column:
     whole = F.substring(text, 1, _WHOLE_SECONDS).try_cast("timestamp_ntz")
     tenths = F.substring(text, _WHOLE_SECONDS + 2, 1)
     carry = F.when(tenths >= "5", F.expr("INTERVAL 1 SECOND")).otherwise(F.expr("INTERVAL 0 SECOND"))
-    moment = whole + carry
-    return F.when(F.year(moment).between(1000, 9999) & text.rlike(_DATETIME), moment)
+    return F.when(text.rlike(_DATETIME), whole + carry)

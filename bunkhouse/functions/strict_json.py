@@ -1,6 +1,7 @@
 """`from_json` held to the JSON standard."""
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_SEAL = token_hex(8)
 
 
 def parse_objects(text: Column, fields: Sequence[str] | None = None) -> Column:
@@ -19,20 +21,18 @@ def parse_objects(text: Column, fields: Sequence[str] | None = None) -> Column:
     are text: a string's content, or the JSON text of anything else.
 
     Left alone, `from_json` takes a lone object for an array and ignores whatever follows the
-    first value. So the text is parsed between two seals made from its own hash, which it cannot
-    imitate: it is one whole value just when it comes back as the only thing between them.
+    first value. So the text is parsed inside a list that ends with a random seal, which no input
+    can imitate: it is one whole value just when the seal comes back in second place.
     """
     element = f"struct<{', '.join(f'`{name}`: string' for name in fields)}>" if fields else "map<string, string>"
     seal_field = fields[0] if fields else "seal"
-    digest = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit(f'[{{"{seal_field}":"'), digest, F.lit('"}]'))
-    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]}"))
-    parsed = F.from_json(sealed, f"parts array<array<{element}>>, fault string", _OPTIONS)
+    before, after = f'{{"{_SEAL}":[', f',[{{"{seal_field}":"{_SEAL}"}}]]}}'
+    sealed = F.concat(F.lit(before), F.try_validate_utf8(text), F.lit(after))
+    parsed = F.from_json(sealed, f"`{_SEAL}` array<array<{element}>>, fault string", _OPTIONS)
 
     def unseal(result: Column) -> Column:
-        before, objects, after = (F.get(result["parts"], place) for place in range(3))
-        intact = (F.get(before, 0)[seal_field] == digest) & (F.get(after, 0)[seal_field] == digest)
-        return F.when(result["fault"].isNull() & intact & F.forall(objects, F.isnotnull), objects)
+        objects, seal = F.get(result[_SEAL], 0), F.get(F.get(result[_SEAL], 1), 0)[seal_field]
+        return F.when(F.isnull(result["fault"]) & (seal == _SEAL) & F.forall(objects, F.isnotnull), objects)
 
     # Passing the result through a lambda lets it be used several times but parsed only once.
     return F.transform(F.array(parsed), unseal)[0]

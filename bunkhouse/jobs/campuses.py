@@ -38,6 +38,7 @@ def load_campuses(deliveries: DataFrame, prefix: str, warehouse: str | None = No
     """
     spark = deliveries.sparkSession
     deliveries = deliveries.where("campus IS NOT NULL")
+    # Only the names are collected: each becomes an entry in the catalog.
     campuses = sorted(row.campus for row in deliveries.select("campus").distinct().collect())
     if not campuses:
         return {}

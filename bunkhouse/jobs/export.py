@@ -1,4 +1,4 @@
-"""Running reports and writing them as one document."""
+"""Running reports and writing them as one document or as folders."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.plans.reports import REPORTS, check_request, select_reports
 from bunkhouse.sinks.documents import layout_of, read_document, write_document
+from bunkhouse.sinks.folders import write_folder
 from bunkhouse.storage.scratch import materialize, released
 
 # The columns of all reports together. XML has only text, and writes a null measure as `None`.
@@ -35,6 +36,21 @@ def export_reports(
         return write_document(spark, sections, folder, output_format)
 
 
+def export_report_folders(
+    statistics: DataFrame,
+    folder: str,
+    output_format: str,
+    reports: Sequence[str] = tuple(REPORTS),
+    limits: Mapping[str, int] | None = None,
+) -> list[str]:
+    """Like `export_reports`, but each report becomes the folder `<folder>/<report>`, of any size."""
+    layout_of(output_format)
+    check_request(reports, limits or {})
+    with released(statistics.sparkSession):
+        sections = select_reports(materialize(statistics), reports, limits or {})
+        return [write_folder(rows, folder, name, output_format) for name, rows in sections.items()]
+
+
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """One row per report row in an exported document, with the columns of all four reports."""
     return read_document(spark, path, _ROW_COLUMNS.format("string" if path.endswith(".xml") else "bigint"))

@@ -26,7 +26,7 @@ class RoomSummary:
     def refresh(self) -> None:
         """Merge in the rooms and students added since the last refresh.
 
-        The first refresh, and one after a removal or a compaction, summarises the tables afresh.
+        The first refresh, and one after a removal, summarises the tables afresh.
         """
         database = self._database
         covered, latest = self._table.rows.last_batch(), database.last_batch()
@@ -46,6 +46,10 @@ class RoomSummary:
         action = f"if(batch = {self._table.rows.last_batch()}, merge_action, 'unchanged') AS merge_action"
         return measures(self._table.read(), action)
 
+    def compact(self) -> None:
+        """Drop the rows that later refreshes have replaced."""
+        self._table.compact()
+
 
 def _merge(before: DataFrame, new_rooms: DataFrame, gains: DataFrame) -> DataFrame:
     parts = before.unionByName(new_rooms, allowMissingColumns=True).unionByName(gains, allowMissingColumns=True)

@@ -44,7 +44,7 @@ def has_bad_value(records: DataFrame, spec: TableSpec) -> Column:
 
 def has_null_field(spec: TableSpec) -> Column:
     """Whether a record lacks a required field."""
-    return reduce(or_, map(F.isnull, spec.field_names))
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in spec.field_names))
 
 
 def coerce(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -61,9 +61,8 @@ def drop_incomplete(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def keep_with_parent(children: DataFrame, foreign_key: str, parents: DataFrame, key: str = "id") -> DataFrame:
     """The children whose foreign key names one of the parents."""
-    return children.join(parents.select(F.col(key).alias(foreign_key)), foreign_key, "left_semi").select(
-        *children.columns
-    )
+    parent_keys = parents.select(F.col(key).alias(foreign_key))
+    return children.join(parent_keys, foreign_key, "left_semi").select(*children.columns)
 
 
 def first_per_key(records: DataFrame, key: Sequence[str], order: Column | str, *totals: Column) -> DataFrame:

@@ -1,53 +1,74 @@
 """The two age reports for many dates in one pass over the students."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.ages import age_in_years, round_to_integer
+from bunkhouse.functions.ages import birth_stamp, round_to_integer, years_since
+from bunkhouse.operators.shortlist import SortOrder, shortlist
 from bunkhouse.plans.reports import room_labels
 
 
+@dataclass(frozen=True)
+class _TopList:
+    """One report on one date."""
+
+    as_of: date
+    report: str
+    length: int
+    largest_first: bool
+
+    @property
+    def column(self) -> str:
+        return f"{self.report}_{self.as_of:%Y%m%d}"
+
+    @property
+    def order(self) -> SortOrder:
+        return [(self.column, "descending" if self.largest_first else "ascending"), ("room_id", "ascending")]
+
+    @property
+    def entry(self) -> str:
+        """A room's entry for this list, as a SQL struct."""
+        return (
+            f"struct(DATE '{self.as_of}' AS as_of, '{self.report}' AS report, {self.length:d} AS length, "
+            f"{self.column} AS measure, {-1 if self.largest_first else 1} * {self.column} AS rank_by)"
+        )
+
+
 def age_reports_by_date(
     rooms: DataFrame, students: DataFrame, dates: Sequence[date], youngest: int = 6, widest: int = 5
 ) -> DataFrame:
     """For each date, the `youngest` rooms by average age and the `widest` by age difference.
 
     The shuffle carries one row per room: a mean age for each date, and the first and last
-    birthday, which give the age difference on any date. Each task then passes on only its own
-    best rooms for each date and report.
+    birthday, which give the age difference on any date.
     """
-    dates = sorted(set(dates))
-    means = (F.avg(age_in_years(F.col("birthday"), day)).alias(f"mean_{day:%Y%m%d}") for day in dates)
-    totals = students.groupBy(F.expr("room AS room_id")).agg(
-        F.expr("min(birthday) AS first_born"), F.expr("max(birthday) AS last_born"), *means
+    if not dates:
+        raise ValueError("A backfill needs at least one date")
+    born = F.col("born")
+    measures = {}
+    for day in dates:
+        average = round_to_integer(F.avg(years_since(born, day)))
+        spread = years_since(F.min(born), day) - years_since(F.max(born), day)
+        measures[_TopList(day, "by_minimal_average_age", youngest, largest_first=False)] = average
+        measures[_TopList(day, "by_age_difference", widest, largest_first=True)] = spread
+
+    totals = (
+        students.select(F.expr("room AS room_id"), birth_stamp(F.col("birthday")).alias("born"))
+        .groupBy("room_id")
+        .agg(*(measure.alias(top.column) for top, measure in measures.items()))
     )
-    entries = (
-        room_labels(rooms)
-        .join(totals, "room_id", "left")
-        .select("room_id", "room_name", F.inline(F.array(*map(_measures_on, dates))))
-        .selectExpr(
-            "as_of",
-            "room_id",
-            "room_name",
-            f"""inline(array(
-                named_struct('report', 'by_minimal_average_age', 'measure', average, 'rank_by', average,
-                             'places', if(average IS NULL, 0, {youngest:d})),
-                named_struct('report', 'by_age_difference', 'measure', spread, 'rank_by', -spread,
-                             'places', {widest:d})))""",
-        )
+    contenders = shortlist(
+        room_labels(rooms).join(totals, "room_id", "left"), [top.order for top in measures], max(youngest, widest)
     )
     best_first = Window.partitionBy("as_of", "report").orderBy(F.asc_nulls_last("rank_by"), "room_id")
     return (
-        entries.withColumn("row_pos", F.row_number().over(best_first))
-        .where(f"row_pos <= {max(youngest, widest):d} AND row_pos <= places")
-        .selectExpr("as_of", "report", "CAST(row_pos AS bigint) AS row_pos", "room_id", "room_name", "measure")
+        contenders.selectExpr("room_id", "room_name", f"inline(array({', '.join(top.entry for top in measures)}))")
+        .where("measure IS NOT NULL OR report = 'by_age_difference'")
+        .withColumn("row_pos", F.row_number().over(best_first).cast("bigint"))
+        .where("row_pos <= length")
+        .select("as_of", "report", "row_pos", "room_id", "room_name", "measure")
     )
-
-
-def _measures_on(day: date) -> Column:
-    spread = age_in_years(F.col("first_born"), day) - age_in_years(F.col("last_born"), day)
-    average = round_to_integer(F.col(f"mean_{day:%Y%m%d}"))
-    return F.struct(F.lit(day).alias("as_of"), average.alias("average"), spread.alias("spread"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.operators.joins import totals_to_join
 from bunkhouse.operators.running import running_totals
 from bunkhouse.plans.intake import DeliveryIntake
 from bunkhouse.plans.loading import additions
@@ -31,7 +32,7 @@ def occupancy_history(intake: DeliveryIntake, rooms: DataFrame, students: DataFr
     _, added_students = additions(intake, rooms, students)
     arrivals = added_students.groupBy("room", "delivery_id").agg(F.expr("count(*) AS students_added"))
     so_far = running_totals(arrivals, ["delivery_id"], {"arrived": F.col("students_added")}, within=["room"])
-    at_start = students.groupBy("room").agg(F.expr("count(*) AS at_start"))
+    at_start = totals_to_join(students, ["room"], F.expr("count(*) AS at_start"))
     return so_far.join(at_start, "room", "left").selectExpr(
         "room AS room_id", "delivery_id", "students_added", "arrived + coalesce(at_start, 0) AS number_of_students"
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.constraints import coerce, has_bad_value
+from bunkhouse.operators.constraints import coerce, drop_incomplete, has_bad_value
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.sources.deliveries import records_in_files, records_in_table
 from bunkhouse.sources.json_arrays import MALFORMED, MISSING
@@ -21,9 +21,9 @@ PARTNER_REFUSED = "partner_refused"
 class Intake:
     """The checked input of one load.
 
-    `rooms` and `students` hold the typed fields, the `file_id`, the record's `turn` in the input,
-    and its origin as a `delivery_id` or a `seq`. `refused` has the `table_name`, `file_id` and
-    `reason` of each file that adds nothing. There are at most `size` records.
+    `rooms` and `students` hold the complete records: their typed fields, their `file_id`, their
+    `turn` in the input, and their origin as a `delivery_id` or a `seq`. There are at most `size`
+    of them. `refused` has the `table_name`, `file_id` and `reason` of each file that adds nothing.
     """
 
     rooms: DataFrame
@@ -45,12 +45,17 @@ class DeliveryIntake(Intake):
 
 
 def feed_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """The records of a feed with typed fields, taking their turns by `seq`. A bad value becomes null."""
-    return coerce(feed, spec).selectExpr(
+    """The complete records of a feed with typed fields, taking their turns by `seq`. A bad value becomes null."""
+    return coerce(drop_incomplete(feed, spec), spec).selectExpr(
         "file_id", "seq AS turn", "CAST(NULL AS bigint) AS delivery_id", "seq", *spec.field_names
     )
 
 
+def valid_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The `feed_records` without a bad value, for loads in which such a value costs only its own record."""
+    return drop_incomplete(feed_records(feed, spec), spec)
+
+
 def check_feeds(room_records: DataFrame, student_records: DataFrame) -> Intake:
     """Check two feeds as one large run. A file with a bad value in any record is refused."""
 
@@ -98,7 +103,7 @@ def check_deliveries(rooms: DataFrame, students: DataFrame, scope: Sequence[str]
     records, size = materialize_counted(tagged[0].unionByName(tagged[1], allowMissingColumns=True))
 
     def in_turn(spec: TableSpec) -> DataFrame:
-        return records.where(f"table_name = '{spec.name}' AND pos IS NOT NULL").selectExpr(
+        return drop_incomplete(records.where(f"table_name = '{spec.name}'"), spec).selectExpr(
             *scope,
             "delivery_id AS file_id",
             "delivery_id * 1000000000000000BD + pos AS turn",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.constraints import coerce, first_per_key
+from bunkhouse.operators.joins import totals_to_join
 from bunkhouse.plans.loading import with_name_key
 from bunkhouse.schema import STUDENTS
 from bunkhouse.storage.scratch import materialize, materialize_counted
@@ -22,9 +23,9 @@ _DECOY_POOL = 1000
 def link_students(student_records: DataFrame, students: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """One row per record with a new id that is probably a stored student, with the likeliest of them.
 
-    The two have the same birthday, and names that differ by a slip: a letter dropped, added,
-    changed or moved. `edit_distance` is 0 where the names differ at most in case and accents. A
-    person who is stored under several ids is named by the lowest.
+    The two have the same birthday, and names that differ by a slip: a letter dropped, added or
+    changed, or two neighbours swapped. `edit_distance` is 0 where the names differ at most in case
+    and accents. A person who is stored under several ids is named by the lowest.
     """
     named = coerce(student_records, STUDENTS).where("id IS NOT NULL AND trim(name) != '' AND birthday IS NOT NULL")
     records, size = materialize_counted(
@@ -60,20 +61,19 @@ def _with_decoys(people: DataFrame, size: int) -> DataFrame:
 
 
 def _resemblances(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pair people who have the same birthday and, after each drops at most one letter, the same name.
+    """Pair the people who have the same birthday and names that are at most one slip apart.
 
-    Copies of a person are merged first, and a shortened name is shared only by names that are a
-    slip apart. So a birthday or a name that very many people have never pairs them all.
+    Such names are equal once each drops at most one letter, from the same or a neighbouring
+    place. Copies of a person are merged first, and only near-identical names share a shortened
+    form, so a birthday or a name that very many people have never pairs them all.
     """
     incoming = materialize(incoming)
-    stored = materialize(first_per_key(_with_an_end_of(stored, incoming), _PERSON, "stored_id"))
-    theirs = _shortened(stored).selectExpr(
-        "birthday", "shortened", "stored_id", "stored_name", "name_key AS stored_key", "sex AS stored_sex"
-    )
+    stored = materialize(first_per_key(_sharing_a_half(stored, incoming), _PERSON, "stored_id"))
+    ours = _shortened(_sharing_a_half(incoming, stored).distinct())
+    theirs = _shortened(stored).withColumnsRenamed({"name_key": "stored_key", "sex": "stored_sex", "gap": "stored_gap"})
+    pairs = ours.join(theirs, ["birthday", "shortened"]).where("(abs(gap - stored_gap) > 1) IS NOT TRUE")
     return (
-        _shortened(_with_an_end_of(incoming, stored).distinct())
-        .join(theirs, ["birthday", "shortened"])
-        .drop("shortened")
+        pairs.drop("shortened", "gap", "stored_gap")
         .distinct()
         .selectExpr(
             *_PERSON,
@@ -86,12 +86,23 @@ def _resemblances(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _with_an_end_of(people: DataFrame, others: DataFrame) -> DataFrame:
-    return people.join(others.select("birthday").distinct(), "birthday", "left_semi")
+def _sharing_a_half(people: DataFrame, others: DataFrame) -> DataFrame:
+    """The people who can have a match among the `others`, some of them more than once.
+
+    A slip leaves one half of a name intact, so this cheap test loses no match. The halves are
+    also cut for a partner whose name is one letter shorter.
+    """
+    lengths = ("(length(name_key) - 1) div 2", "(length(name_key) - 2) div 2")
+    halves = (f"xxhash64(birthday, {side}(name_key, {length}))" for side in ("left", "right") for length in lengths)
+    half = f"explode(array_distinct(array({', '.join(halves)}))) AS half"
+    known = totals_to_join(others.selectExpr(half), ["half"], F.count("half"))
+    return people.selectExpr("*", half).join(known, "half", "left_semi").drop("half")
 
 
 def _shortened(people: DataFrame) -> DataFrame:
-    """Each person once for their whole name and once for each way to drop a letter of it."""
+    """Each person once for each letter dropped at `gap`, and once with the whole name and a null gap."""
     return people.selectExpr("*", "explode(sequence(0, length(name_key))) AS gap").selectExpr(
-        *people.columns, "concat(left(name_key, gap), substring(name_key, gap + 2)) AS shortened"
+        *people.columns,
+        "concat(left(name_key, gap), substring(name_key, gap + 2)) AS shortened",
+        "nullif(gap, length(name_key)) AS gap",
     )

@@ -3,9 +3,9 @@
 The outcome is that of inserting the records one at a time and skipping each that breaks a
 constraint. A skipped record claims no key, so unusable records go before duplicates are resolved.
 
-`records` are typed and have a `turn`, as in an `Intake`. `size` is an upper bound on their number;
-given that, a small load never shuffles the stored tables. Keys count only within the `scope`
-columns, which lets one plan serve many databases.
+`records` are complete, typed and have a `turn`, as an `Intake` accepts them. `size` is an upper
+bound on their number; given that, a small load never shuffles the stored tables. Keys count only
+within the `scope` columns, which lets one plan serve many databases.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.names import name_key
-from bunkhouse.operators.constraints import drop_incomplete, first_per_key
+from bunkhouse.operators.constraints import first_per_key
 from bunkhouse.operators.first_wins import first_wins
 from bunkhouse.operators.joins import look_up
 from bunkhouse.plans.intake import Intake
@@ -32,9 +32,9 @@ def new_rooms(records: DataFrame, rooms: DataFrame, size: int | None = None, sco
     """The complete records whose id and name are both still free at their turn."""
     keys = [[*scope, *key] for key in ROOM_KEYS]
     stored = with_name_key(rooms)
-    free = complete = with_name_key(drop_incomplete(records, ROOMS))
+    free = keyed = with_name_key(records)
     for key in keys:
-        free = free.join(look_up(stored.select(*key), complete.select(*key), size), key, "left_anti")
+        free = free.join(look_up(stored.select(*key), keyed.select(*key), size), key, "left_anti")
     return first_wins(free, keys, "turn").select(*records.columns)
 
 
@@ -46,11 +46,10 @@ def new_students(
     `rooms` has each room's `id` and `since`, the delivery from which it takes students, or null
     for a room that was there before them all.
     """
-    complete = drop_incomplete(records, STUDENTS)
     room_key, student_key = [*scope, "room"], [*scope, "id"]
-    homes = look_up(rooms.selectExpr(*scope, "id AS room", "since"), complete.select(*room_key), size)
-    housed = complete.join(homes, room_key).where("(since > delivery_id) IS NOT TRUE").drop("since")
-    taken = look_up(students.select(*student_key), complete.select(*student_key), size)
+    homes = look_up(rooms.selectExpr(*scope, "id AS room", "since"), records.select(*room_key), size)
+    housed = records.join(homes, room_key).where("(since > delivery_id) IS NOT TRUE").drop("since")
+    taken = look_up(students.select(*student_key), records.select(*student_key), size)
     return first_per_key(housed, student_key, "turn").join(taken, student_key, "left_anti").select(*records.columns)
 
 

@@ -37,6 +37,6 @@ def room_profiles(statistics: DataFrame, kinds: int = 6, restarts: int = 4) -> D
         for feature, (mean, spread) in zip(_FEATURES, moments)
     )
     points = rooms.withColumn("features", array_to_vector(F.array(*scaled)))
-    runs = (KMeans(k=kinds, seed=seed, tol=0.01, predictionCol="profile") for seed in range(restarts))
+    runs = (KMeans(k=kinds, seed=seed, tol=0.01, solver="row", predictionCol="profile") for seed in range(restarts))
     models = run_together(rooms.sparkSession, *(partial(run.fit, points) for run in runs))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -6,7 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.schema import ROOMS, STUDENTS
-from bunkhouse.sources.tables import read_table
+from bunkhouse.session import run_together
+from bunkhouse.sources.tables import read_tables
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.scratch import unused_path
 
@@ -27,8 +28,8 @@ def empty_database(spark: SparkSession) -> Database:
 def working_copy(spark: SparkSession, data_dir: str) -> Database:
     """A new database that starts with the rooms and students of `data_dir`."""
     database = empty_database(spark)
-    database.add_rooms(read_table(spark, data_dir, "rooms"))
-    database.add_students(read_table(spark, data_dir, "students"))
+    rooms, students = read_tables(spark, data_dir, "rooms", "students")
+    run_together(spark, lambda: database.room_rows.append(rooms, 1), lambda: database.student_rows.append(students, 2))
     return database
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these settings. Crowded join keys rely on the two adaptive ones,
-# which are also Spark's defaults.
+# Results never depend on these settings.
 SETTINGS = {
+    # Joins on a crowded key are split at run time. These two are also Spark's defaults.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load has more generated classes than the default cache holds, and a stream repeats them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,7 +32,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

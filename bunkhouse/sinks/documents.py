@@ -137,6 +137,7 @@ def read_document(spark: SparkSession, path: str, columns: str) -> DataFrame:
     heading = rf"\Q{layout.before_name}\E(\w+)\Q{layout.after_name}\E"
     lines = read_numbered_lines(spark, path)
 
+    # One line per report names it, and its rows follow on consecutive lines.
     named = lines.select("line_no", F.regexp_extract("line", lead + heading, 1).alias("name")).where("name != ''")
     report = F.lit(None).cast("struct<report_pos: int, report: string, row_pos: bigint>")
     for place, (first_line, name) in enumerate(sorted(named.collect()), 1):

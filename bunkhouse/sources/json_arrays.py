@@ -21,6 +21,7 @@ MISSING = "missing_file"
 MALFORMED = "malformed_file"
 
 _MALFORMED_LOGGED = 10
+_TASK_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,10 @@ def read_texts(files: NumberedFiles) -> DataFrame:
     reader = files.spark.read.format("binaryFile")
     if files.is_folder:
         reader = reader.option("pathGlobFilter", "*.json")
-    texts = reader.load(files.path).select(
-        files.file_id(F.col("path")).alias("file_id"), F.col("content").cast("string").alias("text")
-    )
+    # Spark gives a task only a few dozen small files, so tasks are merged until they have enough to parse.
+    tasks = max(files.spark.sparkContext.defaultParallelism, files.size() // _TASK_BYTES)
+    scan = reader.load(files.path).coalesce(tasks)
+    texts = scan.select(files.file_id(F.col("path")).alias("file_id"), F.col("content").cast("string").alias("text"))
     # Spark's scans pass over empty files, which must still be reported as malformed.
     listed = files.spark.createDataFrame(pa.table({"file_id": pa.array(files.array_ids, pa.int64())}))
     empty = listed.join(texts.select("file_id"), "file_id", "left_anti")

@@ -7,7 +7,7 @@ from bunkhouse.storage.scratch import materialize
 
 
 def read_numbered_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The `file`, `line_no` from 1 and text of each `line` in the files at `path` that match `pattern`.
+    """The `file` name, `line_no` from 1 and text of each `line` in a file, or a folder's files that match `pattern`.
 
     A scan gives consecutive ids to the lines of a split. Adding the lengths of the file's earlier
     splits turns them into line numbers, so no task ever sees more of a file than one split.
@@ -16,7 +16,7 @@ def read_numbered_lines(spark: SparkSession, path: str, pattern: str = "*") -> D
     # The ids depend on how splits are packed into tasks, so they are fixed before being used twice.
     lines = materialize(
         scan.selectExpr(
-            "_metadata.file_path AS file",
+            "_metadata.file_name AS file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS scan_id",
             "value AS line",

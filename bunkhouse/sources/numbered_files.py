@@ -24,6 +24,10 @@ class NumberedFiles:
     array_ids: list[int]
     line_ids: list[int]
 
+    def size(self) -> int:
+        """The bytes in all the files."""
+        return FileSystem(self.spark, self.path).size(self.path)
+
     def file_id(self, file_path: Column) -> Column:
         """The number of the file at `file_path`."""
         return (F.regexp_extract(file_path, _NUMBERED, 1) if self.is_folder else F.lit(0)).cast("bigint")

@@ -3,12 +3,13 @@
 import logging
 import re
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.storage.files import FileSystem
-from bunkhouse.storage.table import Table, sql_string
+from bunkhouse.storage.table import REWRITTEN, Table, sql_string
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,12 @@ def check_name(name: str) -> None:
         raise ValueError(f"A database name has only ASCII letters, digits and underscores, not {name!r}")
 
 
+def _folder_of(spark: SparkSession, name: str, warehouse: str | None) -> str:
+    check_name(name)
+    warehouse = warehouse or spark.conf.get("spark.sql.warehouse.dir")
+    return FileSystem(spark, warehouse).absolute(f"{warehouse}/{name.lower()}.db")
+
+
 class Database:
     """The database `name` in the folder `warehouse`, created with its tables if it is absent.
 
@@ -34,11 +41,10 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, name: str, warehouse: str | None = None):
-        check_name(name)
         self.spark = spark
         self.name = name.lower()
-        self.warehouse = warehouse or spark.conf.get("spark.sql.warehouse.dir")
-        self.folder = FileSystem(spark, self.warehouse).absolute(f"{self.warehouse}/{self.name}.db")
+        self.folder = _folder_of(spark, name, warehouse)
+        self.warehouse = self.folder.rpartition("/")[0]
         self._create_namespace()
         self.room_rows = self.table("room_rows", f"{ROOMS.columns}, {_ORIGIN}")
         self.student_rows = self.table("student_rows", f"{STUDENTS.columns}, {_ORIGIN}")
@@ -47,6 +53,14 @@ class Database:
         self._create_view(STUDENTS, self.student_rows, "room")
         log.info("Opened database %s at %s", self.name, self.folder)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str, warehouse: str | None = None) -> "Database":
+        """Open a database that must be there already, so that a mistyped name is an error."""
+        folder = _folder_of(spark, name, warehouse)
+        if not FileSystem(spark, folder).exists(folder):
+            raise FileNotFoundError(f"No database at {folder}")
+        return cls(spark, name, warehouse)
+
     def table(self, name: str, columns: str) -> Table:
         """A further table in this database, such as a summary, created if it is absent."""
         return Table(self.spark, f"`{self.name}`.`{name}`", f"{self.folder}/{name}", columns)
@@ -85,13 +99,12 @@ class Database:
 
         Readers see the same rows before, after and between the steps, so a stop does no harm.
         """
-        number = self.last_batch() + 1
-        self.student_rows.replace(self.students(), number)
-        self.room_rows.replace(self.rooms(), number)
-        self.room_removals.replace(self.room_removals.read().limit(0), number, "applied")
+        self.student_rows.rewrite(self.students())
+        self.room_rows.rewrite(self.rooms())
+        self.room_removals.rewrite(self.room_removals.read().limit(0))
 
     def _current(self, table: Table, room: str) -> DataFrame:
-        if all(batch.label == "applied" for batch in self.room_removals.batches()):
+        if all(batch.label == REWRITTEN for batch in self.room_removals.batches()):
             return table.read()
         rows = _NOT_REMOVED.format(rows="{rows}", removals="{removals}", room=room)
         return self.spark.sql(f"SELECT * FROM {rows}", rows=table.read(), removals=self.room_removals.read())
@@ -99,7 +112,7 @@ class Database:
     def _create_namespace(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {sql_string(self.folder)}")
         location = self.spark.catalog.getDatabase(f"`{self.name}`").locationUri
-        if location != self.folder:
+        if self.folder not in (location, unquote(location)):
             raise ValueError(f"The catalog already has a database {self.name} at {location}")
 
     def _create_view(self, spec: TableSpec, table: Table, room: str) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _CONCAT = "fs.capability.paths.concat"
@@ -14,9 +14,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = self._hadoop.fs.Path
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._store = self._path(location).getFileSystem(self._settings)
 
     def absolute(self, path: str) -> str:
@@ -34,12 +33,12 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without the hidden ones that Spark also skips."""
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._store.listStatus(self._path(folder)))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._store.listStatus(self._path(folder)))
         if not paths:
             return []
         # The listing crosses from the JVM as the single string `{path,path,...}`, not in a call per file.
         parent = paths[0].toString().rpartition("/")[0]
-        listing = self._gateway.jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -55,9 +54,9 @@ class FileSystem:
 
     def replace_file(self, source: str, target: str) -> None:
         """Move a finished file into the place of its earlier version, if there is one."""
-        choices = getattr(self._hadoop.fs, "Options$Rename")
+        choices = self._class("org.apache.hadoop.fs.Options$Rename")
         options = self._array(choices, [choices.OVERWRITE])
-        context = self._hadoop.fs.FileContext.getFileContext(self._store.getUri(), self._settings)
+        context = self._class("org.apache.hadoop.fs.FileContext").getFileContext(self._store.getUri(), self._settings)
         context.rename(self._path(source), self._path(target), options)
 
     def join(self, pieces: Sequence[str | bytes], target: str) -> None:
@@ -90,7 +89,7 @@ class FileSystem:
         self._store.concat(self._path(target), self._array(self._path, [self._path(path) for path in siblings]))
 
     def _copy(self, pieces: Sequence[str | bytes], target: str) -> None:
-        copy_bytes = self._hadoop.io.IOUtils.copyBytes
+        copy_bytes = self._class("org.apache.hadoop.io.IOUtils").copyBytes
         output = self._store.create(self._path(target), False)
         try:
             for piece in pieces:
@@ -105,7 +104,10 @@ class FileSystem:
         finally:
             output.close()
 
-    def _array(self, java_class: JavaObject, items: Sequence[JavaObject]) -> JavaObject:
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, name)
+
+    def _array(self, java_class: JavaClass, items: Sequence[JavaObject]) -> JavaObject:
         array = self._gateway.new_array(java_class, len(items))
         for place, item in enumerate(items):
             array[place] = item

@@ -34,4 +34,4 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table without the rows that newer ones have replaced."""
-        self.rows.replace(self.read(), self.rows.last_batch())
+        self.rows.rewrite(self.read())

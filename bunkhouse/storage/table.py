@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from bunkhouse.operators.constraints import project
 from bunkhouse.storage.files import FileSystem
 
+REWRITTEN = "rewritten"
+
 
 def sql_string(text: str) -> str:
     """`text` as a SQL literal."""
@@ -59,7 +61,8 @@ class Table:
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows stored now, or only those written after a given batch. Later writes don't show."""
-        return self._scan([batch.path for batch in self.batches() if batch.number > after])
+        rows = self._scan([batch.path for batch in self.batches() if batch.number > after])
+        return rows.where(f"batch > {after:d}") if after else rows
 
     def append(self, rows: DataFrame, number: int | None = None, label: str = "") -> DataFrame:
         """Add `rows` as one batch and return them as stored.
@@ -82,13 +85,15 @@ class Table:
         return batch
 
     def replace(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
-        """Make `rows` the whole table. The earlier version stays on disk for running readers."""
-        number = number or self.last_batch() + 1
-        staging = self._staging()
-        self.conform(rows, number).write.parquet(f"{staging}/{number:010d}-{label}")
-        version = self._version(int(self._versions()[-1].rpartition("/v")[2]) + 1)
-        self._files.rename(staging, version)
-        self._point_at(version)
+        """Like `append`, but `rows` become the whole table. The earlier version stays on disk for running readers."""
+        if not self.labelled(label):
+            number = number or self.last_batch() + 1
+            self._add_version(self.conform(rows, number), number, label)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Keep only `rows`, which were read from this table, in new files but under their old batch numbers."""
+        if self.batches():
+            self._add_version(project(rows, self._schema), self.last_batch(), REWRITTEN)
 
     def labelled(self, label: str) -> Batch | None:
         """The write that was made under `label`, even if a later version has replaced it."""
@@ -112,6 +117,13 @@ class Table:
     def _staging(self) -> str:
         return f"{self._folder}/_writing-{uuid4().hex}"
 
+    def _add_version(self, rows: DataFrame, number: int, label: str) -> None:
+        staging = self._staging()
+        rows.write.parquet(f"{staging}/{number:010d}-{label}")
+        version = self._version(int(self._versions()[-1].rpartition("/v")[2]) + 1)
+        self._files.rename(staging, version)
+        self._point_at(version)
+
     def _point_at(self, version: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(version)}")
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bunkhouse.jobs.export import export_reports
 from bunkhouse.jobs.load import load, rooms_on_offer
 from bunkhouse.jobs.summary import RoomSummary
-from bunkhouse.plans.intake import check_delivery_table, feed_records
+from bunkhouse.plans.intake import check_delivery_table, valid_records
 from bunkhouse.plans.loading import new_rooms, new_students
 from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.sinks.documents import layout_of
@@ -48,7 +48,7 @@ def start_room_load(database: Database, room_records: DataFrame, every: str | No
     """Append the rooms of a feed as they arrive. A bad value costs only its own record."""
 
     def step(batch: DataFrame, label: str) -> None:
-        database.add_rooms(new_rooms(feed_records(batch, ROOMS), database.rooms(), batch.count()), label)
+        database.add_rooms(new_rooms(valid_records(batch, ROOMS), database.rooms(), batch.count()), label)
 
     return for_each_batch(database, "room_load", room_records, step, every)
 
@@ -64,5 +64,5 @@ def start_student_load(database: Database, student_records: DataFrame, every: st
 
 def students_to_add(database: Database, student_records: DataFrame) -> DataFrame:
     """The students that one micro-batch of the feed adds."""
-    records, size = materialize_counted(feed_records(student_records, STUDENTS))
+    records, size = materialize_counted(valid_records(student_records, STUDENTS))
     return new_students(records, rooms_on_offer(database), database.students(), size)

@@ -15,13 +15,13 @@ from bunkhouse.storage.table import Table
 from bunkhouse.streaming.batches import for_each_batch
 
 
-def live_room_statistics(database: Database) -> KeyedTable:
-    """One current row per room, with the measures of the students streamed so far."""
+def live_room_statistics(database: Database, as_of: date) -> KeyedTable:
+    """One current row per room, with the measures of the students streamed so far and their ages on `as_of`."""
     columns = (
         "room_id bigint, room_name string, number_of_students bigint, female_count bigint, male_count bigint, "
         "average_age bigint, age_difference bigint"
     )
-    return KeyedTable(database, "live_room_statistics", "room_id", columns)
+    return KeyedTable(database, f"live_room_statistics_{as_of:%Y%m%d}", "room_id", columns)
 
 
 def start_room_statistics(
@@ -30,10 +30,10 @@ def start_room_statistics(
     """Keep `live_room_statistics` current for the static `rooms` from a stream of `students`.
 
     The stream's state is one row of totals per room, and a micro-batch writes only the rooms that
-    it changed. Those totals hold ages on `as_of`, so another date reads the stream from its start.
+    it changed. Those totals hold ages on `as_of`, so each date has a stream and a table of its own.
     """
-    table = live_room_statistics(database)
-    table.upsert(room_statistics(rooms, database.students().limit(0)), label=f"empty-{as_of}")
+    table = live_room_statistics(database, as_of)
+    table.upsert(room_statistics(rooms, database.students().limit(0)), label="all-empty")
 
     def step(changed: DataFrame, label: str) -> None:
         totals, size = materialize_counted(changed)
