@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.jobs.export import export_report_folders, export_reports
 from bunkhouse.jobs.run import load_and_report
-from bunkhouse.plans.intake import check_files
 from bunkhouse.plans.reports import REPORTS, room_statistics
+from bunkhouse.plans.validation import refused_delivery_files, typed_file_records
 from bunkhouse.session import build_session
 from bunkhouse.sinks.documents import LAYOUTS
+from bunkhouse.sources.deliveries import find_delivery_files
 from bunkhouse.storage.database import Database
 
 
@@ -46,7 +47,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Name the files that a load would refuse, without loading anything."""
-    return _print_refusals(check_files(spark, options.rooms, options.students).refused)
+    records = typed_file_records(*find_delivery_files(spark, options.rooms, options.students))
+    return _print_refusals(refused_delivery_files(records))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -14,7 +14,6 @@ from bunkhouse.jobs.load import rooms_on_offer
 from bunkhouse.plans.intake import check_delivery_table
 from bunkhouse.plans.loading import new_rooms, new_students
 from bunkhouse.plans.reports import occupancy, room_statistics
-from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.session import run_together
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.files import FileSystem
@@ -49,10 +48,10 @@ def load_campuses(deliveries: DataFrame, prefix: str, warehouse: str | None = No
         intake = check_delivery_table(deliveries, _SCOPE)
         intake = replace(intake, refused=materialize(intake.refused))
         _append_apart(databases, intake.refused, lambda database: database.refused_files)
-        rooms = new_rooms(intake.accepted(ROOMS), across(databases, Database.rooms), intake.size, _SCOPE)
+        rooms = new_rooms(intake.accepted_rooms(), across(databases, Database.rooms), intake.size, _SCOPE)
         _append_apart(databases, rooms, lambda database: database.room_rows)
         homes, stored = across(databases, rooms_on_offer), across(databases, Database.students)
-        students = new_students(intake.accepted(STUDENTS), homes, stored, intake.size, _SCOPE)
+        students = new_students(intake.accepted_students(), homes, stored, intake.size, _SCOPE)
         _append_apart(databases, students, lambda database: database.student_rows)
     return databases
 

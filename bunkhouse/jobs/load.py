@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from bunkhouse.plans.intake import Intake
 from bunkhouse.plans.loading import new_rooms, new_students
-from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.scratch import released
 
@@ -51,14 +50,14 @@ def record_refusals(database: Database, intake: Intake, label: str = "") -> Inta
 def store_rooms(database: Database, intake: Intake, label: str = "") -> DataFrame:
     """Append the new rooms and return them."""
     with released(database.spark):
-        added = database.add_rooms(new_rooms(intake.accepted(ROOMS), database.rooms(), intake.size), label)
+        added = database.add_rooms(new_rooms(intake.accepted_rooms(), database.rooms(), intake.size), label)
     log.info("Stored the new rooms in %s", database.name)
     return added
 
 
 def store_students(database: Database, intake: Intake, label: str = "") -> DataFrame:
     """Append the new students and return them. This write, even if empty, marks the load as finished."""
-    students = new_students(intake.accepted(STUDENTS), rooms_on_offer(database), database.students(), intake.size)
+    students = new_students(intake.accepted_students(), rooms_on_offer(database), database.students(), intake.size)
     added = database.add_students(students, label)
     log.info("Stored the new students in %s", database.name)
     return added

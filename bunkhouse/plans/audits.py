@@ -93,8 +93,8 @@ def daily_feed_quality(student_records: DataFrame, rooms: DataFrame) -> DataFram
         F.count_if(has_null_field(STUDENTS)).alias("null_field_count"),
         F.count_if(has_bad_value(records, STUDENTS)).alias("bad_value_count"),
     )
-    judged = by_room.join(rooms.selectExpr("id AS room", "true AS stored"), "room", "left")
-    return add_up_days(judged.withColumn("unknown_room_count", F.expr("if(room IS NULL OR stored, 0, record_count)")))
+    marked = by_room.join(rooms.selectExpr("id AS room", "true AS stored"), "room", "left")
+    return add_up_days(marked.withColumn("unknown_room_count", F.expr("if(room IS NULL OR stored, 0, record_count)")))
 
 
 def add_up_days(counts: DataFrame) -> DataFrame:

@@ -1,21 +1,17 @@
-"""Checking input before a load: typed records in input order, and the files that must add nothing."""
+"""The input of a load in one shape, whether it comes as files, as a table of deliveries or as two feeds."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.constraints import coerce, drop_incomplete, has_bad_value
+from bunkhouse.operators.constraints import coerce, drop_incomplete
+from bunkhouse.plans import validation
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
-from bunkhouse.sources.deliveries import records_in_files, records_in_table
-from bunkhouse.sources.json_arrays import MALFORMED, MISSING
-from bunkhouse.sources.numbered_files import find_files
+from bunkhouse.sources.deliveries import find_delivery_files
 from bunkhouse.storage.scratch import materialize_counted
 
-BAD_VALUE = "bad_value"
-PARTNER_REFUSED = "partner_refused"
-
 
 @dataclass(frozen=True)
 class Intake:
@@ -31,15 +27,20 @@ class Intake:
     refused: DataFrame
     size: int
 
-    def accepted(self, spec: TableSpec) -> DataFrame:
-        """The records for one table whose file is not refused."""
-        refused = self.refused.where(F.col("table_name") == spec.name).select("file_id")
-        return getattr(self, spec.name).join(refused, "file_id", "left_anti")
+    def accepted_rooms(self) -> DataFrame:
+        return self._accepted(self.rooms, ROOMS)
+
+    def accepted_students(self) -> DataFrame:
+        return self._accepted(self.students, STUDENTS)
+
+    def _accepted(self, records: DataFrame, spec: TableSpec) -> DataFrame:
+        refused = self.refused.where(f"table_name = '{spec.name}'").select("file_id")
+        return records.join(refused, "file_id", "left_anti")
 
 
 @dataclass(frozen=True)
 class DeliveryIntake(Intake):
-    """An intake of deliveries, with a row of `verdicts` for each: its `status` and its counts of records."""
+    """An intake of deliveries, with a row of `verdicts` for each."""
 
     verdicts: DataFrame
 
@@ -57,26 +58,20 @@ def valid_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def check_feeds(room_records: DataFrame, student_records: DataFrame) -> Intake:
-    """Check two feeds as one large run. A file with a bad value in any record is refused."""
-
-    def bad_files(feed: DataFrame, spec: TableSpec) -> DataFrame:
-        bad = feed.where(has_bad_value(feed, spec))
-        return bad.selectExpr(f"'{spec.name}' AS table_name", "file_id", f"'{BAD_VALUE}' AS reason")
-
+    """Check two feeds as one large run, in which every student may use every room."""
+    refused = validation.refused_feed_files(room_records, ROOMS)
     return Intake(
         rooms=feed_records(room_records, ROOMS),
         students=feed_records(student_records, STUDENTS),
-        refused=bad_files(room_records, ROOMS).unionByName(bad_files(student_records, STUDENTS)).distinct(),
+        refused=refused.unionByName(validation.refused_feed_files(student_records, STUDENTS)),
         size=room_records.select().union(student_records.select()).count(),
     )
 
 
 def check_files(spark: SparkSession, rooms_path: str, students_path: str) -> DeliveryIntake:
     """Check two JSON files, or two folders in which files with the same number make a delivery."""
-    rooms, students = find_files(spark, rooms_path), find_files(spark, students_path)
-    if rooms.is_folder != students.is_folder:
-        raise ValueError(f"Give two files or two folders, not {rooms_path} and {students_path}")
-    intake = check_deliveries(records_in_files(rooms, ROOMS), records_in_files(students, STUDENTS))
+    rooms, students = find_delivery_files(spark, rooms_path, students_path)
+    intake = _check_deliveries(validation.typed_file_records(rooms, students))
     if rooms.is_folder:
         return intake
     # A lone pair has no place among the numbered deliveries, so its students may use any stored room.
@@ -85,72 +80,23 @@ def check_files(spark: SparkSession, rooms_path: str, students_path: str) -> Del
 
 
 def check_delivery_table(deliveries: DataFrame, scope: Sequence[str] = ()) -> DeliveryIntake:
-    """Check the deliveries in a table of file texts. The `scope` columns stay with the records."""
-    rooms, students = (records_in_table(deliveries, spec, *scope) for spec in (ROOMS, STUDENTS))
-    return check_deliveries(rooms, students, scope)
-
+    """Check the deliveries in a table of file texts. Its `scope` columns stay with the records."""
+    return _check_deliveries(validation.typed_table_records(deliveries, scope), scope)
 
-def check_deliveries(rooms: DataFrame, students: DataFrame, scope: Sequence[str] = ()) -> DeliveryIntake:
-    """Check delivered records, as the readers in `sources.deliveries` give them. Files are parsed once.
 
-    A missing or malformed file or a bad room value refuses both files of its delivery. A bad
-    student value refuses only the students file, because the rooms go in first.
-    """
-    tagged = [
-        coerce(records, spec).withColumn("table_name", F.lit(spec.name))
-        for records, spec in ((students, STUDENTS), (rooms, ROOMS))
-    ]
-    records, size = materialize_counted(tagged[0].unionByName(tagged[1], allowMissingColumns=True))
+def _check_deliveries(typed: DataFrame, scope: Sequence[str] = ()) -> DeliveryIntake:
+    records, size = materialize_counted(typed)
 
     def in_turn(spec: TableSpec) -> DataFrame:
         return drop_incomplete(records.where(f"table_name = '{spec.name}'"), spec).selectExpr(
             *scope,
             "delivery_id AS file_id",
-            "delivery_id * 1000000000000000BD + pos AS turn",
+            # As a decimal, one number orders any 64-bit delivery id and any place in a file.
+            "delivery_id * CAST(1e15 AS decimal(16)) + pos AS turn",
             "delivery_id",
             "CAST(NULL AS bigint) AS seq",
             *spec.field_names,
         )
 
-    files = records.groupBy(*scope, "delivery_id").agg(_file_summary(ROOMS), _file_summary(STUDENTS))
-    return DeliveryIntake(in_turn(ROOMS), in_turn(STUDENTS), _refusals(files, scope), size, _verdicts(files))
-
-
-def _file_summary(spec: TableSpec) -> Column:
-    """Aggregate one file of a delivery into its `fault` and its numbers of `records` and of `bad` ones."""
-    ours = f"table_name = '{spec.name}'"
-    return F.expr(
-        f"""named_struct(
-            'fault', if(bool_or({ours} AND NOT fault <=> '{MISSING}'),
-                        if(bool_or({ours} AND fault <=> '{MALFORMED}'), '{MALFORMED}', NULL),
-                        '{MISSING}'),
-            'records', count_if({ours} AND pos IS NOT NULL),
-            'bad', count_if({ours} AND bad_fields != '')) AS {spec.name}"""
-    )
-
-
-def _verdicts(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "delivery_id",
-        f"""CASE WHEN '{MISSING}' IN (rooms.fault, students.fault) THEN '{MISSING}'
-                 WHEN '{MALFORMED}' IN (rooms.fault, students.fault) THEN '{MALFORMED}'
-                 WHEN rooms.bad > 0 THEN 'bad_room_value'
-                 WHEN students.bad > 0 THEN 'bad_student_value'
-                 ELSE 'ok' END AS status""",
-        "if(rooms.fault IS NULL, rooms.records, NULL) AS room_count",
-        "if(students.fault IS NULL, students.records, NULL) AS student_count",
-        "if(rooms.fault IS NULL, rooms.bad, NULL) AS bad_room_count",
-        "if(students.fault IS NULL, students.bad, NULL) AS bad_student_count",
-    )
-
-
-def _refusals(files: DataFrame, scope: Sequence[str]) -> DataFrame:
-    reasons = f"""explode(map(
-        'rooms', CASE WHEN rooms.fault IS NOT NULL THEN rooms.fault
-                      WHEN rooms.bad > 0 THEN '{BAD_VALUE}'
-                      WHEN students.fault IS NOT NULL THEN '{PARTNER_REFUSED}' END,
-        'students', CASE WHEN students.fault IS NOT NULL THEN students.fault
-                         WHEN students.bad > 0 THEN '{BAD_VALUE}'
-                         WHEN rooms.fault IS NOT NULL OR rooms.bad > 0 THEN '{PARTNER_REFUSED}' END
-    )) AS (table_name, reason)"""
-    return files.selectExpr(*scope, "delivery_id AS file_id", reasons).where("reason IS NOT NULL")
+    refused = validation.refused_delivery_files(records, scope)
+    return DeliveryIntake(in_turn(ROOMS), in_turn(STUDENTS), refused, size, validation.delivery_verdicts(records))

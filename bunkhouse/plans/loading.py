@@ -18,7 +18,6 @@ from bunkhouse.operators.constraints import first_per_key
 from bunkhouse.operators.first_wins import first_wins
 from bunkhouse.operators.joins import look_up
 from bunkhouse.plans.intake import Intake
-from bunkhouse.schema import ROOMS, STUDENTS
 
 ROOM_KEYS = (["id"], ["name_key"])
 
@@ -55,6 +54,6 @@ def new_students(
 
 def additions(intake: Intake, rooms: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rooms and the students that loading `intake` would add, without storing them."""
-    added_rooms = new_rooms(intake.accepted(ROOMS), rooms, intake.size)
+    added_rooms = new_rooms(intake.accepted_rooms(), rooms, intake.size)
     homes = added_rooms.selectExpr("id", "delivery_id AS since").unionByName(rooms.select("id"), True)
-    return added_rooms, new_students(intake.accepted(STUDENTS), homes, students, intake.size)
+    return added_rooms, new_students(intake.accepted_students(), homes, students, intake.size)

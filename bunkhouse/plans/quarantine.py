@@ -27,7 +27,7 @@ def rejected_rooms(room_records: DataFrame, rooms: DataFrame) -> DataFrame:
     holders = with_name_key(rooms_after_feed(room_records, rooms))
     by_id = holders.selectExpr("id", "id AS id_holder", "seq AS id_since")
     by_name = totals_to_join(holders, ["name_key"], F.expr("min(id) AS name_holder"), F.expr("min(seq) AS name_since"))
-    judged = (
+    explained = (
         with_name_key(_with_own_fault(room_records, ROOMS))
         .join(by_id, "id", "left")
         .join(by_name, "name_key", "left")
@@ -40,7 +40,7 @@ def rejected_rooms(room_records: DataFrame, rooms: DataFrame) -> DataFrame:
             ),
         )
     )
-    return judged.where("reason IS NOT NULL").selectExpr(
+    return explained.where("reason IS NOT NULL").selectExpr(
         *room_records.columns,
         "reason",
         "CASE reason WHEN 'id_taken' THEN id_holder WHEN 'name_taken' THEN name_holder END AS blocking_room_id",
@@ -60,11 +60,11 @@ def rejected_students(student_records: DataFrame, rooms: DataFrame, students: Da
     )
     claims = screened.where("reason IS NULL").select("id", "seq").unionByName(students.select("id"), True)
     holders = totals_to_join(claims, ["id"], F.expr("bool_or(seq IS NULL) AS stored"), F.expr("min(seq) AS first_seq"))
-    judged = screened.join(holders.where("first_seq IS NOT NULL"), "id", "left").selectExpr(
+    explained = screened.join(holders.where("first_seq IS NOT NULL"), "id", "left").selectExpr(
         *student_records.columns,
         "coalesce(reason, CASE WHEN stored THEN 'stored_id' WHEN first_seq < seq THEN 'repeated_id' END) AS reason",
     )
-    return judged.where("reason IS NOT NULL")
+    return explained.where("reason IS NOT NULL")
 
 
 def missing_rooms(student_records: DataFrame, room_records: DataFrame, rooms: DataFrame) -> DataFrame:

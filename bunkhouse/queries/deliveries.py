@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bunkhouse.jobs.campuses import across, load_campuses, stored_occupancy
 from bunkhouse.jobs.load import load, record_refusals, store_rooms
 from bunkhouse.operators.constraints import coerce
-from bunkhouse.plans import history
+from bunkhouse.plans import history, validation
 from bunkhouse.plans.audits import field_census
 from bunkhouse.plans.intake import DeliveryIntake, check_delivery_table
 from bunkhouse.queries.workspace import reopen, unused_name, working_copy
@@ -19,12 +19,13 @@ from bunkhouse.storage.scratch import released, unused_path
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, before loading: whether a run would accept it, or why not."""
-    return _intake(spark, data_dir).verdicts
+    return validation.delivery_verdicts(validation.typed_table_records(read_table(spark, data_dir, "deliveries")))
 
 
 def refused_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file that a load would turn down, for its own fault or for its partner's."""
-    return _intake(spark, data_dir).refused.selectExpr("file_id AS delivery_id", "table_name", "reason")
+    records = validation.typed_table_records(read_table(spark, data_dir, "deliveries"))
+    return validation.refused_delivery_files(records).selectExpr("file_id AS delivery_id", "table_name", "reason")
 
 
 def input_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ REFUSED_DELIVERY_FILES = f"""WITH {DELIVERED_RECORDS}
 SELECT delivery_id, kind AS table_name,
        CASE WHEN missing THEN 'missing_file' WHEN records IS NULL THEN 'malformed_file'
             WHEN bad > 0 THEN 'bad_value' ELSE 'partner_refused' END AS reason
-FROM judged_files JOIN verdicts USING (delivery_id)
+FROM counted_files JOIN verdicts USING (delivery_id)
 WHERE status != 'ok' AND (kind = 'students' OR status != 'bad_student_value')"""
 
 INPUT_FIELD_CENSUS = f"""WITH {DELIVERED_RECORDS}

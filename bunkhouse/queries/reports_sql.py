@@ -38,11 +38,13 @@ measured AS (
     SELECT as_of, room_id, room_name, round(avg(age))::BIGINT AS average, max(age) - min(age) AS spread
     FROM (SELECT *, {age("as_of")} AS age FROM dated) GROUP BY ALL)
 SELECT as_of, 'by_minimal_average_age' AS report,
-       row_number() OVER (PARTITION BY as_of ORDER BY average, room_id) AS row_pos, room_id, room_name, average AS measure
+       row_number() OVER (PARTITION BY as_of ORDER BY average, room_id) AS row_pos,
+       room_id, room_name, average AS measure
 FROM measured WHERE average IS NOT NULL QUALIFY row_pos <= 6
 UNION ALL
 SELECT as_of, 'by_age_difference',
-       row_number() OVER (PARTITION BY as_of ORDER BY spread DESC NULLS LAST, room_id) AS row_pos, room_id, room_name, spread
+       row_number() OVER (PARTITION BY as_of ORDER BY spread DESC NULLS LAST, room_id) AS row_pos,
+       room_id, room_name, spread
 FROM measured QUALIFY row_pos <= 5"""
 
 OCCUPANCY_DISTRIBUTION = f"""WITH {statistics()}

@@ -15,7 +15,7 @@ def to_bigint(text: str) -> str:
 def to_datetime(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?"
     moment = f"date_trunc('second', TRY_CAST({text} AS TIMESTAMP) + INTERVAL 500 MILLISECOND)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND year({moment}) BETWEEN 1000 AND 9999 THEN {moment} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND year({moment}) BETWEEN 1000 AND 9999, {moment}, NULL)"
 
 
 def age(as_of: str) -> str:
@@ -105,7 +105,7 @@ DELIVERED_RECORDS = rf"""
             if(raw.sex IS NOT NULL AND sex IS NULL, 'sex', NULL),
             if(raw.room IS NOT NULL AND room IS NULL, 'room', NULL)) AS bad_fields
         FROM converted),
-    judged_files AS (
+    counted_files AS (
         SELECT delivery_id, kind, missing, len(objects) AS records, if(objects IS NULL, NULL, (
             SELECT count(*) FROM typed_records t
             WHERE t.delivery_id = files.delivery_id AND t.kind = files.kind AND bad_fields != '')) AS bad
@@ -114,9 +114,10 @@ DELIVERED_RECORDS = rf"""
         SELECT delivery_id,
                CASE WHEN r.missing OR s.missing THEN 'missing_file'
                     WHEN r.records IS NULL OR s.records IS NULL THEN 'malformed_file'
-                    WHEN r.bad > 0 THEN 'bad_room_value' WHEN s.bad > 0 THEN 'bad_student_value' ELSE 'ok' END AS status,
+                    WHEN r.bad > 0 THEN 'bad_room_value'
+                    WHEN s.bad > 0 THEN 'bad_student_value' ELSE 'ok' END AS status,
                r.records AS room_count, s.records AS student_count, r.bad AS bad_room_count, s.bad AS bad_student_count
-        FROM judged_files r JOIN judged_files s USING (delivery_id) WHERE r.kind = 'rooms' AND s.kind = 'students')"""
+        FROM counted_files r JOIN counted_files s USING (delivery_id) WHERE r.kind = 'rooms' AND s.kind = 'students')"""
 
 NO_ROOMS = "(SELECT * FROM rooms LIMIT 0)"
 NO_STUDENTS = "(SELECT * FROM students LIMIT 0)"

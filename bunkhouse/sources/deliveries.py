@@ -8,20 +8,28 @@ with a `fault` marks a missing or malformed file, and one without a `pos` holds
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.schema import TableSpec
-from bunkhouse.sources.json_arrays import parse_arrays, read_texts
+from bunkhouse.sources.json_arrays import parse_array_files, parse_arrays
 from bunkhouse.sources.json_lines import parse_lines
-from bunkhouse.sources.numbered_files import NumberedFiles
+from bunkhouse.sources.numbered_files import NumberedFiles, find_files
+
+
+def find_delivery_files(spark: SparkSession, rooms: str, students: str) -> tuple[NumberedFiles, NumberedFiles]:
+    """List two files, which are one delivery, or two folders of numbered files."""
+    found = find_files(spark, rooms), find_files(spark, students)
+    if found[0].is_folder != found[1].is_folder:
+        raise ValueError(f"Give two files or two folders, not {rooms} and {students}")
+    return found
 
 
 def records_in_files(files: NumberedFiles, spec: TableSpec) -> DataFrame:
     """The records for one table in JSON array and JSON Lines files. A file's number is its delivery."""
     parts = []
     if files.array_ids or not files.line_ids:
-        parts.append(parse_arrays(read_texts(files), spec.field_names))
+        parts.append(parse_array_files(files, spec.field_names))
     if files.line_ids:
         parts.append(parse_lines(files, spec.field_names))
         # A file without lines is well formed, and this row keeps it from being taken for missing.

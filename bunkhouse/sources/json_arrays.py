@@ -1,7 +1,4 @@
-"""Files that each hold one JSON array of records.
-
-An array cannot be split, so these scale by the number of files. `json_lines` reads files of any size.
-"""
+"""Files that each hold one JSON array of records."""
 
 import logging
 from collections.abc import Sequence
@@ -12,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.strict_json import parse_objects
+from bunkhouse.sources.large_arrays import parse_in_segments
 from bunkhouse.sources.numbered_files import NumberedFiles, find_files
 from bunkhouse.storage.scratch import materialize
 
@@ -20,8 +18,10 @@ log = logging.getLogger(__name__)
 MISSING = "missing_file"
 MALFORMED = "malformed_file"
 
+# The most JSON that one task parses in one piece.
+TASK_BYTES = 16 << 20
+
 _MALFORMED_LOGGED = 10
-_TASK_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -32,44 +32,54 @@ class ArrayFiles:
     malformed: DataFrame
 
 
-def read_json_arrays(spark: SparkSession, path: str, fields: Sequence[str]) -> ArrayFiles:
+def read_json_arrays(spark: SparkSession, path: str, fields: Sequence[str], task_bytes: int = TASK_BYTES) -> ArrayFiles:
     """Read the UTF-8 files at `path` into rows of `file_id`, `pos` from 1, and `fields` as text.
 
     A malformed file gives no records, not even its readable start.
     """
-    parsed = materialize(parse_arrays(read_texts(find_files(spark, path)), fields))
+    parsed = materialize(parse_array_files(find_files(spark, path), fields, task_bytes))
     malformed = parsed.where("fault IS NOT NULL").select("file_id")
     if named := malformed.orderBy("file_id").take(_MALFORMED_LOGGED):
         log.warning("Malformed files in %s, the first of them: %s", path, [row.file_id for row in named])
     return ArrayFiles(parsed.where("pos IS NOT NULL").drop("fault"), malformed)
 
 
-def read_texts(files: NumberedFiles) -> DataFrame:
-    """The `file_id` and whole `text` of each array file."""
-    reader = files.spark.read.format("binaryFile")
-    if files.is_folder:
-        reader = reader.option("pathGlobFilter", "*.json")
+def parse_array_files(files: NumberedFiles, fields: Sequence[str], task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Like `parse_arrays`, with a `file_id`. A file of more than `task_bytes` is shared among tasks."""
+    spark, all_bytes = files.spark, files.size()
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.json" if files.is_folder else "*")
     # Spark gives a task only a few dozen small files, so tasks are merged until they have enough to parse.
-    tasks = max(files.spark.sparkContext.defaultParallelism, files.size() // _TASK_BYTES)
-    scan = reader.load(files.path).coalesce(tasks)
-    texts = scan.select(files.file_id(F.col("path")).alias("file_id"), F.col("content").cast("string").alias("text"))
+    tasks = max(spark.sparkContext.defaultParallelism, all_bytes // task_bytes)
+    scan = reader.load(files.path).coalesce(tasks).withColumn("file_id", files.file_id(F.col("path")))
+    small = scan.where(F.col("length") <= task_bytes).selectExpr("file_id", "CAST(content AS string) AS text")
+
     # Spark's scans pass over empty files, which must still be reported as malformed.
-    listed = files.spark.createDataFrame(pa.table({"file_id": pa.array(files.array_ids, pa.int64())}))
-    empty = listed.join(texts.select("file_id"), "file_id", "left_anti")
-    return texts.unionByName(empty.withColumn("text", F.lit("")))
+    listed = spark.createDataFrame(pa.table({"file_id": pa.array(files.array_ids, pa.int64())}))
+    empty = listed.join(scan, "file_id", "left_anti").withColumn("fault", F.lit(MALFORMED))
+    records = parse_arrays(small, fields).unionByName(empty, allowMissingColumns=True)
+
+    large = scan.where(F.col("length") > task_bytes).select("path")
+    if all_bytes > task_bytes and (paths := [row.path for row in large.collect()]):
+        segments = parse_in_segments(files, paths, fields).withColumn("absent", F.lit(False))
+        records = records.unionByName(_one_row_each(segments, ["file_id"]))
+    return records
 
 
 def parse_arrays(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace the column `text` by one row per record: its `pos` from 1 and its `fields` as text.
 
-    A file without records leaves one row with a null `pos`. There `fault` tells whether the file
-    is missing (null text) or malformed; it is null for an empty array and for every record.
+    A row with a null `pos` holds no record. Every file without records leaves one, and there
+    `fault` tells whether the file is missing (null text) or malformed.
     """
     others = [name for name in texts.columns if name != "text"]
-    parsed = texts.select(*others, F.isnull("text").alias("absent"), parse_objects(F.col("text"), fields).alias("all"))
-    fault = F.when(F.col("absent"), MISSING).when(F.isnull("all"), MALFORMED)
+    parsed = {"absent": F.isnull("text"), "objects": parse_objects(F.col("text"), fields), "before": F.lit(0)}
+    return _one_row_each(texts.withColumns(parsed), others)
+
+
+def _one_row_each(parsed: DataFrame, others: Sequence[str]) -> DataFrame:
+    fault = F.expr(f"CASE WHEN absent THEN '{MISSING}' WHEN objects IS NULL THEN '{MALFORMED}' END")
     return (
         parsed.withColumn("fault", fault)
-        .selectExpr(*others, "fault", "posexplode_outer(all) AS (index, record)")
-        .selectExpr(*others, "fault", "index + 1L AS pos", "record.*")
+        .selectExpr(*others, "fault", "before", "posexplode_outer(objects) AS (index, record)")
+        .selectExpr(*others, "fault", "before + index + 1L AS pos", "record.*")
     )

@@ -1,4 +1,4 @@
-"""JSON Lines files, which Spark splits across tasks however large they are."""
+"""JSON Lines files, the cheapest form of a large input, since any line break is a place to split."""
 
 from collections.abc import Sequence
 

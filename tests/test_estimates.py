@@ -92,7 +92,8 @@ def test_profiles_are_nearly_as_tight_as_the_best_of_ten_runs(spark, folder):
     sizes = Counter(room for (room,) in rows_of(folder, "students", "room"))
     assert bag(zip(result.room_id, result.number_of_students)) == bag(sizes.items())
     assert set(result.profile) <= set(range(6))
-    points = np.column_stack([np.log(result.number_of_students), result[["mean_age", "age_difference", "female_share"]]])
+    measures = result[["mean_age", "age_difference", "female_share"]]
+    points = np.column_stack([np.log(result.number_of_students), measures])
     points = (points - points.mean(0)) / points.std(0)
     best = min(squared_distances(points, converged_k_means(points, seed)) for seed in range(10))
     assert squared_distances(points, result.profile.to_numpy()) <= 1.25 * best
@@ -155,5 +156,6 @@ def test_linking_learns_that_a_resemblance_is_chance(spark):
         return f"{random.randrange(10_000):04}", datetime(2000, 1, random.randint(1, 20)), "F", 1
 
     students = [(number, *person()) for number in range(3000)]
-    records = [(seq, 1, None, -1 - seq, name, str(born), *rest) for seq in range(2000) for name, born, *rest in [person()]]
+    strangers = [person() for _ in range(2000)]
+    records = [(seq, 1, None, -1 - seq, name, str(born), *rest) for seq, (name, born, *rest) in enumerate(strangers)]
     assert link_students(frame(spark, records, "student_records"), frame(spark, students, "students")).isEmpty()

@@ -130,9 +130,9 @@ def test_a_folder_gives_back_its_rows_once(spark, tmp_path, output_format):
     assert any("earlier" in file.read_text() for file in tmp_path.glob("_replaced/rooms-*/part-*"))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, "a\x01")]])
-def test_every_file_of_an_xml_folder_is_well_formed(spark, tmp_path, rows):
-    folder = write_folder(frame(spark, rows, COLUMNS), str(tmp_path), "rooms", "xml")
+@pytest.mark.parametrize("names", [{}, {None: "None", "a\x01": "a\N{REPLACEMENT CHARACTER}"}])
+def test_every_file_of_an_xml_folder_is_well_formed(spark, tmp_path, names):
+    folder = write_folder(frame(spark, enumerate(names), COLUMNS), str(tmp_path), "rooms", "xml")
     roots = [ElementTree.parse(file).getroot() for file in sorted(Path(folder).glob("part-*"))]
     assert {root.tag for root in roots} == {"Result"}
-    assert [row["name"] for root in roots for row in xml_rows(root)] == (rows and ["None", "a\N{REPLACEMENT CHARACTER}"])
+    assert [row["name"] for root in roots for row in xml_rows(root)] == list(names.values())

@@ -43,7 +43,8 @@ def write_files(folder, contents):
 
 
 def test_each_rule_for_skipping_a_record(database, tmp_path):
-    rooms = [(1, "A"), (1, "B"), (2, "B"), (3, "a"), (3, "Café"), (4, "cafe"), (5, None), (5, "E"), (None, "F"), ("6", 7)]
+    rooms = [(1, "A"), (1, "B"), (2, "B"), (3, "a"), (3, "Café"), (4, "cafe")]
+    rooms += [(5, None), (5, "E"), (None, "F"), ("6", 7)]
     students = [student(1, 99), student(1, 1, note="x"), student(1, 2), student(2, 1, birthday=None), student(3, 4)]
     students.append(student(4, "2", sex="f", birthday="2000-12-17T23:59:59.6"))
     rooms_text = json.dumps([{"id": room_id, "name": name} for room_id, name in rooms])
@@ -167,7 +168,8 @@ def test_quarantine_and_load_account_for_every_record_once(spark, database):
     )
     loaded = load(database, check_feeds(room_records, student_records))
 
-    for feed, held, added in ((room_records, held_rooms, loaded.rooms), (student_records, held_students, loaded.students)):
+    outcomes = [(room_records, held_rooms, loaded.rooms), (student_records, held_students, loaded.students)]
+    for feed, held, added in outcomes:
         assert bag(held, "seq") + bag(added, "seq") == bag(feed, "seq")
         assert bag(held, *feed.columns) < bag(feed)
 

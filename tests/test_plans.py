@@ -32,10 +32,11 @@ def crowded(spark, configure):
     configure(AS_IF_LARGE)
     numbers = spark.range(0, 30_000, numPartitions=6)
     people = ("if(id % 3 = 1, 'S', concat('S', id)) AS name", "'F' AS sex", "if(id % 3 = 0, 1, id % 997) AS room")
+    sent = ("id AS seq", "1L AS file_id", "if(id % 3 = 2, 0, id) AS id")
     return (
         spark.range(1000).selectExpr("id", "concat('R', id) AS name"),
         numbers.selectExpr("id", *people, "TIMESTAMP_NTZ '2000-01-01 00:00:00' AS birthday"),
-        numbers.selectExpr("id AS seq", "1L AS file_id", "if(id % 3 = 2, 0, id) AS id", *people, "'2001-01-01' AS birthday"),
+        numbers.selectExpr(*sent, *people, "'2001-01-01' AS birthday"),
     )
 
 
@@ -81,12 +82,14 @@ def test_top_lists_are_not_fully_sorted(spark, data_dir, report):
 
 
 def test_required_fields_are_filtered_in_the_scan(spark, data_dir):
-    assert "PushedFilters: [IsNotNull(id), IsNotNull(name)" in final_plan(feeds.complete_student_records(spark, data_dir))
+    plan = final_plan(feeds.complete_student_records(spark, data_dir))
+    assert "PushedFilters: [IsNotNull(id), IsNotNull(name)" in plan
 
 
 def test_json_is_parsed_once_and_inside_the_jvm(spark, data_dir, tmp_path):
     (tmp_path / "1.jsonl").write_text('{"id": 1}')
-    for rows in (deliveries.coerce_delivered_students(spark, data_dir), read_json_lines(spark, str(tmp_path), "id int")):
+    lines = read_json_lines(spark, str(tmp_path), "id int")
+    for rows in (lines, deliveries.coerce_delivered_students(spark, data_dir)):
         plan = final_plan(rows.where("id > 0"))
         assert plan.count("from_json") == 1
         assert not re.search("Python|Arrow|Pandas", plan)

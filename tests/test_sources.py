@@ -1,14 +1,17 @@
 """Reading JSON files. The broken ones are made up for the tests."""
 
 import json
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from bunkhouse.sources.json_arrays import read_json_arrays
 from bunkhouse.sources.json_lines import read_json_lines
+from bunkhouse.sources.large_arrays import parse_in_segments
 from bunkhouse.sources.numbered_files import find_files
-from tests.support import bag
+from tests import model
+from tests.support import MANY_PARTITIONS, bag, in_order
 
 COLUMNS = "id bigint, name string"
 
@@ -32,6 +35,55 @@ def test_arrays_keep_places_and_name_the_malformed_files(spark, tmp_path, caplog
     assert "[3, 4, 5]" in caplog.text
 
 
+def awkward_records(count, random):
+    notes = ["}", '"}', "},{", "\\", '\\"}]', "{{", "é}🏠", {"id": {}}, [{"a": "}"}, {}], None]
+    return [{"note": random.choice(notes), "id": place, "name": random.choice(notes)} for place in range(count)]
+
+
+def test_large_and_small_arrays_read_alike(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "50000"})
+    large = json.dumps(awkward_records(6000, Random(1)), ensure_ascii=False)
+    texts = {1: large, 2: '[{"id": 1}]', 3: large[:-1]}
+    for number, text in texts.items():
+        (tmp_path / f"{number}.json").write_bytes(text.encode())
+
+    read = read_json_arrays(spark, str(tmp_path), model.ROOM_FIELDS, task_bytes=1000)
+
+    assert bag(read.malformed) == bag([(3,)])
+    assert bag(read.records) == bag(
+        (number, pos, *record)
+        for number in (1, 2)
+        for pos, record in enumerate(model.parse(texts[number], model.ROOM_FIELDS), 1)
+    )
+
+
+@pytest.mark.parametrize("block_braces", [1, 3])
+def test_segments_give_the_records_and_faults_of_a_whole_parse(spark, configure, tmp_path, block_braces):
+    configure({**MANY_PARTITIONS, "spark.sql.files.maxPartitionBytes": "600", "spark.sql.files.openCostInBytes": "1"})
+    random = Random(2)
+    texts = ["[]", "}", "[{}", "[{}]}", "[{}] ", "[{}][{}]", "{}", "[{},1]", "[[{}]]", "\N{BYTE ORDER MARK}[{}]"]
+    for damaged in range(120):
+        letters = list(json.dumps(awkward_records(random.randrange(25), random), indent=random.choice([None, 0])))
+        if damaged % 2:
+            letters[random.randrange(len(letters))] = random.choice(["", *'[]{},"\\'])
+        texts.append("".join(letters))
+    expected, found = {}, {}
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.json").write_bytes(text.encode())
+        try:
+            expected[number] = dict(enumerate(model.parse(text, model.ROOM_FIELDS)))
+        except model.Refused:
+            expected[number] = None
+
+    files = find_files(spark, str(tmp_path))
+    segments = in_order(parse_in_segments(files, [files.path], model.ROOM_FIELDS, block_braces))
+
+    for number, objects, before in segments:
+        found[number] = None if objects is None else found.get(number, {}) | dict(enumerate(objects, before))
+    assert found == expected
+    assert len(segments) > 2 * len(texts)
+
+
 def test_an_empty_folder_has_no_records(spark, tmp_path):
     assert read_json_arrays(spark, str(tmp_path), ["id"]).records.isEmpty()
     assert read_json_lines(spark, str(tmp_path), COLUMNS).isEmpty()
