@@ -5,7 +5,6 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from bunkhouse.jobs.load import rooms_on_offer
 from bunkhouse.plans.intake import check_delivery_table
 from bunkhouse.plans.loading import new_rooms, new_students
-from bunkhouse.plans.reports import occupancy, room_statistics
 from bunkhouse.session import run_together
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.files import FileSystem
@@ -62,21 +60,14 @@ def across(databases: Mapping[str, Database], read: Callable[[Database], DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
-def stored_occupancy(database: Database) -> DataFrame:
-    """Every room of a database with its number of students."""
-    return occupancy(room_statistics(database.rooms(), database.students()))
-
-
 def _append_apart(databases: Mapping[str, Database], rows: DataFrame, table_of: Callable[[Database], Table]) -> None:
     """Write `rows` once, partitioned by campus, and move each partition into that campus's table."""
     first = next(iter(databases.values()))
     number = 1 + max(max(database.last_batch(), table_of(database).last_batch()) for database in databases.values())
-    files, staging = FileSystem(first.spark, first.warehouse), f"{first.warehouse}/_writing-{uuid4().hex}"
     placed = rows.withColumn("place", F.array_position(F.lit(list(databases)), F.col("campus")))
-    try:
-        table_of(first).conform(placed, number, "place").write.partitionBy("place").parquet(staging)
+    files = FileSystem(first.spark, first.warehouse)
+    with files.work_folder(first.warehouse) as work:
+        table_of(first).conform(placed, number, "place").write.partitionBy("place").parquet(f"{work}/rows")
         for place, database in enumerate(databases.values(), 1):
-            files.make_folder(f"{staging}/place={place}")
-            table_of(database).attach(f"{staging}/place={place}", number)
-    finally:
-        files.discard(staging)
+            files.make_folder(f"{work}/rows/place={place}")
+            table_of(database).attach(f"{work}/rows/place={place}", number)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that are ever broadcast. A key is an id or a room name, so this is tens of megabytes.
+# The most rows that are broadcast. They hold a few ids or short names, so this is tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
@@ -30,6 +30,11 @@ def left_join_crowded(parents: DataFrame, children: DataFrame, key: str) -> Data
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
+def broadcast_if_few(rows: DataFrame, most_rows: int | None) -> DataFrame:
+    """Have `rows` broadcast in a join, but only if they are known to be at most `BROADCAST_ROWS`."""
+    return F.broadcast(rows) if _are_few(most_rows) else rows
+
+
 def narrow_to(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) -> DataFrame:
     """Spare a large table most of a shuffle by first dropping the rows that match none of `wanted`.
 
@@ -44,7 +49,7 @@ def look_up(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) -> Da
 
     Few keys have as few rows, so one scan finds them and neither side of the join is shuffled.
     """
-    return F.broadcast(narrow_to(stored, wanted, wanted_rows)) if _are_few(wanted_rows) else stored
+    return broadcast_if_few(narrow_to(stored, wanted, wanted_rows), wanted_rows)
 
 
 def _are_few(rows: int | None) -> bool:

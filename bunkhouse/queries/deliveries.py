@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.jobs.campuses import across, load_campuses, stored_occupancy
+from bunkhouse.jobs.campuses import across, load_campuses
 from bunkhouse.jobs.load import load, record_refusals, store_rooms
 from bunkhouse.operators.constraints import coerce
 from bunkhouse.plans import history, validation
 from bunkhouse.plans.audits import field_census
 from bunkhouse.plans.intake import DeliveryIntake, check_delivery_table
-from bunkhouse.queries.workspace import reopen, unused_name, working_copy
+from bunkhouse.queries.workspace import reopen, stored_occupancy, unused_name, working_copy
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.session import run_together
 from bunkhouse.sources.deliveries import records_in_table

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bunkhouse.jobs.campuses import stored_occupancy
 from bunkhouse.jobs.load import load
+from bunkhouse.operators.constraints import keep_with_parent
 from bunkhouse.plans.removals import removal_preview
 from bunkhouse.queries.feeds import feed_intake
-from bunkhouse.queries.workspace import all_rows, reopen, working_copy
+from bunkhouse.queries.workspace import all_rows, reopen, stored_occupancy, working_copy
 from bunkhouse.sources.tables import read_table, read_tables
 from bunkhouse.storage.database import Database
 
@@ -37,6 +37,6 @@ def delete_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _after_removals(spark: SparkSession, data_dir: str) -> Database:
     database = working_copy(spark, data_dir)
-    database.remove_rooms(read_table(spark, data_dir, "room_deletes"))
+    database.remove_rooms(keep_with_parent(read_table(spark, data_dir, "room_deletes"), "room_id", database.rooms()))
     database.compact()
     return database

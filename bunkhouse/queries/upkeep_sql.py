@@ -4,7 +4,8 @@ from bunkhouse.queries.rules_sql import feed_load, statistics
 
 _SURVIVORS = """
     kept_rooms AS (SELECT * FROM rooms ANTI JOIN room_deletes ON id = room_id),
-    kept_students AS (SELECT * FROM students SEMI JOIN kept_rooms ON room = kept_rooms.id)"""
+    kept_students AS (
+        SELECT * FROM students WHERE room NOT IN (SELECT id FROM rooms EXCEPT SELECT id FROM kept_rooms))"""
 
 STORE_AND_REOPEN_TABLES = """
 SELECT 'rooms' AS table_name, * FROM rooms UNION ALL BY NAME SELECT 'students' AS table_name, * FROM students"""

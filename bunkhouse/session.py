@@ -15,8 +15,13 @@ SETTINGS = {
     # Joins on a crowded key are split at run time. These two are also Spark's defaults.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream state has a row per room, which is more than the default store can hold in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A load has more generated classes than the default cache holds, and a stream repeats them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # These two slow down the compiling of each class and the building of each column.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

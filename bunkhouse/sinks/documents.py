@@ -12,7 +12,6 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,15 +91,12 @@ def write_document(spark: SparkSession, reports: Mapping[str, DataFrame], folder
     if odd := [name for name in reports if not re.fullmatch(r"\w+", name, re.ASCII)]:
         raise ValueError(f"A report name has only ASCII letters, digits and underscores, not {odd[0]!r}")
     files = FileSystem(spark, folder)
-    target, work = f"{folder}/result.{output_format}", f"{folder}/_writing-{uuid4().hex}"
-    files.make_folder(work)
-    try:
+    target = f"{folder}/result.{output_format}"
+    with files.work_folder(folder) as work:
         writes = (partial(_write_rows, rows, layout, files, f"{work}/{name}") for name, rows in reports.items())
         parts = dict(zip(reports, run_together(spark, *writes)))
         files.join(_pieces(layout, parts), f"{work}/result.joined")
         files.replace_file(f"{work}/result.joined", target)
-    finally:
-        files.discard(work)
     log.info("Wrote %s", target)
     return target
 

@@ -12,17 +12,13 @@ from bunkhouse.storage.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-_WRITE_OPTIONS = {
-    "json": {"ignoreNullFields": "false"},
-    "xml": {"rootTag": "Result", "rowTag": "data", "indent": ""},
-}
 _READ_OPTIONS = {
     "json": {"mode": "FAILFAST"},
     "xml": {"mode": "FAILFAST", "rowTag": "data", "ignoreSurroundingSpaces": "false"},
 }
 
 # An XML file is read by one task, so no file may grow with the report.
-_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_XML_FILE = 1_000_000
 
 
 def write_folder(rows: DataFrame, output: str, name: str, output_format: str) -> str:
@@ -33,22 +29,25 @@ def write_folder(rows: DataFrame, output: str, name: str, output_format: str) ->
     """
     layout_of(output_format)
     files = FileSystem(rows.sparkSession, output)
-    folder, staging = f"{output}/{name}", f"{output}/_writing-{uuid4().hex}"
-    if output_format == "xml":
-        rows = rows.select(*(xml_text(F.col(column)).alias(column) for column in rows.columns))
-    rows.write.save(staging, output_format, maxRecordsPerFile=_ROWS_PER_FILE, **_WRITE_OPTIONS[output_format])
-    if output_format == "xml":
-        _fill_empty_xml(files, staging)
-    if files.exists(folder):
-        files.make_folder(f"{output}/_replaced")
-        files.rename(folder, f"{output}/_replaced/{name}-{uuid4().hex}")
-    files.rename(staging, folder)
+    folder = f"{output}/{name}"
+    with files.work_folder(output) as work:
+        staging = f"{work}/{name}"
+        if output_format == "xml":
+            _write_xml(rows, files, staging)
+        else:
+            rows.write.json(staging, ignoreNullFields=False)
+        if files.exists(folder):
+            files.make_folder(f"{output}/_replaced")
+            files.rename(folder, f"{output}/_replaced/{name}-{uuid4().hex}")
+        files.rename(staging, folder)
     log.info("Wrote %s", folder)
     return folder
 
 
-def _fill_empty_xml(files: FileSystem, folder: str) -> None:
-    """Spark writes its first part even without rows, and then as no bytes, which is not well-formed XML."""
+def _write_xml(rows: DataFrame, files: FileSystem, folder: str) -> None:
+    texts = rows.select(*(xml_text(F.col(column)).alias(column) for column in rows.columns))
+    texts.write.save(folder, "xml", rootTag="Result", rowTag="data", indent="", maxRecordsPerFile=_ROWS_PER_XML_FILE)
+    # Spark writes its first part even without rows, and then as no bytes, which is not well formed.
     first = f"{folder}/{files.names(folder)[0]}"
     if not files.size(first):
         files.join([b"<Result/>\n"], f"{folder}/_empty")

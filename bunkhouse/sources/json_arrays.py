@@ -52,10 +52,7 @@ def parse_array_files(files: NumberedFiles, fields: Sequence[str], task_bytes: i
     tasks = max(spark.sparkContext.defaultParallelism, all_bytes // task_bytes)
     scan = reader.load(files.path).coalesce(tasks).withColumn("file_id", files.file_id(F.col("path")))
     small = scan.where(F.col("length") <= task_bytes).selectExpr("file_id", "CAST(content AS string) AS text")
-
-    # Spark's scans pass over empty files, which must still be reported as malformed.
-    listed = spark.createDataFrame(pa.table({"file_id": pa.array(files.array_ids, pa.int64())}))
-    empty = listed.join(scan, "file_id", "left_anti").withColumn("fault", F.lit(MALFORMED))
+    empty = _empty_files(files, scan).withColumn("fault", F.lit(MALFORMED))
     records = parse_arrays(small, fields).unionByName(empty, allowMissingColumns=True)
 
     large = scan.where(F.col("length") > task_bytes).select("path")
@@ -76,6 +73,12 @@ def parse_arrays(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
     return _one_row_each(texts.withColumns(parsed), others)
 
 
+def _empty_files(files: NumberedFiles, scan: DataFrame) -> DataFrame:
+    """Spark's scans pass over empty files, so they are the listed ones that the scan lacks."""
+    listed = files.spark.createDataFrame(pa.table({"file_id": pa.array(files.array_ids, pa.int64())}))
+    return listed.join(scan, "file_id", "left_anti") if files.is_folder else listed.where(F.lit(files.size() == 0))
+
+
 def _one_row_each(parsed: DataFrame, others: Sequence[str]) -> DataFrame:
     fault = F.expr(f"CASE WHEN absent THEN '{MISSING}' WHEN objects IS NULL THEN '{MALFORMED}' END")
     return (

@@ -17,15 +17,12 @@ def parse_lines(files: NumberedFiles, fields: Sequence[str]) -> DataFrame:
 
     `fault` is set where the line is not exactly one standard JSON object.
     """
-    lines = read_numbered_lines(files.spark, files.path, f"*{JSON_LINES_SUFFIX}").where(F.col("line").rlike(r"\S"))
+    lines = read_numbered_lines(files.spark, files.path, f"*{JSON_LINES_SUFFIX}", files.file_id)
     objects = parse_objects(F.concat(F.lit("["), "line", F.lit("]")), fields)
     # Behind a generator the line is parsed once. Later filters would otherwise each get their own copy of the parse.
-    parsed = lines.select(
-        files.file_id(F.col("file")).alias("file_id"),
-        F.col("line_no").alias("pos"),
-        F.explode_outer(F.array(objects)).alias("objects"),
-    )
-    records = parsed.selectExpr("file_id", "pos", "if(size(objects) = 1, objects[0], NULL) AS record")
+    parsed = lines.where(F.col("line").rlike(r"\S")).withColumn("objects", F.explode_outer(F.array(objects)))
+    record = "if(size(objects) = 1, objects[0], NULL) AS record"
+    records = parsed.selectExpr("file AS file_id", "line_no AS pos", record)
     return records.select("file_id", F.when(F.isnull("record"), MALFORMED).alias("fault"), "pos", "record.*")
 
 

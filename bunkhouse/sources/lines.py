@@ -1,13 +1,20 @@
 """Text files read in parallel, with each line's number in its file."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.operators.joins import broadcast_if_few
+from bunkhouse.storage.scratch import materialize, materialize_counted
+
 
+def read_numbered_lines(
+    spark: SparkSession, path: str, pattern: str = "*", identify: Callable[[Column], Column] = lambda name: name
+) -> DataFrame:
+    """Each `line` of a file, or of a folder's files that match `pattern`, with its `line_no` from 1.
 
-def read_numbered_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The `file` name, `line_no` from 1 and text of each `line` in a file, or a folder's files that match `pattern`.
+    The column `file` is what `identify` makes of the file's name.
 
     A scan gives consecutive ids to the lines of a split. Adding the lengths of the file's earlier
     splits turns them into line numbers, so no task ever sees more of a file than one split.
@@ -16,13 +23,16 @@ def read_numbered_lines(spark: SparkSession, path: str, pattern: str = "*") -> D
     # The ids depend on how splits are packed into tasks, so they are fixed before being used twice.
     lines = materialize(
         scan.selectExpr(
-            "_metadata.file_name AS file",
+            "_metadata.file_name AS name",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS scan_id",
             "value AS line",
         )
     )
-    splits = lines.groupBy("file", "split").agg(F.max("scan_id").alias("last_id"), F.count("scan_id").alias("lines"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-    shifts = splits.select("file", "split", (last_line_no - F.col("last_id")).alias("shift"))
-    return lines.join(shifts, ["file", "split"]).selectExpr("file", "scan_id + shift AS line_no", "line")
+    splits = lines.groupBy("name", "split").agg(F.max("scan_id").alias("last_id"), F.count("scan_id").alias("lines"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("name").orderBy("split"))
+    shifts, split_count = materialize_counted(
+        splits.withColumns({"file": identify(F.col("name")), "shift": last_line_no - F.col("last_id")})
+    )
+    numbered = lines.join(broadcast_if_few(shifts, split_count), ["name", "split"])
+    return numbered.selectExpr("file", "scan_id + shift AS line_no", "line")

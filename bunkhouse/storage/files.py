@@ -1,6 +1,8 @@
 """File operations on any store that Spark can reach, through its Hadoop client."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -54,6 +56,9 @@ class FileSystem:
 
     def replace_file(self, source: str, target: str) -> None:
         """Move a finished file into the place of its earlier version, if there is one."""
+        if not self.exists(target):
+            self.rename(source, target)
+            return
         choices = self._class("org.apache.hadoop.fs.Options$Rename")
         options = self._array(choices, [choices.OVERWRITE])
         context = self._class("org.apache.hadoop.fs.FileContext").getFileContext(self._store.getUri(), self._settings)
@@ -70,13 +75,25 @@ class FileSystem:
         else:
             self._copy(pieces, target)
 
-    def discard(self, folder: str) -> None:
-        """Remove a work folder that this run made."""
-        self._store.delete(self._path(folder), True)
+    @contextmanager
+    def work_folder(self, parent: str) -> Iterator[str]:
+        """Make a hidden folder in `parent`, and remove it with whatever is left in it when the block ends."""
+        folder = self._new_hidden_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._store.delete(self._path(folder), True)
 
-    def discard_at_exit(self, folder: str) -> None:
-        """Remove a work folder that this run made, once the application ends."""
+    def application_folder(self, parent: str) -> str:
+        """Make a hidden folder in `parent` that is removed when the application ends."""
+        folder = self._new_hidden_folder(parent)
         self._store.deleteOnExit(self._path(folder))
+        return folder
+
+    def _new_hidden_folder(self, parent: str) -> str:
+        folder = f"{parent}/_work-{uuid4().hex}"
+        self.make_folder(folder)
+        return folder
 
     def _link(self, pieces: Sequence[str | bytes], target: str) -> None:
         siblings = [f"{target}.{place}" for place in range(len(pieces))]

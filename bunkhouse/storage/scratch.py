@@ -56,19 +56,16 @@ def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tup
 @contextmanager
 def released(spark: SparkSession) -> Iterator[None]:
     """Remove on leaving the block whatever was materialized inside it."""
-    folder = unused_path(spark, "scratch")
-    token = _block_folder.set(folder)
-    try:
-        yield
-    finally:
-        _block_folder.reset(token)
-        FileSystem(spark, folder).discard(folder)
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).work_folder(shared) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 @cache
 def _application_folder(spark: SparkSession) -> str:
-    folder = unused_path(spark, "scratch")
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    files.discard_at_exit(folder)
-    return folder
+    shared = shared_folder(spark)
+    return FileSystem(spark, shared).application_folder(shared)

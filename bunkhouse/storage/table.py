@@ -1,7 +1,6 @@
 """An external Parquet table whose writes land wholly or not at all."""
 
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +71,9 @@ class Table:
         batch = self.labelled(label)
         if not batch:
             number = number or self.last_batch() + 1
-            staging = self._staging()
-            self.conform(rows, number).write.parquet(staging)
-            batch = self.attach(staging, number, label)
+            with self._files.work_folder(self._folder) as work:
+                self.conform(rows, number).write.parquet(f"{work}/batch")
+                batch = self.attach(f"{work}/batch", number, label)
         return self._scan([batch.path])
 
     def attach(self, staging: str, number: int, label: str = "") -> Batch:
@@ -96,9 +95,12 @@ class Table:
             self._add_version(project(rows, self._schema), self.last_batch(), REWRITTEN)
 
     def labelled(self, label: str) -> Batch | None:
-        """The write that was made under `label`, even if a later version has replaced it."""
-        versions = reversed(self._versions()) if label else ()
-        return next((batch for path in versions for batch in self._batches_in(path) if batch.label == label), None)
+        """The write that was made under `label` since the table was last replaced, if any."""
+        for version in reversed(self._versions() if label else []):
+            batches = {batch.label: batch for batch in self._batches_in(version)}
+            if label in batches or REWRITTEN not in batches:
+                return batches.get(label)
+        return None
 
     def conform(self, rows: DataFrame, number: int, *others: str) -> DataFrame:
         """`rows` with the table's columns, as batch `number`, followed by the `others` columns."""
@@ -114,14 +116,11 @@ class Table:
         names = (name.partition("-") for name in self._files.names(version))
         return [Batch(int(number), label, f"{version}/{number}-{label}") for number, _, label in names]
 
-    def _staging(self) -> str:
-        return f"{self._folder}/_writing-{uuid4().hex}"
-
     def _add_version(self, rows: DataFrame, number: int, label: str) -> None:
-        staging = self._staging()
-        rows.write.parquet(f"{staging}/{number:010d}-{label}")
         version = self._version(int(self._versions()[-1].rpartition("/v")[2]) + 1)
-        self._files.rename(staging, version)
+        with self._files.work_folder(self._folder) as work:
+            rows.write.parquet(f"{work}/version/{number:010d}-{label}")
+            self._files.rename(f"{work}/version", version)
         self._point_at(version)
 
     def _point_at(self, version: str) -> None:

@@ -84,6 +84,11 @@ def test_segments_give_the_records_and_faults_of_a_whole_parse(spark, configure,
     assert len(segments) > 2 * len(texts)
 
 
+def test_a_single_empty_file_is_malformed(spark, tmp_path):
+    (tmp_path / "rooms.json").touch()
+    assert in_order(read_json_arrays(spark, f"{tmp_path}/rooms.json", ["id"]).malformed) == [(0,)]
+
+
 def test_an_empty_folder_has_no_records(spark, tmp_path):
     assert read_json_arrays(spark, str(tmp_path), ["id"]).records.isEmpty()
     assert read_json_lines(spark, str(tmp_path), COLUMNS).isEmpty()
