@@ -42,6 +42,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         output=options.output,
         as_of=options.as_of,
     )
+    print(f"added {outcome.loaded.rooms.count():,} rooms and {outcome.loaded.students.count():,} students")
     return _print_refusals(outcome.loaded.refused)
 
 

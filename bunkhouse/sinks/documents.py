@@ -45,7 +45,7 @@ def _json_row(columns: Sequence[str]) -> Column:
 
 def _xml_row(columns: Sequence[str]) -> Column:
     values = F.struct(*(xml_text(F.col(name)).alias(name) for name in columns))
-    element = F.rtrim(F.to_xml(values, {"rowTag": "data", "indent": ""}), F.lit("\r\n"))
+    element = F.btrim(F.to_xml(values, {"rowTag": "data", "indent": ""}), F.lit("\r\n"))
     return F.replace(element, F.lit("\n"), F.lit("&#10;"))
 
 
@@ -55,7 +55,7 @@ LAYOUTS = {
         before_name='{"',
         after_name='":[',
         separator=",",
-        report_end="\n]}\n",
+        report_end="]}\n",
         end="]\n",
         row_start="{",
         write_row=_json_row,

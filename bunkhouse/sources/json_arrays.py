@@ -37,7 +37,10 @@ def read_json_arrays(spark: SparkSession, path: str, fields: Sequence[str], task
 
     A malformed file gives no records, not even its readable start.
     """
-    parsed = materialize(parse_array_files(find_files(spark, path), fields, task_bytes))
+    files = find_files(spark, path)
+    if files.line_ids:
+        raise ValueError(f"{path} has JSON Lines, not only JSON arrays")
+    parsed = materialize(parse_array_files(files, fields, task_bytes))
     malformed = parsed.where("fault IS NOT NULL").select("file_id")
     if named := malformed.orderBy("file_id").take(_MALFORMED_LOGGED):
         log.warning("Malformed files in %s, the first of them: %s", path, [row.file_id for row in named])
@@ -52,7 +55,7 @@ def parse_array_files(files: NumberedFiles, fields: Sequence[str], task_bytes: i
     tasks = max(spark.sparkContext.defaultParallelism, all_bytes // task_bytes)
     scan = reader.load(files.path).coalesce(tasks).withColumn("file_id", files.file_id(F.col("path")))
     small = scan.where(F.col("length") <= task_bytes).selectExpr("file_id", "CAST(content AS string) AS text")
-    empty = _empty_files(files, scan).withColumn("fault", F.lit(MALFORMED))
+    empty = _empty_files(files, scan).coalesce(1).withColumn("fault", F.lit(MALFORMED))
     records = parse_arrays(small, fields).unionByName(empty, allowMissingColumns=True)
 
     large = scan.where(F.col("length") > task_bytes).select("path")

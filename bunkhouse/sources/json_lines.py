@@ -31,8 +31,10 @@ def read_json_lines(spark: SparkSession, path: str, columns: str) -> DataFrame:
 
     A malformed line, or a value that does not fit its column, fails the job and is named by file and line.
     """
-    schema = StructType.fromDDL(columns)
-    records = parse_lines(find_files(spark, path), schema.names)
+    files, schema = find_files(spark, path), StructType.fromDDL(columns)
+    if files.array_ids:
+        raise ValueError(f"Not every file at {path} is named *{JSON_LINES_SUFFIX}")
+    records = parse_lines(files, schema.names)
     values = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     sound = F.isnull("fault")
     for name, value in values.items():

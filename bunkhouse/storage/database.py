@@ -3,6 +3,7 @@
 import logging
 import re
 from functools import cached_property
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ class Database:
     All that it knows is in its files, so a later session needs only the same two arguments. SQL
     users find it in Spark's catalog as `<name>.rooms` and `<name>.students`. Those are views of
     the tables `room_rows` and `student_rows` without the rooms listed in `room_removals`.
+
+    A database has one writer at a time. Threads that share this object take turns by `write_lock`.
     """
 
     def __init__(self, spark: SparkSession, name: str, warehouse: str | None = None):
@@ -45,6 +48,7 @@ class Database:
         self.name = name.lower()
         self.folder = _folder_of(spark, name, warehouse)
         self.warehouse = self.folder.rpartition("/")[0]
+        self.write_lock = Lock()
         self._create_namespace()
         self.room_rows = self.table("room_rows", f"{ROOMS.columns}, {_ORIGIN}")
         self.student_rows = self.table("student_rows", f"{STUDENTS.columns}, {_ORIGIN}")

@@ -1,5 +1,6 @@
 """An external Parquet table whose writes land wholly or not at all."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ class Batch:
     path: str
 
 
+def _batch_name(number: int, label: str) -> str:
+    return f"{number:010d}-{label}" if label else f"{number:010d}"
+
+
 class Table:
     """A catalog table at `<folder>/<version>/<batch>/*.parquet`, created if it is absent.
 
@@ -78,7 +83,7 @@ class Table:
 
     def attach(self, staging: str, number: int, label: str = "") -> Batch:
         """Move a freshly written folder of conforming rows into the table."""
-        batch = Batch(number, label, f"{self._versions()[-1]}/{number:010d}-{label}")
+        batch = Batch(number, label, f"{self._versions()[-1]}/{_batch_name(number, label)}")
         self._files.rename(staging, batch.path)
         self.spark.catalog.refreshTable(self.name)
         return batch
@@ -96,6 +101,8 @@ class Table:
 
     def labelled(self, label: str) -> Batch | None:
         """The write that was made under `label` since the table was last replaced, if any."""
+        if label == REWRITTEN or not re.fullmatch(r"[\w-]*", label):
+            raise ValueError(f"{label!r} cannot label a write; use letters, digits, underscores and hyphens")
         for version in reversed(self._versions() if label else []):
             batches = {batch.label: batch for batch in self._batches_in(version)}
             if label in batches or REWRITTEN not in batches:
@@ -114,12 +121,12 @@ class Table:
 
     def _batches_in(self, version: str) -> list[Batch]:
         names = (name.partition("-") for name in self._files.names(version))
-        return [Batch(int(number), label, f"{version}/{number}-{label}") for number, _, label in names]
+        return [Batch(int(number), label, f"{version}/{number}{dash}{label}") for number, dash, label in names]
 
     def _add_version(self, rows: DataFrame, number: int, label: str) -> None:
         version = self._version(int(self._versions()[-1].rpartition("/v")[2]) + 1)
         with self._files.work_folder(self._folder) as work:
-            rows.write.parquet(f"{work}/version/{number:010d}-{label}")
+            rows.write.parquet(f"{work}/version/{_batch_name(number, label)}")
             self._files.rename(f"{work}/version", version)
         self._point_at(version)
 

@@ -23,14 +23,14 @@ def for_each_batch(
     step passes it to its table writes, which ignore a label that they already have.
 
     The stream looks for new input `every` so often, such as `"1 minute"`. By default it works off
-    what has arrived and then stops.
+    what has arrived and then stops. Streams on the same `database` object take turns, a batch at a time.
     """
     spark = database.spark
 
     def run(rows: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint, so it lasts exactly as long as batch ids count on.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with released(spark):
+        with database.write_lock, released(spark):
             step(rows, f"{query_id}-{batch_id}")
 
     return (

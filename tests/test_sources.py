@@ -102,6 +102,15 @@ def test_a_folder_must_number_its_files_clearly(spark, tmp_path, names):
         find_files(spark, str(tmp_path))
 
 
+def test_neither_reader_passes_over_files_of_the_other_kind(spark, tmp_path):
+    (tmp_path / "1.json").write_text("[{}]")
+    (tmp_path / "2.jsonl").write_text("{}")
+    with pytest.raises(ValueError, match="has JSON Lines"):
+        read_json_arrays(spark, str(tmp_path), ["id"])
+    with pytest.raises(ValueError, match="Not every file"):
+        read_json_lines(spark, str(tmp_path), COLUMNS)
+
+
 def test_line_numbers_run_on_across_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
     names = [None, "", " a ", "🏠\n\N{LINE SEPARATOR}", '"\\']

@@ -181,3 +181,21 @@ def test_a_timed_stream_picks_up_input_while_it_runs(spark, database, tmp_path):
     finally:
         query.stop()
     assert_stores(database, model.Tables([(1, "A"), (2, "B")]))
+
+
+def test_streams_on_one_database_take_turns(spark, database, tmp_path):
+    def arrived(name):
+        write_table(tmp_path / name / "1.parquet", name, TABLES[name])
+        return read_arrivals(spark, f"{tmp_path}/{name}", name)
+
+    fill(database, TABLES)
+    running = [
+        loads.start_student_load(database, arrived("student_records")),
+        removals.start_room_removals(database, arrived("room_deletes")),
+    ]
+    for query in running:
+        query.awaitTermination()
+
+    assert set(bag(database.students(), "room")) <= set(bag(database.rooms(), "id"))
+    removed = removals.removed_rows(database).read().where("table_name = 'students'")
+    assert bag(database.students(), "id") + bag(removed, "id") == bag(database.student_rows.read(), "id")
