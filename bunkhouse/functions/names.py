@@ -13,8 +13,8 @@ _LAST_ACCENTED_LETTER = 0x30FF
 
 
 def _plain_letters() -> dict[str, str]:
-    """Map each lower-case or caseless letter with built-in accents to the letter without them."""
-    letters = (c for c in map(chr, range(_LAST_ACCENTED_LETTER + 1)) if c.isalpha() and c == c.lower())
+    """Map each letter with built-in accents to the letter without them."""
+    letters = filter(str.isalpha, map(chr, range(_LAST_ACCENTED_LETTER + 1)))
     stripped = {c: re.sub(_ACCENTS, "", unicodedata.normalize("NFD", c)) for c in letters}
     return {c: plain for c, plain in stripped.items() if len(plain) == 1 and plain != c}
 
@@ -27,7 +27,11 @@ def name_key(name: Column) -> Column:
 
     White space and punctuation count. Unlike a collation, which would also ignore control
     characters and the kind of a space, the key is an ordinary string that Spark can hash.
+
+    A null name gets a lower-case key, which no real name can have. If the key could be null, every
+    join on it would compute it a second time, just to filter out the nulls.
     """
-    decomposed = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    unaccented = F.lower(F.regexp_replace(plain, _ACCENTS, ""))
     is_ascii = F.octet_length(name) == F.length(name)
-    return F.upper(F.when(is_ascii, name).otherwise(F.regexp_replace(decomposed, _ACCENTS, "")))
+    return F.coalesce(F.upper(F.when(is_ascii, name).otherwise(unaccented)), F.lit("no name"))

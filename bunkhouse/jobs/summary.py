@@ -15,6 +15,7 @@ class RoomSummary:
 
     Each write to the summary takes the number of the last database change that it covers. The next
     refresh starts right after that number, so nobody is counted twice however often it runs.
+    Students who were stored ahead of their room are kept in a nameless row until it comes.
     """
 
     def __init__(self, database: Database, as_of: date | None = None):
@@ -35,28 +36,29 @@ class RoomSummary:
         if not covered or database.room_removals.last_batch() > covered:
             totals = room_totals(database.students(), self._as_of)
             rooms = room_labels(database.rooms()).withColumn("merge_action", F.lit("inserted"))
-            self._table.rows.replace(rooms.join(totals, "room_id", "left"), latest)
+            self._table.rows.replace(rooms.join(totals, "room_id", "full"), latest)
             return
         gains = room_totals(database.student_rows.read(after=covered), self._as_of)
         new_rooms = room_labels(database.room_rows.read(after=covered))
-        self._table.upsert(_merge(self._table.read(gains), new_rooms, gains), latest)
+        changes = new_rooms.unionByName(gains, allowMissingColumns=True)
+        self._table.upsert(_merge(self._table.read(changes), changes), latest)
 
     def statistics(self) -> DataFrame:
         """Every room's measures, and what the last refresh did to it: `inserted`, `updated` or `unchanged`."""
         action = f"if(batch = {self._table.rows.last_batch()}, merge_action, 'unchanged') AS merge_action"
-        return measures(self._table.read(), action)
+        return measures(self._table.read().where("room_name IS NOT NULL"), action)
 
     def compact(self) -> None:
         """Drop the rows that later refreshes have replaced."""
         self._table.compact()
 
 
-def _merge(before: DataFrame, new_rooms: DataFrame, gains: DataFrame) -> DataFrame:
-    parts = before.unionByName(new_rooms, allowMissingColumns=True).unionByName(gains, allowMissingColumns=True)
+def _merge(before: DataFrame, changes: DataFrame) -> DataFrame:
+    parts = before.unionByName(changes, allowMissingColumns=True)
     return parts.groupBy("room_id").agg(
         F.expr("max(room_name) AS room_name"),
         *(F.sum(name).alias(name) for name in ("number_of_students", "female_count", "male_count", "age_sum")),
         F.expr("min(min_age) AS min_age"),
         F.expr("max(max_age) AS max_age"),
-        F.expr("if(count(batch) = 0, 'inserted', 'updated') AS merge_action"),
+        F.expr("if(bool_or(batch IS NULL AND room_name IS NOT NULL), 'inserted', 'updated') AS merge_action"),
     )

@@ -20,6 +20,11 @@ def totals_to_join(rows: DataFrame, key: Sequence[str], *totals: Column) -> Data
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def keys_to_join(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct values of `key`, prepared for a join like `totals_to_join`."""
+    return totals_to_join(rows, key, F.count("*")).select(*key)
+
+
 def left_join_crowded(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """`parents LEFT JOIN children`, where one parent may have a large share of the children.
 

@@ -61,14 +61,14 @@ def age_reports_by_date(
         .groupBy("room_id")
         .agg(*(measure.alias(top.column) for top, measure in measures.items()))
     )
-    contenders = shortlist(
-        room_labels(rooms).join(totals, "room_id", "left"), [top.order for top in measures], max(youngest, widest)
-    )
+    longest = max(youngest, widest)
+    contenders = shortlist(room_labels(rooms).join(totals, "room_id", "left"), [top.order for top in measures], longest)
+    # Comparing the place with a constant lets each task cut its part of a list before the shuffle.
     best_first = Window.partitionBy("as_of", "report").orderBy(F.asc_nulls_last("rank_by"), "room_id")
     return (
         contenders.selectExpr("room_id", "room_name", f"inline(array({', '.join(top.entry for top in measures)}))")
         .where("measure IS NOT NULL OR report = 'by_age_difference'")
-        .withColumn("row_pos", F.row_number().over(best_first).cast("bigint"))
-        .where("row_pos <= length")
-        .select("as_of", "report", "row_pos", "room_id", "room_name", "measure")
+        .withColumn("row_pos", F.row_number().over(best_first))
+        .where(f"row_pos <= {longest:d} AND row_pos <= length")
+        .selectExpr("as_of", "report", "CAST(row_pos AS bigint)", "room_id", "room_name", "measure")
     )

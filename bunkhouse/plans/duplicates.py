@@ -33,9 +33,9 @@ def room_conflict_groups(room_records: DataFrame) -> DataFrame:
 def room_name_collisions(rooms: DataFrame, room_records: DataFrame) -> DataFrame:
     """The names that several ids claim, each under its least spelling, with the stored room that has it."""
     stored = rooms.selectExpr("id", "name", "id AS stored_id")
-    claims = drop_incomplete(stored.unionByName(room_records.select("id", "name"), True), ROOMS)
+    claims = stored.unionByName(room_records.select("id", "name"), allowMissingColumns=True)
     return (
-        with_name_key(claims)
+        with_name_key(drop_incomplete(claims, ROOMS))
         .groupBy("name_key")
         .agg(
             F.expr("min(name) AS name"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.constraints import coerce, first_per_key
-from bunkhouse.operators.joins import totals_to_join
+from bunkhouse.operators.joins import keys_to_join
 from bunkhouse.plans.loading import with_name_key
 from bunkhouse.schema import STUDENTS
 from bunkhouse.storage.scratch import materialize, materialize_counted
@@ -95,7 +95,7 @@ def _sharing_a_half(people: DataFrame, others: DataFrame) -> DataFrame:
     lengths = ("(length(name_key) - 1) div 2", "(length(name_key) - 2) div 2")
     halves = (f"xxhash64(birthday, {side}(name_key, {length}))" for side in ("left", "right") for length in lengths)
     half = f"explode(array_distinct(array({', '.join(halves)}))) AS half"
-    known = totals_to_join(others.selectExpr(half), ["half"], F.count("half"))
+    known = keys_to_join(others.selectExpr(half), ["half"])
     return people.selectExpr("*", half).join(known, "half", "left_semi").drop("half")
 
 

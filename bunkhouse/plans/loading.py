@@ -55,5 +55,6 @@ def new_students(
 def additions(intake: Intake, rooms: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rooms and the students that loading `intake` would add, without storing them."""
     added_rooms = new_rooms(intake.accepted_rooms(), rooms, intake.size)
-    homes = added_rooms.selectExpr("id", "delivery_id AS since").unionByName(rooms.select("id"), True)
+    new_homes = added_rooms.selectExpr("id", "delivery_id AS since")
+    homes = new_homes.unionByName(rooms.select("id"), allowMissingColumns=True)
     return added_rooms, new_students(intake.accepted_students(), homes, students, intake.size)

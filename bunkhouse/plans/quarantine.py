@@ -7,15 +7,16 @@ from bunkhouse.operators.constraints import has_bad_value, has_null_field
 from bunkhouse.operators.joins import totals_to_join
 from bunkhouse.plans.intake import feed_records
 from bunkhouse.plans.loading import new_rooms, with_name_key
+from bunkhouse.plans.validation import refused_feed_files
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.storage.scratch import materialize
 
 
 def rooms_after_feed(room_records: DataFrame, rooms: DataFrame) -> DataFrame:
     """The `id` and `name` of every room once the feed is loaded, with the `seq` of those that it adds."""
-    bad_files = totals_to_join(room_records.where(has_bad_value(room_records, ROOMS)), ["file_id"], F.count("seq"))
-    accepted = feed_records(room_records.join(bad_files, "file_id", "left_anti"), ROOMS)
-    return new_rooms(accepted, rooms).select("id", "name", "seq").unionByName(rooms.select("id", "name"), True)
+    accepted = feed_records(room_records, ROOMS).join(refused_feed_files(room_records, ROOMS), "file_id", "left_anti")
+    added = new_rooms(accepted, rooms).select("id", "name", "seq")
+    return added.unionByName(rooms.select("id", "name"), allowMissingColumns=True)
 
 
 def rejected_rooms(room_records: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def rejected_students(student_records: DataFrame, rooms: DataFrame, students: Da
         .join(rooms.selectExpr("id AS room", "true AS housed"), "room", "left")
         .selectExpr(*student_records.columns, "coalesce(reason, if(housed, NULL, 'unknown_room')) AS reason")
     )
-    claims = screened.where("reason IS NULL").select("id", "seq").unionByName(students.select("id"), True)
+    usable = screened.where("reason IS NULL").select("id", "seq")
+    claims = usable.unionByName(students.select("id"), allowMissingColumns=True)
     holders = totals_to_join(claims, ["id"], F.expr("bool_or(seq IS NULL) AS stored"), F.expr("min(seq) AS first_seq"))
     explained = screened.join(holders.where("first_seq IS NOT NULL"), "id", "left").selectExpr(
         *student_records.columns,
@@ -91,11 +93,7 @@ def missing_rooms(student_records: DataFrame, room_records: DataFrame, rooms: Da
 
 def _with_own_fault(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the `reason` for dropping a record that lies in the record or its file, null if there is none."""
-    bad = has_bad_value(feed, spec)
-    bad_files = totals_to_join(feed.where(bad), ["file_id"], F.expr("count(*) AS bad_records"))
-    reason = (
-        F.when(F.isnotnull("bad_records"), F.when(bad, "bad_value").otherwise("bad_file"))
-        .when(has_null_field(spec), "null_field")
-        .alias("reason")
-    )
-    return feed.join(bad_files, "file_id", "left").select(*feed.columns, reason)
+    in_refused_file = F.when(has_bad_value(feed, spec), "bad_value").otherwise("bad_file")
+    reason = F.when(F.col("refused"), in_refused_file).when(has_null_field(spec), "null_field")
+    refused = refused_feed_files(feed, spec).selectExpr("file_id", "true AS refused")
+    return feed.join(refused, "file_id", "left").select(*feed.columns, reason.alias("reason"))

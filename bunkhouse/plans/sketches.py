@@ -12,10 +12,13 @@ from bunkhouse.plans.reports import room_labels
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# Every task that scans sends its sketches to the one that merges them, so this bounds that task's input.
+_MOST_TASKS = 4096
+
 
 def daily_distinct_keys(student_records: DataFrame) -> DataFrame:
     """Records and estimated distinct students and rooms for each day, and for the `period` named `all`."""
-    days = student_records.groupBy(F.expr("CAST(sent_at AS date) AS day")).agg(
+    days = student_records.coalesce(_MOST_TASKS).groupBy(F.expr("CAST(sent_at AS date) AS day")).agg(
         F.expr("count(*) AS records"),
         F.hll_sketch_agg("id", _REGISTER_BITS).alias("students"),
         F.hll_sketch_agg("room", _REGISTER_BITS).alias("rooms"),
@@ -33,9 +36,11 @@ def birthday_quantiles(
 ) -> DataFrame:
     """For each sex and percentile `pct`, a birthday whose rank is within `rank_error` of it."""
     quantiles = F.percentile_approx("birthday", [pct / 100 for pct in percents], math.ceil(1 / rank_error))
-    by_sex = students.groupBy("sex").agg(F.expr("count(*) AS student_count"), quantiles.alias("birthday"))
     return (
-        by_sex.withColumn("pct", F.lit(list(percents)))
+        students.coalesce(_MOST_TASKS)
+        .groupBy("sex")
+        .agg(F.expr("count(*) AS student_count"), quantiles.alias("birthday"))
+        .withColumn("pct", F.lit(list(percents)))
         .selectExpr("sex", "student_count", "inline(arrays_zip(pct, birthday))")
         .select("sex", "pct", "student_count", "birthday")
     )
@@ -48,9 +53,8 @@ def crowded_rooms(student_records: DataFrame, rooms: DataFrame, share: float = 0
     sized for an error below a quarter of `share`, and the cut lies midway between the two bounds.
     """
     counters, most_rooms = math.ceil(16 / share), math.ceil(2 / share)
-    sketch = student_records.where("room IS NOT NULL").selectExpr(
-        "count(*) AS records", f"approx_top_k(room, {most_rooms}, {counters}) AS top"
-    )
+    named = student_records.where("room IS NOT NULL").coalesce(_MOST_TASKS)
+    sketch = named.selectExpr("count(*) AS records", f"approx_top_k(room, {most_rooms}, {counters}) AS top")
     crowded = (
         sketch.selectExpr("records", "inline(top) AS (room_id, estimated_records)")
         .where(F.col("estimated_records") >= F.col("records") * (0.75 * share))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.constraints import coerce, has_bad_value
+from bunkhouse.operators.joins import keys_to_join
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.session import run_together
 from bunkhouse.sources.deliveries import records_in_files, records_in_table
@@ -19,7 +20,7 @@ PARTNER_REFUSED = "partner_refused"
 
 def refused_feed_files(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """The `table_name`, `file_id` and `reason` of each file of a feed that has a bad value in any record."""
-    bad = feed.where(has_bad_value(feed, spec)).select("file_id").distinct()
+    bad = keys_to_join(feed.where(has_bad_value(feed, spec)), ["file_id"])
     return bad.selectExpr(f"'{spec.name}' AS table_name", "file_id", f"'{BAD_VALUE}' AS reason")
 
 

@@ -15,6 +15,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bunkhouse.functions.text import xml_text
 from bunkhouse.session import run_together
@@ -23,6 +24,8 @@ from bunkhouse.storage.files import FileSystem
 
 log = logging.getLogger(__name__)
 
+XML_READ_OPTIONS = {"mode": "FAILFAST", "rowTag": "data", "ignoreSurroundingSpaces": "false"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -49,6 +52,16 @@ def _xml_row(columns: Sequence[str]) -> Column:
     return F.replace(element, F.lit("\n"), F.lit("&#10;"))
 
 
+def xml_schema(schema: StructType) -> StructType:
+    """`schema` with every field as text, to be cast later. Spark's XML parser fails on the lowest bigint."""
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
+def _read_xml_row(text: Column, columns: str) -> Column:
+    schema = StructType.fromDDL(columns)
+    return F.from_xml(text, xml_schema(schema), XML_READ_OPTIONS).cast(schema)
+
+
 LAYOUTS = {
     "json": Layout(
         start="[",
@@ -70,7 +83,7 @@ LAYOUTS = {
         end="</Result>\n",
         row_start="<data>",
         write_row=_xml_row,
-        read_row=partial(F.from_xml, options={"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"}),
+        read_row=_read_xml_row,
     ),
 }
 

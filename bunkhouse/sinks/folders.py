@@ -5,18 +5,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bunkhouse.functions.text import xml_text
-from bunkhouse.sinks.documents import layout_of
+from bunkhouse.operators.constraints import project
+from bunkhouse.sinks.documents import XML_READ_OPTIONS, layout_of, xml_schema
 from bunkhouse.storage.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-_READ_OPTIONS = {
-    "json": {"mode": "FAILFAST"},
-    "xml": {"mode": "FAILFAST", "rowTag": "data", "ignoreSurroundingSpaces": "false"},
-}
-
 # An XML file is read by one task, so no file may grow with the report.
 _ROWS_PER_XML_FILE = 1_000_000
 
@@ -57,4 +54,7 @@ def _write_xml(rows: DataFrame, files: FileSystem, folder: str) -> None:
 def read_folder(spark: SparkSession, folder: str, output_format: str, columns: str) -> DataFrame:
     """The rows of a folder from `write_folder`. In XML a null reads as the text `None`."""
     layout_of(output_format)
-    return spark.read.load(folder, output_format, columns, **_READ_OPTIONS[output_format])
+    schema = StructType.fromDDL(columns)
+    if output_format == "xml":
+        return project(spark.read.load(folder, "xml", xml_schema(schema), **XML_READ_OPTIONS), schema)
+    return spark.read.json(folder, schema, mode="FAILFAST")

@@ -40,8 +40,9 @@ def rooms_turning_mixed(added: DataFrame, rooms: DataFrame, students: DataFrame,
     touched = added.selectExpr("room AS room_id")
     residents = narrow_to(students.where("sex IN ('F', 'M')").selectExpr("room AS room_id", "sex"), touched, size)
     arrivals = added.selectExpr("room AS room_id", "sex", "seq", "id AS student_id")
+    everyone = arrivals.unionByName(residents.distinct(), allowMissingColumns=True)
     # Stored students have no `seq`, which inside a struct sorts them ahead of every record.
-    firsts = first_per_key(arrivals.unionByName(residents.distinct(), True), ["room_id", "sex"], F.struct("seq"))
+    firsts = first_per_key(everyone, ["room_id", "sex"], F.struct("seq"))
     turned = (
         firsts.groupBy("room_id")
         .agg(F.expr("count(*) AS sexes"), F.expr("max(struct(seq, student_id, sex)) AS second"))

@@ -44,9 +44,12 @@ def start_early_students(
     )
 
     def step(batch: DataFrame, label: str) -> None:
-        stored = look_up(rooms.selectExpr("id AS room_id"), batch.select("room_id"), batch.count())
+        size, first, last = batch.selectExpr("count(*)", "string(min(sent_at))", "string(max(sent_at))").first()
+        stored = look_up(rooms.selectExpr("id AS room_id"), batch.select("room_id"), size)
         new = waiting.append(batch.join(stored, "room_id", "left_anti"), label=label)
-        so_far = waiting.read()
+        # Only records sent around the same time can match, and the scan skips the files of all others.
+        first, last = (F.lit(moment).cast("timestamp_ntz") for moment in (first, last))
+        so_far = waiting.read().where(F.col("sent_at").between(first - longest_wait, last + longest_wait))
         earlier = so_far.where(F.col("batch") < waiting.last_batch())
         found = pair_up(new, so_far, longest_wait).unionByName(pair_up(earlier, new, longest_wait))
         pairs.append(found, label=label)

@@ -61,6 +61,7 @@ def start_feed_quality(
 
     def step(batch: DataFrame, label: str) -> None:
         named = look_up(rooms.select("id"), batch.selectExpr("room AS id"), batch.count())
-        table.replace(add_up_days(table.read().unionByName(daily_feed_quality(batch, named), True)), label=label)
+        counts = daily_feed_quality(batch, named).unionByName(table.read().drop("batch"))
+        table.replace(add_up_days(counts), label=label)
 
     return for_each_batch(database, "feed_quality", student_records, step, every)

@@ -18,7 +18,7 @@ from tests.support import MANY_PARTITIONS, bag, frame
 
 AS_OF = date(2021, 12, 18)
 LOOKALIKES = [',{"late":[', "<sort><sort_type_value>late", "</data>", "&#10;", "a\N{LINE SEPARATOR}\x85b", "\n", "\r"]
-NAMED = list(enumerate(ROOM_NAMES + LOOKALIKES))
+NAMED = list(enumerate(ROOM_NAMES + LOOKALIKES, -(2**63)))
 COLUMNS = "id bigint, name string"
 each_format = pytest.mark.parametrize("output_format", ["json", "xml"])
 

@@ -93,7 +93,7 @@ def test_names_are_the_same_only_up_to_case_and_accents(evaluate):
         {"Ёлка", "ЕЛКА"},
         {"İz", "iz"},
         *({name} for name in ("", " ", "cafe ", "ca-fe", "ca fe", "ca\N{NO-BREAK SPACE}fe", "ca\x01fe")),
-        *({name} for name in ("🏠", "🏡", "北", "कु", "कू")),
+        *({name} for name in (None, "no name", "🏠", "🏡", "北", "कु", "कू")),
     ]
     found = {}
     for name, key in evaluate(name_key, [name for names in classes for name in names]).items():

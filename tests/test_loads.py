@@ -14,8 +14,10 @@ from bunkhouse.jobs.run import load_and_report, load_files
 from bunkhouse.jobs.summary import RoomSummary
 from bunkhouse.operators import joins
 from bunkhouse.plans.intake import check_delivery_table, check_feeds
+from bunkhouse.plans.loading import new_rooms, new_students
 from bunkhouse.plans.quarantine import rejected_rooms, rejected_students, rooms_after_feed
 from bunkhouse.plans.reports import room_statistics
+from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.storage.database import Database
 from tests import model
 from tests.odd_tables import odd_tables
@@ -157,6 +159,28 @@ def test_campuses_stay_apart_over_several_loads(spark, tmp_path):
         assert_stores(database, delivered({"deliveries": [row for row in deliveries if row[1] == campus]}))
 
 
+def test_many_random_histories_equal_inserting_one_by_one(spark, configure):
+    configure(MANY_PARTITIONS)
+    stored_rooms, stored_students, deliveries, final_rooms, final_students = [], [], [], [], []
+    for seed in range(100):
+        campus, tables = str(seed), odd_tables(seed)
+        stored_rooms += [(campus, *row) for row in tables["rooms"]]
+        stored_students += [(campus, *row) for row in tables["students"]]
+        deliveries += [(100 * row[0] + seed, campus, *row[2:]) for row in tables["deliveries"]]
+        final_rooms += [(campus, *row) for row in delivered(tables).rooms.values()]
+        final_students += [(campus, *row) for row in delivered(tables).students.values()]
+    rooms = frame(spark, stored_rooms, f"campus string, {ROOMS.columns}")
+    students = frame(spark, stored_students, f"campus string, {STUDENTS.columns}")
+
+    intake = check_delivery_table(frame(spark, deliveries, "deliveries"), ["campus"])
+    added_rooms = new_rooms(intake.accepted_rooms(), rooms, scope=["campus"])
+    all_rooms = rooms.unionByName(added_rooms.withColumnRenamed("delivery_id", "since"), allowMissingColumns=True)
+    added_students = new_students(intake.accepted_students(), all_rooms, students, scope=["campus"])
+
+    assert bag(all_rooms, *rooms.columns) == bag(final_rooms)
+    assert bag(students) + bag(added_students, *students.columns) == bag(final_students)
+
+
 def test_quarantine_and_load_account_for_every_record_once(spark, database):
     tables = odd_tables(seed=7)
     room_records, student_records = (frame(spark, tables[name], name) for name in ("room_records", "student_records"))
@@ -199,3 +223,12 @@ def test_the_summary_follows_loads_and_removals(spark, database):
     database.remove_rooms(frame(spark, tables["room_deletes"], "room_deletes"))
     summary.refresh()
     assert_current()
+
+
+def test_the_summary_counts_students_stored_ahead_of_their_room(spark, database):
+    summary = RoomSummary(fill(database, {"rooms": [], "students": [(1, "S", datetime(2000, 1, 1), "F", 7)]}), AS_OF)
+    summary.refresh()
+    assert summary.statistics().isEmpty()
+    database.add_rooms(frame(spark, [(7, "Late")], "rooms"))
+    summary.refresh()
+    assert in_order(summary.statistics(), "room_id", "number_of_students", "merge_action") == [(7, 1, "inserted")]

@@ -41,7 +41,7 @@ def awkward_records(count, random):
 
 
 def test_large_and_small_arrays_read_alike(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": "50000"})
+    configure({"spark.sql.files.maxPartitionBytes": "50000", "spark.sql.sources.binaryFile.maxLength": "1000"})
     large = json.dumps(awkward_records(6000, Random(1)), ensure_ascii=False)
     texts = {1: large, 2: '[{"id": 1}]', 3: large[:-1]}
     for number, text in texts.items():
