@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.constraints import coerce, first_per_key
-from bunkhouse.operators.joins import keys_to_join
+from bunkhouse.operators.joins import keys_to_join, totals_to_join
 from bunkhouse.plans.loading import with_name_key
 from bunkhouse.schema import STUDENTS
 from bunkhouse.storage.scratch import materialize, materialize_counted
 
 _PERSON = ["name_key", "birthday", "sex"]
-_EVIDENCE = ["edit_distance", "sex_differs"]
+_EVIDENCE = ["edit_distance", "length_change", "sex_differs", "birthday_crowding"]
 _DECOY_POOL = 1000
 
 
@@ -34,19 +34,26 @@ def link_students(student_records: DataFrame, students: DataFrame, min_probabili
         .select("seq", "id", "name", *_PERSON)
     )
     stored = with_name_key(students).selectExpr("id AS stored_id", "name AS stored_name", *_PERSON)
-    pairs = materialize(_resemblances(_with_decoys(records.select(*_PERSON).distinct(), size), stored))
+    # A birthday that very many people have, such as a placeholder, says less than a rare one.
+    crowding = totals_to_join(students, ["birthday"], F.expr("floor(log10(count(*))) AS birthday_crowding"))
+    incoming = materialize(_with_decoys(records.select(*_PERSON).distinct(), size))
+    pairs = materialize(_resemblances(incoming, stored).join(crowding, "birthday"))
 
-    # There are six kinds of evidence. The halves keep a rare kind from looking certain.
-    model = pairs.groupBy(*_EVIDENCE).agg(
-        F.expr("1D - (count_if(decoy) + 0.5D) / (count_if(NOT decoy) + 1) AS probability")
-    )
-    likely = pairs.where("NOT decoy").join(F.broadcast(model), _EVIDENCE).where(F.col("probability") > min_probability)
+    likely = _with_probability(pairs).where(F.col("probability") > min_probability)
     best = materialize(first_per_key(likely, _PERSON, F.expr("struct(-probability, edit_distance, stored_id)")))
     return records.join(best, _PERSON).select(
         "seq", "id", "name", "stored_id", "stored_name", "edit_distance", "probability"
     )
 
 
+def _with_probability(pairs: DataFrame) -> DataFrame:
+    """The real pairs, each with the share of its kind that the decoys do not explain."""
+    # Half a decoy more keeps a rare kind from looking certain.
+    unexplained = F.expr("1D - (count_if(decoy) + 0.5D) / (count_if(NOT decoy) + 1) AS probability")
+    # Each piece of evidence has only a handful of values, so there are at most a few hundred kinds.
+    return pairs.where("NOT decoy").join(F.broadcast(pairs.groupBy(*_EVIDENCE).agg(unexplained)), _EVIDENCE)
+
+
 def _with_decoys(people: DataFrame, size: int) -> DataFrame:
     """Add a decoy for each of at most `size` people, passing birthdays along within random pools."""
     draw = F.xxhash64(*_PERSON)
@@ -67,7 +74,6 @@ def _resemblances(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     place. Copies of a person are merged first, and only near-identical names share a shortened
     form, so a birthday or a name that very many people have never pairs them all.
     """
-    incoming = materialize(incoming)
     stored = materialize(first_per_key(_sharing_a_half(stored, incoming), _PERSON, "stored_id"))
     ours = _shortened(_sharing_a_half(incoming, stored).distinct())
     theirs = _shortened(stored).withColumnsRenamed({"name_key": "stored_key", "sex": "stored_sex", "gap": "stored_gap"})
@@ -81,6 +87,7 @@ def _resemblances(incoming: DataFrame, stored: DataFrame) -> DataFrame:
             "stored_id",
             "stored_name",
             "levenshtein(name_key, stored_key) AS edit_distance",
+            "length(name_key) - length(stored_key) AS length_change",
             "sex NOT IN ('', stored_sex) AS sex_differs",
         )
     )

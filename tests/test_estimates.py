@@ -3,7 +3,7 @@
 import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -148,6 +148,23 @@ def test_linking_names_one_stored_id_for_each_usable_record(spark):
     assert bag(links, "id", "stored_id", "edit_distance") == bag([(900, 5, 0), (901, 5, 1), (902, 1, 1)])
 
 
+def test_linking_learns_that_a_placeholder_birthday_proves_nothing(spark):
+    # Made-up codes serve as names. They are so dense that on the placeholder most strangers resemble somebody.
+    random, placeholder = Random(12), datetime(1900, 1, 1)
+
+    def person(number):
+        birthday = placeholder if number % 3 == 0 else datetime(1980, 1, 1) + timedelta(days=number)
+        return number, f"{random.randrange(10_000):04}", birthday, "F", 1
+
+    students, strangers = list(map(person, range(3000))), list(map(person, range(3000, 6000)))
+    returning = [(number, name[1:], *others) for number, name, *others in students[1:150:3]]
+    records = [(seq, 1, None, -1 - seq, name, str(born), *rest) for seq, name, born, *rest in returning + strangers]
+
+    links = link_students(frame(spark, records, "student_records"), frame(spark, students, "students"))
+
+    assert bag(links, "seq", "stored_id") == bag((number, number) for number, *_ in returning)
+
+
 def test_linking_learns_that_a_resemblance_is_chance(spark):
     # Made-up codes as names, so dense that most strangers are one slip from somebody.
     random = Random(12)
