@@ -3,7 +3,7 @@
 import argparse
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,13 @@ from bunkhouse.jobs.export import export_report_folders, export_reports
 from bunkhouse.jobs.run import load_and_report
 from bunkhouse.plans.reports import REPORTS, room_statistics
 from bunkhouse.plans.validation import refused_delivery_files, typed_file_records
+from bunkhouse.queries.index import all_queries
 from bunkhouse.session import build_session
 from bunkhouse.sinks.documents import LAYOUTS
 from bunkhouse.sources.deliveries import find_delivery_files
+from bunkhouse.sources.tables import read_arrivals
 from bunkhouse.storage.database import Database
+from bunkhouse.streaming.loads import start_delivery_load
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -76,6 +79,21 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load the deliveries that arrive as Parquet files in a folder, and keep the report document current."""
+    database = Database(spark, options.database, options.warehouse)
+    deliveries = read_arrivals(spark, options.inbox, "deliveries")
+    stream = start_delivery_load(database, deliveries, options.output, options.format, options.as_of, options.every)
+    stream.awaitTermination()
+    return 0
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a ready-made query over a folder of Parquet tables."""
+    options.query(spark, options.tables).write.parquet(options.result)
+    return 0
+
+
 def _print_refusals(refused: DataFrame) -> int:
     status = 0
     for row in refused.orderBy("file_id", "table_name").toLocalIterator():
@@ -90,37 +108,55 @@ def _report_request(text: str) -> tuple[str, int | None]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("rooms", help="a .json or .jsonl file of rooms, or a folder of such files named by number")
-    inputs.add_argument("students", help="the same for students")
+    parser = argparse.ArgumentParser(prog="bunkhouse", description="Load rooms and students, and report on them.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(word: str, command: Callable, *argument_groups: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(word, help=command.__doc__, description=command.__doc__)
+        for add_arguments in argument_groups:
+            add_arguments(subparser)
+        subparser.add_argument("--log-file", help="where to log progress (default: standard error)")
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add("run", _run, _add_inputs, _add_output, _add_database)
+    add("check", _check, _add_inputs)
+    add("report", _report, _add_output, _add_report_choice, _add_database)
+    add("remove-rooms", _remove_rooms, _add_database).add_argument("room_ids", nargs="+", type=int, metavar="ID")
+    add("compact", _compact, _add_database)
+    add("follow", _follow, _add_inbox, _add_output, _add_database)
+    add("query", _query, _add_query_choice)
+    return parser
+
 
-    outputs = argparse.ArgumentParser(add_help=False)
-    outputs.add_argument("format", choices=list(LAYOUTS))
-    outputs.add_argument("--output", default=".", help="the folder to write to (default: the current one)")
-    outputs.add_argument("--as-of", type=date.fromisoformat, help="the date on which ages are taken (default: today)")
+def _add_inputs(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("rooms", help="a .json or .jsonl file of rooms, or a folder of such files named by number")
+    parser.add_argument("students", help="the same for students")
 
-    store = argparse.ArgumentParser(add_help=False)
+
+def _add_inbox(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("inbox", help="the folder to watch")
+    parser.add_argument("--every", help="keep running and look this often, as in '1 minute' (default: look once)")
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("format", choices=list(LAYOUTS))
+    parser.add_argument("--output", default=".", help="the folder to write to (default: the current one)")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="the date on which ages are taken (default: today)")
+
+
+def _add_database(parser: argparse.ArgumentParser) -> None:
     name = os.environ.get("BUNKHOUSE_DATABASE")
-    store.add_argument("--database", default=name, required=not name, help="its name (default: $BUNKHOUSE_DATABASE)")
-    store.add_argument(
+    parser.add_argument("--database", default=name, required=not name, help="its name (default: $BUNKHOUSE_DATABASE)")
+    parser.add_argument(
         "--warehouse",
         default=os.environ.get("BUNKHOUSE_WAREHOUSE"),
         help="the folder of all databases (default: $BUNKHOUSE_WAREHOUSE, or else Spark's warehouse)",
     )
 
-    parser = argparse.ArgumentParser(prog="bunkhouse", description="Load rooms and students, and report on them.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(word: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(word, help=command.__doc__, description=command.__doc__, parents=parents)
-        subparser.add_argument("--log-file", help="where to log progress (default: standard error)")
-        subparser.set_defaults(command=command)
-        return subparser
 
-    add("run", _run, inputs, outputs, store)
-    add("check", _check, inputs)
-    report = add("report", _report, outputs, store)
-    report.add_argument(
+def _add_report_choice(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
         "--report",
         dest="reports",
         action="append",
@@ -129,7 +165,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME[=LIMIT]",
         help=f"one of {', '.join(REPORTS)}; may be repeated (default: all)",
     )
-    report.add_argument("--folders", action="store_true", help="write a folder per report instead of one document")
-    add("remove-rooms", _remove_rooms, store).add_argument("room_ids", nargs="+", type=int, metavar="ID")
-    add("compact", _compact, store)
-    return parser
+    parser.add_argument("--folders", action="store_true", help="write a folder per report instead of one document")
+
+
+def _add_query_choice(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="name")
+    for query in all_queries():
+        subparser = names.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
+        subparser.add_argument("tables", help="the folder of input tables")
+        subparser.add_argument("result", help="a new folder for the result, which is written as Parquet")
+        subparser.set_defaults(query=query)

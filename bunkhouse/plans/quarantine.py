@@ -61,8 +61,9 @@ def rejected_students(student_records: DataFrame, rooms: DataFrame, students: Da
     )
     usable = screened.where("reason IS NULL").select("id", "seq")
     claims = usable.unionByName(students.select("id"), allowMissingColumns=True)
-    holders = totals_to_join(claims, ["id"], F.expr("bool_or(seq IS NULL) AS stored"), F.expr("min(seq) AS first_seq"))
-    explained = screened.join(holders.where("first_seq IS NOT NULL"), "id", "left").selectExpr(
+    totals = map(F.expr, ("count(*) AS claims", "bool_or(seq IS NULL) AS stored", "min(seq) AS first_seq"))
+    contested = totals_to_join(claims, ["id"], *totals).where("claims > 1")
+    explained = screened.join(contested, "id", "left").selectExpr(
         *student_records.columns,
         "coalesce(reason, CASE WHEN stored THEN 'stored_id' WHEN first_seq < seq THEN 'repeated_id' END) AS reason",
     )

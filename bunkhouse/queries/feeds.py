@@ -10,18 +10,13 @@ from bunkhouse.jobs.summary import RoomSummary
 from bunkhouse.operators.constraints import drop_incomplete, keep_with_parent
 from bunkhouse.plans import quarantine
 from bunkhouse.plans.duplicates import first_room_records, first_student_records
-from bunkhouse.plans.intake import Intake, check_feeds
-from bunkhouse.queries.workspace import AS_OF, empty_database, reopen, working_copy
+from bunkhouse.plans.intake import check_feeds
+from bunkhouse.queries.workspace import AS_OF, empty_database, feed_intake, reopen, working_copy
 from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.sources.tables import read_table, read_tables
 from bunkhouse.storage.database import Database
 
 
-def feed_intake(spark: SparkSession, data_dir: str) -> Intake:
-    """Both feeds of `data_dir`, checked for one large run."""
-    return check_feeds(*read_tables(spark, data_dir, "room_records", "student_records"))
-
-
 def complete_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student records that have all their required fields."""
     records = read_table(spark, data_dir, "student_records")

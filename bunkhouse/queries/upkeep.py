@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bunkhouse.jobs.load import load
 from bunkhouse.operators.constraints import keep_with_parent
 from bunkhouse.plans.removals import removal_preview
-from bunkhouse.queries.feeds import feed_intake
-from bunkhouse.queries.workspace import all_rows, reopen, stored_occupancy, working_copy
+from bunkhouse.queries.workspace import all_rows, feed_intake, reopen, stored_occupancy, working_copy
 from bunkhouse.sources.tables import read_table, read_tables
 from bunkhouse.storage.database import Database
 

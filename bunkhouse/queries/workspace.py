@@ -1,10 +1,11 @@
-"""The date and the databases that the ready-made queries work with."""
+"""The date, the input and the databases that the ready-made queries work with."""
 
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bunkhouse.plans.intake import Intake, check_feeds
 from bunkhouse.plans.reports import occupancy, room_statistics
 from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.session import run_together
@@ -39,6 +40,11 @@ def reopen(database: Database) -> Database:
     return Database(database.spark, database.name, database.warehouse)
 
 
+def feed_intake(spark: SparkSession, data_dir: str) -> Intake:
+    """Both feeds of `data_dir`, checked for one large run."""
+    return check_feeds(*read_tables(spark, data_dir, "room_records", "student_records"))
+
+
 def stored_occupancy(database: Database) -> DataFrame:
     """Every room of a database with its number of students."""
     return occupancy(room_statistics(database.rooms(), database.students()))

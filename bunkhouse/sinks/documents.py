@@ -95,14 +95,20 @@ def layout_of(output_format: str) -> Layout:
     return LAYOUTS[output_format]
 
 
+def check_report_name(name: str) -> None:
+    """Raise `ValueError` unless `name` is safe both inside a document and as the name of a folder."""
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"A report name is a letter and then letters, digits and underscores, not {name!r}")
+
+
 def write_document(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str, output_format: str) -> str:
     """Write sorted reports to `<folder>/result.<format>` and return that path.
 
     An earlier document stays in place until the new one is complete.
     """
     layout = layout_of(output_format)
-    if odd := [name for name in reports if not re.fullmatch(r"\w+", name, re.ASCII)]:
-        raise ValueError(f"A report name has only ASCII letters, digits and underscores, not {odd[0]!r}")
+    for name in reports:
+        check_report_name(name)
     files = FileSystem(spark, folder)
     target = f"{folder}/result.{output_format}"
     with files.work_folder(folder) as work:

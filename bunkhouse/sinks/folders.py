@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from bunkhouse.functions.text import xml_text
 from bunkhouse.operators.constraints import project
-from bunkhouse.sinks.documents import XML_READ_OPTIONS, layout_of, xml_schema
+from bunkhouse.sinks.documents import XML_READ_OPTIONS, check_report_name, layout_of, xml_schema
 from bunkhouse.storage.files import FileSystem
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ def write_folder(rows: DataFrame, output: str, name: str, output_format: str) ->
     under `<output>/_replaced`, where Spark's readers do not look.
     """
     layout_of(output_format)
+    check_report_name(name)
     files = FileSystem(rows.sparkSession, output)
     folder = f"{output}/{name}"
     with files.work_folder(output) as work:

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from bunkhouse.cli import main
+from tests.support import in_order, write_data_dir, write_table
 
 ROOMS = [{"id": 1, "name": "Attic"}, {"id": 2, "name": "Cellar"}]
 STUDENTS = [{"id": 1, "name": "S", "birthday": "2000-01-01", "sex": "F", "room": 2}]
@@ -42,6 +43,18 @@ def test_check_names_refused_files(inputs, tmp_path, capsys):
     assert "refused students file 0: malformed_file" in capsys.readouterr().out
 
 
+def test_follow_loads_what_has_arrived(spark, tmp_path):
+    write_table(tmp_path / "inbox/1.parquet", "deliveries", [(1, None, None, json.dumps(ROOMS), json.dumps(STUDENTS))])
+    assert main(["follow", f"{tmp_path}/inbox", "xml", "--database", "followed", "--output", str(tmp_path)]) == 0
+    assert "<room_name>Cellar</room_name><number_of_students>1<" in (tmp_path / "result.xml").read_text()
+
+
+def test_a_query_writes_its_result(spark, tmp_path):
+    tables = write_data_dir(tmp_path / "tables", {"rooms": [(1, "Attic")]})
+    assert main(["query", "room_occupancy", tables, f"{tmp_path}/result"]) == 0
+    assert in_order(spark.read.parquet(f"{tmp_path}/result")) == [(1, "Attic", 0)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

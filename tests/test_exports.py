@@ -136,3 +136,11 @@ def test_every_file_of_an_xml_folder_is_well_formed(spark, tmp_path, names):
     roots = [ElementTree.parse(file).getroot() for file in sorted(Path(folder).glob("part-*"))]
     assert {root.tag for root in roots} == {"Result"}
     assert [row["name"] for root in roots for row in xml_rows(root)] == list(names.values())
+
+
+@pytest.mark.parametrize("name", ["", "..", "_replaced", 'a"b'])
+def test_a_report_name_cannot_reach_outside_its_place(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="report name"):
+        write_folder(spark.range(1), str(tmp_path), name, "json")
+    with pytest.raises(ValueError, match="report name"):
+        write_document(spark, {name: spark.range(1)}, str(tmp_path), "json")
