@@ -1,73 +1,39 @@
-"""Loading each campus's deliveries into a database of its own, all in one set of Spark jobs."""
+"""Loading each campus's deliveries into a database of its own."""
 
-import hashlib
-import re
-from collections.abc import Callable, Mapping
 from dataclasses import replace
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.jobs.load import rooms_on_offer
+from bunkhouse.jobs.load import offered_since
 from bunkhouse.plans.intake import check_delivery_table
 from bunkhouse.plans.loading import new_rooms, new_students
-from bunkhouse.session import run_together
-from bunkhouse.storage.database import Database
-from bunkhouse.storage.files import FileSystem
+from bunkhouse.storage.campuses import CampusDatabases
 from bunkhouse.storage.scratch import materialize, released
-from bunkhouse.storage.table import Table
 
 _SCOPE = ["campus"]
 
 
-def database_name(prefix: str, campus: str) -> str:
-    """A legal database name for any campus. The hash keeps apart campuses that read alike."""
-    readable = re.sub(r"[^a-z0-9]+", "_", campus.lower())[:40]
-    return f"{prefix}_{readable}_{hashlib.sha256(campus.encode()).hexdigest()[:16]}"
+def load_campuses(deliveries: DataFrame, prefix: str, warehouse: str | None = None) -> CampusDatabases | None:
+    """Load a table of deliveries, in a single load that has the campus as part of every key.
 
-
-def load_campuses(deliveries: DataFrame, prefix: str, warehouse: str | None = None) -> dict[str, Database]:
-    """Load a table of deliveries and return each campus's database. Deliveries without a campus are left out.
-
-    The campus is part of every key in a single load, so a large campus is spread over the whole
-    cluster and a small one costs no jobs of its own.
+    Deliveries without a campus are left out. Returns the databases, or None if no campus is named.
     """
     spark = deliveries.sparkSession
     deliveries = deliveries.where("campus IS NOT NULL")
     # Only the names are collected: each becomes an entry in the catalog.
-    campuses = sorted(row.campus for row in deliveries.select("campus").distinct().collect())
-    if not campuses:
-        return {}
-    openings = (partial(Database, spark, database_name(prefix, campus), warehouse) for campus in campuses)
-    databases = dict(zip(campuses, run_together(spark, *openings)))
+    names = sorted(row.campus for row in deliveries.select("campus").distinct().collect())
+    if not names:
+        return None
+    campuses = CampusDatabases(spark, names, prefix, warehouse)
 
     with released(spark):
         intake = check_delivery_table(deliveries, _SCOPE)
         intake = replace(intake, refused=materialize(intake.refused))
-        _append_apart(databases, intake.refused, lambda database: database.refused_files)
-        rooms = new_rooms(intake.accepted_rooms(), across(databases, Database.rooms), intake.size, _SCOPE)
-        _append_apart(databases, rooms, lambda database: database.room_rows)
-        homes, stored = across(databases, rooms_on_offer), across(databases, Database.students)
-        students = new_students(intake.accepted_students(), homes, stored, intake.size, _SCOPE)
-        _append_apart(databases, students, lambda database: database.student_rows)
-    return databases
-
-
-def across(databases: Mapping[str, Database], read: Callable[[Database], DataFrame]) -> DataFrame:
-    """What `read` gives for each of one or more databases, with the `campus` as the first column."""
-    parts = (read(database).select(F.lit(campus).alias("campus"), "*") for campus, database in databases.items())
-    return reduce(DataFrame.unionByName, parts)
-
+        campuses.add_refusals(intake.refused)
+        campuses.add_rooms(new_rooms(intake.accepted_rooms(), campuses.rooms(), intake.size, _SCOPE))
 
-def _append_apart(databases: Mapping[str, Database], rows: DataFrame, table_of: Callable[[Database], Table]) -> None:
-    """Write `rows` once, partitioned by campus, and move each partition into that campus's table."""
-    first = next(iter(databases.values()))
-    number = 1 + max(max(database.last_batch(), table_of(database).last_batch()) for database in databases.values())
-    placed = rows.withColumn("place", F.array_position(F.lit(list(databases)), F.col("campus")))
-    files = FileSystem(first.spark, first.warehouse)
-    with files.work_folder(first.warehouse) as work:
-        table_of(first).conform(placed, number, "place").write.partitionBy("place").parquet(f"{work}/rows")
-        for place, database in enumerate(databases.values(), 1):
-            files.make_folder(f"{work}/rows/place={place}")
-            table_of(database).attach(f"{work}/rows/place={place}", number)
+        finished = campuses.describe("finished", lambda database: database.student_rows.last_batch())
+        homes = campuses.rooms().join(finished, "campus").withColumn("since", offered_since(F.col("finished")))
+        campuses.add_students(new_students(intake.accepted_students(), homes, campuses.students(), intake.size, _SCOPE))
+    return campuses

@@ -7,7 +7,7 @@ stop at any point, running it again ends with the tables of an unbroken run.
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.plans.intake import Intake
@@ -64,10 +64,14 @@ def store_students(database: Database, intake: Intake, label: str = "") -> DataF
 
 
 def rooms_on_offer(database: Database) -> DataFrame:
-    """Each stored room's `id`, and `since`: the delivery from which it takes students, null for any.
+    """Each stored room's `id`, and `since` which delivery it takes students."""
+    return database.rooms().select("id", offered_since(F.lit(database.student_rows.last_batch())).alias("since"))
 
-    Rooms stored after the last students belong to a load that is still running or has stopped. To
-    the deliveries before their own they do not exist yet.
+
+def offered_since(finished: Column) -> Column:
+    """The delivery from which a stored room takes students, or null if it takes those of any.
+
+    Rooms stored after the batch that `finished` the last load belong to one that is still running
+    or has stopped. To the deliveries before their own they do not exist yet.
     """
-    unfinished = F.col("batch") > database.student_rows.last_batch()
-    return database.rooms().select("id", F.when(unfinished, F.col("delivery_id")).alias("since"))
+    return F.when(F.col("batch") > finished, F.col("delivery_id"))

@@ -74,6 +74,14 @@ def occupancy(statistics: DataFrame) -> DataFrame:
     return statistics.select("room_id", "room_name", "number_of_students")
 
 
+def occupancy_by_campus(rooms: DataFrame, students: DataFrame) -> DataFrame:
+    """Every room with its number of students, for tables in which ids count only within a `campus`."""
+    counts = students.groupBy("campus", F.expr("room AS id")).count()
+    return rooms.join(counts, ["campus", "id"], "left").selectExpr(
+        "campus", "id AS room_id", "name AS room_name", "coalesce(count, 0) AS number_of_students"
+    )
+
+
 def average_ages(statistics: DataFrame) -> DataFrame:
     """Every occupied room with its rounded average age, in no particular order."""
     return statistics.select("room_id", "room_name", "average_age").where("average_age IS NOT NULL")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.jobs.campuses import across, load_campuses
+from bunkhouse.jobs.campuses import load_campuses
 from bunkhouse.jobs.load import load, record_refusals, store_rooms
 from bunkhouse.operators.constraints import coerce
 from bunkhouse.plans import history, validation
 from bunkhouse.plans.audits import field_census
 from bunkhouse.plans.intake import DeliveryIntake, check_delivery_table
+from bunkhouse.plans.reports import occupancy_by_campus
 from bunkhouse.queries.workspace import reopen, stored_occupancy, unused_name, working_copy
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.session import run_together
@@ -76,10 +77,10 @@ def restart_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_database_per_campus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupancy of every campus's rooms, once its deliveries are loaded into a new database of its own."""
-    databases = load_campuses(read_table(spark, data_dir, "deliveries"), unused_name(), unused_path(spark, "warehouse"))
-    if not databases:
+    campuses = load_campuses(read_table(spark, data_dir, "deliveries"), unused_name(), unused_path(spark, "warehouse"))
+    if not campuses:
         return spark.createDataFrame([], "campus string, room_id bigint, room_name string, number_of_students bigint")
-    return across(databases, stored_occupancy)
+    return occupancy_by_campus(campuses.rooms(), campuses.students())
 
 
 def _intake(spark: SparkSession, data_dir: str) -> DeliveryIntake:

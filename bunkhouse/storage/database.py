@@ -21,6 +21,13 @@ _ORIGIN = "delivery_id bigint, seq bigint"
 _NOT_REMOVED = "{rows} AS t ANTI JOIN {removals} AS r ON t.{room} = r.room_id AND t.batch < r.batch"
 
 
+def without_removed(rows: DataFrame, removals: DataFrame, room: str, *scope: str) -> DataFrame:
+    """The stored `rows` whose column `room` names no room removed after them, within the `scope` columns."""
+    join = _NOT_REMOVED.format(rows="{rows}", removals="{removals}", room=room)
+    same_scope = "".join(f" AND t.{name} = r.{name}" for name in scope)
+    return rows.sparkSession.sql(f"SELECT * FROM {join}{same_scope}", rows=rows, removals=removals)
+
+
 def check_name(name: str) -> None:
     """Raise `ValueError` unless every catalog accepts `name` for a database."""
     if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -107,11 +114,12 @@ class Database:
         self.room_rows.rewrite(self.rooms())
         self.room_removals.rewrite(self.room_removals.read().limit(0))
 
+    def has_removals(self) -> bool:
+        """Whether rooms were removed since the last compaction."""
+        return any(batch.label != REWRITTEN for batch in self.room_removals.batches())
+
     def _current(self, table: Table, room: str) -> DataFrame:
-        if all(batch.label == REWRITTEN for batch in self.room_removals.batches()):
-            return table.read()
-        rows = _NOT_REMOVED.format(rows="{rows}", removals="{removals}", room=room)
-        return self.spark.sql(f"SELECT * FROM {rows}", rows=table.read(), removals=self.room_removals.read())
+        return without_removed(table.read(), self.room_removals.read(), room) if self.has_removals() else table.read()
 
     def _create_namespace(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {sql_string(self.folder)}")

@@ -1,6 +1,7 @@
 """An external Parquet table whose writes land wholly or not at all."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +66,15 @@ class Table:
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows stored now, or only those written after a given batch. Later writes don't show."""
-        rows = self._scan([batch.path for batch in self.batches() if batch.number > after])
+        rows = self.scan([batch for batch in self.batches() if batch.number > after])
         return rows.where(f"batch > {after:d}") if after else rows
 
+    def scan(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows in some batches of this table, or of tables with the same columns."""
+        if not batches:
+            return project(self.spark.range(0).limit(0).select(), self._schema)
+        return self.spark.read.schema(self._schema).parquet(*(batch.path for batch in batches))
+
     def append(self, rows: DataFrame, number: int | None = None, label: str = "") -> DataFrame:
         """Add `rows` as one batch and return them as stored.
 
@@ -79,7 +86,7 @@ class Table:
             with self._files.work_folder(self._folder) as work:
                 self.conform(rows, number).write.parquet(f"{work}/batch")
                 batch = self.attach(f"{work}/batch", number, label)
-        return self._scan([batch.path])
+        return self.scan([batch])
 
     def attach(self, staging: str, number: int, label: str = "") -> Batch:
         """Move a freshly written folder of conforming rows into the table."""
@@ -132,8 +139,3 @@ class Table:
 
     def _point_at(self, version: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(version)}")
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return project(self.spark.range(0).limit(0).select(), self._schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)

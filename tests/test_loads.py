@@ -152,13 +152,26 @@ def test_a_restart_finishes_one_pass_and_a_reload_makes_a_second(spark, database
 def test_campuses_stay_apart_over_several_loads(spark, tmp_path):
     deliveries, prefix = odd_tables(seed=6)["deliveries"], f"test_{uuid4().hex}"
     load_campuses(frame(spark, deliveries[:12], "deliveries"), prefix, str(tmp_path))
-    databases = load_campuses(frame(spark, deliveries[12:], "deliveries"), prefix, str(tmp_path))
+    databases = load_campuses(frame(spark, deliveries[12:], "deliveries"), prefix, str(tmp_path)).databases
 
     assert set(databases) == {"north", "North", "", "a/b 'c'"}
     for campus, database in databases.items():
         assert_stores(database, delivered({"deliveries": [row for row in deliveries if row[1] == campus]}))
 
 
+def test_a_removal_frees_a_room_on_its_own_campus_only(spark, tmp_path):
+    def load_both(name):
+        rooms, students = json.dumps([{"id": 1, "name": name}]), json.dumps([student(1, 1, name=name)])
+        deliveries = [(1, "north", None, rooms, students), (2, "south", None, rooms, students)]
+        return load_campuses(frame(spark, deliveries, "deliveries"), "removal", str(tmp_path))
+
+    load_both("Old").databases["north"].remove_rooms(frame(spark, [(1,)], "room_id bigint"))
+    campuses = load_both("New")
+
+    expected = bag([("north", "New"), ("south", "Old")])
+    assert bag(campuses.rooms(), "campus", "name") == bag(campuses.students(), "campus", "name") == expected
+
+
 def test_many_random_histories_equal_inserting_one_by_one(spark, configure):
     configure(MANY_PARTITIONS)
     stored_rooms, stored_students, deliveries, final_rooms, final_students = [], [], [], [], []
