@@ -14,7 +14,7 @@ from bunkhouse.plans.reports import REPORTS, room_statistics
 from bunkhouse.plans.validation import refused_delivery_files, typed_file_records
 from bunkhouse.queries.index import all_queries
 from bunkhouse.session import build_session
-from bunkhouse.sinks.documents import LAYOUTS
+from bunkhouse.sinks.formats import LAYOUTS
 from bunkhouse.sources.deliveries import find_delivery_files
 from bunkhouse.sources.tables import read_arrivals
 from bunkhouse.storage.database import Database

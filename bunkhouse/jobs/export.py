@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.plans.reports import REPORTS, check_request, select_reports
-from bunkhouse.sinks.documents import layout_of, read_document, write_document
+from bunkhouse.sinks.documents import read_document, write_document
 from bunkhouse.sinks.folders import write_folder
+from bunkhouse.sinks.formats import layout_of
 from bunkhouse.storage.scratch import materialize, released
 
 # The columns of all reports together. XML has only text, and writes a null measure as `None`.

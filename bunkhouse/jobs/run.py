@@ -9,7 +9,7 @@ from bunkhouse.jobs.export import export_reports
 from bunkhouse.jobs.load import Loaded, load
 from bunkhouse.plans.intake import check_files
 from bunkhouse.plans.reports import room_statistics
-from bunkhouse.sinks.documents import layout_of
+from bunkhouse.sinks.formats import layout_of
 from bunkhouse.storage.database import Database, check_name
 from bunkhouse.storage.scratch import released
 

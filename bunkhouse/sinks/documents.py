@@ -1,105 +1,23 @@
 """Several reports as one JSON or XML document.
 
-    [{"<report>": [{"room_id": 1, ...}, ...]}, ...]
-    <Result><sort><sort_type_value><report><data><room_id>1</room_id>...</data>...</sort_type_value></sort>...</Result>
-
 Executors sort, serialize and write the rows in parallel, and the part files are then joined in
 order. Each row ends a line, so a document of any size can be read back in parallel too.
 """
 
 import logging
-import re
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from bunkhouse.functions.text import xml_text
 from bunkhouse.session import run_together
+from bunkhouse.sinks.formats import Layout, check_report_name, layout_of
 from bunkhouse.sources.lines import read_numbered_lines
 from bunkhouse.storage.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-XML_READ_OPTIONS = {"mode": "FAILFAST", "rowTag": "data", "ignoreSurroundingSpaces": "false"}
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The text around a document's rows, and the expressions that write and read one row."""
-
-    start: str
-    before_name: str
-    after_name: str
-    separator: str
-    report_end: str
-    end: str
-    row_start: str
-    write_row: Callable[[Sequence[str]], Column]
-    read_row: Callable[[Column, str], Column]
-
-
-def _json_row(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
-def _xml_row(columns: Sequence[str]) -> Column:
-    values = F.struct(*(xml_text(F.col(name)).alias(name) for name in columns))
-    element = F.btrim(F.to_xml(values, {"rowTag": "data", "indent": ""}), F.lit("\r\n"))
-    return F.replace(element, F.lit("\n"), F.lit("&#10;"))
-
-
-def xml_schema(schema: StructType) -> StructType:
-    """`schema` with every field as text, to be cast later. Spark's XML parser fails on the lowest bigint."""
-    return StructType([StructField(name, StringType()) for name in schema.names])
-
-
-def _read_xml_row(text: Column, columns: str) -> Column:
-    schema = StructType.fromDDL(columns)
-    return F.from_xml(text, xml_schema(schema), XML_READ_OPTIONS).cast(schema)
-
-
-LAYOUTS = {
-    "json": Layout(
-        start="[",
-        before_name='{"',
-        after_name='":[',
-        separator=",",
-        report_end="]}\n",
-        end="]\n",
-        row_start="{",
-        write_row=_json_row,
-        read_row=partial(F.from_json, options={"mode": "FAILFAST"}),
-    ),
-    "xml": Layout(
-        start="<Result>",
-        before_name="<sort><sort_type_value>",
-        after_name="",
-        separator="",
-        report_end="</sort_type_value></sort>\n",
-        end="</Result>\n",
-        row_start="<data>",
-        write_row=_xml_row,
-        read_row=_read_xml_row,
-    ),
-}
-
-
-def layout_of(output_format: str) -> Layout:
-    """The layout of `json` or `xml`. Raises `ValueError` for anything else."""
-    if output_format not in LAYOUTS:
-        raise ValueError(f"Unknown output format {output_format!r}; choose {' or '.join(LAYOUTS)}")
-    return LAYOUTS[output_format]
-
-
-def check_report_name(name: str) -> None:
-    """Raise `ValueError` unless `name` is safe both inside a document and as the name of a folder."""
-    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
-        raise ValueError(f"A report name is a letter and then letters, digits and underscores, not {name!r}")
-
 
 def write_document(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str, output_format: str) -> str:
     """Write sorted reports to `<folder>/result.<format>` and return that path.

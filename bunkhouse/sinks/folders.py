@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from bunkhouse.functions.text import xml_text
 from bunkhouse.operators.constraints import project
-from bunkhouse.sinks.documents import XML_READ_OPTIONS, check_report_name, layout_of, xml_schema
+from bunkhouse.sinks.formats import XML_READ_OPTIONS, check_report_name, layout_of, xml_schema
 from bunkhouse.storage.files import FileSystem
 
 log = logging.getLogger(__name__)

@@ -15,7 +15,7 @@ from bunkhouse.jobs.summary import RoomSummary
 from bunkhouse.plans.intake import check_delivery_table, valid_records
 from bunkhouse.plans.loading import new_rooms, new_students
 from bunkhouse.schema import ROOMS, STUDENTS
-from bunkhouse.sinks.documents import layout_of
+from bunkhouse.sinks.formats import layout_of
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.scratch import materialize_counted
 from bunkhouse.streaming.batches import for_each_batch
