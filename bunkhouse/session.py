@@ -1,13 +1,17 @@
-"""The Spark session that the command line uses, and a way to keep it busy."""
+"""The Spark settings that the jobs work best with, and a way to keep a session busy."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 # Results never depend on these settings.
@@ -15,6 +19,8 @@ SETTINGS = {
     # Joins on a crowded key are split at run time. These two are also Spark's defaults.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark would otherwise report average block sizes, which hide a crowded key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Stream state has a row per room, which is more than the default store can hold in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +41,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def settings_against_skew(spark: SparkSession) -> dict[str, str]:
+    """The settings that a session still needs before Spark can split a join on a crowded key."""
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    needed = [key for key in switches if setting(key).lower() != "true"]
+    partitions = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    averages_blocks = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) <= 0
+    if averages_blocks and int(partitions or setting("spark.sql.shuffle.partitions")) > 2000:
+        needed.append("spark.shuffle.accurateBlockSkewedFactor")
+    return {key: SETTINGS[key] for key in needed}
+
+
+@cache
+def warn_about_settings(spark: SparkSession) -> None:
+    """Log, once per session, any `settings_against_skew` that it lacks."""
+    if needed := settings_against_skew(spark):
+        log.warning("One task will get all rows of a crowded join key unless the session has %s", needed)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

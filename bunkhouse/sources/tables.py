@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.schema import ROOMS, STUDENTS
+from bunkhouse.session import warn_about_settings
 
 _FEED = "seq bigint, file_id bigint, sent_at timestamp_ntz"
 
@@ -18,6 +19,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder."""
+    warn_about_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

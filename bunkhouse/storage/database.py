@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
+from bunkhouse.session import warn_about_settings
 from bunkhouse.storage.files import FileSystem
 from bunkhouse.storage.table import REWRITTEN, Table, sql_string
 
@@ -51,6 +52,7 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, name: str, warehouse: str | None = None):
+        warn_about_settings(spark)
         self.spark = spark
         self.name = name.lower()
         self.folder = _folder_of(spark, name, warehouse)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from bunkhouse.plans.loading import new_students
 from bunkhouse.plans.reports import roster
 from bunkhouse.queries import deliveries, feeds, reports
 from bunkhouse.schema import STUDENTS
+from bunkhouse.session import settings_against_skew
 from bunkhouse.sources.json_lines import read_json_lines
 from tests.support import final_plan
 
@@ -63,6 +65,22 @@ def test_a_crowded_key_is_split_and_nothing_is_broadcast(crowded, name):
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+def test_a_crowded_key_is_still_seen_among_thousands_of_partitions(crowded, configure):
+    configure({"spark.sql.shuffle.partitions": "2100", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    assert "skew=true" in final_plan(CROWDED_JOINS["ignored changes"](*crowded))
+
+
+def test_a_session_that_cannot_split_joins_is_told_what_it_lacks(spark):
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+        "spark.sql.shuffle.partitions": "20000",
+    }
+    lacking = settings_against_skew(SimpleNamespace(conf=settings))
+    assert list(lacking) == ["spark.sql.adaptive.skewJoin.enabled", "spark.shuffle.accurateBlockSkewedFactor"]
+    assert not settings_against_skew(spark)
+
+
 def test_a_small_load_shuffles_only_its_own_records(crowded):
     plan = final_plan(load_plan(*crowded, size=30_000))
     assert "SortMergeJoin" not in plan
