@@ -77,7 +77,8 @@ def _resemblances(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     stored = materialize(first_per_key(_sharing_a_half(stored, incoming), _PERSON, "stored_id"))
     ours = _shortened(_sharing_a_half(incoming, stored).distinct())
     theirs = _shortened(stored).withColumnsRenamed({"name_key": "stored_key", "sex": "stored_sex", "gap": "stored_gap"})
-    pairs = ours.join(theirs, ["birthday", "shortened"]).where("(abs(gap - stored_gap) > 1) IS NOT TRUE")
+    # Spark sizes both sides as they were before the letters were dropped, and must not take them for small.
+    pairs = ours.join(theirs.hint("merge"), ["birthday", "shortened"]).where("(abs(gap - stored_gap) > 1) IS NOT TRUE")
     return (
         pairs.drop("shortened", "gap", "stored_gap")
         .distinct()

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.strict_json import parse_objects
-from bunkhouse.operators.joins import totals_to_join
+from bunkhouse.operators.joins import broadcast_if_few, totals_to_join
 from bunkhouse.operators.running import running_totals
 from bunkhouse.sources.numbered_files import NumberedFiles
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.storage.scratch import materialize_counted
 
 # A prime, so that records with equal numbers of braces cannot keep missing the ends of the blocks.
 BLOCK_BRACES = 1009
@@ -31,7 +31,7 @@ def parse_in_segments(
     A malformed file gives a single row, whose objects are null.
     """
     texts = _read_segments(files, paths, block_braces)
-    segments = materialize(
+    segments, segment_count = materialize_counted(
         texts.withColumn("parsed", parse_objects(F.col("text"), fields)).selectExpr(
             "file_id",
             "segment",
@@ -43,8 +43,10 @@ def parse_in_segments(
     is_sound = F.expr("bool_and(records IS NOT NULL) AND bool_or(ends_file) AS sound")
     counts = segments.drop("objects").join(totals_to_join(segments, ["file_id"], is_sound), "file_id")
     places = running_totals(counts.where("sound OR segment = 0"), ["segment"], {"last": F.col("records")}, ["file_id"])
-    return places.join(segments.select("file_id", "segment", "objects"), ["file_id", "segment"]).selectExpr(
-        "file_id", "if(sound, objects, NULL) AS objects", "last - records AS before"
+    return (
+        segments.select("file_id", "segment", "objects")
+        .join(broadcast_if_few(places, segment_count), ["file_id", "segment"])
+        .selectExpr("file_id", "if(sound, objects, NULL) AS objects", "last - records AS before")
     )
 
 
@@ -54,10 +56,10 @@ def _read_segments(files: NumberedFiles, paths: Sequence[str], block_braces: int
     After segment 0 that array starts with an empty object as a placeholder. A file is well formed
     just when all its texts are and one of them `ends_file`.
     """
-    blocks = materialize(_with_counts(_read_blocks(files, paths, block_braces)))
+    blocks, block_count = materialize_counted(_with_counts(_read_blocks(files, paths, block_braces)))
     segments = (
         blocks.select(*_BLOCK, "text")
-        .join(_place_blocks(blocks.drop("text")), _BLOCK)
+        .join(broadcast_if_few(_place_blocks(blocks.drop("text")), block_count), _BLOCK)
         .groupBy("file_id", "segment")
         .agg(_joined_in_order("split", "block").alias("text"), F.bool_or("ends_file").alias("ends_file"))
     )
