@@ -4,64 +4,47 @@ The method is randomised contraction (Bögeholz, Brand and Todor, "In-database c
 analysis", ICDE 2020), which needs a logarithmic number of passes however long a path is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.storage.scratch import materialize, materialize_counted
 
-# The most rows whose keys one task holds in memory, a few hundred megabytes.
-TASK_ROWS = 1_000_000
 
-
-def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` of the edges `(a, b)`, with one of the nodes it can reach as `component`.
 
-    The graph is contracted across the cluster until at most `task_rows` edges are left, and one
-    task joins up those. A node that has only edges to itself is left out.
+    The graph is contracted until no edge is left. A node that has only edges to itself is left out.
     """
     edges, size = materialize_counted(_simple(edges))
     contractions = []
-    while size > task_rows:
-        moves = materialize(_choose_neighbours(edges, seed=len(contractions)))
+    while size:
+        moves = materialize(_choose_neighbours(edges, len(contractions)))
         for end in ("a", "b"):
             edges = edges.join(moves.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
         edges, size = materialize_counted(_simple(edges))
         contractions.append(moves)
 
-    labels = materialize(_union_find(edges))
+    labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for moves in reversed(contractions):
         joined = moves.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = materialize(joined.select("node", F.coalesce("component", "target").alias("component")))
-    return labels
+        labels = joined.select("node", F.coalesce("component", "target").alias("component"))
+    return materialize(labels) if contractions else labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Move each node to whichever of itself and its neighbours has the lowest hash."""
-    lower = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("target"))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label_nodes(batches):
-        import pandas as pd
+def _choose_neighbours(edges: DataFrame, earlier_passes: int) -> DataFrame:
+    """Move each node to whichever of itself and its neighbours ranks lowest.
 
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
+    The first pass ranks nodes by value, which ends a star around its lowest node at once. Later
+    passes rank them by a new hash each, so that no numbering of a path can hold them up.
+    """
 
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parents[root(b)] = root(a)
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(earlier_passes)) if earlier_passes else F.col(node)
 
-    return edges.repartition(1).mapInPandas(label_nodes, edges.toDF("node", "component").schema)
+    lower = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("target"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.components import TASK_ROWS, connected_components
+from bunkhouse.operators.components import connected_components
 from bunkhouse.operators.joins import totals_to_join
 from bunkhouse.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ def with_first_claims(records: DataFrame, keys: Keys, order: str) -> DataFrame:
     return claimed.select(*records.columns, F.array(*claims).alias("first_claims"))
 
 
-def conflict_groups(records: DataFrame, keys: Keys, order: str, task_rows: int = TASK_ROWS) -> DataFrame:
+def conflict_groups(records: DataFrame, keys: Keys, order: str) -> DataFrame:
     """The records that share a key with another, with a `group` for all that are linked, however indirectly.
 
     Records are never paired with each other. Each stands in for the first claim on one of its
@@ -37,5 +37,5 @@ def conflict_groups(records: DataFrame, keys: Keys, order: str, task_rows: int =
     shared = with_first_claims(records, keys, order).withColumn("first_claims", F.array_compact("first_claims"))
     contested = materialize(shared.where("size(first_claims) > 0").withColumn("node", F.get("first_claims", 0)))
     edges = contested.selectExpr("node AS a", "explode(first_claims) AS b")
-    labelled = contested.join(connected_components(edges, task_rows), "node", "left")
+    labelled = contested.join(connected_components(edges), "node", "left")
     return labelled.select(*records.columns, F.coalesce("component", "node").alias("group"))

@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.components import TASK_ROWS
 from bunkhouse.operators.conflicts import Keys, conflict_groups, with_first_claims
 from bunkhouse.operators.constraints import first_per_key
 from bunkhouse.operators.running import number_rows
 from bunkhouse.storage.scratch import materialize, materialize_counted
 
+# The most rows whose keys one task holds in memory, a few hundred megabytes.
+TASK_ROWS = 1_000_000
+
 
 def first_wins(records: DataFrame, keys: Keys, order: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """Keep each record unless an earlier kept record has one of its `keys`.
@@ -70,7 +72,7 @@ def _untangle(
     winners = [materialize(_chain_winners(records, keys, order))]
     records, left = materialize_counted(_without_rivals(records, winners[-1], keys))
     if left > max(size // 2, task_rows):
-        groups = number_rows(conflict_groups(records, keys, order, task_rows), [order], "_place", ["group"])
+        groups = number_rows(conflict_groups(records, keys, order), [order], "_place", ["group"])
         winners.append(materialize(_insert_in_turn(groups.where(F.col("_place") <= task_rows), keys, order)))
         records, left = materialize_counted(_without_rivals(records, winners[-1], keys))
     return winners, records, left

@@ -93,11 +93,10 @@ def test_first_wins_takes_any_number_of_composite_keys(spark):
     assert bag(first_wins(records, [["a"], ["b"], ["c", "d"]], "turn", task_rows=10)) == bag(expected)
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 60])
-def test_components_of_paths_stars_and_random_edges(spark, task_rows):
+def test_components_of_paths_stars_and_random_edges(spark):
     edges = [(node, node + 1) for node in range(1000, 1300)] + [(2000, leaf) for leaf in range(2001, 2200)]
     edges += [(a, b) for a, b in scattered(200, 400, seed=5) if a != b]
-    labels = in_order(connected_components(frame(spark, edges, "a bigint, b bigint"), task_rows))
+    labels = in_order(connected_components(frame(spark, edges, "a bigint, b bigint")))
     assert groups_of(labels) == merged(edges)
     assert len(labels) == len(dict(labels))
 
