@@ -1,0 +1,22 @@
+"""Keeping down the disk that a job of many large steps needs."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when the query ends, not at some later garbage collection.
+
+    This suits steps whose results are written to the shared folder, since nothing reads their shuffles again.
+    """
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
