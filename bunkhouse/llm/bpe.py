@@ -32,7 +32,7 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
 }
 
 # The first bytes of the UTF-8 forms of all white space and control characters.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_STARTS = [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 @dataclass(frozen=True)
@@ -119,12 +119,13 @@ class _Encoder:
         self._split = steps.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._starts_word = ~np.isin(np.arange(256), [*_SPACE_STARTS, *(token.encode()[0] for token in longest_first)])
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> Lists:
         data = Lists.of_bytes(texts)
-        cuts = _chunk_edges(data)
+        cuts = _chunk_edges(data, self._starts_word)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data.values)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -160,11 +161,11 @@ class _Encoder:
         self._cached_bytes += len(packed) + len(points) + _ENTRY_BYTES * len(chunks)
 
 
-def _chunk_edges(data: Lists) -> np.ndarray:
+def _chunk_edges(data: Lists, starts_word: np.ndarray) -> np.ndarray:
     """Cut between texts, and before the space or line break in front of a word, where no token can span."""
     is_edge = np.zeros(len(data.values) + 1, bool)
     spaces = np.flatnonzero((data.values[:-1] == ord(" ")) | (data.values[:-1] == ord("\n")))
-    is_edge[spaces[~_MAY_START_SPACE[data.values[spaces + 1]]]] = is_edge[data.offsets] = True
+    is_edge[spaces[starts_word[data.values[spaces + 1]]]] = is_edge[data.offsets] = True
     return np.flatnonzero(is_edge)
 
 
