@@ -1,6 +1,5 @@
 """Estimates against exact answers, and learnt results against brute force or held-out truth."""
 
-import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -13,6 +12,7 @@ import pytest
 from bunkhouse.plans.linkage import link_students
 from bunkhouse.queries import estimates
 from tests import model
+from tests.conftest import sample_tables
 from tests.odd_tables import odd_tables
 from tests.support import bag, frame, in_order, write_data_dir
 
@@ -20,7 +20,7 @@ from tests.support import bag, frame, in_order, write_data_dir
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def folder(request, spark, tmp_path_factory):
     if request.param == "sample":
-        return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+        return sample_tables("sf0.1")
     return write_data_dir(tmp_path_factory.mktemp("odd"), odd_tables(seed=10))
 
 
