@@ -1,37 +1,41 @@
 """Comparing names without regard to case and accents."""
 
-import re
 import unicodedata
+from itertools import groupby
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode's combining diacritical marks and the two kana voicing marks. The vowel signs of other
-# scripts are also combining marks, but they spell different words, so they stay.
-_ACCENTS = r"[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u3099\u309a\ufe20-\ufe2f]"
-_LAST_ACCENTED_LETTER = 0x30FF
+# No character beyond Unicode's first two planes combines with the one before it.
+_CODE_POINTS = range(0x20000)
 
 
-def _plain_letters() -> dict[str, str]:
-    """Map each letter with built-in accents to the letter without them."""
-    letters = filter(str.isalpha, map(chr, range(_LAST_ACCENTED_LETTER + 1)))
-    stripped = {c: re.sub(_ACCENTS, "", unicodedata.normalize("NFD", c)) for c in letters}
-    return {c: plain for c, plain in stripped.items() if len(plain) == 1 and plain != c}
+def _accent_pattern() -> str:
+    """Any mark with a combining class. Most vowel signs have none, and stay because they spell different words."""
+    stretches = groupby(_CODE_POINTS, lambda point: unicodedata.combining(chr(point)) > 0)
+    marks = (list(points) for combines, points in stretches if combines)
+    return r"(?=[^\x00-\xff])[" + "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in marks) + "]"
 
 
-_PLAIN_LETTERS = _plain_letters()
+_ACCENT = _accent_pattern()
 
 
 def name_key(name: Column) -> Column:
     """Text that is equal for names differing only in case or accents, composed or not.
 
-    White space and punctuation count. Unlike a collation, which would also ignore control
+    The name is case-folded and decomposed by the ICU library that Spark ships with, and then loses its
+    accents. White space and punctuation count. Unlike a collation, which would also ignore control
     characters and the kind of a space, the key is an ordinary string that Spark can hash.
 
-    A null name gets a lower-case key, which no real name can have. If the key could be null, every
+    A null name gets an upper-case key, which no real name can have. If the key could be null, every
     join on it would compute it a second time, just to filter out the nulls.
     """
-    plain = F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    unaccented = F.lower(F.regexp_replace(plain, _ACCENTS, ""))
-    is_ascii = F.octet_length(name) == F.length(name)
-    return F.coalesce(F.upper(F.when(is_ascii, name).otherwise(unaccented)), F.lit("no name"))
+    folded = F.reflect(F.lit("com.ibm.icu.lang.UCharacter"), F.lit("foldCase"), name, F.lit(True))
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), folded, F.lit(False))
+    beyond_ascii = F.octet_length(name) > F.length(name)
+    return F.coalesce(F.when(beyond_ascii, F.regexp_replace(decomposed, _ACCENT, "")), F.lower(name), F.lit("NO NAME"))
+
+
+def with_name_key(rows: DataFrame) -> DataFrame:
+    """Add `name_key`, under which names that count as the same are equal."""
+    return rows.withColumn("name_key", name_key(F.col("name")))
