@@ -9,22 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.components import connected_components
-from bunkhouse.operators.joins import totals_to_join
+from bunkhouse.operators.joins import broadcast_if_few, totals_to_join
 from bunkhouse.storage.scratch import materialize
 
 Keys = Sequence[Sequence[str]]
 
 
-def with_first_claims(records: DataFrame, keys: Keys, order: str) -> DataFrame:
+def with_first_claims(records: DataFrame, keys: Keys, order: str, size: int | None = None) -> DataFrame:
     """Add the array `first_claims`: for each key, the `order` of the first record that has its value.
 
     An entry is null where no other record has the value, which keeps the joins small for clean data.
+    `size` is an upper bound on the number of records, if one is known.
     """
     claims = [f"_claim_{place}" for place in range(len(keys))]
     claimed = records
     for key, claim in zip(keys, claims):
         values = totals_to_join(records, key, F.min(order).alias(claim), F.count(order).alias("_records"))
-        claimed = claimed.join(values.where("_records > 1").drop("_records"), list(key), "left")
+        shared = values.where("_records > 1").drop("_records")
+        claimed = claimed.join(broadcast_if_few(shared, size), list(key), "left")
     return claimed.select(*records.columns, F.array(*claims).alias("first_claims"))
 
 

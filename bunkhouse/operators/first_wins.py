@@ -9,6 +9,7 @@ Every step here finds some records that are certain to be kept. Their rivals are
 be skipped, and what is left is the same problem again, only smaller.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,40 +17,57 @@ from pyspark.sql import functions as F
 
 from bunkhouse.operators.conflicts import Keys, conflict_groups, with_first_claims
 from bunkhouse.operators.constraints import first_per_key
-from bunkhouse.operators.running import number_rows
+from bunkhouse.operators.joins import broadcast_if_few
+from bunkhouse.operators.stretches import STRETCH_ROWS, settle_stretches
 from bunkhouse.storage.scratch import materialize, materialize_counted
 
-# The most rows whose keys one task holds in memory, a few hundred megabytes.
-TASK_ROWS = 1_000_000
 
-
-def first_wins(records: DataFrame, keys: Keys, order: str, task_rows: int = TASK_ROWS) -> DataFrame:
+def first_wins(records: DataFrame, keys: Keys, order: str, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Keep each record unless an earlier kept record has one of its `keys`.
 
-    A pass keeps the leaders, which come first on all their keys. That settles clean records and
-    crowded keys at once, and passes repeat until the rest is at most `task_rows` records, which
-    one task inserts in turn. A pass that fails to halve the rest has met long chains of
-    conflicts, and `_untangle` helps it out. The result is exact for any input and any `task_rows`.
+    The records are written once, and only numbers that stand for the keys of contested ones go further.
+    A pass cuts those into stretches of the input and settles all that each stretch can by itself, which
+    includes every record that comes first on all its keys. The result is exact however they are cut.
+    """
+    records, size = materialize_counted(records)
+    contested = with_first_claims(records, keys, order, size).where("array_min(first_claims) IS NOT NULL")
+    verdicts, undecided = materialize_counted(settle_stretches(contested, [order], stretch_rows), F.isnull("kept"))
+    losers = verdicts.where("kept IS NOT TRUE").select(order)
+    if undecided:
+        winners = (part.select(order) for part in _later_winners(verdicts, len(keys), order, stretch_rows))
+        losers = losers.join(reduce(DataFrame.union, winners, losers.limit(0)), order, "left_anti")
+    return records.join(broadcast_if_few(losers, size), order, "left_anti").select(*records.columns)
+
+
+def _later_winners(verdicts: DataFrame, key_count: int, order: str, stretch_rows: int) -> Iterator[DataFrame]:
+    """The winners among the records that the first pass left open.
+
+    A pass that fails to halve the rest has met long chains of conflicts. Before the next one, plain chains
+    of any length are then settled whole, and linked records are brought together so that they share stretches.
     """
-    leads = F.least(F.array_min("first_claims"), order) == F.col(order)
-    kept = []
-    undecided, size = materialize_counted(records)
-    while size:
-        marked, followers = materialize_counted(with_first_claims(undecided, keys, order), ~leads)
-        leaders = marked.where(leads)
-        kept.append(leaders)
-        if not followers:
-            break
-        rest = _without_rivals(marked.where(~leads), leaders.where("array_min(first_claims) IS NOT NULL"), keys)
-        if followers <= task_rows:
-            kept.append(_insert_in_turn(rest.withColumn("group", F.lit(0)), keys, order))
-            break
+    names = [f"claim_{place}" for place in range(key_count)]
+    keys = [[name] for name in names]
+    claims = [f"coalesce(first_claims[{place}], `{order}`) AS {name}" for place, name in enumerate(names)]
+    before = None
+    while True:
+        judged = verdicts.selectExpr(f"`{order}`", *claims, "kept")
+        rest = _without_rivals(judged.where("kept IS NULL"), judged.where("kept"), keys)
+        (records, size), sequence = materialize_counted(rest.drop("kept")), [order]
+        if not size:
+            return
+        if before and size > before // 2:
+            # A later copy of a record loses either to that record or to whatever beat it.
+            records = materialize(first_per_key(records, names, order))
+            yield (winners := materialize(_chain_winners(records, keys, order)))
+            records = materialize(_without_rivals(records, winners, keys))
+            groups = conflict_groups(records, keys, order).select(order, "group")
+            records, sequence = materialize(records.join(groups, order, "left")), ["group", order]
+        claimed = with_first_claims(records, keys, order, size)
+        verdicts, undecided = materialize_counted(settle_stretches(claimed, sequence, stretch_rows), F.isnull("kept"))
+        yield verdicts.where("kept")
+        if not undecided:
+            return
         before = size
-        undecided, size = materialize_counted(rest.drop("first_claims"))
-        if size > max(before // 2, task_rows):
-            winners, undecided, size = _untangle(undecided, size, keys, order, task_rows)
-            kept.extend(winners)
-    return reduce(DataFrame.unionByName, (part.select(*records.columns) for part in kept or [undecided]))
 
 
 def _without_rivals(records: DataFrame, winners: DataFrame, keys: Keys) -> DataFrame:
@@ -59,25 +77,6 @@ def _without_rivals(records: DataFrame, winners: DataFrame, keys: Keys) -> DataF
     return records
 
 
-def _untangle(
-    records: DataFrame, size: int, keys: Keys, order: str, task_rows: int
-) -> tuple[list[DataFrame], DataFrame, int]:
-    """Find winners deep inside tangles, and return them with the undecided records and their number.
-
-    Plain chains of any length are settled whole. If that is not enough, each group of linked
-    records has its earliest `task_rows` settled, since nothing later can affect those.
-    """
-    # A later copy of a record loses either to that record or to whatever beat it.
-    records = materialize(first_per_key(records, sorted({name for key in keys for name in key}), order))
-    winners = [materialize(_chain_winners(records, keys, order))]
-    records, left = materialize_counted(_without_rivals(records, winners[-1], keys))
-    if left > max(size // 2, task_rows):
-        groups = number_rows(conflict_groups(records, keys, order), [order], "_place", ["group"])
-        winners.append(materialize(_insert_in_turn(groups.where(F.col("_place") <= task_rows), keys, order)))
-        records, left = materialize_counted(_without_rivals(records, winners[-1], keys))
-    return winners, records, left
-
-
 def _chain_winners(records: DataFrame, keys: Keys, order: str) -> DataFrame:
     """The winners along chains that start at a leader, by pointer doubling.
 
@@ -107,23 +106,3 @@ def _chain_winners(records: DataFrame, keys: Keys, order: str) -> DataFrame:
             "node", "next_anchor AS anchor", "opposite != next_opposite AS opposite"
         )
         links = longer.unionByName(links.where("anchor IS NULL"))
-
-
-def _insert_in_turn(records: DataFrame, keys: Keys, order: str) -> DataFrame:
-    """Settle each `group` one record at a time. Callers have checked that every group fits a task."""
-
-    def keep_free(batches):
-        current, taken = None, []
-        for batch in batches:
-            values = (zip(*(batch[name].to_pylist() for name in key)) for key in keys)
-            verdicts = []
-            for group, *claims in zip(batch["group"].to_pylist(), *values):
-                if group != current:
-                    current, taken = group, [set() for _ in keys]
-                verdicts.append(not any(claim in held for claim, held in zip(claims, taken)))
-                if verdicts[-1]:
-                    for claim, held in zip(claims, taken):
-                        held.add(claim)
-            yield batch.filter(verdicts)
-
-    return records.repartition("group").sortWithinPartitions("group", order).mapInArrow(keep_free, records.schema)

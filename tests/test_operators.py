@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bunkhouse.operators import first_wins as first_wins_module
 from bunkhouse.operators.components import connected_components
-from bunkhouse.operators.conflicts import conflict_groups
+from bunkhouse.operators.conflicts import conflict_groups, with_first_claims
 from bunkhouse.operators.constraints import coerce, first_per_key, project
 from bunkhouse.operators.first_wins import first_wins
 from bunkhouse.operators.running import running_totals
 from bunkhouse.operators.shortlist import shortlist
+from bunkhouse.operators.stretches import settle_stretches
 from bunkhouse.schema import ROOMS
 from tests import model
 from tests.support import MANY_PARTITIONS, bag, frame, in_order
@@ -58,31 +58,37 @@ def merged(sets):
 
 
 @pytest.mark.parametrize(
-    ("pairs", "task_rows"),
+    ("pairs", "stretch_rows"),
     [
         pytest.param([], 10, id="nothing"),
         pytest.param([(1, "A"), (2, "B")], 10, id="no conflict"),
         pytest.param([(1, "A"), (2, "A"), (2, "B")], 10, id="a skipped record claims nothing"),
         pytest.param([(0, 0)] + [(a, "crowded") for a in range(300)], 10, id="crowded key behind a loser"),
-        pytest.param(scattered(900, 300, seed=1), 1000, id="random, rest in one task"),
+        pytest.param(scattered(900, 300, seed=1), 1000, id="random, one stretch"),
         pytest.param(scattered(900, 300, seed=2), 10, id="random, several passes"),
-        pytest.param(chain(5000), 10_000, id="chain in one task"),
-        pytest.param([pair for pair in chain(300) for _ in range(2)], 10, id="chain sent twice, beyond a task"),
+        pytest.param(chain(5000), 10_000, id="chain in one stretch"),
+        pytest.param([pair for pair in chain(300) for _ in range(2)], 10, id="chain sent twice, beyond a stretch"),
         pytest.param([pair for start in range(0, 200, 10) for pair in ladder(8, start)], 60, id="many ladders"),
-        pytest.param(ladder(40), 50, id="ladder beyond a task"),
+        pytest.param(ladder(40), 50, id="ladder beyond a stretch"),
     ],
 )
-def test_first_wins_equals_inserting_one_by_one(spark, monkeypatch, pairs, task_rows):
-    insert_in_turn = first_wins_module._insert_in_turn
+def test_first_wins_equals_inserting_one_by_one(spark, pairs, stretch_rows):
+    records = records_of(spark, pairs)
+    expected = model.first_wins(in_order(records), itemgetter(1), itemgetter(2))
+    assert bag(first_wins(records.repartition(3), KEYS, "turn", stretch_rows)) == bag(expected)
 
-    def within_bound(records, keys, order):
-        assert all(size <= task_rows for _, size in in_order(records.groupBy("group").count()))
-        return insert_in_turn(records, keys, order)
 
-    monkeypatch.setattr(first_wins_module, "_insert_in_turn", within_bound)
-    records = records_of(spark, pairs)
+def test_first_wins_is_the_same_across_many_tasks(spark, configure):
+    configure(MANY_PARTITIONS)
+    records = records_of(spark, [*scattered(300, 150, seed=3), *((-a - 1, -b - 1) for a, b in chain(200))])
     expected = model.first_wins(in_order(records), itemgetter(1), itemgetter(2))
-    assert bag(first_wins(records.repartition(3), KEYS, "turn", task_rows)) == bag(expected)
+    assert bag(first_wins(records, KEYS, "turn")) == bag(expected)
+
+
+def test_a_stretch_is_bounded_and_leaves_open_what_depends_on_an_earlier_one(spark):
+    claimed = with_first_claims(records_of(spark, [*chain(6), (9, 9), (9, 8)]), KEYS, "turn")
+    verdicts = [kept for _, kept in sorted(in_order(settle_stretches(claimed, ["turn"], 4), "turn", "kept"))]
+    assert verdicts == [True, False, True, False, None, None, True, False]
 
 
 def test_first_wins_takes_any_number_of_composite_keys(spark):
@@ -90,7 +96,7 @@ def test_first_wins_takes_any_number_of_composite_keys(spark):
     rows = [(turn, *(random.randrange(limit) for limit in (90, 90, 3, 30))) for turn in range(200)]
     records = frame(spark, rows, "turn int, a int, b int, c int, d int")
     expected = model.first_wins(rows, itemgetter(1), itemgetter(2), itemgetter(3, 4))
-    assert bag(first_wins(records, [["a"], ["b"], ["c", "d"]], "turn", task_rows=10)) == bag(expected)
+    assert bag(first_wins(records, [["a"], ["b"], ["c", "d"]], "turn", stretch_rows=10)) == bag(expected)
 
 
 def test_components_of_paths_stars_and_random_edges(spark):
