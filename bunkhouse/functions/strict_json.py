@@ -6,33 +6,44 @@ from secrets import token_hex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _SEAL = token_hex(8)
 
+# All up to the next number that is not a plain integer, and that number if it is standard and ends a value.
+_UP_TO_FANCY_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
-def parse_objects(text: Column, fields: Sequence[str] | None = None) -> Column:
-    """The objects in `text`, or null unless it is exactly one standard JSON array of objects.
+
+def parse_objects(text: str, fields: Sequence[str] | None = None) -> Column:
+    """The objects in the SQL expression `text`, or null unless it is exactly one standard JSON array of objects.
 
     Each object becomes a struct of `fields`, or without them a map of all that it holds. Values
-    are text: a string's content, or the JSON text of anything else.
+    are text: a string's content, a number as it was spelt, or the JSON text of anything else.
 
     Left alone, `from_json` takes a lone object for an array and ignores whatever follows the
     first value. So the text is parsed inside a list that ends with a random seal, which no input
-    can imitate: it is one whole value just when the seal comes back in second place.
+    can imitate: it is one whole value just when the seal comes back in second place. It would also
+    turn `1.10` into `1.1`, so such numbers pass through it as strings that start with the seal.
     """
-    element = f"struct<{', '.join(f'`{name}`: string' for name in fields)}>" if fields else "map<string, string>"
-    seal_field = fields[0] if fields else "seal"
-    before, after = f'{{"{_SEAL}":[', f',[{{"{seal_field}":"{_SEAL}"}}]]}}'
-    sealed = F.concat(F.lit(before), F.try_validate_utf8(text), F.lit(after))
-    parsed = F.from_json(sealed, f"`{_SEAL}` array<array<{element}>>, fault string", _OPTIONS)
 
-    def unseal(result: Column) -> Column:
-        objects, seal = F.get(result[_SEAL], 0), F.get(F.get(result[_SEAL], 1), 0)[seal_field]
-        return F.when(F.isnull(result["fault"]) & (seal == _SEAL) & F.forall(objects, F.isnotnull), objects)
+    def as_spelt(value: str) -> str:
+        return f"""replace(regexp_replace({value}, '"{_SEAL}([^"]*)"', '$1'), '{_SEAL}')"""
+
+    if fields:
+        element = f"struct<{', '.join(f'`{name}`: string' for name in fields)}>"
+        restored = f"struct({', '.join(f'{as_spelt(f"object.`{name}`")} AS `{name}`' for name in fields)})"
+    else:
+        element, restored = "map<string, string>", f"transform_values(object, (key, value) -> {as_spelt('value')})"
+    seal_field = fields[0] if fields else "seal"
 
-    # Passing the result through a lambda lets it be used several times but parsed only once.
-    return F.transform(F.array(parsed), unseal)[0]
+    quoted = f"""regexp_replace(try_validate_utf8({text}), r'{_UP_TO_FANCY_NUMBER}', '$1"{_SEAL}$2"')"""
+    sealed = f"""concat('{{"{_SEAL}":[', quoted, ',[{{"{seal_field}":"{_SEAL}"}}]]}}')"""
+    parsed = f"from_json({sealed}, '`{_SEAL}` array<array<{element}>>, fault string', {_OPTIONS})"
+    objects, seal = f"get(result.`{_SEAL}`, 0)", f"get(get(result.`{_SEAL}`, 1), 0)['{seal_field}']"
+    unsealed = f"""
+        CASE WHEN result.fault IS NULL AND {seal} = '{_SEAL}' AND forall({objects}, object -> object IS NOT NULL)
+        THEN if(contains(quoted, '{_SEAL}'), transform({objects}, object -> {restored}), {objects}) END"""
+    # Passing a value through a lambda lets it be used several times but computed only once.
+    return F.expr(f"transform(array({quoted}), quoted -> transform(array({parsed}), result -> {unsealed})[0])[0]")

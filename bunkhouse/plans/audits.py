@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.functions.names import with_name_key
 from bunkhouse.functions.strict_json import parse_objects
 from bunkhouse.operators.constraints import (
     bad_values,
@@ -14,7 +15,6 @@ from bunkhouse.operators.constraints import (
     has_null_field,
     stored_forms,
 )
-from bunkhouse.plans.loading import with_name_key
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.sources.deliveries import file_texts
 
@@ -120,7 +120,7 @@ def field_census(deliveries: DataFrame) -> DataFrame:
 
     def fields_by_file(spec: TableSpec) -> DataFrame:
         records = file_texts(deliveries, spec).select(
-            "delivery_id", F.explode_outer(parse_objects(F.col("text"))).alias("record")
+            "delivery_id", F.explode_outer(parse_objects("text")).alias("record")
         )
         # An object may repeat a name, and then the last counts: the first when read backwards.
         entries = (

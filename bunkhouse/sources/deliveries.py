@@ -5,13 +5,13 @@ one row per record, with its `delivery_id`, its `pos` in the file and its fields
 with a `fault` marks a missing or malformed file, and one without a `pos` holds no record.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.schema import TableSpec
+from bunkhouse.session import run_together
 from bunkhouse.sources.json_arrays import parse_array_files, parse_arrays
 from bunkhouse.sources.json_lines import parse_lines
 from bunkhouse.sources.numbered_files import NumberedFiles, find_files
@@ -19,7 +19,7 @@ from bunkhouse.sources.numbered_files import NumberedFiles, find_files
 
 def find_delivery_files(spark: SparkSession, rooms: str, students: str) -> tuple[NumberedFiles, NumberedFiles]:
     """List two files, which are one delivery, or two folders of numbered files."""
-    found = find_files(spark, rooms), find_files(spark, students)
+    found = tuple(run_together(spark, partial(find_files, spark, rooms), partial(find_files, spark, students)))
     if found[0].is_folder != found[1].is_folder:
         raise ValueError(f"Give two files or two folders, not {rooms} and {students}")
     return found
@@ -28,12 +28,12 @@ def find_delivery_files(spark: SparkSession, rooms: str, students: str) -> tuple
 def records_in_files(files: NumberedFiles, spec: TableSpec) -> DataFrame:
     """The records for one table in JSON array and JSON Lines files. A file's number is its delivery."""
     parts = []
-    if files.array_ids or not files.line_ids:
+    if files.arrays or not files.lines:
         parts.append(parse_array_files(files, spec.field_names))
-    if files.line_ids:
+    if files.lines:
         parts.append(parse_lines(files, spec.field_names))
         # A file without lines is well formed, and this row keeps it from being taken for missing.
-        parts.append(files.spark.createDataFrame(pa.table({"file_id": files.line_ids})))
+        parts.append(files.ids_of(files.lines))
     records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return records.withColumnRenamed("file_id", "delivery_id")
 

@@ -4,14 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.strict_json import parse_objects
+from bunkhouse.operators.joins import broadcast_if_few
 from bunkhouse.sources.large_arrays import parse_in_segments
 from bunkhouse.sources.numbered_files import NumberedFiles, find_files
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.storage.scratch import materialize_counted, unused_path
 
 log = logging.getLogger(__name__)
 
@@ -19,48 +19,65 @@ MISSING = "missing_file"
 MALFORMED = "malformed_file"
 
 # The most JSON that one task parses in one piece.
-TASK_BYTES = 16 << 20
-
-_MALFORMED_LOGGED = 10
+TASK_BYTES = 4 << 20
+_PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class ArrayFiles:
-    """The `records` of the well-formed files, and the `file_id` of each `malformed` one."""
+    """The `records` of the well-formed files, and the `file_id` of each `malformed` one, stored at `malformed_path`."""
 
     records: DataFrame
     malformed: DataFrame
+    malformed_path: str
 
 
-def read_json_arrays(spark: SparkSession, path: str, fields: Sequence[str], task_bytes: int = TASK_BYTES) -> ArrayFiles:
+def read_json_arrays(
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[str],
+    task_bytes: int = TASK_BYTES,
+    malformed_path: str | None = None,
+) -> ArrayFiles:
     """Read the UTF-8 files at `path` into rows of `file_id`, `pos` from 1, and `fields` as text.
 
-    A malformed file gives no records, not even its readable start.
+    A malformed file gives no records, not even its readable start. All such files are named in a new
+    Parquet table at `malformed_path`, by default in the shared folder.
     """
     files = find_files(spark, path)
-    if files.line_ids:
+    if files.lines:
         raise ValueError(f"{path} has JSON Lines, not only JSON arrays")
-    parsed = materialize(parse_array_files(files, fields, task_bytes))
-    malformed = parsed.where("fault IS NOT NULL").select("file_id")
-    if named := malformed.orderBy("file_id").take(_MALFORMED_LOGGED):
-        log.warning("Malformed files in %s, the first of them: %s", path, [row.file_id for row in named])
-    return ArrayFiles(parsed.where("pos IS NOT NULL").drop("fault"), malformed)
+    parsed, faults = materialize_counted(parse_array_files(files, fields, task_bytes), F.isnotnull("fault"))
+
+    malformed_path = malformed_path or unused_path(spark, "malformed-files")
+    parsed.where("fault IS NOT NULL").select("file_id").distinct().write.parquet(malformed_path)
+    malformed = spark.read.schema("file_id bigint").parquet(malformed_path)
+    if faults:
+        log.warning("%s has malformed files, which are all named in %s", path, malformed_path)
+    records = parsed.where("pos IS NOT NULL").join(broadcast_if_few(malformed, faults), "file_id", "left_anti")
+    return ArrayFiles(records.drop("fault"), malformed, malformed_path)
 
 
 def parse_array_files(files: NumberedFiles, fields: Sequence[str], task_bytes: int = TASK_BYTES) -> DataFrame:
-    """Like `parse_arrays`, with a `file_id`. A file of more than `task_bytes` is shared among tasks."""
-    spark, all_bytes = files.spark, files.size()
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.json" if files.is_folder else "*")
+    """Like `parse_arrays`, with a `file_id`.
+
+    A file of more than `task_bytes` is shared among tasks. It gets the same verdict as a small one, but
+    if malformed it may leave some records beside its rows with a `fault`.
+    """
+    small = [file for file in files.arrays if file.size <= task_bytes]
     # Spark gives a task only a few dozen small files, so tasks are merged until they have enough to parse.
-    tasks = max(spark.sparkContext.defaultParallelism, all_bytes // task_bytes)
-    scan = reader.load(files.path).coalesce(tasks).withColumn("file_id", files.file_id(F.col("path")))
-    small = scan.where(F.col("length") <= task_bytes).selectExpr("file_id", "CAST(content AS string) AS text")
-    empty = _empty_files(files, scan).coalesce(1).withColumn("fault", F.lit(MALFORMED))
-    records = parse_arrays(small, fields).unionByName(empty, allowMissingColumns=True)
-
-    large = scan.where(F.col("length") > task_bytes).select("path")
-    if all_bytes > task_bytes and (paths := [row.path for row in large.collect()]):
-        segments = parse_in_segments(files, paths, fields).withColumn("absent", F.lit(False))
+    tasks = sum(file.size for file in small) // (task_bytes * _PIECES_PER_TASK)
+    scan = files.scan.coalesce(max(files.spark.sparkContext.defaultParallelism, tasks))
+    texts = scan.where(f"length <= {task_bytes:d} AND NOT endswith(path, '.jsonl')").select(
+        files.file_id(F.col("path")).alias("file_id"), F.expr("string(content) AS text")
+    )
+    records = parse_arrays(texts, fields)
+
+    if empty := [file for file in small if not file.size]:
+        faults = files.ids_of(empty).withColumn("fault", F.lit(MALFORMED))
+        records = records.unionByName(faults, allowMissingColumns=True)
+    if large := [file for file in files.arrays if file.size > task_bytes]:
+        segments = parse_in_segments(files, large, fields).withColumn("absent", F.lit(False))
         records = records.unionByName(_one_row_each(segments, ["file_id"]))
     return records
 
@@ -72,20 +89,14 @@ def parse_arrays(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
     `fault` tells whether the file is missing (null text) or malformed.
     """
     others = [name for name in texts.columns if name != "text"]
-    parsed = {"absent": F.isnull("text"), "objects": parse_objects(F.col("text"), fields), "before": F.lit(0)}
+    parsed = {"absent": F.isnull("text"), "objects": parse_objects("text", fields), "before": F.lit(0)}
     return _one_row_each(texts.withColumns(parsed), others)
 
 
-def _empty_files(files: NumberedFiles, scan: DataFrame) -> DataFrame:
-    """Spark's scans pass over empty files, so they are the listed ones that the scan lacks."""
-    listed = files.spark.createDataFrame(pa.table({"file_id": pa.array(files.array_ids, pa.int64())}))
-    return listed.join(scan, "file_id", "left_anti") if files.is_folder else listed.where(F.lit(files.size() == 0))
-
-
 def _one_row_each(parsed: DataFrame, others: Sequence[str]) -> DataFrame:
-    fault = F.expr(f"CASE WHEN absent THEN '{MISSING}' WHEN objects IS NULL THEN '{MALFORMED}' END")
+    fault = f"CASE WHEN absent THEN '{MISSING}' WHEN objects IS NULL THEN '{MALFORMED}' END AS fault"
     return (
-        parsed.withColumn("fault", fault)
+        parsed.selectExpr(*others, fault, "before", "objects")
         .selectExpr(*others, "fault", "before", "posexplode_outer(objects) AS (index, record)")
         .selectExpr(*others, "fault", "before + index + 1L AS pos", "record.*")
     )

@@ -18,7 +18,7 @@ def parse_lines(files: NumberedFiles, fields: Sequence[str]) -> DataFrame:
     `fault` is set where the line is not exactly one standard JSON object.
     """
     lines = read_numbered_lines(files.spark, files.path, f"*{JSON_LINES_SUFFIX}", files.file_id)
-    objects = parse_objects(F.concat(F.lit("["), "line", F.lit("]")), fields)
+    objects = parse_objects("concat('[', line, ']')", fields)
     # Behind a generator the line is parsed once. Later filters would otherwise each get their own copy of the parse.
     parsed = lines.where(F.col("line").rlike(r"\S")).withColumn("objects", F.explode_outer(F.array(objects)))
     record = "if(size(objects) = 1, objects[0], NULL) AS record"
@@ -32,7 +32,7 @@ def read_json_lines(spark: SparkSession, path: str, columns: str) -> DataFrame:
     A malformed line, or a value that does not fit its column, fails the job and is named by file and line.
     """
     files, schema = find_files(spark, path), StructType.fromDDL(columns)
-    if files.array_ids:
+    if files.arrays:
         raise ValueError(f"Not every file at {path} is named *{JSON_LINES_SUFFIX}")
     records = parse_lines(files, schema.names)
     values = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}

@@ -1,120 +1,130 @@
 """Cutting a JSON array file that is too large for one task into small arrays.
 
 A scan can split a file at every closing brace, but a brace may also lie in a string or close a
-nested object. Which it does follows from the quotes and braces before it. So the text is gathered
-into blocks, running totals of their counts tell which blocks end with a whole record, and the
-blocks between two such ends make a segment.
+nested object. So each task outlines its blocks of text for either case. Joining a file's outlines
+tells whether its structure is sound, and if so where in each block the records end. The whole records
+of a block are parsed where they are. Only a record that spans blocks is gathered, and nothing at all
+of an unsound file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bunkhouse.functions.strict_json import parse_objects
-from bunkhouse.operators.joins import broadcast_if_few, totals_to_join
-from bunkhouse.operators.running import running_totals
-from bunkhouse.sources.numbered_files import NumberedFiles
-from bunkhouse.storage.scratch import materialize_counted
+from bunkhouse.operators.joins import broadcast_if_few
+from bunkhouse.sources.numbered_files import InputFile, NumberedFiles
+from bunkhouse.sources.outlines import ARRAY, Reading, fold, read_both_ways
+from bunkhouse.storage.scratch import materialize, materialize_counted
 
-# A prime, so that records with equal numbers of braces cannot keep missing the ends of the blocks.
-BLOCK_BRACES = 1009
+BLOCK_BYTES = 1 << 20
+
+# A scan holds all text between two closing braces at once. It passes over more than this, as in a file that
+# ends in gigabytes of zeros, and the file then counts as malformed because its bytes do not add up.
+BRACELESS_BYTES = 128 << 20
 
 _BLOCK = ["file_id", "split", "block"]
+_READING = "struct<outline: binary, ends_in_string: boolean, lowest: bigint, ends: bigint, first: int, last: int>"
 
 
 def parse_in_segments(
-    files: NumberedFiles, paths: Sequence[str], fields: Sequence[str], block_braces: int = BLOCK_BRACES
+    files: NumberedFiles, large: Sequence[InputFile], fields: Sequence[str], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """For each segment of the files at `paths`: its `file_id`, its `objects` and how many come `before` them.
+    """For each segment of the `large` files: its `file_id`, its `objects` and how many come `before` them.
 
-    A malformed file gives a single row, whose objects are null.
+    A file is malformed just when it has a segment whose objects are null.
     """
-    texts = _read_segments(files, paths, block_braces)
-    segments, segment_count = materialize_counted(
-        texts.withColumn("parsed", parse_objects(F.col("text"), fields)).selectExpr(
-            "file_id",
-            "segment",
-            "ends_file",
-            "array_size(parsed) - if(segment = 0, 0, 1) AS records",
-            "slice(parsed, if(segment = 0, 1, 2), array_size(parsed)) AS objects",
-        )
-    )
-    is_sound = F.expr("bool_and(records IS NOT NULL) AND bool_or(ends_file) AS sound")
-    counts = segments.drop("objects").join(totals_to_join(segments, ["file_id"], is_sound), "file_id")
-    places = running_totals(counts.where("sound OR segment = 0"), ["segment"], {"last": F.col("records")}, ["file_id"])
-    return (
-        segments.select("file_id", "segment", "objects")
-        .join(broadcast_if_few(places, segment_count), ["file_id", "segment"])
-        .selectExpr("file_id", "if(sound, objects, NULL) AS objects", "last - records AS before")
-    )
+    parsed = read_segments(files, large, block_bytes).withColumn("parsed", parse_objects("text", fields))
+    objects = "slice(parsed, if(before = 0, 1, 2), array_size(parsed)) AS objects"
+    return parsed.selectExpr("file_id", objects, "before")
 
 
-def _read_segments(files: NumberedFiles, paths: Sequence[str], block_braces: int) -> DataFrame:
-    """The `text` of each `segment`, completed to an array of its own.
+def read_segments(files: NumberedFiles, large: Sequence[InputFile], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The `file_id` and `text` of each segment, completed to an array, and how many records come `before` it.
 
-    After segment 0 that array starts with an empty object as a placeholder. A file is well formed
-    just when all its texts are and one of them `ends_file`.
+    Unless it is the first, that array starts with an empty object as a placeholder. An unsound file has
+    one segment, whose text is null.
     """
-    blocks, block_count = materialize_counted(_with_counts(_read_blocks(files, paths, block_braces)))
-    segments = (
-        blocks.select(*_BLOCK, "text")
-        .join(broadcast_if_few(_place_blocks(blocks.drop("text")), block_count), _BLOCK)
-        .groupBy("file_id", "segment")
-        .agg(_joined_in_order("split", "block").alias("text"), F.bool_or("ends_file").alias("ends_file"))
-    )
-    return segments.withColumn("text", F.expr("concat(if(segment = 0, '', '[{}'), text, if(ends_file, '', '}]'))"))
-
-
-def _read_blocks(files: NumberedFiles, paths: Sequence[str], block_braces: int) -> DataFrame:
-    """The `text` of each block, without the brace that ends it."""
-    pieces = files.spark.read.text(list(paths), lineSep="}").select(
-        files.file_id(F.col("_metadata.file_name")).alias("file_id"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("text"),
-    )
-    blocks = pieces.groupBy("file_id", "file_size", "split", F.expr(f"scan_id div {block_braces:d} AS block"))
-    return blocks.agg(_joined_in_order("scan_id").alias("text"))
+    blocks, count = materialize_counted(_read_blocks(files, large, block_bytes))
+    places = materialize(_place_blocks(blocks.drop("data")))
+    placed = blocks.select(*_BLOCK, "data").join(broadcast_if_few(places, count), _BLOCK)
 
+    inner = "concat('[{}', string(substring(data, first + 1, last - first)), ']') AS text"
+    bodies = placed.where("ends > 1").selectExpr("file_id", "before + 1 AS before", inner)
 
-def _joined_in_order(*order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "}")
+    halves = "stack(2, before, substring(data, 1, first), before + ends, substring(data, last + 1, size - last))"
+    edges = placed.selectExpr(*_BLOCK, "records", f"{halves} AS (seam, data)")
+    joined = F.expr("array_join(sort_array(collect_list(struct(split, block, string(data) AS text))).text, '') AS text")
+    closed = "concat(if(seam = 0, '', '[{}'), text, if(seam = records, '', ']')) AS text"
+    seams = edges.groupBy("file_id", "records", "seam").agg(joined).selectExpr("file_id", "seam AS before", closed)
 
+    unsound = files.ids_of(large).join(places.select("file_id").distinct(), "file_id", "left_anti")
+    return bodies.unionByName(seams).unionByName(unsound, allowMissingColumns=True)
 
-def _with_counts(blocks: DataFrame) -> DataFrame:
-    """Count a block's bytes and quotes, and the objects it opens if it starts outside a string or inside one."""
 
-    def count(text: Column, mark: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
-
-    marks = F.regexp_replace(F.concat("text", F.lit("}")), r'(?s)\\.|[^"{}\\]+', "")
-    unquoted = F.regexp_replace(marks, r'"[^"]*"?', "")
-    opened = count(unquoted, "{") - count(unquoted, "}")
-    return blocks.withColumns(
-        {
-            "bytes": F.octet_length("text") + 1,
-            "quotes": count(marks, '"'),
-            "opened_if_outside": opened,
-            "opened_if_inside": count(marks, "{") - count(marks, "}") - opened,
-        }
+def _read_blocks(files: NumberedFiles, large: Sequence[InputFile], block_bytes: int) -> DataFrame:
+    """The `data` and both `readings` of each block. It ends with a brace, which a file's last block only borrows."""
+    schema = StructType.fromDDL(
+        f"file_id bigint, split bigint, file_size bigint, block bigint, data binary, size int, readings array<{_READING}>"
     )
+    arrow_schema = to_arrow_schema(schema)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+        """Join up the pieces of a batch that belong to one block, counting the bytes that the task has read."""
+        read = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["piece"]).to_numpy().astype(np.int64) + 1
+            numbers = (read + np.cumsum(sizes) - sizes) // block_bytes
+            keys = np.column_stack([*(batch[name].to_numpy() for name in ("file_id", "split", "file_size")), numbers])
+            read += int(sizes.sum())
+            for start, end in pairwise([0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(batch)]):
+                pieces = batch["piece"][start:end].to_numpy(zero_copy_only=False)
+                yield tuple(keys[start].tolist()), b"}".join([*pieces, b""])
+
+    def outline_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, parts in groupby(stretches(batches), lambda stretch: stretch[0]):
+            data = b"".join(part for _, part in parts)
+            yield pa.record_batch([[value] for value in (*key, data, len(data), read_both_ways(data))], arrow_schema)
+
+    reader = files.spark.read.option("mapreduce.input.linerecordreader.line.maxlength", BRACELESS_BYTES)
+    pieces = reader.text([file.path for file in large], lineSep="}").select(
+        files.file_id(F.col("_metadata.file_name")).alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("value").cast("binary").alias("piece"),
+    )
+    return pieces.mapInArrow(outline_blocks, schema)
 
 
-def _place_blocks(counts: DataFrame) -> DataFrame:
-    """Give each block its `segment`, and tell whether it `ends_file`.
-
-    Every block is counted with a brace at its end, which the last one of a complete file lacks.
-    """
-
-    def so_far(rows: DataFrame, **totals: str) -> DataFrame:
-        sums = {name: F.expr(value) for name, value in totals.items()}
-        return running_totals(rows, ["split", "block"], sums, within=["file_id"])
-
-    counts = so_far(counts, all_bytes="bytes", all_quotes="quotes")
-    counts = so_far(counts, depth="if((all_quotes - quotes) % 2 = 0, opened_if_outside, opened_if_inside)")
-    ends_record = "if(depth = 0 AND all_quotes % 2 = 0, 1, 0)"
-    return so_far(counts, ends=ends_record).selectExpr(
-        *_BLOCK, f"ends - {ends_record} AS segment", "all_bytes = file_size + 1 AS ends_file"
+def _place_blocks(blocks: DataFrame) -> DataFrame:
+    """For each block of the sound files: the records that end `before` it and in it, and its file's `records`."""
+    schema = StructType.fromDDL(
+        "file_id bigint, split bigint, block bigint, size int, before bigint, ends bigint, first int, last int, "
+        "records bigint"
     )
+    arrow_schema = to_arrow_schema(schema)
+
+    def follow_outlines(file: pa.Table) -> pa.Table:
+        rows = file.sort_by([("split", "ascending"), ("block", "ascending")]).to_pylist()
+        outline, in_string, records = b"", False, 0
+        for row in rows:
+            reading = Reading(**row["readings"][in_string])
+            if outline.count(b"{") + reading.lowest:
+                reading = reading._replace(ends=0, first=0, last=0)
+            row.update(before=records, ends=reading.ends, first=reading.first, last=reading.last)
+            outline = None if reading.outline is None else fold(outline + reading.outline)
+            in_string, records = reading.ends_in_string, records + reading.ends
+            if outline is None:
+                break
+        rows[-1]["size"] -= 1
+        is_sound = outline == ARRAY + b"}" and sum(row["size"] for row in rows) == rows[0]["file_size"]
+        return pa.Table.from_pylist([row | {"records": records} for row in rows if is_sound], arrow_schema)
+
+    return blocks.groupBy("file_id").applyInArrow(follow_outlines, schema)

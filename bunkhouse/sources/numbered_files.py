@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.storage.files import FileSystem
@@ -12,42 +15,59 @@ from bunkhouse.storage.files import FileSystem
 JSON_LINES_SUFFIX = ".jsonl"
 
 _NUMBERED = r"(-?[0-9]+)\.jsonl?$"
+_STATUS = re.compile(r"\{path=([^\0]*); isDirectory=false; length=([0-9]+);")
+_FILES_PER_CALL = 10_000
+
+
+class InputFile(NamedTuple):
+    number: int
+    path: str
+    size: int
 
 
 @dataclass(frozen=True)
 class NumberedFiles:
-    """The files at `path`. A single file has the number 0, whatever its name."""
+    """The files at `path`, and a `scan` of their contents. A single file has the number 0, whatever its name."""
 
     spark: SparkSession
     path: str
     is_folder: bool
-    array_ids: list[int]
-    line_ids: list[int]
-
-    def size(self) -> int:
-        """The bytes in all the files."""
-        return FileSystem(self.spark, self.path).size(self.path)
+    scan: DataFrame
+    arrays: list[InputFile]
+    lines: list[InputFile]
 
     def file_id(self, file_path: Column) -> Column:
         """The number of the file at `file_path`."""
         return (F.regexp_extract(file_path, _NUMBERED, 1) if self.is_folder else F.lit(0)).cast("bigint")
 
+    def ids_of(self, files: Sequence[InputFile]) -> DataFrame:
+        """A row with the `file_id` of each of some files."""
+        return self.spark.createDataFrame(pa.table({"file_id": pa.array([file.number for file in files], pa.int64())}))
+
 
 def find_files(spark: SparkSession, path: str) -> NumberedFiles:
-    """List `path`, telling JSON arrays from JSON Lines (`.jsonl`). Raises if it is absent or unclear."""
-    files = FileSystem(spark, path)
-    if not files.exists(path):
+    """List `path` once, telling JSON arrays from JSON Lines (`.jsonl`). Raises if it is absent or unclear."""
+    store = FileSystem(spark, path)
+    if not store.exists(path):
         raise FileNotFoundError(f"No such file or folder: {path}")
-    if not files.is_folder(path):
-        return NumberedFiles(spark, path, False, *(([], [0]) if path.endswith(JSON_LINES_SUFFIX) else ([0], [])))
-
-    array_ids, line_ids = [], []
-    for name in files.names(path):
-        numbered = re.match(_NUMBERED, name)
-        if not numbered:
-            raise ValueError(f"{path}/{name} is not named <number>.json or <number>.jsonl")
-        (line_ids if name.endswith(JSON_LINES_SUFFIX) else array_ids).append(int(numbered[1]))
-    for number, uses in Counter(array_ids + line_ids).most_common(1):
+    is_folder, folder = store.is_folder(path), f"{store.absolute(path)}/"
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+    arrays, lines = [], []
+    for file_path, size in _listing(scan):
+        numbered = re.match(_NUMBERED, file_path.removeprefix(folder))
+        if is_folder and not numbered:
+            raise ValueError(f"{file_path} is not named <number>.json or <number>.jsonl")
+        file = InputFile(int(numbered[1]) if is_folder else 0, file_path if is_folder else path, size)
+        (lines if file_path.endswith(JSON_LINES_SUFFIX) else arrays).append(file)
+    for number, uses in Counter(file.number for file in arrays + lines).most_common(1):
         if uses > 1:
             raise ValueError(f"{path} has {uses} files with the number {number}")
-    return NumberedFiles(spark, path, True, array_ids, line_ids)
+    return NumberedFiles(spark, path, is_folder, scan, arrays, lines)
+
+
+def _listing(scan: DataFrame) -> Iterator[tuple[str, int]]:
+    """The path and size of each file that Spark listed to plan `scan`, also the empty ones that it will not read."""
+    batches = scan._jdf.queryExecution().analyzed().relation().location().allFiles().grouped(_FILES_PER_CALL)
+    while batches.hasNext():
+        yield from ((path, int(size)) for path, size in _STATUS.findall(batches.next().mkString("\0")))

@@ -49,6 +49,18 @@ def to_datetime(text):
     return moment if moment.year >= 1000 else None
 
 
+class _Number(str):
+    """A JSON number as it was spelt."""
+
+
+def _as_json(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_as_json(name)}:{_as_json(member)}" for name, member in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
 def parse(text, fields):
     """The records of a file as tuples of text."""
 
@@ -56,12 +68,10 @@ def parse(text, fields):
         raise Refused
 
     def as_text(value):
-        if value is None or isinstance(value, str):
-            return value
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return value if value is None or isinstance(value, str) else _as_json(value)
 
     try:
-        records = json.loads(text, parse_constant=refuse)
+        records = json.loads(text, parse_constant=refuse, parse_int=_Number, parse_float=_Number)
     except (TypeError, ValueError) as error:
         raise Refused from error
     if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):

@@ -16,6 +16,9 @@ from bunkhouse.storage.files import FileSystem
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# JSON numbers that a parser would spell differently.
+NUMBERS = ["12345678.5", "1.00000000000", "1.1", "1.10", "0.0001", "-0", "1e400", "1E+2", "-0.0", "9" * 1200]
+
 
 def arrow_table(rows, columns):
     schema = to_arrow_schema(StructType.fromDDL(columns))
@@ -84,6 +87,20 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metric(rows, operator, metric):
+    """The value of a metric for each operator of one kind in the plan of `rows`, which were collected before."""
+    pending = [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().startswith(operator):
+            yield node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+
+
 def assert_matches_sql(result, sql, data_dir):
     """Check that `result` has the columns and rows that DuckDB gives for `sql` over `data_dir`."""
     with duckdb.connect() as connection:

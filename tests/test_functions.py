@@ -1,6 +1,7 @@
 """Column expressions against hand-made cases and the plain Python model."""
 
 import json
+import unicodedata
 from datetime import date, datetime, timedelta
 from itertools import product
 from random import Random
@@ -14,7 +15,7 @@ from bunkhouse.functions.names import name_key
 from bunkhouse.functions.strict_json import parse_objects
 from bunkhouse.functions.text import format_count, xml_text
 from tests import model
-from tests.support import frame
+from tests.support import NUMBERS, frame
 
 
 @pytest.fixture
@@ -92,8 +93,10 @@ def test_names_are_the_same_only_up_to_case_and_accents(evaluate):
         {"ΟΔΟΣ", "οδός", "οδοσ"},
         {"Ёлка", "ЕЛКА"},
         {"İz", "iz"},
+        *({name, unicodedata.normalize("NFD", name)} for name in ("آ", "한", "a≠b", "\N{DEVANAGARI LETTER QA}")),
+        *({name} for name in ("ılık", "ilik")),
         *({name} for name in ("", " ", "cafe ", "ca-fe", "ca fe", "ca\N{NO-BREAK SPACE}fe", "ca\x01fe")),
-        *({name} for name in (None, "no name", "🏠", "🏡", "北", "कु", "कू")),
+        *({name} for name in (None, "NO NAME", "🏠", "🏡", "北", "कु", "कू")),
     ]
     found = {}
     for name, key in evaluate(name_key, [name for names in classes for name in names]).items():
@@ -101,6 +104,13 @@ def test_names_are_the_same_only_up_to_case_and_accents(evaluate):
     assert list(found.values()) == classes
 
 
+def test_every_character_has_the_models_key_whether_composed_or_not(evaluate):
+    characters = [c for c in map(chr, range(0x110000)) if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
+    forms = {c: {c, unicodedata.normalize("NFC", c), unicodedata.normalize("NFD", c)} for c in characters}
+    keys = evaluate(name_key, sorted(set().union(*forms.values())))
+    assert [c for c in characters if {keys[form] for form in forms[c]} != {model.name_key(c)}] == []
+
+
 def test_xml_text_names_null_and_replaces_what_xml_forbids(evaluate):
     expected = {None: "None", "a\x00b": "a\N{REPLACEMENT CHARACTER}b", "\t\n\r🏠": "\t\n\r🏠"}
     assert evaluate(xml_text, expected) == expected
@@ -113,7 +123,7 @@ def parsed_by_both(evaluate, texts):
         except model.Refused:
             return None
 
-    by_spark = evaluate(lambda text: parse_objects(text, model.ROOM_FIELDS), texts)
+    by_spark = evaluate(lambda _: parse_objects("value", model.ROOM_FIELDS), texts)
     return by_spark, {text: by_model(text) for text in texts}
 
 
@@ -127,14 +137,25 @@ def test_only_one_standard_array_of_objects_parses(evaluate):
     assert sum(records is not None for records in by_spark.values()) == 5
 
 
+def test_numbers_keep_their_spelling_and_only_standard_ones_parse(evaluate):
+    # The broken numbers here are made up for the test.
+    values = [*NUMBERS, '[1.10,{"a":-0,"b":"2.50"}]', '"\\", 1.50]"']
+    broken = ["01", "01.5", "-", "1.", ".5", "+1.5", "1e", "1.5.5", "1.5 2", "{1.5:2}", "{1:2}", "1.5e3x", "--1.5", "1-0"]
+    texts = [f'[{{"id": 7, "name": {value}, "x": 2.0}}]' for value in [*values, *broken]]
+    by_spark, by_model = parsed_by_both(evaluate, texts)
+    assert by_spark == by_model
+    assert [by_spark[text][0].name for text in texts[: len(NUMBERS)]] == NUMBERS
+    assert not any(by_spark[text] for text in texts[len(values) :])
+
+
 def test_randomly_damaged_json_parses_as_in_python(evaluate):
     # The text and its damage are made up for the test.
-    whole = json.dumps([{"id": 1, "name": 'a"b', "x": [{"y": None}]}, {"name": {"k": [2]}, "id": "3"}], indent=0)
+    whole = json.dumps([{"id": 1, "name": 'a"b', "x": [{"y": None}]}, {"name": {"k": [2, -1.5]}, "id": 3e-7}], indent=0)
     random, texts = Random(3), []
     for _ in range(4000):
         letters = list(whole)
         for _ in range(random.randint(1, 2)):
-            letters[random.randrange(len(letters))] = random.choice(["", "", *'[]{},:"\\\n\t7 '])
+            letters[random.randrange(len(letters))] = random.choice(["", "", *'[]{},:"\\\n\t70.- '])
         texts.append("".join(letters))
     by_spark, by_model = parsed_by_both(evaluate, texts)
     assert by_spark == by_model

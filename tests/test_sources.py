@@ -6,12 +6,15 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from bunkhouse.schema import ROOMS
+from bunkhouse.sources import large_arrays
+from bunkhouse.sources.deliveries import records_in_table
 from bunkhouse.sources.json_arrays import read_json_arrays
 from bunkhouse.sources.json_lines import read_json_lines
-from bunkhouse.sources.large_arrays import parse_in_segments
+from bunkhouse.sources.large_arrays import parse_in_segments, read_segments
 from bunkhouse.sources.numbered_files import find_files
 from tests import model
-from tests.support import MANY_PARTITIONS, bag, in_order
+from tests.support import MANY_PARTITIONS, NUMBERS, bag, frame, in_order
 
 COLUMNS = "id bigint, name string"
 
@@ -32,7 +35,30 @@ def test_arrays_keep_places_and_name_the_malformed_files(spark, tmp_path, caplog
 
     assert bag(read.records) == bag([(1, 1, "7", " Дом "), (1, 2, "7", None), (1, 3, None, None)])
     assert bag(read.malformed) == bag([(3,), (4,), (5,)])
-    assert "[3, 4, 5]" in caplog.text
+    assert read.malformed_path in caplog.text
+
+
+def test_all_malformed_files_are_named_in_a_table(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(60):
+        (tmp_path / f"inbox/{number}.json").write_text("[{}" if number % 2 else "[{}]")
+    read_json_arrays(spark, f"{tmp_path}/inbox", ["id"], malformed_path=f"{tmp_path}/malformed")
+    assert bag(spark.read.parquet(f"{tmp_path}/malformed")) == bag((number,) for number in range(1, 60, 2))
+
+
+def test_every_reader_keeps_the_spelling_of_numbers(spark, tmp_path):
+    objects = [f'{{"name": {number}}}' for number in NUMBERS]
+    array = f"[{', '.join(objects)}]"
+    (tmp_path / "rooms.json").write_text(array)
+    (tmp_path / "rooms.jsonl").write_text("\n".join(objects))
+    readers = [
+        read_json_arrays(spark, f"{tmp_path}/rooms.json", ["name"]).records,
+        read_json_arrays(spark, f"{tmp_path}/rooms.json", ["name"], task_bytes=10).records,
+        read_json_lines(spark, f"{tmp_path}/rooms.jsonl", "name string"),
+        records_in_table(frame(spark, [(1, None, None, array, None)], "deliveries"), ROOMS),
+    ]
+    for records in readers:
+        assert bag(records, "name") == bag((number,) for number in NUMBERS)
 
 
 def awkward_records(count, random):
@@ -57,8 +83,36 @@ def test_large_and_small_arrays_read_alike(spark, configure, tmp_path):
     )
 
 
-@pytest.mark.parametrize("block_braces", [1, 3])
-def test_segments_give_the_records_and_faults_of_a_whole_parse(spark, configure, tmp_path, block_braces):
+def test_a_damaged_large_file_is_refused_without_being_gathered(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "30000"})
+    sound = json.dumps([{"id": place, "name": f"r{place}", "tags": [{"a": 1}]} for place in range(3000)])
+    lost_quote, lost_brace = sound.replace('"r9"', '"r9', 1), sound.replace("}]}", "}]", 1)
+    texts = [
+        sound,
+        *(lost_quote, lost_quote.replace('"r2990"', 'r2990"')),
+        *(lost_brace, lost_brace.replace('{"id": 2990', '"id": 2990'), lost_brace[:-1] + "}]"),
+        *(f'{{"students": {sound}}}', sound[:-1], f"[{sound}]", sound.replace(": 1500", ": 01500")),
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.json").write_text(text)
+
+    files = find_files(spark, str(tmp_path))
+    assert read_segments(files, files.arrays, block_bytes=2000).selectExpr("max(length(text))").first()[0] < 2100
+    read = read_json_arrays(spark, str(tmp_path), ["id"], task_bytes=2000)
+    assert bag(read.malformed) == bag((number,) for number in range(1, len(texts)))
+    assert bag(read.records) == bag((0, place + 1, str(place)) for place in range(3000))
+
+
+def test_a_file_that_ends_in_a_flood_of_zeros_is_refused_unread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_arrays, "BRACELESS_BYTES", 1000)
+    (tmp_path / "1.json").write_bytes(b'[{"id": 1}, {"id": 2}' + bytes(100_000))
+    files = find_files(spark, str(tmp_path))
+    assert in_order(large_arrays._read_blocks(files, files.arrays, 100), "size") == [(21,)]
+    assert in_order(read_segments(files, files.arrays), "file_id", "text") == [(1, None)]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 150])
+def test_segments_give_the_records_and_faults_of_a_whole_parse(spark, configure, tmp_path, block_bytes):
     configure({**MANY_PARTITIONS, "spark.sql.files.maxPartitionBytes": "600", "spark.sql.files.openCostInBytes": "1"})
     random = Random(2)
     texts = ["[]", "}", "[{}", "[{}]}", "[{}] ", "[{}][{}]", "{}", "[{},1]", "[[{}]]", "\N{BYTE ORDER MARK}[{}]"]
@@ -76,9 +130,9 @@ def test_segments_give_the_records_and_faults_of_a_whole_parse(spark, configure,
             expected[number] = None
 
     files = find_files(spark, str(tmp_path))
-    segments = in_order(parse_in_segments(files, [files.path], model.ROOM_FIELDS, block_braces))
+    segments = in_order(parse_in_segments(files, files.arrays, model.ROOM_FIELDS, block_bytes))
 
-    for number, objects, before in segments:
+    for number, objects, before in sorted(segments, key=lambda segment: segment[1] is None):
         found[number] = None if objects is None else found.get(number, {}) | dict(enumerate(objects, before))
     assert found == expected
     assert len(segments) > 2 * len(texts)
@@ -102,6 +156,15 @@ def test_a_folder_must_number_its_files_clearly(spark, tmp_path, names):
         find_files(spark, str(tmp_path))
 
 
+def test_a_folder_with_an_awkward_name_is_listed_with_its_sizes(spark, tmp_path):
+    folder = tmp_path / "a b%20; length=9;"
+    folder.mkdir()
+    (folder / "1.json").write_text("[{}]")
+    (folder / "2.json").touch()
+    assert sorted((file.number, file.size) for file in find_files(spark, str(folder)).arrays) == [(1, 4), (2, 0)]
+    assert bag(read_json_arrays(spark, str(folder), ["id"], task_bytes=1).records) == bag([(1, 1, None)])
+
+
 def test_neither_reader_passes_over_files_of_the_other_kind(spark, tmp_path):
     (tmp_path / "1.json").write_text("[{}]")
     (tmp_path / "2.jsonl").write_text("{}")
