@@ -8,13 +8,16 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunkhouse.operators.joins import broadcast_if_few
 from bunkhouse.session import run_together
 from bunkhouse.sinks.formats import Layout, check_report_name, layout_of
-from bunkhouse.sources.lines import read_numbered_lines
+from bunkhouse.sources.lines import read_lines
 from bunkhouse.storage.files import FileSystem
+from bunkhouse.storage.joining import join_files
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,7 @@ def write_document(spark: SparkSession, reports: Mapping[str, DataFrame], folder
     with files.work_folder(folder) as work:
         writes = (partial(_write_rows, rows, layout, files, f"{work}/{name}") for name, rows in reports.items())
         parts = dict(zip(reports, run_together(spark, *writes)))
-        files.join(_pieces(layout, parts), f"{work}/result.joined")
+        join_files(spark, _pieces(layout, parts), f"{work}/result.joined")
         files.replace_file(f"{work}/result.joined", target)
     log.info("Wrote %s", target)
     return target
@@ -68,12 +71,21 @@ def read_document(spark: SparkSession, path: str, columns: str) -> DataFrame:
     layout = layout_of(path.rpartition(".")[2])
     lead = rf"^(?:\Q{layout.start}\E|\Q{layout.separator}\E)"
     heading = rf"\Q{layout.before_name}\E(\w+)\Q{layout.after_name}\E"
-    lines = read_numbered_lines(spark, path)
+    lines = read_lines(spark, path)
 
     # One line per report names it, and its rows follow on consecutive lines.
-    named = lines.select("line_no", F.regexp_extract("line", lead + heading, 1).alias("name")).where("name != ''")
+    name = F.regexp_extract("line", lead + heading, 1)
+    named = F.collect_list(F.when(name != "", F.struct("scan_id", name)))
+    splits = lines.groupBy("split").agg(F.min("scan_id"), F.count("*"), named).collect()
+    shifts, headings, line_no = {}, [], 1
+    for split, first_id, count, found in sorted(splits):
+        shifts[split], line_no = line_no - first_id, line_no + count
+        headings += [(scan_id + shifts[split], name) for scan_id, name in found]
+    known = spark.createDataFrame(pa.table({"split": list(shifts), "shift": list(shifts.values())}))
+    lines = lines.join(broadcast_if_few(known, len(shifts)), "split").selectExpr("scan_id + shift AS line_no", "line")
+
     report = F.lit(None).cast("struct<report_pos: int, report: string, row_pos: bigint>")
-    for place, (first_line, name) in enumerate(sorted(named.collect()), 1):
+    for place, (first_line, name) in enumerate(sorted(headings), 1):
         row_pos = F.col("line_no") - (first_line - 1)
         ours = F.struct(F.lit(place).alias("report_pos"), F.lit(name).alias("report"), row_pos.alias("row_pos"))
         report = F.when(row_pos > 0, ours).otherwise(report)

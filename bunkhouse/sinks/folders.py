@@ -48,7 +48,7 @@ def _write_xml(rows: DataFrame, files: FileSystem, folder: str) -> None:
     # Spark writes its first part even without rows, and then as no bytes, which is not well formed.
     first = f"{folder}/{files.names(folder)[0]}"
     if not files.size(first):
-        files.join([b"<Result/>\n"], f"{folder}/_empty")
+        files.write(f"{folder}/_empty", b"<Result/>\n")
         files.replace_file(f"{folder}/_empty", first)
 
 

@@ -6,29 +6,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.joins import broadcast_if_few
-from bunkhouse.storage.scratch import materialize, materialize_counted
+from bunkhouse.storage.scratch import materialize_counted
 
 
-def read_numbered_lines(
-    spark: SparkSession, path: str, pattern: str = "*", identify: Callable[[Column], Column] = lambda name: name
-) -> DataFrame:
-    """Each `line` of a file, or of a folder's files that match `pattern`, with its `line_no` from 1.
+def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """Each `line` of a file, or of a folder's files that match `pattern`, with its file's `name` and its `split`.
 
-    The column `file` is what `identify` makes of the file's name.
-
-    A scan gives consecutive ids to the lines of a split. Adding the lengths of the file's earlier
-    splits turns them into line numbers, so no task ever sees more of a file than one split.
+    The lines of a split have consecutive values of `scan_id`, and the same ones in every pass over the result.
     """
     scan = spark.read.option("pathGlobFilter", pattern).text(path, lineSep="\n")
-    # The ids depend on how splits are packed into tasks, so they are fixed before being used twice.
-    lines = materialize(
-        scan.selectExpr(
-            "_metadata.file_name AS name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS scan_id",
-            "value AS line",
-        )
-    )
+    lines = scan.selectExpr(
+        "_metadata.file_name AS name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS scan_id",
+        "value AS line",
+    )._jdf
+    # Spark would cut the files anew for each query, by the cores it has then. Planning the scan once fixes the cuts.
+    return DataFrame(spark._jsparkSession.createDataFrame(lines.rdd(), lines.schema()), spark)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, pattern: str, identify: Callable[[Column], Column]) -> DataFrame:
+    """Each `line` with its `line_no` from 1. The column `file` is what `identify` makes of the file's name.
+
+    Adding the lengths of a file's earlier splits turns ids into line numbers, so no task ever sees more
+    of a file than one split.
+    """
+    lines = read_lines(spark, path, pattern)
     splits = lines.groupBy("name", "split").agg(F.max("scan_id").alias("last_id"), F.count("scan_id").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("name").orderBy("split"))
     shifts, split_count = materialize_counted(

@@ -8,7 +8,6 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _CONCAT = "fs.capability.paths.concat"
-_COPY_BUFFER_BYTES = 1 << 20
 
 
 class FileSystem:
@@ -23,6 +22,11 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._store.makeQualified(self._path(path)).toString()
 
+    def mounted(self, path: str) -> str | None:
+        """The plain path that `open` takes, if the store is a mounted one."""
+        scheme, _, plain = self.absolute(path).partition(":")
+        return plain if scheme == "file" else None
+
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
@@ -64,16 +68,28 @@ class FileSystem:
         context = self._class("org.apache.hadoop.fs.FileContext").getFileContext(self._store.getUri(), self._settings)
         context.rename(self._path(source), self._path(target), options)
 
-    def join(self, pieces: Sequence[str | bytes], target: str) -> None:
-        """Make the new file `target` from non-empty pieces: paths of work files, or literal bytes.
+    def write(self, path: str, content: bytes) -> None:
+        """Make a small new file."""
+        output = self._store.create(self._path(path), False)
+        try:
+            output.write(content)
+        finally:
+            output.close()
+
+    def can_link(self, path: str) -> bool:
+        """Whether the store can join files by itself, as HDFS does."""
+        return self._store.hasPathCapability(self._path(path), _CONCAT)
 
-        HDFS links the files' blocks together without moving data, and uses the files up in doing
-        so. Other stores take a file as one stream, so there it is copied through a small buffer.
-        """
-        if self._store.hasPathCapability(self._path(target), _CONCAT):
-            self._link(pieces, target)
-        else:
-            self._copy(pieces, target)
+    def link(self, pieces: Sequence[str | bytes], target: str) -> None:
+        """Have the store make the new file `target` from non-empty pieces: files that it uses up, or literal bytes."""
+        siblings = [f"{target}.{place}" for place in range(len(pieces))]
+        for piece, sibling in zip(pieces, siblings):
+            if isinstance(piece, bytes):
+                self.write(sibling, piece)
+            else:
+                self.rename(piece, sibling)
+        self.write(target, b"")
+        self._store.concat(self._path(target), self._array(self._path, [self._path(path) for path in siblings]))
 
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
@@ -95,32 +111,6 @@ class FileSystem:
         self.make_folder(folder)
         return folder
 
-    def _link(self, pieces: Sequence[str | bytes], target: str) -> None:
-        siblings = [f"{target}.{place}" for place in range(len(pieces))]
-        for piece, sibling in zip(pieces, siblings):
-            if isinstance(piece, bytes):
-                self._copy([piece], sibling)
-            else:
-                self.rename(piece, sibling)
-        self._copy([], target)
-        self._store.concat(self._path(target), self._array(self._path, [self._path(path) for path in siblings]))
-
-    def _copy(self, pieces: Sequence[str | bytes], target: str) -> None:
-        copy_bytes = self._class("org.apache.hadoop.io.IOUtils").copyBytes
-        output = self._store.create(self._path(target), False)
-        try:
-            for piece in pieces:
-                if isinstance(piece, bytes):
-                    output.write(piece)
-                    continue
-                source = self._store.open(self._path(piece))
-                try:
-                    copy_bytes(source, output, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            output.close()
-
     def _class(self, name: str) -> JavaClass:
         return getattr(self._gateway.jvm, name)
 
