@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.operators.filters import KEYS_PER_BLOCK, bloom_filtered, in_ranges_of
+
 # The most rows that are broadcast. They hold a few ids or short names, so this is tens of megabytes.
 BROADCAST_ROWS = 500_000
+# The most keys for which a Bloom filter of that many rows is still sharp.
+FILTERED_ROWS = BROADCAST_ROWS * KEYS_PER_BLOCK
+# The most keys that are collected to find their ranges.
+PUSHED_ROWS = 100_000
 
 
 def totals_to_join(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
@@ -41,12 +47,27 @@ def broadcast_if_few(rows: DataFrame, most_rows: int | None) -> DataFrame:
 
 
 def narrow_to(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) -> DataFrame:
-    """Spare a large table most of a shuffle by first dropping the rows that match none of `wanted`.
+    """Spare a large table most of a shuffle by first dropping rows that match none of `wanted`.
 
-    That needs a broadcast, so it happens only if `wanted` is known to have at most
-    `BROADCAST_ROWS` rows. Otherwise the table comes back whole.
+    How that is done depends on how many rows `wanted` is known to have at most. Up to `BROADCAST_ROWS`
+    they are broadcast, and up to `PUSHED_ROWS` their ranges also go into the scan, which then skips
+    the rest of a sorted table. Up to `FILTERED_ROWS` a Bloom filter is broadcast. Beyond that the table
+    comes back whole.
     """
-    return stored.join(F.broadcast(wanted), wanted.columns, "left_semi") if _are_few(wanted_rows) else stored
+    if wanted_rows is None or wanted_rows > FILTERED_ROWS:
+        return stored
+    if wanted_rows > BROADCAST_ROWS:
+        return bloom_filtered(stored, wanted, min(BROADCAST_ROWS, 4 * wanted_rows // KEYS_PER_BLOCK + 1))
+    if wanted_rows <= PUSHED_ROWS and _outgrows_a_task(stored):
+        name = wanted.columns[-1]
+        stored = stored.where(in_ranges_of(name, wanted.select(name).toArrow()[name]))
+    return stored.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
+def matching(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) -> DataFrame:
+    """Exactly the rows of a large table that match one of `wanted`, found with the help of `narrow_to`."""
+    narrowed = narrow_to(stored, wanted, wanted_rows)
+    return narrowed if _are_few(wanted_rows) else narrowed.join(wanted, wanted.columns, "left_semi")
 
 
 def look_up(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) -> DataFrame:
@@ -59,3 +80,9 @@ def look_up(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) -> Da
 
 def _are_few(rows: int | None) -> bool:
     return rows is not None and rows <= BROADCAST_ROWS
+
+
+def _outgrows_a_task(rows: DataFrame) -> bool:
+    """Whether Spark expects more bytes than it gives one task to scan. Fewer are read sooner than skipped."""
+    expected = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return expected > rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
