@@ -1,3 +1,3 @@
 """Load rooms and students into constrained Spark tables, report on them and export the reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

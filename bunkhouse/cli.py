@@ -9,10 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.jobs.export import export_report_folders, export_reports
-from bunkhouse.jobs.run import load_and_report
+from bunkhouse.jobs.load import Loaded
+from bunkhouse.jobs.run import load_and_report, load_table
 from bunkhouse.plans.reports import REPORTS, room_statistics
 from bunkhouse.plans.validation import refused_delivery_files, typed_file_records
 from bunkhouse.queries.index import all_queries
+from bunkhouse.schema import TABLES
 from bunkhouse.session import build_session
 from bunkhouse.sinks.formats import LAYOUTS
 from bunkhouse.sources.deliveries import find_delivery_files
@@ -45,8 +47,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         output=options.output,
         as_of=options.as_of,
     )
-    print(f"added {outcome.loaded.rooms.count():,} rooms and {outcome.loaded.students.count():,} students")
-    return _print_refusals(outcome.loaded.refused)
+    return _print_load(outcome.loaded)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load files into one table alone."""
+    return _print_load(load_table(spark, options.table, options.path, options.database, warehouse=options.warehouse))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -82,10 +88,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the deliveries that arrive as Parquet files in a folder, and keep the report document current."""
     database = Database(spark, options.database, options.warehouse)
-    deliveries = read_arrivals(spark, options.inbox, "deliveries")
+    deliveries, refusals = read_arrivals(spark, options.inbox, "deliveries"), database.refused_files.rows
+    earlier = refusals.last_batch()
     stream = start_delivery_load(database, deliveries, options.output, options.format, options.as_of, options.every)
     stream.awaitTermination()
-    return 0
+    return _print_refusals(refusals.read(after=earlier))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -94,6 +101,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _print_load(loaded: Loaded) -> int:
+    print(f"added {loaded.rooms.count():,} rooms and {loaded.students.count():,} students")
+    return _print_refusals(loaded.refused)
+
+
 def _print_refusals(refused: DataFrame) -> int:
     status = 0
     for row in refused.orderBy("file_id", "table_name").toLocalIterator():
@@ -120,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("run", _run, _add_inputs, _add_output, _add_database)
+    add("load", _load, _add_table_input, _add_database)
     add("check", _check, _add_inputs)
     add("report", _report, _add_output, _add_report_choice, _add_database)
     add("remove-rooms", _remove_rooms, _add_database).add_argument("room_ids", nargs="+", type=int, metavar="ID")
@@ -134,6 +147,11 @@ def _add_inputs(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("students", help="the same for students")
 
 
+def _add_table_input(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", choices=list(TABLES))
+    parser.add_argument("path", help="a .json or .jsonl file, or a folder of such files named by number")
+
+
 def _add_inbox(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("inbox", help="the folder to watch")
     parser.add_argument("--every", help="keep running and look this often, as in '1 minute' (default: look once)")

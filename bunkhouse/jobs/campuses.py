@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bunkhouse.jobs.load import offered_since
 from bunkhouse.plans.intake import check_delivery_table
 from bunkhouse.plans.loading import new_rooms, new_students
+from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.storage.campuses import CampusDatabases
 from bunkhouse.storage.scratch import materialize, released
 
@@ -31,9 +32,10 @@ def load_campuses(deliveries: DataFrame, prefix: str, warehouse: str | None = No
         intake = check_delivery_table(deliveries, _SCOPE)
         intake = replace(intake, refused=materialize(intake.refused))
         campuses.add_refusals(intake.refused)
-        campuses.add_rooms(new_rooms(intake.accepted_rooms(), campuses.rooms(), intake.size, _SCOPE))
+        campuses.add_rooms(new_rooms(intake.accepted(ROOMS), campuses.rooms(), intake.size(ROOMS), _SCOPE))
 
         finished = campuses.describe("finished", lambda database: database.student_rows.last_batch())
         homes = campuses.rooms().join(finished, "campus").withColumn("since", offered_since(F.col("finished")))
-        campuses.add_students(new_students(intake.accepted_students(), homes, campuses.students(), intake.size, _SCOPE))
+        added = new_students(intake.accepted(STUDENTS), homes, campuses.students(), intake.size(STUDENTS), _SCOPE)
+        campuses.add_students(added)
     return campuses

@@ -6,18 +6,22 @@ stop at any point, running it again ends with the tables of an unbroken run.
 
 import logging
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bunkhouse.plans.intake import Intake
 from bunkhouse.plans.loading import new_rooms, new_students
+from bunkhouse.plans.validation import PARTNER_REFUSED
+from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.scratch import released
 
 log = logging.getLogger(__name__)
 
-_REFUSALS_LOGGED = 10
+# Starts the label of a write of rooms that no students will follow.
+_ROOMS_ALONE = "alone-"
 
 
 @dataclass(frozen=True)
@@ -30,34 +34,41 @@ class Loaded:
 
 
 def load(database: Database, intake: Intake, label: str = "") -> Loaded:
-    """Add what is new in `intake` to `database`. No step is done twice under the same `label`."""
+    """Add what is new in `intake` to the tables that it covers. No step is done twice under the same `label`."""
     intake = record_refusals(database, intake, label)
-    return Loaded(intake.refused, store_rooms(database, intake, label), store_students(database, intake, label))
+    rooms = store_rooms(database, intake, label) if intake.covers(ROOMS) else database.room_rows.scan([])
+    students = store_students(database, intake, label) if intake.covers(STUDENTS) else database.student_rows.scan([])
+    return Loaded(intake.refused, rooms, students)
 
 
 def record_refusals(database: Database, intake: Intake, label: str = "") -> Intake:
     """List the refused files in the database. The intake returned reads that list instead of checking again."""
-    refused = database.refused_files.append(intake.refused, label=label)
-    if named := refused.orderBy("file_id", "table_name").take(_REFUSALS_LOGGED):
-        log.warning(
-            "Refused %s; %s lists all refused files",
-            ", ".join(f"{row.table_name} file {row.file_id} ({row.reason})" for row in named),
-            database.refused_files.name,
-        )
+    table, seen = database.refused_files, Observation()
+    is_repeat = table.rows.labelled(label)
+    first = f"min(if(reason = '{PARTNER_REFUSED}', NULL, struct(file_id, table_name, reason))) AS first"
+    refused = table.upsert(intake.refused.observe(seen, F.expr("count(*) AS files"), F.expr(first)), label=label)
+    if not is_repeat and (example := seen.get.get("first")):
+        named = f"{example.table_name} file {example.file_id} ({example.reason})"
+        log.warning("Refused %s and %d more; %s lists them all", named, seen.get["files"] - 1, table.name)
     return replace(intake, refused=refused)
 
 
 def store_rooms(database: Database, intake: Intake, label: str = "") -> DataFrame:
     """Append the new rooms and return them."""
+    if not intake.covers(STUDENTS):
+        label = _ROOMS_ALONE + (label or uuid4().hex)
     with released(database.spark):
-        added = database.add_rooms(new_rooms(intake.accepted_rooms(), database.rooms(), intake.size), label)
+        added = database.add_rooms(new_rooms(intake.accepted(ROOMS), database.rooms(), intake.size(ROOMS)), label)
     log.info("Stored the new rooms in %s", database.name)
     return added
 
 
 def store_students(database: Database, intake: Intake, label: str = "") -> DataFrame:
     """Append the new students and return them. This write, even if empty, marks the load as finished."""
-    students = new_students(intake.accepted_students(), rooms_on_offer(database), database.students(), intake.size)
+    homes = rooms_on_offer(database)
+    if not intake.covers(ROOMS):
+        homes = homes.withColumn("since", F.lit(None).cast("bigint"))
+    students = new_students(intake.accepted(STUDENTS), homes, database.students(), intake.size(STUDENTS))
     added = database.add_students(students, label)
     log.info("Stored the new students in %s", database.name)
     return added
@@ -65,7 +76,9 @@ def store_students(database: Database, intake: Intake, label: str = "") -> DataF
 
 def rooms_on_offer(database: Database) -> DataFrame:
     """Each stored room's `id`, and `since` which delivery it takes students."""
-    return database.rooms().select("id", offered_since(F.lit(database.student_rows.last_batch())).alias("since"))
+    alone = (batch.number for batch in database.room_rows.batches() if batch.label.startswith(_ROOMS_ALONE))
+    finished = max([database.student_rows.last_batch(), *alone])
+    return database.rooms().select("id", offered_since(F.lit(finished)).alias("since"))
 
 
 def offered_since(finished: Column) -> Column:

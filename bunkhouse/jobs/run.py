@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 
 from bunkhouse.jobs.export import export_reports
 from bunkhouse.jobs.load import Loaded, load
-from bunkhouse.plans.intake import check_files
+from bunkhouse.plans.intake import check_files, check_table_files
 from bunkhouse.plans.reports import room_statistics
+from bunkhouse.schema import TABLES
 from bunkhouse.sinks.formats import layout_of
 from bunkhouse.storage.database import Database, check_name
 from bunkhouse.storage.scratch import released
@@ -29,6 +30,21 @@ def load_files(database: Database, rooms_path: str, students_path: str) -> Loade
         return load(database, check_files(database.spark, rooms_path, students_path))
 
 
+def load_table(
+    spark: SparkSession, table_name: str, path: str, database_name: str, *, warehouse: str | None = None
+) -> Loaded:
+    """Load a JSON file, or a folder of numbered ones, into `rooms` or `students` alone.
+
+    The database is made if absent. An unknown table, an absent path or an illegal name raises before any work.
+    """
+    if table_name not in TABLES:
+        raise ValueError(f"Unknown table {table_name!r}; choose {' or '.join(TABLES)}")
+    check_name(database_name)
+    with released(spark):
+        intake = check_table_files(spark, path, TABLES[table_name])
+        return load(Database(spark, database_name, warehouse), intake)
+
+
 def load_and_report(
     spark: SparkSession,
     rooms_path: str,

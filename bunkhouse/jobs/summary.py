@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bunkhouse.plans.reports import TOTALS_COLUMNS, measures, room_labels, room_totals
 from bunkhouse.storage.database import Database
-from bunkhouse.storage.keyed import KeyedTable
 
 
 class RoomSummary:
@@ -22,7 +21,7 @@ class RoomSummary:
         self._database = database
         self._as_of = as_of or date.today()
         columns = f"room_id bigint, room_name string, {TOTALS_COLUMNS}, merge_action string"
-        self._table = KeyedTable(database, f"room_summary_{self._as_of:%Y%m%d}", "room_id", columns)
+        self._table = database.keyed_table(f"room_summary_{self._as_of:%Y%m%d}", ["room_id"], columns)
 
     def refresh(self) -> None:
         """Merge in the rooms and students added since the last refresh.

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.functions.names import with_name_key
 from bunkhouse.operators.conflicts import conflict_groups
 from bunkhouse.operators.constraints import drop_incomplete, first_per_key, keep_with_parent
 from bunkhouse.operators.first_wins import first_wins
 from bunkhouse.operators.joins import totals_to_join
-from bunkhouse.plans.loading import ROOM_KEYS, with_name_key
+from bunkhouse.plans.loading import ROOM_KEYS
 from bunkhouse.schema import ROOMS, STUDENTS
 
 

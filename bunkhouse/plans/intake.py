@@ -1,7 +1,8 @@
-"""The input of a load in one shape, whether it comes as files, as a table of deliveries or as two feeds."""
+"""The input of a load in one shape, whether it comes as files, as a table of deliveries or as feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,47 +10,60 @@ from pyspark.sql import functions as F
 from bunkhouse.operators.constraints import coerce, drop_incomplete
 from bunkhouse.plans import validation
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
-from bunkhouse.sources.deliveries import find_delivery_files
-from bunkhouse.storage.scratch import materialize_counted
+from bunkhouse.session import run_together
+from bunkhouse.sources.deliveries import find_delivery_files, records_in_files
+from bunkhouse.sources.numbered_files import find_files
+from bunkhouse.storage.scratch import materialize_counted, materialize_observed
+
+_FROM_FEED = ("file_id", "seq AS turn", "CAST(NULL AS bigint) AS delivery_id", "seq")
+_FROM_FILE = (
+    "delivery_id AS file_id",
+    # As a decimal, one number orders any 64-bit delivery id and any place in a file.
+    "delivery_id * CAST(1e15 AS decimal(16)) + pos AS turn",
+    "delivery_id",
+    "CAST(NULL AS bigint) AS seq",
+)
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The checked input of one load.
+    """The checked input of one load, for one table or for both.
 
-    `rooms` and `students` hold the complete records: their typed fields, their `file_id`, their
-    `turn` in the input, and their origin as a `delivery_id` or a `seq`. There are at most `size`
-    of them. `refused` has the `table_name`, `file_id` and `reason` of each file that adds nothing.
+    Under each table's name, `records` has its complete records: their typed fields, their `file_id`,
+    their `turn` in the input, and their origin as a `delivery_id` or a `seq`. There are at most as many
+    as `sizes` says. `refused` has the `table_name`, `file_id` and `reason` of each file that adds nothing.
     """
 
-    rooms: DataFrame
-    students: DataFrame
+    records: Mapping[str, DataFrame]
+    sizes: Mapping[str, int]
     refused: DataFrame
-    size: int
 
-    def accepted_rooms(self) -> DataFrame:
-        return self._accepted(self.rooms, ROOMS)
+    def accepted(self, spec: TableSpec) -> DataFrame:
+        """One table's records from the files that are not refused."""
+        refused = self.refused.where(f"table_name = '{spec.name}'").select("file_id")
+        return self.records[spec.name].join(refused, "file_id", "left_anti")
 
-    def accepted_students(self) -> DataFrame:
-        return self._accepted(self.students, STUDENTS)
+    def size(self, spec: TableSpec) -> int:
+        return self.sizes[spec.name]
 
-    def _accepted(self, records: DataFrame, spec: TableSpec) -> DataFrame:
-        refused = self.refused.where(f"table_name = '{spec.name}'").select("file_id")
-        return records.join(refused, "file_id", "left_anti")
+    def covers(self, spec: TableSpec) -> bool:
+        return spec.name in self.records
 
 
 @dataclass(frozen=True)
 class DeliveryIntake(Intake):
-    """An intake of deliveries, with a row of `verdicts` for each."""
+    """An intake of deliveries, made from the `typed` records of all their files."""
+
+    typed: DataFrame
 
-    verdicts: DataFrame
+    @property
+    def verdicts(self) -> DataFrame:
+        return validation.delivery_verdicts(self.typed)
 
 
 def feed_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """The complete records of a feed with typed fields, taking their turns by `seq`. A bad value becomes null."""
-    return coerce(drop_incomplete(feed, spec), spec).selectExpr(
-        "file_id", "seq AS turn", "CAST(NULL AS bigint) AS delivery_id", "seq", *spec.field_names
-    )
+    return coerce(drop_incomplete(feed, spec), spec).selectExpr(*_FROM_FEED, *spec.field_names)
 
 
 def valid_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -57,26 +71,35 @@ def valid_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return drop_incomplete(feed_records(feed, spec), spec)
 
 
+def check_feed(feed: DataFrame, spec: TableSpec) -> Intake:
+    """Check the feed of one table. Its values are converted once, both to refuse files and to be loaded."""
+    typed, size = materialize_counted(coerce(feed.select("file_id", "seq", *spec.field_names), spec))
+    records = drop_incomplete(typed, spec).selectExpr(*_FROM_FEED, *spec.field_names)
+    return Intake({spec.name: records}, {spec.name: size}, validation.refused_lone_files(typed, spec))
+
+
 def check_feeds(room_records: DataFrame, student_records: DataFrame) -> Intake:
     """Check two feeds as one large run, in which every student may use every room."""
-    refused = validation.refused_feed_files(room_records, ROOMS)
-    return Intake(
-        rooms=feed_records(room_records, ROOMS),
-        students=feed_records(student_records, STUDENTS),
-        refused=refused.unionByName(validation.refused_feed_files(student_records, STUDENTS)),
-        size=room_records.select().union(student_records.select()).count(),
-    )
+    checks = partial(check_feed, room_records, ROOMS), partial(check_feed, student_records, STUDENTS)
+    rooms, students = run_together(room_records.sparkSession, *checks)
+    return Intake(rooms.records | students.records, rooms.sizes | students.sizes, rooms.refused.union(students.refused))
+
+
+def check_table_files(spark: SparkSession, path: str, spec: TableSpec) -> Intake:
+    """Check a JSON file of one table, or a folder of numbered ones. Each file is judged by itself."""
+    files = find_files(spark, path)
+    typed, size = materialize_counted(coerce(records_in_files(files, spec), spec))
+    records = drop_incomplete(typed, spec).selectExpr(*_FROM_FILE, *spec.field_names)
+    refused = validation.refused_lone_files(typed.withColumnRenamed("delivery_id", "file_id"), spec)
+    intake = Intake({spec.name: records}, {spec.name: size}, refused)
+    return intake if files.is_folder else _unnumbered(intake)
 
 
 def check_files(spark: SparkSession, rooms_path: str, students_path: str) -> DeliveryIntake:
     """Check two JSON files, or two folders in which files with the same number make a delivery."""
     rooms, students = find_delivery_files(spark, rooms_path, students_path)
     intake = _check_deliveries(validation.typed_file_records(rooms, students))
-    if rooms.is_folder:
-        return intake
-    # A lone pair has no place among the numbered deliveries, so its students may use any stored room.
-    unnumbered = {"delivery_id": F.lit(None).cast("bigint")}
-    return replace(intake, rooms=intake.rooms.withColumns(unnumbered), students=intake.students.withColumns(unnumbered))
+    return intake if rooms.is_folder else _unnumbered(intake)
 
 
 def check_delivery_table(deliveries: DataFrame, scope: Sequence[str] = ()) -> DeliveryIntake:
@@ -85,18 +108,16 @@ def check_delivery_table(deliveries: DataFrame, scope: Sequence[str] = ()) -> De
 
 
 def _check_deliveries(typed: DataFrame, scope: Sequence[str] = ()) -> DeliveryIntake:
-    records, size = materialize_counted(typed)
-
-    def in_turn(spec: TableSpec) -> DataFrame:
-        return drop_incomplete(records.where(f"table_name = '{spec.name}'"), spec).selectExpr(
-            *scope,
-            "delivery_id AS file_id",
-            # As a decimal, one number orders any 64-bit delivery id and any place in a file.
-            "delivery_id * CAST(1e15 AS decimal(16)) + pos AS turn",
-            "delivery_id",
-            "CAST(NULL AS bigint) AS seq",
-            *spec.field_names,
-        )
-
-    refused = validation.refused_delivery_files(records, scope)
-    return DeliveryIntake(in_turn(ROOMS), in_turn(STUDENTS), refused, size, validation.delivery_verdicts(records))
+    belongs = {spec: f"table_name = '{spec.name}'" for spec in (ROOMS, STUDENTS)}
+    typed, sizes = materialize_observed(typed, *(f"count_if({belongs[spec]}) AS {spec.name}" for spec in belongs))
+    records = {
+        spec.name: drop_incomplete(typed.where(belongs[spec]), spec).selectExpr(*scope, *_FROM_FILE, *spec.field_names)
+        for spec in belongs
+    }
+    return DeliveryIntake(records, sizes, validation.refused_delivery_files(typed, scope), typed)
+
+
+def _unnumbered[T: Intake](intake: T) -> T:
+    """Single files have no place among the numbered deliveries, so their students may use any stored room."""
+    nowhere = F.lit(None).cast("bigint")
+    return replace(intake, records={name: rows.withColumn("delivery_id", nowhere) for name, rows in intake.records.items()})

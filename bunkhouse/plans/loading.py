@@ -4,8 +4,8 @@ The outcome is that of inserting the records one at a time and skipping each tha
 constraint. A skipped record claims no key, so unusable records go before duplicates are resolved.
 
 `records` are complete, typed and have a `turn`, as an `Intake` accepts them. `size` is an upper
-bound on their number; given that, a small load never shuffles the stored tables. Keys count only
-within the `scope` columns, which lets one plan serve many databases.
+bound on their number; given that, a load shuffles little or none of the stored tables. Keys count
+only within the `scope` columns, which lets one plan serve many databases.
 """
 
 from collections.abc import Sequence
@@ -13,28 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.names import name_key
+from bunkhouse.functions.names import with_name_key
 from bunkhouse.operators.constraints import first_per_key
 from bunkhouse.operators.first_wins import first_wins
 from bunkhouse.operators.joins import look_up
 from bunkhouse.plans.intake import Intake
+from bunkhouse.schema import ROOMS, STUDENTS
 
 ROOM_KEYS = (["id"], ["name_key"])
 
 
-def with_name_key(rows: DataFrame) -> DataFrame:
-    """Add `name_key`, under which names that count as the same are equal."""
-    return rows.withColumn("name_key", name_key(F.col("name")))
-
-
 def new_rooms(records: DataFrame, rooms: DataFrame, size: int | None = None, scope: Sequence[str] = ()) -> DataFrame:
     """The complete records whose id and name are both still free at their turn."""
     keys = [[*scope, *key] for key in ROOM_KEYS]
-    stored = with_name_key(rooms)
+    return first_wins(unlike_stored_rooms(records, rooms, size, scope), keys, "turn").select(*records.columns)
+
+
+def unlike_stored_rooms(records: DataFrame, rooms: DataFrame, size: int | None, scope: Sequence[str] = ()) -> DataFrame:
+    """The records, with their `name_key`, that have neither the id nor the name of one of the `rooms`."""
     free = keyed = with_name_key(records)
-    for key in keys:
-        free = free.join(look_up(stored.select(*key), keyed.select(*key), size), key, "left_anti")
-    return first_wins(free, keys, "turn").select(*records.columns)
+    for key, stored in (("id", rooms), ("name_key", _name_keys(rooms))):
+        taken = look_up(stored.select(*scope, key), keyed.select(*scope, key), size)
+        free = free.join(taken, [*scope, key], "left_anti")
+    return free
 
 
 def new_students(
@@ -54,7 +55,14 @@ def new_students(
 
 def additions(intake: Intake, rooms: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rooms and the students that loading `intake` would add, without storing them."""
-    added_rooms = new_rooms(intake.accepted_rooms(), rooms, intake.size)
+    added_rooms = new_rooms(intake.accepted(ROOMS), rooms, intake.size(ROOMS))
     new_homes = added_rooms.selectExpr("id", "delivery_id AS since")
     homes = new_homes.unionByName(rooms.select("id"), allowMissingColumns=True)
-    return added_rooms, new_students(intake.accepted_students(), homes, students, intake.size)
+    return added_rooms, new_students(intake.accepted(STUDENTS), homes, students, intake.size(STUDENTS))
+
+
+def _name_keys(rooms: DataFrame) -> DataFrame:
+    """A database stores each room's `name_key`. Other tables, and files written before version 0.2, lack it."""
+    if "name_key" not in rooms.columns:
+        return with_name_key(rooms)
+    return rooms.where("name_key IS NOT NULL").union(with_name_key(rooms.where("name_key IS NULL")))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.functions.names import with_name_key
 from bunkhouse.operators.constraints import has_bad_value, has_null_field
 from bunkhouse.operators.joins import totals_to_join
 from bunkhouse.plans.intake import feed_records
-from bunkhouse.plans.loading import new_rooms, with_name_key
+from bunkhouse.plans.loading import new_rooms
 from bunkhouse.plans.validation import refused_feed_files
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.storage.scratch import materialize

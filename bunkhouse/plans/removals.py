@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.constraints import keep_with_parent
+from bunkhouse.operators.joins import matching
 from bunkhouse.plans.reports import occupancy, room_statistics
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.storage.scratch import materialize, materialize_counted
 
 
 def removal_preview(requests: DataFrame, rooms: DataFrame, students: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def removal_preview(requests: DataFrame, rooms: DataFrame, students: DataFrame)
 
 def rows_to_remove(requests: DataFrame, rooms: DataFrame, students: DataFrame) -> DataFrame:
     """The `table_name`, `id` and `name` of each row that goes, with the `room_id` that takes it."""
-    leaving = materialize(keep_with_parent(rooms, "id", requests.select("room_id").distinct(), "room_id"))
-    residents = keep_with_parent(students, "room", leaving)
+    asked, size = materialize_counted(requests.selectExpr("room_id AS id").distinct())
+    leaving = materialize(matching(rooms.select("id", "name"), asked, size))
+    residents = matching(students, leaving.selectExpr("id AS room"), size)
     return leaving.selectExpr("'rooms' AS table_name", "id", "name", "id AS room_id").unionByName(
         residents.selectExpr("'students' AS table_name", "id", "name", "room AS room_id")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.constraints import coerce, has_bad_value
-from bunkhouse.operators.joins import keys_to_join
+from bunkhouse.operators.joins import keys_to_join, totals_to_join
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.session import run_together
 from bunkhouse.sources.deliveries import records_in_files, records_in_table
@@ -24,6 +24,14 @@ def refused_feed_files(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return bad.selectExpr(f"'{spec.name}' AS table_name", "file_id", f"'{BAD_VALUE}' AS reason")
 
 
+def refused_lone_files(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like `refused_feed_files`, for converted records of one table. Any `fault` goes before a bad value."""
+    fault = "fault" if "fault" in records.columns else "CAST(NULL AS string)"
+    flawed = records.where(f"{fault} IS NOT NULL OR bad_fields != ''")
+    reasons = totals_to_join(flawed, ["file_id"], F.expr(f"coalesce(min({fault}), '{BAD_VALUE}') AS reason"))
+    return reasons.selectExpr(f"'{spec.name}' AS table_name", "file_id", "reason")
+
+
 def typed_file_records(rooms: NumberedFiles, students: NumberedFiles) -> DataFrame:
     """The records of delivered files with their `table_name`, typed fields and `bad_fields`."""
     readers = partial(records_in_files, rooms, ROOMS), partial(records_in_files, students, STUDENTS)

@@ -1,6 +1,6 @@
 """Filtering and loading the two feeds of parsed but unchecked records."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +10,13 @@ from bunkhouse.jobs.summary import RoomSummary
 from bunkhouse.operators.constraints import drop_incomplete, keep_with_parent
 from bunkhouse.plans import quarantine
 from bunkhouse.plans.duplicates import first_room_records, first_student_records
-from bunkhouse.plans.intake import check_feeds
+from bunkhouse.plans.intake import check_feed
 from bunkhouse.queries.workspace import AS_OF, empty_database, feed_intake, reopen, working_copy
 from bunkhouse.schema import ROOMS, STUDENTS
+from bunkhouse.session import run_together
 from bunkhouse.sources.tables import read_table, read_tables
 from bunkhouse.storage.database import Database
+from bunkhouse.storage.scratch import released
 
 
 def complete_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +43,19 @@ def first_wins_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_room_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rooms table after the room feed is loaded, with the `seq` of the record that added each new room."""
-    rooms, room_records, student_records = read_tables(spark, data_dir, "rooms", "room_records", "student_records")
+    rooms, room_records = read_tables(spark, data_dir, "rooms", "room_records")
     database = empty_database(spark)
-    database.add_rooms(rooms)
-    store_rooms(database, record_refusals(database, check_feeds(room_records, student_records.limit(0))))
+    with released(spark):
+        _, intake = run_together(spark, lambda: database.add_rooms(rooms), lambda: check_feed(room_records, ROOMS))
+        load(database, intake)
     return database.rooms().select(*ROOMS.field_names, "seq")
 
 
 def incremental_student_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students table after both feeds are loaded, with the `seq` of the record that added each new student."""
-    database = working_copy(spark, data_dir)
-    load(database, feed_intake(spark, data_dir))
+    with released(spark):
+        database, intake = run_together(spark, *(partial(step, spark, data_dir) for step in (working_copy, feed_intake)))
+        load(database, intake)
     return database.students().select(*STUDENTS.field_names, "seq")
 
 

@@ -57,3 +57,5 @@ STUDENTS = TableSpec(
         Field("room", "bigint", to_bigint),
     ),
 )
+
+TABLES = {spec.name: spec for spec in (ROOMS, STUDENTS)}

@@ -14,7 +14,7 @@ from bunkhouse.operators.joins import broadcast_if_few
 from bunkhouse.session import run_together
 from bunkhouse.storage.database import Database, without_removed
 from bunkhouse.storage.files import FileSystem
-from bunkhouse.storage.table import Table
+from bunkhouse.storage.table import WRITE_OPTIONS, Table
 
 
 def database_name(prefix: str, campus: str) -> str:
@@ -43,7 +43,7 @@ class CampusDatabases:
         return self._current(attrgetter("student_rows"), "room")
 
     def add_refusals(self, refused: DataFrame) -> None:
-        self._append(attrgetter("refused_files"), refused)
+        self._append(attrgetter("refused_files.rows"), refused)
 
     def add_rooms(self, rooms: DataFrame) -> None:
         self._append(attrgetter("room_rows"), rooms)
@@ -75,7 +75,8 @@ class CampusDatabases:
         placed = rows.join(self.describe("database", attrgetter("name")), "campus")
         files = FileSystem(self._spark, first.warehouse)
         with files.work_folder(first.warehouse) as work:
-            table_of(first).conform(placed, number, "database").write.partitionBy("database").parquet(f"{work}/rows")
+            writer = table_of(first).conform(placed, number, "database").write.options(**WRITE_OPTIONS)
+            writer.partitionBy("database").parquet(f"{work}/rows")
             for database in self._members:
                 files.make_folder(f"{work}/rows/database={database.name}")
                 table_of(database).attach(f"{work}/rows/database={database.name}", number)

@@ -2,15 +2,18 @@
 
 import logging
 import re
+from collections.abc import Sequence
 from functools import cached_property
 from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bunkhouse.functions.names import with_name_key
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.session import warn_about_settings
 from bunkhouse.storage.files import FileSystem
+from bunkhouse.storage.keyed import KeyedTable
 from bunkhouse.storage.table import REWRITTEN, Table, sql_string
 
 log = logging.getLogger(__name__)
@@ -18,6 +21,9 @@ log = logging.getLogger(__name__)
 # Where a stored row came from: a numbered delivery, or a place in a feed.
 _ORIGIN = "delivery_id bigint, seq bigint"
 
+# Files are sorted by stretches of ids and within those by a second key, so a look-up by either skips most pages.
+_ID_STRETCH = "shiftright(id, 18)"
+
 # A removal hides the rows stored before it, so the same id can be loaded again afterwards.
 _NOT_REMOVED = "{rows} AS t ANTI JOIN {removals} AS r ON t.{room} = r.room_id AND t.batch < r.batch"
 
@@ -59,8 +65,9 @@ class Database:
         self.warehouse = self.folder.rpartition("/")[0]
         self.write_lock = Lock()
         self._create_namespace()
-        self.room_rows = self.table("room_rows", f"{ROOMS.columns}, {_ORIGIN}")
-        self.student_rows = self.table("student_rows", f"{STUDENTS.columns}, {_ORIGIN}")
+        room_columns = f"{ROOMS.columns}, {_ORIGIN}, name_key string"
+        self.room_rows = self.table("room_rows", room_columns, order=[_ID_STRETCH, "name_key"], derive=with_name_key)
+        self.student_rows = self.table("student_rows", f"{STUDENTS.columns}, {_ORIGIN}", order=[_ID_STRETCH, "room"])
         self.room_removals = self.table("room_removals", "room_id bigint")
         self._create_view(ROOMS, self.room_rows, "id")
         self._create_view(STUDENTS, self.student_rows, "room")
@@ -74,14 +81,19 @@ class Database:
             raise FileNotFoundError(f"No database at {folder}")
         return cls(spark, name, warehouse)
 
-    def table(self, name: str, columns: str) -> Table:
+    def table(self, name: str, columns: str, **layout) -> Table:
         """A further table in this database, such as a summary, created if it is absent."""
-        return Table(self.spark, f"`{self.name}`.`{name}`", f"{self.folder}/{name}", columns)
+        return Table(self.spark, f"`{self.name}`.`{name}`", f"{self.folder}/{name}", columns, **layout)
+
+    def keyed_table(self, name: str, key: Sequence[str], columns: str) -> KeyedTable:
+        """Like `table`, but `name` is a view of the newest row for each `key` in the table `<name>_rows`."""
+        return KeyedTable(f"`{self.name}`.`{name}`", self.table(f"{name}_rows", columns), key)
 
     @cached_property
-    def refused_files(self) -> Table:
-        """The files that each load turned down, and why."""
-        return self.table("refused_files", "table_name string, file_id bigint, reason string")
+    def refused_files(self) -> KeyedTable:
+        """Each file that a load has turned down, once, with the latest reason."""
+        columns = "table_name string, file_id bigint, reason string"
+        return self.keyed_table("refused_files", ["table_name", "file_id"], columns)
 
     def rooms(self) -> DataFrame:
         """The rooms stored now."""

@@ -1,36 +1,39 @@
-"""A table with one current row per key, for summaries that are kept up to date."""
+"""A table with one current row per key, for lists and summaries that are kept up to date."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.constraints import first_per_key
-from bunkhouse.storage.database import Database
+from bunkhouse.storage.table import Table
 
 
 class KeyedTable:
-    """The view `name` in a database: for each `key`, the newest row of the table `<name>_rows`.
+    """The view `name`: for each `key`, the newest of the `rows`.
 
     An upsert appends only the rows that changed, so its cost does not grow with the table.
     """
 
-    def __init__(self, database: Database, name: str, key: str, columns: str):
-        self.rows = database.table(f"{name}_rows", columns)
-        self._key = key
-        database.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS `{database.name}`.`{name}` AS SELECT newest.* "
-            f"FROM (SELECT max_by(struct(*), batch) AS newest FROM {self.rows.name} GROUP BY {key})"
+    def __init__(self, name: str, rows: Table, key: Sequence[str]):
+        self.name = name
+        self.rows = rows
+        self._key = list(key)
+        rows.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {name} AS SELECT newest.* "
+            f"FROM (SELECT max_by(struct(*), batch) AS newest FROM {rows.name} GROUP BY {', '.join(key)})"
         )
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key is in `keys`."""
         rows = self.rows.read()
         if keys is not None:
-            rows = rows.join(keys.select(self._key), self._key, "left_semi")
-        return first_per_key(rows, [self._key], -F.col("batch")) if len(self.rows.batches()) > 1 else rows
+            rows = rows.join(keys.select(*self._key), self._key, "left_semi")
+        return first_per_key(rows, self._key, -F.col("batch")) if len(self.rows.batches()) > 1 else rows
 
-    def upsert(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
-        """Store `rows`, at most one per key, in the place of any earlier rows with their keys."""
-        self.rows.append(rows, number, label)
+    def upsert(self, rows: DataFrame, number: int | None = None, label: str = "") -> DataFrame:
+        """Store `rows`, at most one per key, in the place of any earlier rows with their keys, and return them."""
+        return self.rows.append(rows, number, label)
 
     def compact(self) -> None:
         """Rewrite the table without the rows that newer ones have replaced."""

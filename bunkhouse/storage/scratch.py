@@ -48,9 +48,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Like `materialize`, counting in the same pass all rows, or those that meet `condition`."""
-    observation = Observation()
     count = F.count(F.lit(1)) if condition is None else F.count_if(condition)
-    return materialize(rows.observe(observation, count.alias("rows"))), observation.get["rows"]
+    stored, totals = materialize_observed(rows, count.alias("rows"))
+    return stored, totals["rows"]
+
+
+def materialize_observed(rows: DataFrame, *totals: Column | str) -> tuple[DataFrame, dict]:
+    """Like `materialize`, computing in the same pass some named aggregates, given as columns or in SQL."""
+    observation = Observation()
+    columns = (F.expr(total) if isinstance(total, str) else total for total in totals)
+    return materialize(rows.observe(observation, *columns)), observation.get
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """An external Parquet table whose writes land wholly or not at all."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,9 @@ from bunkhouse.storage.files import FileSystem
 
 REWRITTEN = "rewritten"
 
+# A scan can skip no less than a page, so pages are kept to a fifth of their usual rows.
+WRITE_OPTIONS = {"parquet.page.row.count.limit": "4096"}
+
 
 def sql_string(text: str) -> str:
     """`text` as a SQL literal."""
@@ -38,12 +41,24 @@ class Table:
     A plain append shows its files one by one, so a stop could leave half of them. Here rows are
     written to a hidden folder, which one rename then makes part of the table. Each row carries
     the number of its write in the column `batch`. A table has one writer at a time.
+
+    Rows on their way in pass through `derive`, which may add columns, and each file is sorted by `order`.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, columns: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: str,
+        columns: str,
+        order: Sequence[str] = (),
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.name = name
         self._folder = folder
+        self._order = order
+        self._derive = derive
         self._files = FileSystem(spark, folder)
         self._schema = StructType.fromDDL(f"{columns}, batch bigint")
         if not (self._files.exists(folder) and self._versions()):
@@ -84,7 +99,7 @@ class Table:
         if not batch:
             number = number or self.last_batch() + 1
             with self._files.work_folder(self._folder) as work:
-                self.conform(rows, number).write.parquet(f"{work}/batch")
+                self.conform(rows, number).write.options(**WRITE_OPTIONS).parquet(f"{work}/batch")
                 batch = self.attach(f"{work}/batch", number, label)
         return self.scan([batch])
 
@@ -104,7 +119,9 @@ class Table:
     def rewrite(self, rows: DataFrame) -> None:
         """Keep only `rows`, which were read from this table, in new files but under their old batch numbers."""
         if self.batches():
-            self._add_version(project(rows, self._schema), self.last_batch(), REWRITTEN)
+            rows = project(self._derive(rows), self._schema)
+            rows = rows.orderBy(*map(F.expr, self._order)) if self._order else rows
+            self._add_version(rows, self.last_batch(), REWRITTEN)
 
     def labelled(self, label: str) -> Batch | None:
         """The write that was made under `label` since the table was last replaced, if any."""
@@ -118,7 +135,8 @@ class Table:
 
     def conform(self, rows: DataFrame, number: int, *others: str) -> DataFrame:
         """`rows` with the table's columns, as batch `number`, followed by the `others` columns."""
-        return project(rows.withColumn("batch", F.lit(number)), self._schema, *others)
+        rows = project(self._derive(rows).withColumn("batch", F.lit(number)), self._schema, *others)
+        return rows.sortWithinPartitions(*others, *map(F.expr, self._order)) if self._order else rows
 
     def _versions(self) -> list[str]:
         return [f"{self._folder}/{name}" for name in self._files.names(self._folder)]
@@ -133,7 +151,7 @@ class Table:
     def _add_version(self, rows: DataFrame, number: int, label: str) -> None:
         version = self._version(int(self._versions()[-1].rpartition("/v")[2]) + 1)
         with self._files.work_folder(self._folder) as work:
-            rows.write.parquet(f"{work}/version/{_batch_name(number, label)}")
+            rows.write.options(**WRITE_OPTIONS).parquet(f"{work}/version/{_batch_name(number, label)}")
             self._files.rename(f"{work}/version", version)
         self._point_at(version)
 

@@ -1,7 +1,8 @@
 """Continuous loads. Input arrives in its own order, and the result is the same however it is cut.
 
 Keys never expire and must also differ from rows stored by other jobs, so the stored tables are
-the state. A micro-batch looks its keys up there instead of keeping a second copy in a state store.
+the state. A micro-batch looks its keys up there instead of keeping a second copy in a state store,
+and since the tables are sorted, its scans skip the pages that lie between those keys.
 """
 
 from datetime import date
@@ -48,7 +49,8 @@ def start_room_load(database: Database, room_records: DataFrame, every: str | No
     """Append the rooms of a feed as they arrive. A bad value costs only its own record."""
 
     def step(batch: DataFrame, label: str) -> None:
-        database.add_rooms(new_rooms(valid_records(batch, ROOMS), database.rooms(), batch.count()), label)
+        records, size = materialize_counted(valid_records(batch, ROOMS))
+        database.add_rooms(new_rooms(records, database.rooms(), size), label)
 
     return for_each_batch(database, "room_load", room_records, step, every)
 

@@ -21,7 +21,7 @@ def live_room_statistics(database: Database, as_of: date) -> KeyedTable:
         "room_id bigint, room_name string, number_of_students bigint, female_count bigint, male_count bigint, "
         "average_age bigint, age_difference bigint"
     )
-    return KeyedTable(database, f"live_room_statistics_{as_of:%Y%m%d}", "room_id", columns)
+    return database.keyed_table(f"live_room_statistics_{as_of:%Y%m%d}", ["room_id"], columns)
 
 
 def start_room_statistics(

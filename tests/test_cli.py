@@ -49,6 +49,21 @@ def test_follow_loads_what_has_arrived(spark, tmp_path):
     assert "<room_name>Cellar</room_name><number_of_students>1<" in (tmp_path / "result.xml").read_text()
 
 
+def test_follow_reports_the_files_that_it_refused(spark, tmp_path, capsys):
+    # The rooms file is cut off on purpose.
+    write_table(tmp_path / "inbox/1.parquet", "deliveries", [(1, None, None, "[", "[]")])
+    command = ["follow", f"{tmp_path}/inbox", "json", "--database", "followed_badly", "--output", str(tmp_path)]
+    assert main(command) == 1
+    assert "refused rooms file 1: malformed_file" in capsys.readouterr().out
+    assert main(command) == 0
+
+
+def test_load_takes_one_table_at_a_time(inputs, capsys):
+    for table, path in zip(("rooms", "students"), inputs):
+        assert main(["load", table, path, "--database", "one_by_one"]) == 0
+    assert capsys.readouterr().out == "added 2 rooms and 0 students\nadded 0 rooms and 1 students\n"
+
+
 def test_a_query_writes_its_result(spark, tmp_path):
     tables = write_data_dir(tmp_path / "tables", {"rooms": [(1, "Attic")]})
     assert main(["query", "room_occupancy", tables, f"{tmp_path}/result"]) == 0

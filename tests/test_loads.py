@@ -10,10 +10,10 @@ import pytest
 from bunkhouse.jobs.campuses import load_campuses
 from bunkhouse.jobs.load import load
 from bunkhouse.jobs.quarantine import quarantine_rooms, quarantine_students
-from bunkhouse.jobs.run import load_and_report, load_files
+from bunkhouse.jobs.run import load_and_report, load_files, load_table
 from bunkhouse.jobs.summary import RoomSummary
 from bunkhouse.operators import joins
-from bunkhouse.plans.intake import check_delivery_table, check_feeds
+from bunkhouse.plans.intake import check_delivery_table, check_feed, check_feeds
 from bunkhouse.plans.loading import new_rooms, new_students
 from bunkhouse.plans.quarantine import rejected_rooms, rejected_students, rooms_after_feed
 from bunkhouse.plans.reports import room_statistics
@@ -21,7 +21,7 @@ from bunkhouse.schema import ROOMS, STUDENTS
 from bunkhouse.storage.database import Database
 from tests import model
 from tests.odd_tables import odd_tables
-from tests.support import MANY_PARTITIONS, assert_stores, bag, fill, frame, in_order, stop_at_write
+from tests.support import MANY_PARTITIONS, NUMBERS, assert_stores, bag, fill, frame, in_order, stop_at_write
 
 AS_OF = date(2021, 12, 18)
 
@@ -94,6 +94,53 @@ def test_refused_files_are_named_with_their_reasons(database, tmp_path, caplog):
     assert bag(database.students(), "id", "room", "delivery_id") == bag([(6, 4, 6)])
 
 
+def test_a_rerun_lists_each_refused_file_once(spark, database):
+    deliveries = frame(spark, [(1, None, None, "[", "[]")], "deliveries")
+    refusals = [load(database, check_delivery_table(deliveries)).refused.count() for _ in range(2)]
+    assert refusals == [2, 2]
+    assert database.refused_files.read().count() == spark.table(f"{database.name}.refused_files").count() == 2
+
+
+def test_numeric_names_are_judged_and_stored_as_they_were_spelt(spark, database):
+    rows = [(place, None, None, f'[{{"id": {place}, "name": {name}}}]', "[]") for place, name in enumerate(NUMBERS)]
+    intake = check_delivery_table(frame(spark, rows, "deliveries"))
+    load(database, intake)
+    assert bag(intake.verdicts.where("status != 'ok'"), "delivery_id") == bag([(1,), (9,)])
+    assert bag(database.rooms(), "id", "name") == bag(row for row in enumerate(NUMBERS) if len(row[1]) <= 10)
+
+
+def test_each_table_can_be_loaded_alone(spark, database, tmp_path):
+    write_files(
+        tmp_path,
+        {
+            **{"rooms/8.json": '[{"id": 1, "name": "A"}]', "rooms/9.json": '[{"id": 2, "name": "B"}, {"id": "x"}]'},
+            **{"students/1.json": json.dumps([student(1, 2), student(1, 1), student(1, 1, name="Late")])},
+            **{"students/2.json": json.dumps([student(2, 1)])[:-1], "students/3.jsonl": json.dumps(student(3, 1))},
+        },
+    )
+
+    def load_alone(table):
+        return load_table(spark, table, f"{tmp_path}/{table}", database.name, warehouse=database.warehouse)
+
+    assert bag(load_alone("rooms").refused.drop("batch")) == bag([("rooms", 9, "bad_value")])
+    assert not database.student_rows.batches()
+    load(database, check_delivery_table(frame(spark, [(4, None, None, "[]", json.dumps([student(4, 1)]))], "deliveries")))
+    room_writes = database.room_rows.batches()
+    assert bag(load_alone("students").refused.drop("batch")) == bag([("students", 2, "malformed_file")])
+    assert load_alone("students").students.isEmpty()
+    assert database.room_rows.batches() == room_writes
+    assert bag(database.students(), "id", "name", "delivery_id") == bag([(1, "S", 1), (3, "S", 3), (4, "S", 4)])
+    with pytest.raises(ValueError, match="Unknown table"):
+        load_alone("teachers")
+
+
+def test_rooms_stored_without_a_name_key_still_hold_their_names(spark, database, tmp_path):
+    frame(spark, [(1, "Café", 1)], "id bigint, name string, batch bigint").write.parquet(f"{tmp_path}/old")
+    database.room_rows.attach(f"{tmp_path}/old", 1)
+    feed = frame(spark, [(1, 1, None, 2, "CAFE"), (2, 1, None, 3, "Loft")], "room_records")
+    assert bag(load(database, check_feed(feed, ROOMS)).rooms, "id", "name_key") == bag([(3, "loft")])
+
+
 def test_the_whole_job_from_files_to_document(spark, tmp_path):
     deliveries = odd_tables(seed=3)["deliveries"]
     for number, *_, rooms_text, students_text in deliveries:
@@ -186,9 +233,9 @@ def test_many_random_histories_equal_inserting_one_by_one(spark, configure):
     students = frame(spark, stored_students, f"campus string, {STUDENTS.columns}")
 
     intake = check_delivery_table(frame(spark, deliveries, "deliveries"), ["campus"])
-    added_rooms = new_rooms(intake.accepted_rooms(), rooms, scope=["campus"])
+    added_rooms = new_rooms(intake.accepted(ROOMS), rooms, scope=["campus"])
     all_rooms = rooms.unionByName(added_rooms.withColumnRenamed("delivery_id", "since"), allowMissingColumns=True)
-    added_students = new_students(intake.accepted_students(), all_rooms, students, scope=["campus"])
+    added_students = new_students(intake.accepted(STUDENTS), all_rooms, students, scope=["campus"])
 
     assert bag(all_rooms, *rooms.columns) == bag(final_rooms)
     assert bag(students) + bag(added_students, *students.columns) == bag(final_students)

@@ -1,22 +1,28 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.conflicts import with_first_claims
-from bunkhouse.operators.joins import BROADCAST_ROWS
+from bunkhouse.operators.joins import BROADCAST_ROWS, FILTERED_ROWS
 from bunkhouse.plans import audits, duplicates, quarantine
 from bunkhouse.plans.intake import feed_records
-from bunkhouse.plans.loading import new_students
+from bunkhouse.plans.loading import new_students, unlike_stored_rooms
+from bunkhouse.plans.removals import rows_to_remove
 from bunkhouse.plans.reports import roster
 from bunkhouse.queries import deliveries, feeds, reports
 from bunkhouse.schema import STUDENTS
 from bunkhouse.session import settings_against_skew
 from bunkhouse.sources.json_lines import read_json_lines
-from tests.support import final_plan
+from bunkhouse.storage.scratch import materialize
+from bunkhouse.streaming.alerts import rooms_turning_mixed
+from bunkhouse.streaming.early_students import pair_up
+from bunkhouse.streaming.loads import students_to_add
+from tests.support import bag, final_plan, frame, plan_metric
 
 # Makes a few thousand rows behave like tables that are far too large to broadcast.
 AS_IF_LARGE = {
@@ -47,6 +53,15 @@ def load_plan(rooms, students, records, size):
     return new_students(feed_records(records, STUDENTS), homes, students.where("id > 20000"), size)
 
 
+def waiting(records):
+    sent_at = "TIMESTAMP_NTZ '2021-01-01 00:00:00' + make_dt_interval(0, 0, 0, seq) AS sent_at"
+    return records.selectExpr("seq % 1000 = 1 AS is_room", "seq", "room AS room_id", "id", sent_at)
+
+
+def split_join_keys(rows):
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", final_plan(rows)))
+
+
 CROWDED_JOINS = {
     "roster": lambda rooms, students, records: roster(rooms, students),
     "duplicate students": lambda rooms, students, records: duplicates.duplicate_students(students),
@@ -54,7 +69,8 @@ CROWDED_JOINS = {
     "first claims": lambda rooms, students, records: with_first_claims(records, [["id"], ["name"]], "seq"),
     "ignored changes": lambda rooms, students, records: audits.ignored_changes(records, students),
     "quarantine": lambda rooms, students, records: quarantine.rejected_students(records, rooms, students),
-    "load": lambda rooms, students, records: load_plan(rooms, students, records, BROADCAST_ROWS + 1),
+    "load": lambda rooms, students, records: load_plan(rooms, students, records, FILTERED_ROWS + 1),
+    "waiting students": lambda rooms, students, records: pair_up(waiting(records), waiting(records), timedelta(days=7)),
 }
 
 
@@ -65,6 +81,16 @@ def test_a_crowded_key_is_split_and_nothing_is_broadcast(crowded, name):
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+def test_a_placeholder_id_and_a_placeholder_name_are_split_in_a_room_load(crowded):
+    rooms, _, records = crowded
+    assert split_join_keys(unlike_stored_rooms(records, rooms.where("id > 0"), None)) == {"id", "name_key"}
+
+
+def test_they_are_also_split_when_rejected_rooms_are_explained(crowded):
+    rooms, _, records = crowded
+    assert split_join_keys(quarantine.rejected_rooms(records, rooms)) >= {"id", "name_key"}
+
+
 def test_a_crowded_key_is_still_seen_among_thousands_of_partitions(crowded, configure):
     configure({"spark.sql.shuffle.partitions": "2100", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
     assert "skew=true" in final_plan(CROWDED_JOINS["ignored changes"](*crowded))
@@ -87,6 +113,34 @@ def test_a_small_load_shuffles_only_its_own_records(crowded):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_load_too_large_to_broadcast_shuffles_few_of_the_stored_keys(spark, crowded):
+    rooms, _, records = crowded
+    students = spark.range(25_000, 2_000_000)
+    added = load_plan(rooms, students, records, BROADCAST_ROWS + 1)
+    assert bag(added) == bag(load_plan(rooms, students, records, 30_000))
+    assert sum(plan_metric(added, "Exchange", "shuffleRecordsWritten")) < 150_000
+
+
+def test_a_small_micro_batch_skips_most_of_the_stored_rows(spark, database, configure):
+    numbers = spark.range(0, 1_000_000, numPartitions=2)
+    database.add_rooms(numbers.selectExpr("id * 2 AS id", "concat('R', id) AS name"))
+    people = ("'S' AS name", "TIMESTAMP_NTZ '2000-01-01 00:00:00' AS birthday", "'F' AS sex")
+    database.add_students(numbers.selectExpr("id * 2 AS id", *people, "id * 7919 % 1000000 * 2 AS room"))
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    room_feed = frame(spark, [(1, 1, None, 1, "r77"), (2, 1, None, 8, "New"), (3, 1, None, 10**9, "New")], "room_records")
+    sent = [(1, 1, None, 1_500_000, "T", "2001-01-01", "M", 4), (2, 1, None, 10**9, "T", "2001-01-01", "M", 6)]
+    added = students_to_add(database, frame(spark, sent, "student_records"))
+    look_ups = [
+        unlike_stored_rooms(room_feed, database.rooms(), 3),
+        added,
+        rooms_turning_mixed(materialize(added), database.rooms(), database.students(), 1),
+        rows_to_remove(frame(spark, [(6,)], "room_id bigint"), database.rooms(), database.students()).where("id != 6"),
+    ]
+    for rows in look_ups:
+        assert len(rows.collect()) == 1
+        assert 0 < max(plan_metric(rows, "Scan parquet", "numOutputRows")) < 150_000
+
+
 def test_occupancy_reads_one_student_column_and_aggregates_before_joining(spark, data_dir):
     plan = final_plan(reports.room_occupancy(spark, data_dir))
     assert "ReadSchema: struct<room:bigint>" in plan

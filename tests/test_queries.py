@@ -1,5 +1,7 @@
 """Each ready-made query against its statement in SQL, on the sample tables and on odd ones."""
 
+import unicodedata
+
 import pytest
 
 from bunkhouse.queries import (
@@ -17,7 +19,7 @@ from bunkhouse.queries import (
     upkeep_sql,
 )
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_data_dir
+from tests.support import assert_matches_sql, bag, write_data_dir, write_table
 
 STATEMENTS = {
     reports.room_statistics: reports_sql.ROOM_STATISTICS,
@@ -83,3 +85,16 @@ def test_on_sample_tables(spark, data_dir, query):
 @each_query
 def test_on_odd_tables(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+
+
+def test_the_room_load_needs_only_its_two_tables(spark, tmp_path):
+    write_table(tmp_path / "rooms.parquet", "rooms", [(1, "A")])
+    write_table(tmp_path / "room_records.parquet", "room_records", [(5, 1, None, 2, "B")])
+    assert bag(feeds.incremental_room_load(spark, str(tmp_path))) == bag([(1, "A", None), (2, "B", 5)])
+
+
+def test_composed_and_decomposed_names_collide(spark, tmp_path):
+    names = [unicodedata.normalize(form, name) for name in ("آ", "한", "a≠b") for form in ("NFC", "NFD")]
+    folder = write_data_dir(tmp_path, {"room_records": [(seq, 1, None, seq, name) for seq, name in enumerate(names)]})
+    assert bag(feeds.first_wins_rooms(spark, folder), "id") == bag([(0,), (2,), (4,)])
+    assert audits.room_name_collisions(spark, folder).count() == 3

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bunkhouse.storage import joining
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.files import FileSystem
-from bunkhouse.storage.keyed import KeyedTable
+from bunkhouse.storage.joining import join_files
 from bunkhouse.storage.scratch import materialize, materialize_counted, released, shared_folder
-from tests.support import bag, frame, stop_at_write
+from tests.support import MANY_PARTITIONS, bag, frame, stop_at_write
 
 BORN = datetime(2017, 10, 15)
 ROOMS = [(1, " Дом "), (2, "")]
@@ -102,7 +103,7 @@ def test_a_stopped_compaction_changes_nothing(spark, filled, table):
 
 
 def test_a_keyed_table_shows_the_newest_row_per_key(spark, database):
-    table = KeyedTable(database, "notes", "id", "id bigint, name string")
+    table = database.keyed_table("notes", ["id"], "id bigint, name string")
     table.upsert(frame(spark, [(1, "old"), (2, "kept")], "rooms"))
     table.upsert(frame(spark, [(1, None), (3, "new")], "rooms"))
     expected = bag([(1, None, 2), (2, "kept", 1), (3, "new", 2)])
@@ -140,5 +141,25 @@ def test_pieces_can_be_joined_by_the_store_itself(spark, tmp_path):
     # Hadoop's raw local file system has the same `concat` call as HDFS.
     files._store = files._store.getRawFileSystem()
     (tmp_path / "part").write_bytes(b"rows")
-    files._link([b"[", f"{tmp_path}/part", b"]"], f"{tmp_path}/whole")
+    files.link([b"[", f"{tmp_path}/part", b"]"], f"{tmp_path}/whole")
     assert (tmp_path / "whole").read_bytes() == b"[rows]"
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+@pytest.mark.parametrize("ending", [[], [b"]", b"}\n"]])
+def test_other_stores_have_executors_join_the_pieces(spark, configure, tmp_path, monkeypatch, is_mounted, ending):
+    configure({**MANY_PARTITIONS, "spark.sql.files.maxPartitionBytes": "500"})
+    monkeypatch.setattr(joining, "_TASK_BYTES", 1000)
+    if not is_mounted:
+        monkeypatch.setattr(FileSystem, "mounted", lambda files, path: None)
+    contents = [b"{", b"["]
+    for part in range(12):
+        contents += [b"," * (part % 2), "".join(f"é {part} {line}\r\n" for line in range(100)).encode()]
+        (tmp_path / str(len(contents) - 1)).write_bytes(contents[-1])
+    pieces = [f"{tmp_path}/{place}" if len(content) > 1 else content for place, content in enumerate(contents)]
+
+    spark.sparkContext.setJobGroup(str(tmp_path), "joining")
+    join_files(spark, [*pieces, *ending], f"{tmp_path}/whole")
+
+    assert (tmp_path / "whole").read_bytes() == b"".join([*contents, *ending])
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))
