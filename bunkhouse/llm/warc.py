@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.llm.steps import shuffles_released
-from bunkhouse.llm.warc_reader import HEADER_BYTES, SPLIT_BYTES, read_warc
+from bunkhouse.llm.warc_framing import HEADER_BYTES
+from bunkhouse.llm.warc_reader import SPLIT_BYTES, read_warc
 from bunkhouse.operators.joins import broadcast_if_few, totals_to_join
 from bunkhouse.storage.files import FileSystem
 from bunkhouse.storage.scratch import materialize, materialize_counted
@@ -69,19 +70,13 @@ def index_pages(records: DataFrame) -> DataFrame:
     Size and SHA-256 are taken from the bytes that were read. A revisit has those of its response, whose
     page it `refers_to`, or nulls if the response is not among the records.
     """
-    measured = records.withColumns({"payload_bytes": F.length("payload"), "payload_digest": F.sha2("payload", 256)})
-    measured = materialize(measured.drop("payload", "url"))
-    original = F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("original")
-    responses = totals_to_join(measured.where("record_type = 'response'"), ["record_id"], original)
-    revisits = measured.where("record_type = 'revisit'").join(
-        responses.withColumnRenamed("record_id", "refers_to_record"), "refers_to_record", "left"
-    )
-    own = measured.where("record_type = 'response'").selectExpr(
-        "page_id", "bigint(payload_bytes) AS payload_bytes", "payload_digest", "record_type", "bigint(NULL) AS refers_to"
-    )
-    return own.union(
-        revisits.select("page_id", "original.payload_bytes", "original.payload_digest", "record_type", "original.page_id")
-    )
+    measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
+    measured = materialize(records.withColumns(measures).drop("payload", "url"))
+    responses, revisits = (measured.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    original = F.min(F.struct(F.col("page_id").alias("refers_to"), *measures)).alias("original")
+    originals = totals_to_join(responses, ["record_id"], original).withColumnRenamed("record_id", "refers_to_record")
+    resolved = revisits.join(originals, "refers_to_record", "left").select("page_id", "record_type", "original.*")
+    return responses.select("page_id", *measures, "record_type").unionByName(resolved, allowMissingColumns=True)
 
 
 def _record(date: datetime | None) -> Column:

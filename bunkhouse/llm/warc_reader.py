@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC archives of any size in parallel.
+"""Reading WARC archives of any size in parallel, plain or with each record gzipped.
 
 A task that starts in the middle of a file cannot tell a record from a quoted one inside a payload.
 So it only lists each candidate's offset and where its successor would start. The true records are
@@ -9,7 +9,6 @@ each split again to mark the records.
 Executors open the files with Arrow, so the store must be one that it reaches: local, HDFS, S3 or GCS.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -22,19 +21,14 @@ from pyspark.sql import functions as F
 
 from bunkhouse.llm.arrays import slices
 from bunkhouse.llm.steps import shuffles_released
+from bunkhouse.llm.warc_framing import find_candidates, parse_record
 from bunkhouse.storage.scratch import materialize, materialize_counted
 
 SPLIT_BYTES = 16 << 20
 
-# The longest record header. Without a limit, every false candidate could be read to the end of its file.
-HEADER_BYTES = 1 << 20
-
-_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-_HEADER = re.compile(_VERSION.pattern + rb"(?:(?:[!#-'*+.0-9A-Z^-z|~-]++:|[ \t])[^\r\n]*+\r\n)++\r\n")
-_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
-_FOLD = re.compile(r"\r\n[ \t]+")
-_RECORD_END = b"\r\n\r\n"
-_READ_BYTES = 4 << 20
+_GZIP_SUFFIX = ".gz"
+_SPLITS_PER_TASK = 8
+_READ_BYTES = 2 << 20
 
 _CANDIDATES = "offsets array<bigint>, successors array<bigint>, exits array<bigint>"
 _SPLIT = ["path", "split"]
@@ -59,7 +53,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     splits = files.selectExpr("path", "length", f"explode(sequence(0L, (length - 1) div {split_bytes:d})) AS split")
 
-    def find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
             offsets, successors = _candidates(split["path"], split["split"] * split_bytes, split_bytes)
             lists = {"offsets": offsets, "successors": successors, "exits": _chain_exits(offsets, successors)}
@@ -67,7 +61,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
 
     with shuffles_released(spark):
         splits, count = materialize_counted(splits)
-        found = splits.repartition(max(count, 1)).mapInArrow(find_candidates, f"{splits.schema.toDDL()}, {_CANDIDATES}")
+        tasks = max(min(count, 4 * spark.sparkContext.defaultParallelism), count // _SPLITS_PER_TASK, 1)
+        found = splits.repartition(tasks).mapInArrow(scan_splits, f"{splits.schema.toDDL()}, {_CANDIDATES}")
         candidates = materialize(found)
 
         # A chain enters a split only at the start of its file or where it left another split.
@@ -80,7 +75,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
 
     starts = candidates.join(chains.where("exit IS NOT NULL").select(*_SPLIT, "entry"), _SPLIT)
     columns = "path string, offset bigint, headers map<string, string>, block binary"
-    records = starts.repartition(max(count, 1)).mapInArrow(_read_records, columns)
+    records = starts.repartition(tasks).mapInArrow(_read_records, columns)
     return Archives(records, chains.where("exit IS NULL AND entry != length").selectExpr("path", "entry AS offset"))
 
 
@@ -113,21 +108,8 @@ def _open(path: str) -> pa.NativeFile:
 
 
 def _candidates(path: str, start: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The offset and successor of everything that starts in a split and is framed like a record."""
-    found = []
     with _open(path) as file:
-        data = file.read_at(size + HEADER_BYTES, start)
-        for version in _VERSION.finditer(data, 0, size + len("WARC/1.1\r")):
-            header = _HEADER.match(data, version.start(), version.start() + HEADER_BYTES)
-            if not header or not (length := _LENGTH.search(header[0])):
-                continue
-            block_end = header.end() + int(length[1])
-            end = block_end + len(_RECORD_END)
-            if start + end > file.size():
-                continue
-            ending = data[block_end:end] if end <= len(data) else file.read_at(len(_RECORD_END), start + block_end)
-            if ending == _RECORD_END:
-                found.append((start + header.start(), start + end))
+        found = list(find_candidates(file, start, size, path.endswith(_GZIP_SUFFIX)))
     return tuple(np.array(found, np.int64).reshape(-1, 2).T.copy())
 
 
@@ -141,26 +123,12 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for split in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
         offsets, ends = np.array(split["offsets"]), np.array(split["successors"])
         on_chain = reachable(offsets, ends, split["entry"])
-        offsets, ends = offsets[on_chain], ends[on_chain]
+        offsets, ends, is_gzip = offsets[on_chain], ends[on_chain], split["path"].endswith(_GZIP_SUFFIX)
         with _open(split["path"]) as file:
             for rows in slices(ends - offsets, _READ_BYTES):
                 first = int(offsets[rows.start])
                 data = file.read_at(int(ends[rows.stop - 1]) - first, first)
-                bounds = zip((offsets[rows] - first).tolist(), (ends[rows] - first - len(_RECORD_END)).tolist())
-                parts = [data[start:end].partition(_RECORD_END) for start, end in bounds]
-                yield pa.record_batch(
-                    {
-                        "path": [split["path"]] * len(parts),
-                        "offset": offsets[rows],
-                        "headers": pa.array([_fields(header) for header, _, _ in parts], _HEADER_MAP),
-                        "block": [block for _, _, block in parts],
-                    }
-                )
-
-
-def _fields(header: bytes) -> list[tuple[str, str]]:
-    fields = {}
-    for line in _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")[1:]:
-        name, _, value = line.partition(":")
-        fields.setdefault(name.lower(), value.strip(" \t"))
-    return list(fields.items())
+                bounds = zip((offsets[rows] - first).tolist(), (ends[rows] - first).tolist())
+                headers, blocks = zip(*(parse_record(data[start:end], is_gzip) for start, end in bounds))
+                place = {"path": [split["path"]] * len(blocks), "offset": offsets[rows]}
+                yield pa.record_batch(place | {"headers": pa.array(headers, _HEADER_MAP), "block": blocks})

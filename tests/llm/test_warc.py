@@ -1,5 +1,6 @@
 """WARC round trips. The forged records and damaged archives are made up for the tests."""
 
+import gzip
 from datetime import UTC, datetime
 from hashlib import sha256
 
@@ -34,7 +35,8 @@ def read_in_sequence(data):
 def test_records_inside_payloads_are_not_records(spark, tmp_path, split_bytes):
     inner = record(b"inner")
     # The last two forgeries end exactly where a true record does, so their chains join the true one.
-    blocks = [b"", inner * 6, record(inner), b"WARC/1.0\r\n", b"\xff\0" * 200, inner[:-4], b"x" + inner + inner[:-4], b"z"]
+    blocks = [b"", inner * 6, record(inner), b"WARC/1.0\r\n", b"\xff\0" * 200]
+    blocks += [inner[:-4], b"x" + inner + inner[:-4], b"z"]
     (tmp_path / "with space%20.warc").write_bytes(b"".join(map(record, blocks)))
     (tmp_path / "empty.warc").touch()
     archives = read_warc(spark, str(tmp_path), split_bytes)
@@ -42,6 +44,17 @@ def test_records_inside_payloads_are_not_records(spark, tmp_path, split_bytes):
     assert archives.breaks.isEmpty()
 
 
+def test_gzip_members_inside_payloads_are_not_records(spark, tmp_path):
+    # Without compression, the members in a payload appear in the archive byte for byte.
+    blocks = [gzip.compress(record(b"inner")) * 3, b"\x1f\x8b\x08" * 9, prose(20_000, 1).encode(), b""]
+    archive = b"".join(gzip.compress(record(block), compresslevel=0) for block in blocks)
+    (tmp_path / "whole.warc.gz").write_bytes(archive)
+    (tmp_path / "cut.warc.gz").write_bytes(archive[:-1])
+    archives = read_warc(spark, str(tmp_path), 20_000)
+    assert bag(archives.records, "block") == bag((block,) for block in blocks + blocks[:-1])
+    assert [path.rpartition("/")[2] for path, _ in in_order(archives.breaks)] == ["cut.warc.gz"]
+
+
 def test_a_damaged_archive_is_read_to_its_break_and_named(spark, tmp_path):
     whole = record(b"whole")
     files = {"cut": whole + whole[:-1], "junk": b"junk" + whole, "length": whole + record(b"wrong", 3) + whole * 9}
@@ -50,7 +63,8 @@ def test_a_damaged_archive_is_read_to_its_break_and_named(spark, tmp_path):
     archives = read_warc(spark, str(tmp_path), 100)
     name = "substring_index(path, '/', -1)"
     assert bag(archives.records.selectExpr(name, "offset")) == bag([("cut", 0), ("length", 0)])
-    assert bag(archives.breaks.selectExpr(name, "offset")) == bag([("cut", len(whole)), ("junk", 0), ("length", len(whole))])
+    breaks = archives.breaks.selectExpr(name, "offset")
+    assert bag(breaks) == bag([("cut", len(whole)), ("junk", 0), ("length", len(whole))])
     with pytest.raises(ValueError, match="no whole record"):
         read_pages(spark, str(tmp_path))
 
@@ -62,7 +76,7 @@ def test_header_names_ignore_case_and_lines_may_be_folded(spark, tmp_path):
 
 
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
-    shared, small, forged, long = "é" * 50, "s" * 99, record(b"forged").decode() * 3, prose(100_000, 1)
+    shared, small, forged, long = "é" * 50, "s" * 99, record(b"forged").decode() * 3, prose(200_000, 1)
     rows = [(7, "http://a", shared), (3, "http://b c\r\nX: y", shared), (3, None, shared), (None, "http://d", shared)]
     rows += [(1, "", small), (2, "u" * 10**6, small), (4, "http://e", None), (5, "http://f", forged), (6, "http://g", long)]
     path = f"{tmp_path}/archives"
@@ -77,7 +91,8 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     assert bag(records, "page_id", "payload") == bag(zip((row[0] for row in rows), stored))
     assert bag(records.where("page_id < 4"), "url") == bag([("",), (None,), (None,), ("http://b%20c%0D%0AX:%20y",)])
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
+    kinds = dict.fromkeys((7, None), ("revisit", 3))
     assert bag(index_pages(records)) == bag(
-        (page_id, len(data), sha256(data).hexdigest(), *(("revisit", 3) if page_id in (7, None) else ("response", None)))
+        (page_id, len(data), sha256(data).hexdigest(), *kinds.get(page_id, ("response", None)))
         for page_id, data in payloads
     )
