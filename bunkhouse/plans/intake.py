@@ -120,4 +120,5 @@ def _check_deliveries(typed: DataFrame, scope: Sequence[str] = ()) -> DeliveryIn
 def _unnumbered[T: Intake](intake: T) -> T:
     """Single files have no place among the numbered deliveries, so their students may use any stored room."""
     nowhere = F.lit(None).cast("bigint")
-    return replace(intake, records={name: rows.withColumn("delivery_id", nowhere) for name, rows in intake.records.items()})
+    records = {name: rows.withColumn("delivery_id", nowhere) for name, rows in intake.records.items()}
+    return replace(intake, records=records)

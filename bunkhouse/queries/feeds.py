@@ -54,7 +54,8 @@ def incremental_room_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_student_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students table after both feeds are loaded, with the `seq` of the record that added each new student."""
     with released(spark):
-        database, intake = run_together(spark, *(partial(step, spark, data_dir) for step in (working_copy, feed_intake)))
+        steps = (partial(step, spark, data_dir) for step in (working_copy, feed_intake))
+        database, intake = run_together(spark, *steps)
         load(database, intake)
     return database.students().select(*STUDENTS.field_names, "seq")
 

@@ -72,7 +72,8 @@ def read_segments(files: NumberedFiles, large: Sequence[InputFile], block_bytes:
 def _read_blocks(files: NumberedFiles, large: Sequence[InputFile], block_bytes: int) -> DataFrame:
     """The `data` and both `readings` of each block. It ends with a brace, which a file's last block only borrows."""
     schema = StructType.fromDDL(
-        f"file_id bigint, split bigint, file_size bigint, block bigint, data binary, size int, readings array<{_READING}>"
+        "file_id bigint, split bigint, file_size bigint, block bigint, data binary, size int, "
+        f"readings array<{_READING}>"
     )
     arrow_schema = to_arrow_schema(schema)
 

@@ -25,7 +25,9 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(lines.rdd(), lines.schema()), spark)
 
 
-def read_numbered_lines(spark: SparkSession, path: str, pattern: str, identify: Callable[[Column], Column]) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, pattern: str, identify: Callable[[Column], Column]
+) -> DataFrame:
     """Each `line` with its `line_no` from 1. The column `file` is what `identify` makes of the file's name.
 
     Adding the lengths of a file's earlier splits turns ids into line numbers, so no task ever sees more

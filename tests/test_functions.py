@@ -140,7 +140,7 @@ def test_only_one_standard_array_of_objects_parses(evaluate):
 def test_numbers_keep_their_spelling_and_only_standard_ones_parse(evaluate):
     # The broken numbers here are made up for the test.
     values = [*NUMBERS, '[1.10,{"a":-0,"b":"2.50"}]', '"\\", 1.50]"']
-    broken = ["01", "01.5", "-", "1.", ".5", "+1.5", "1e", "1.5.5", "1.5 2", "{1.5:2}", "{1:2}", "1.5e3x", "--1.5", "1-0"]
+    broken = ["01", "01.5", "-", "1.", ".5", "+1.5", "1e", "1.5.5", "1.5 2", "{1.5:2}", "{1:2}", "1e3x", "--1", "1-0"]
     texts = [f'[{{"id": 7, "name": {value}, "x": 2.0}}]' for value in [*values, *broken]]
     by_spark, by_model = parsed_by_both(evaluate, texts)
     assert by_spark == by_model

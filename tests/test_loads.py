@@ -124,7 +124,8 @@ def test_each_table_can_be_loaded_alone(spark, database, tmp_path):
 
     assert bag(load_alone("rooms").refused.drop("batch")) == bag([("rooms", 9, "bad_value")])
     assert not database.student_rows.batches()
-    load(database, check_delivery_table(frame(spark, [(4, None, None, "[]", json.dumps([student(4, 1)]))], "deliveries")))
+    earlier_number = frame(spark, [(4, None, None, "[]", json.dumps([student(4, 1)]))], "deliveries")
+    load(database, check_delivery_table(earlier_number))
     room_writes = database.room_rows.batches()
     assert bag(load_alone("students").refused.drop("batch")) == bag([("students", 2, "malformed_file")])
     assert load_alone("students").students.isEmpty()

@@ -127,11 +127,11 @@ def test_a_small_micro_batch_skips_most_of_the_stored_rows(spark, database, conf
     people = ("'S' AS name", "TIMESTAMP_NTZ '2000-01-01 00:00:00' AS birthday", "'F' AS sex")
     database.add_students(numbers.selectExpr("id * 2 AS id", *people, "id * 7919 % 1000000 * 2 AS room"))
     configure({"spark.sql.files.maxPartitionBytes": "1m"})
-    room_feed = frame(spark, [(1, 1, None, 1, "r77"), (2, 1, None, 8, "New"), (3, 1, None, 10**9, "New")], "room_records")
+    sent_rooms = [(1, 1, None, 1, "r77"), (2, 1, None, 8, "New"), (3, 1, None, 10**9, "New")]
     sent = [(1, 1, None, 1_500_000, "T", "2001-01-01", "M", 4), (2, 1, None, 10**9, "T", "2001-01-01", "M", 6)]
     added = students_to_add(database, frame(spark, sent, "student_records"))
     look_ups = [
-        unlike_stored_rooms(room_feed, database.rooms(), 3),
+        unlike_stored_rooms(frame(spark, sent_rooms, "room_records"), database.rooms(), 3),
         added,
         rooms_turning_mixed(materialize(added), database.rooms(), database.students(), 1),
         rows_to_remove(frame(spark, [(6,)], "room_id bigint"), database.rooms(), database.students()).where("id != 6"),
