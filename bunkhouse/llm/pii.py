@@ -108,7 +108,7 @@ def _card(value: Column, permute: Permute) -> Column:
 
     def with_check_digit(body: Column) -> Column:
         doubled = F.transform(F.reverse(body), lambda digit, place: F.when(place % 2 == 0, 2 * digit).otherwise(digit))
-        total = F.aggregate(doubled, F.lit(0).cast("bigint"), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n))
+        total = F.aggregate(doubled, F.expr("0L"), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n))
         return F.array_append(body, F.pmod(-total, F.lit(10)))
 
     def renumbered(number: Column) -> Column:
@@ -121,9 +121,13 @@ def _card(value: Column, permute: Permute) -> Column:
 
 def _social_security_number(value: Column, permute: Permute) -> Column:
     """Areas run from 001 to 899 without 666, and neither group nor serial is zero."""
+
+    def written(new: Column) -> Column:
+        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] > 664).cast("int"), new[1] + 1, new[2] + 1)
+
     area, group, serial = (F.split_part(value, F.lit("-"), F.lit(part)).cast("int") for part in (1, 2, 3))
     new = permute(F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1), _array(898, 99, 9999))
-    return let(new, lambda n: F.format_string("%03d-%02d-%04d", n[0] + 1 + (n[0] > 664).cast("int"), n[1] + 1, n[2] + 1))
+    return let(new, written)
 
 
 def _north_american_phone(value: Column, permute: Permute) -> Column:

@@ -27,7 +27,8 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores QUALIFY rank <= 5"""
 
 BENCHMARK_LEAKS = r"""
-WITH texts AS (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
 words AS (SELECT is_item, id, regexp_extract_all(lower(text), '[^\x20\x09-\x0D[:punct:]]+') AS w FROM texts),
 shingles AS (
     SELECT DISTINCT is_item, id,
@@ -39,7 +40,8 @@ FROM shingles JOIN items USING (s) WHERE NOT is_item GROUP BY id, item_id, n HAV
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
 linked AS (
     SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS first
     FROM payloads)

@@ -77,11 +77,9 @@ def _directory(rows: DataFrame, first: int, last: int, max_bytes: int) -> DataFr
     slots = hashes.groupBy(_prefix("hash", _HASH_BITS, last).alias("slot")).agg(*totals)
     paths = slots.withColumn("depth", F.explode(F.sequence(F.lit(first), F.lit(last))))
     paths = paths.withColumn("prefix", _prefix("slot", last, "depth"))
-    buckets = totals_to_join(paths, ["depth", "prefix"], *totals).selectExpr(
-        "depth",
-        "prefix",
-        f"if(bytes <= {max_bytes:d} OR lowest = highest, struct(depth, bytes > {max_bytes:d} AS overflows), NULL) bucket",
-    )
+    fits = F.col("bytes") <= max_bytes
+    bucket = F.when(fits | F.expr("lowest = highest"), F.struct("depth", (~fits).alias("overflows")))
+    buckets = totals_to_join(paths, ["depth", "prefix"], *totals).select("depth", "prefix", bucket.alias("bucket"))
     return paths.join(buckets, ["depth", "prefix"]).groupBy("slot").agg(F.min("bucket").alias("bucket"))
 
 

@@ -86,7 +86,8 @@ class SignatureTree:
             for labels in labelings():
                 differ = _labels_differ(labels, FAN_OUT**height, left, right)
                 left, right = left[differ], right[differ]
-            hopeful = is_similar(level.most_overlap(left, right), level.smallest[left], level.smallest[right], threshold)
+            most = level.most_overlap(left, right)
+            hopeful = is_similar(most, level.smallest[left], level.smallest[right], threshold)
             left, right = left[hopeful], right[hopeful]
             if not height:
                 yield from zip(left.tolist(), right.tolist())

@@ -42,8 +42,9 @@ def test_items_of_all_sizes_are_found_whole_edited_or_scattered(spark, threshold
 def test_odd_rows_and_containment_exactly_at_the_threshold(spark):
     run, item = words(14, "edge"), f"élan {prose(20, 'item')}"
     items = [(1, None), (2, ""), (3, "?"), (4, "two words"), (5, " ".join(run)), (6, item), (6, item), (None, item)]
-    docs = [(1, None), (2, ""), (3, "Two words."), (4, "just two words"), (5, " ".join(run[:12])), (6, " ".join(run[:11]))]
-    docs += [(7, f"{prose(150_000, 2)} {item}"), (None, item.upper().replace(" ", ",\n")), (8, item), (8, item), (8, "x")]
+    docs = [(1, None), (2, ""), (3, "Two words."), (4, "just two words")]
+    docs += [(5, " ".join(run[:12])), (6, " ".join(run[:11])), (7, f"{prose(150_000, 2)} {item}")]
+    docs += [(None, item.upper().replace(" ", ",\n")), (8, item), (8, item), (8, "x")]
     rows, expected = documents(spark, docs), list(expected_rows(docs, items, 0.8))
     assert {row[0] for row in expected} == {3, 5, 7, None, 8}
     assert bag(find_contamination(rows, benchmark(spark, items))) == bag(expected)

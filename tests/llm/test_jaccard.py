@@ -64,7 +64,9 @@ def test_a_crowd_is_spanned_by_one_link_for_each_member():
     assert len(list(tree_of(sets).spanning_links(Fraction(4, 5), np.arange(3000), np.arange(3000)))) == 2999
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile_shingles"), [(4, 0.85, 1 << 20), (4, 0.85, 5000), (2, 0.5, 30000)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "tile_shingles"), [(4, 0.85, 1 << 20), (4, 0.85, 5000), (2, 0.5, 30000)]
+)
 def test_groups_equal_brute_force_whatever_the_tiles(spark, width, threshold, tile_shingles):
     rows = list(enumerate(tangled_texts()))
     found = near_duplicate_groups(documents(spark, rows), width, threshold, tile_shingles)
@@ -87,7 +89,8 @@ def odd_rows():
     run, long = words(23, "edge"), prose(60_000, "long")
     return [
         *[(1, None), (2, None), (3, ""), (4, " \n"), (5, "One two"), (6, "one\tTWO "), (7, "Ä b"), (8, "ä b")],
-        *[(9, " ".join(run)), (10, " ".join(run[:20])), (11, " ".join(run[4:])), (12, long), (-13, edited(long, 99, 1))],
+        *[(9, " ".join(run)), (10, " ".join(run[:20])), (11, " ".join(run[4:]))],
+        *[(12, long), (-13, edited(long, 99, 1))],
         *[(20, prose(30, 1)), (20, prose(30, 1)), (20, prose(40, 2)), (None, prose(40, 2)), (None, prose(50, 3))],
     ]
 

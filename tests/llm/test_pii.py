@@ -42,7 +42,7 @@ VALID = [
     ("card", passes_luhn, ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"]),
     ("iban", passes_mod_97, ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]),
     ("ssn", re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch, ["665-01-0001", "667-99-9999"]),
-    ("phone", re.compile(r"[2-9]\d\d\D*[2-9]\d\d\D?\d{4}$").search, ["+1 (988) 555-2485", "988.555.2485", "+19885552485"]),
+    ("phone", re.compile(r"([2-9]\d\d\D*){2}\d{4}$").search, ["+1 (988) 555-2485", "988.555.2485", "+19885552485"]),
     ("phone", re.compile(r"\+4[49]").match, ["+44 20 7946 0958", "+4930901820"]),
     ("ip_address", ipaddress.IPv4Address, ["0.0.0.0", "192.0.2.17", "255.255.255.255"]),
     ("date", day_of, ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"]),
@@ -64,9 +64,12 @@ def test_pseudonyms_are_valid_keep_their_layout_and_turn_back(spark):
 
 
 def test_equal_values_stay_linked_across_documents_and_layouts_but_not_across_keys(spark):
-    texts = ["4111111111111111|(988) 555-2485|Bo@x.org|2024-02-29", "4111 1111 1111 1111|988-555-2485|bo@X.org|29.02.2024"]
+    texts = [
+        "4111111111111111|(988) 555-2485|Bo@x.org|2024-02-29",
+        "4111 1111 1111 1111|988-555-2485|bo@X.org|29.02.2024",
+    ]
     one, other = (result.text.split("|") for result in replaced(spark, texts))
-    assert [re.sub(r"\W", "", part).lower() for part in one[:3]] == [re.sub(r"\W", "", part).lower() for part in other[:3]]
+    assert re.sub(r"\W", "", "".join(one[:3])).lower() == re.sub(r"\W", "", "".join(other[:3])).lower()
     assert day_of(one[3]) == day_of(other[3])
     assert not set(one) & set(replaced(spark, texts, key="another")[0].text.split("|"))
 

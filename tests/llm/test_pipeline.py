@@ -24,11 +24,13 @@ def corpus(tmp_path):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     tokens = corpus_pipeline.run(spark, corpus, f"{corpus}/out")
-    kept = [dict(in_order(spark.read.parquet(f"{corpus}/out/{name}"), "doc_id", "text")) for name, _ in corpus_pipeline.STAGES[:-1]]
+    results = (spark.read.parquet(f"{corpus}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    kept = [dict(in_order(result, "doc_id", "text")) for result in results]
     clean = {*range(60), 400, 500, 501, None, 600}
     assert list(map(set, kept)) == [clean | {200, 201, 300}, clean | {300}, clean, clean]
     assert [doc_id for doc_id in clean if kept[2][doc_id] != kept[3][doc_id]] == [400]
-    assert bag(tokens.selectExpr("doc_id", "n_tokens > 0")) == bag((doc_id, doc_id not in (500, 501)) for doc_id in clean)
+    has_tokens = tokens.selectExpr("doc_id", "n_tokens > 0")
+    assert bag(has_tokens) == bag((doc_id, doc_id not in (500, 501)) for doc_id in clean)
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])

@@ -54,8 +54,8 @@ def test_the_model_adds_bare_keys_and_takes_no_known_form_away(spark, model):
 
 def test_known_forms_equal_their_plain_patterns(spark, model):
     random = Random(3)
-    pieces = ["token", "PassWord", "api_key", "APIKEY", "toKen", "ſecret", "=", ":", " ", '"', "'", "\n", "AKIA", "🏠"]
-    pieces += ["0123456789abcdef", "abcdef1", "ABCDEF123456", "=", "token="]
+    pieces = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", "ſecret", "=", ":", " ", '"', "'"]
+    pieces += ["\n", "AKIA", "🏠", "0123456789abcdef", "abcdef1", "ABCDEF123456", "=", "token="]
     texts = [None, "", "a" * 300_000, *("".join(random.choices(pieces, k=random.randrange(40))) for _ in range(1500))]
     for text, found in zip(texts, spans_of(spark, model, texts)):
         expected = [

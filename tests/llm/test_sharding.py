@@ -47,7 +47,8 @@ def test_odd_rows_all_land_and_only_a_lone_document_passes_the_limit(spark):
 
 
 def test_growth_only_splits_shards(spark):
-    before, after = (dict(in_order(assign_shards(documents(spark, ordinary_rows(n)), 3000), "doc_id", "shard")) for n in (200, 260))
+    corpora = (documents(spark, ordinary_rows(count)) for count in (200, 260))
+    before, after = (dict(in_order(assign_shards(docs, 3000), "doc_id", "shard")) for docs in corpora)
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
 
 

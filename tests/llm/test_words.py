@@ -24,7 +24,8 @@ def test_hashed_sets_overlap_as_the_shingles_do(width):
 
 def test_long_words_differ_by_the_order_of_their_parts():
     thue_morse = "".join("ab"[place.bit_count() % 2] for place in range(4096))
-    texts = [thue_morse, thue_morse.translate(str.maketrans("ab", "ba")), "x" * 8 + "a" * 8 + "b" * 8, "x" * 8 + "b" * 8 + "a" * 8]
+    texts = [thue_morse, thue_morse.translate(str.maketrans("ab", "ba"))]
+    texts += ["x" * 8 + "a" * 8 + "b" * 8, "x" * 8 + "b" * 8 + "a" * 8]
     assert len(set(hash_words(pa.array(texts)).values)) == 4
 
 
