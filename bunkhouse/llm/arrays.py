@@ -113,6 +113,18 @@ def map_slices(
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
+def once_per_task[T](build: Callable[[], T]) -> Callable[[], T]:
+    """Like `functools.cache`, which cannot be sent to a task. Each task builds its own value on first use."""
+    built: list[T] = []
+
+    def value() -> T:
+        if not built:
+            built.append(build())
+        return built[0]
+
+    return value
+
+
 class KeyIndex:
     """Finds well-mixed unsigned keys among sorted ones, when most of the keys sought are absent."""
 

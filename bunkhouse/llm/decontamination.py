@@ -17,10 +17,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.llm.arrays import KeyIndex, Lists, map_slices, ranges, struct_lists
+from bunkhouse.llm.arrays import KeyIndex, Lists, map_slices, once_per_task, ranges, struct_lists
 from bunkhouse.llm.words import WHITE_SPACE_AND_PUNCTUATION, hash_words, mix, shingles
 from bunkhouse.operators.running import running_totals
 from bunkhouse.storage.scratch import materialize
@@ -93,13 +94,11 @@ def _sketched_blocks(items: DataFrame, width: int, index_bytes: int) -> Iterator
         yield placed.where(F.col("end").between(start + 1, start + index_bytes)).toArrow()
 
 
-def _matches(text: Column, items, width: int, threshold: Fraction) -> Column:
-    built: list[_Ensemble] = []
+def _matches(text: Column, items: Broadcast[pa.Table], width: int, threshold: Fraction) -> Column:
+    ensemble = once_per_task(lambda: _Ensemble(items.value, threshold))
 
     def search_items(texts: pa.Array) -> pa.Array:
-        if not built:
-            built.append(_Ensemble(items.value, threshold))
-        return built[0].search(_shingles(texts, width))
+        return ensemble().search(_shingles(texts, width))
 
     return map_slices(text, search_items, _MATCHES, _SLICE_BYTES)
 
