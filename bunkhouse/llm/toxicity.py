@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.llm.arrays import KeyIndex, Lists, map_slices
+from bunkhouse.llm.arrays import KeyIndex, Lists, map_slices, once_per_task
 from bunkhouse.llm.ftrl import Ftrl, sigmoid
 from bunkhouse.llm.steps import shuffles_released
 from bunkhouse.llm.words import WHITE_SPACE_AND_PUNCTUATION, hash_words, mix
 from bunkhouse.operators.joins import broadcast_if_few
-from bunkhouse.storage.scratch import materialize, released
+from bunkhouse.storage.scratch import materialize, materialize_counted, released
 
 THRESHOLD = 0.3
 
@@ -46,8 +46,8 @@ def train_toxicity_model(
     """Fit a model to the texts of at most `max_examples` labelled documents, chosen by hash.
 
     `labels` has `doc_id` and `toxic`. Rows with a null id or with a label other than 0 or 1 are passed
-    over. Equal texts are one example, toxic if any of their labels says so. With no toxic example, the
-    model finds nothing toxic.
+    over. An id stands for one of its texts if it has several, and equal texts are one example, toxic if any
+    of their labels says so. With no toxic example, the model finds nothing toxic.
 
     Spark counts the features and keeps those that tell the classes apart. Each is scaled by its log odds
     ratio (Wang and Manning, "Baselines and Bigrams", ACL 2012), which lets rare abuse outweigh common words.
@@ -70,13 +70,11 @@ def train_toxicity_model(
 
 def toxicity(spark: SparkSession, text: Column | str, model: ToxicityModel) -> Column:
     """The chance from 0 to 1 that the whole `text` is toxic. A null or empty text gets that of the bias alone."""
-    shared, bias, indexes = spark.sparkContext.broadcast((model.features, model.weights)), model.bias, []
+    shared, bias = spark.sparkContext.broadcast({"features": model.features, "weights": model.weights}), model.bias
+    index = once_per_task(lambda: KeyIndex(shared.value["features"]))
 
     def score_toxicity(texts: pa.Array) -> pa.Array:
-        features, weights = shared.value
-        if not indexes:
-            indexes.append(KeyIndex(features))
-        present = _look_up(_features(texts), indexes[0])
+        present, weights = _look_up(_features(texts), index()), shared.value["weights"]
         return pa.array(sigmoid(bias + np.bincount(present.owners(), weights[present.values], len(present))))
 
     return map_slices(F.lower(text), score_toxicity, "double")
@@ -104,11 +102,15 @@ def _look_up(features: Lists, index: KeyIndex) -> Lists:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
-    drawn = rows.drop("text").distinct().join(labelled, "doc_id").orderBy(F.xxhash64("doc_id", "key"))
-    sample = rows.join(broadcast_if_few(drawn.limit(max_examples), max_examples), ["doc_id", "key"])
-    return sample.groupBy("key").agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+    """The `text` and label of the sample's distinct texts, with a hash of each as its `key`."""
+    known = labels.where("toxic IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    labelled, count = materialize_counted(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    # Thinning the ids first keeps the task that picks the sample from getting a full one from every other task.
+    thinned = labelled.where(F.pmod(F.hash("doc_id"), F.lit(max(1, count // (2 * max_examples)))) == 0)
+    drawn = broadcast_if_few(thinned.orderBy(F.xxhash64("doc_id")).limit(max_examples), max_examples)
+    texts = docs.select("doc_id", "text").join(drawn, "doc_id")
+    sample = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return sample.groupBy(F.xxhash64("text").alias("key")).agg(F.expr("max(toxic) toxic"), F.expr("first(text) text"))
 
 
 def _frequent_features(examples: DataFrame) -> np.ndarray:
@@ -125,12 +127,10 @@ def _frequent_features(examples: DataFrame) -> np.ndarray:
 
 def _places(text: str, features: np.ndarray) -> Column:
     """The places in `features` of those that a text has."""
-    indexes = []
+    index = once_per_task(lambda: KeyIndex(features))
 
     def look_up_features(texts: pa.Array) -> pa.Array:
-        if not indexes:
-            indexes.append(KeyIndex(features))
-        return _look_up(_features(texts), indexes[0]).to_arrow()
+        return _look_up(_features(texts), index()).to_arrow()
 
     return map_slices(F.lower(text), look_up_features, "array<int>")
 
