@@ -50,16 +50,16 @@ def narrow_to(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) ->
     """Spare a large table most of a shuffle by first dropping rows that match none of `wanted`.
 
     How that is done depends on how many rows `wanted` is known to have at most. Up to `BROADCAST_ROWS`
-    they are broadcast, and up to `PUSHED_ROWS` their ranges also go into the scan, which then skips
-    the rest of a sorted table. Up to `FILTERED_ROWS` a Bloom filter is broadcast. Beyond that the table
-    comes back whole.
+    they are broadcast, and up to `PUSHED_ROWS` the ranges of their last column also go into the scan, which
+    then skips the rest of a sorted table. Up to `FILTERED_ROWS` a Bloom filter is broadcast. Beyond that
+    the table comes back whole.
     """
     if wanted_rows is None or wanted_rows > FILTERED_ROWS:
         return stored
     if wanted_rows > BROADCAST_ROWS:
         return bloom_filtered(stored, wanted, min(BROADCAST_ROWS, 4 * wanted_rows // KEYS_PER_BLOCK + 1))
-    if wanted_rows <= PUSHED_ROWS and _outgrows_a_task(stored):
-        name = wanted.columns[-1]
+    name, key_type = wanted.dtypes[-1]
+    if wanted_rows <= PUSHED_ROWS and key_type in ("int", "bigint", "string") and _outgrows_a_task(stored):
         stored = stored.where(in_ranges_of(name, wanted.select(name).toArrow()[name]))
     return stored.join(F.broadcast(wanted), wanted.columns, "left_semi")
 

@@ -13,6 +13,7 @@ from bunkhouse.operators.components import connected_components
 from bunkhouse.operators.conflicts import conflict_groups, with_first_claims
 from bunkhouse.operators.constraints import coerce, first_per_key, project
 from bunkhouse.operators.first_wins import first_wins
+from bunkhouse.operators.joins import BROADCAST_ROWS, matching
 from bunkhouse.operators.running import running_totals
 from bunkhouse.operators.shortlist import shortlist
 from bunkhouse.operators.stretches import settle_stretches
@@ -137,6 +138,16 @@ def test_shortlist_is_short_and_holds_every_top_list(spark, configure):
     assert bag(rows.orderBy(F.asc_nulls_last("y"), "id").limit(3)) <= kept
 
 
+@pytest.mark.parametrize("key", ["id - 500", "concat('é', id)", "struct(nullif(id, 0))"])
+@pytest.mark.parametrize("bound", [1000, BROADCAST_ROWS, BROADCAST_ROWS + 1, None])
+def test_matching_rows_are_the_same_whatever_is_known_of_their_number(spark, configure, key, bound):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    stored = spark.range(3000).selectExpr("id", f"{key} AS key")
+    wanted = spark.range(50).selectExpr("id * id AS id").selectExpr(f"{key} AS key")
+    assert bag(matching(stored, wanted, bound), "id") == bag((root * root,) for root in range(50))
+    assert matching(stored, wanted.limit(0), bound).isEmpty()
+
+
 def test_project_matches_exact_names_and_fills_the_absent(spark):
     records = frame(spark, [("x", "A", 1)], "note string, Name string, id int")
     assert in_order(project(records, StructType.fromDDL(ROOMS.columns))) == [(1, None)]
