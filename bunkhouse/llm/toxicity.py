@@ -4,7 +4,6 @@ Words are lower-cased and split at white space and ASCII punctuation. A feature
 often a text has it, and is not diluted by the text's length, so abuse in a long document still shows.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from bunkhouse.llm.arrays import KeyIndex, Lists, map_slices, once_per_task
 from bunkhouse.llm.ftrl import Ftrl, sigmoid
 from bunkhouse.llm.steps import shuffles_released
+from bunkhouse.llm.sums import sum_over
 from bunkhouse.llm.words import WHITE_SPACE_AND_PUNCTUATION, hash_words, mix
 from bunkhouse.operators.joins import broadcast_if_few
 from bunkhouse.storage.scratch import materialize, materialize_counted, released
@@ -138,16 +138,12 @@ def _places(text: str, features: np.ndarray) -> Column:
 def _count_by_class(encoded: DataFrame, features: int) -> tuple[np.ndarray, np.ndarray]:
     """How many clean and toxic examples have each feature, and how many there are in all."""
 
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * features + 2, np.int64)
-        for batch in batches:
-            present, toxic = Lists.from_arrow(batch["features"]), batch["toxic"].to_numpy()
-            counts += np.bincount(2 * present.values + np.repeat(toxic, present.lengths), minlength=len(counts))
-            counts[-2:] += np.bincount(toxic, minlength=2)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+    def count_features(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        present, toxic = Lists.from_arrow(batch["features"]), batch["toxic"].to_numpy()
+        np.add.at(counts, 2 * present.values + np.repeat(toxic, present.lengths), 1.0)
+        np.add.at(counts, 2 * features + toxic, 1.0)
 
-    cells = encoded.mapInArrow(count_features, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
-    counts = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 2 * features + 2).reshape(-1, 2)
+    counts = sum_over(encoded, 2 * features + 2, count_features).reshape(-1, 2)
     return counts[:-1], counts[-1]
 
 
