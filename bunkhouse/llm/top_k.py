@@ -4,29 +4,36 @@ Vectors are scanned from the longest to the shortest. A query stops at the first
 to beat its k-th best score, and before that it multiplies only the leading coordinates in the basis
 of the singular vectors, bounding the rest by the Cauchy-Schwarz inequality (Li, Chan, Yiu and
 Mamoulis, "FEXIPRO: Fast and Exact Inner Product Retrieval in Recommender Systems", SIGMOD 2017).
+
+The items are sorted and stored once. Queries then visit them in broadcast blocks, so no item is
+shuffled again however many queries there are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.llm.arrays import Lists, ranges
 from bunkhouse.llm.steps import shuffles_released
-from bunkhouse.operators.running import number_rows
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.llm.sums import sum_over
+from bunkhouse.storage.scratch import materialize, materialize_observed
 
-# How many components a block of vectors holds. A task has one block of queries and one of candidates.
-BLOCK_VALUES = 1 << 20
+# About how many components a block of queries holds, at eight bytes each.
+BLOCK_VALUES = 1 << 21
 
+# So many of the longest items give each query a first score to beat.
+_SEEDS = 256
 # The leading coordinates are as many as hold this share of all squared length.
 _LEADING_ENERGY = 0.85
 # Far more than rounding can take from a bound, relative to the product of the lengths.
 _ROUNDING = 1e-9
-_PAIRS_PER_STEP = 1 << 18
+_PAIRS_PER_STEP = 1 << 19
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _QUERY = ["query_id", "version"]
 
@@ -48,50 +55,27 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int, block_value
     smaller `vec_id`. A row takes no part if its id or vector is null or a component is null or not finite.
     Shorter vectors are filled with zeros, and a score beyond 64 bits counts as the nearest that fits.
     A repeated item is a candidate each time. Equal query rows are one query, and queries that share
-    only their id each get a ranking.
+    only their id each get a ranking. If either input is empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
+    context, shape = items.sparkSession.sparkContext, ("count(*) AS rows", "max(size(vector)) AS width")
     queries = _usable(queries).selectExpr("vec_id AS query_id", "xxhash64(vector) AS version", "vector", "length")
     with shuffles_released(items.sparkSession):
-        queries, items = materialize(queries.dropDuplicates(_QUERY)), materialize(_usable(items))
-        shapes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, items)]
-        width = max(widest or 1 for _, widest in shapes)
-        block_rows = max(block_values // width, k + 1)
-        query_blocks, item_blocks = (max(1, -(-count // block_rows)) for count, _ in shapes)
-
-        numbered = number_rows(items.withColumn("shortness", -F.col("length")), ["shortness", "vec_id"], "place")
-        items = numbered.selectExpr("vec_id", "vector", "length", f"(place - 1) div {block_rows} AS item_block")
-        items = materialize(items)
-        search = _BlockSearch(items, query_blocks, _rotation(items, width), k)
-
-        best = search.run(queries.withColumns({"item_block": F.lit(0).cast("bigint"), "floor": F.lit(_LOWEST)}), 0, 0)
-        if item_blocks > 1:
-            best = materialize(_best(best, k).drop("rank"))
-            best = best.unionByName(search.run(_still_open(queries, best, items, k), 1, item_blocks - 1))
-    return _best(best, k).select("query_id", "rank", "vec_id", "score")
-
-
-@dataclass(frozen=True)
-class _BlockSearch:
-    items: DataFrame
-    query_blocks: int
-    rotation: "_Rotation"
-    k: int
-
-    def run(self, queries: DataFrame, first_block: int, last_block: int) -> DataFrame:
-        """Each query's best items in its `item_block`, among those that reach its `floor`."""
-        rotation, k = self.rotation, self.k
-
-        def search_block(queries: pa.Table, items: pa.Table) -> pa.Table:
-            return _scan(queries, items, rotation, k)
-
-        cell = ["query_block", "item_block"]
-        queries = queries.withColumn("query_block", F.pmod(F.xxhash64(*_QUERY), F.lit(self.query_blocks)))
-        items = self.items.where(F.col("item_block").between(first_block, last_block))
-        items = items.selectExpr("*", f"explode(sequence(0L, {self.query_blocks - 1}L)) AS query_block")
-        result = "query_id bigint, version bigint, vec_id bigint, score bigint"
-        return queries.groupBy(*cell).cogroup(items.groupBy(*cell)).applyInArrow(search_block, result)
+        queries, of_queries = materialize_observed(queries.dropDuplicates(_QUERY), *shape)
+        items, of_items = materialize_observed(_usable(items), *shape)
+        width = max(of_queries["width"] or 1, of_items["width"] or 1)
+        longest_first = items.orderBy(F.desc("length"), "vec_id")
+        seeds, items = longest_first.limit(_SEEDS + k).toArrow(), materialize(longest_first)
+        rotation = _rotation(items, width)
+        queries = materialize(_with_floors(queries, context.broadcast(seeds), rotation, k))
+
+        blocks, found = of_queries["rows"] * width // block_values + 1, []
+        for number in range(blocks):
+            block = context.broadcast(queries.where(F.pmod(F.xxhash64(*_QUERY), F.lit(blocks)) == number).toArrow())
+            found.append(materialize(_search(block, items, rotation, k)))
+            block.destroy()
+    return reduce(DataFrame.union, found)
 
 
 @dataclass(frozen=True)
@@ -107,86 +91,106 @@ class _Rotation:
         return np.column_stack((rotated[:, : self.leading], np.linalg.norm(rotated[:, self.leading :], axis=1)))
 
 
+class _Scan:
+    """Some queries on their way through the items. An item must reach a query's floor to be among its best."""
+
+    def __init__(self, queries: pa.Table, rotation: _Rotation, k: int):
+        self._queries, self._rotation, self._k = queries, rotation, k
+        self._ids, self._lengths = queries["query_id"].to_numpy(), queries["length"].to_numpy()
+        self._vectors = _matrix(queries["vector"], len(rotation.basis))
+        self._bounds = rotation.split(self._vectors)
+        self.floors = queries["floor"].to_numpy().copy()
+        # Each of these has a row of query numbers, one of item ids and one of scores.
+        self._finds = [np.empty((3, 0), np.int64)]
+
+    def visit(self, items: pa.Table | pa.RecordBatch) -> None:
+        items = items.sort_by([("length", "descending"), ("vec_id", "ascending")])
+        ids, lengths = items["vec_id"].to_numpy(), items["length"].to_numpy()
+        vectors = _matrix(items["vector"], len(self._rotation.basis))
+        bounds, step = self._rotation.split(vectors), _PAIRS_PER_STEP // max(len(self._ids), 1024) + 1
+        for start in range(0, len(items), step):
+            most = self._lengths * lengths[start]
+            needed = np.where(self.floors == _LOWEST, -np.inf, self.floors - most * _ROUNDING)
+            active = np.flatnonzero(most >= needed)
+            if not len(active):
+                break
+            rows, columns = np.nonzero(self._bounds[active] @ bounds[start : start + step].T >= needed[active, None])
+            rows, columns = active[rows], columns + start
+            scores = _exact_products(self._vectors, vectors, rows, columns, most[rows])
+            enters = (scores >= self.floors[rows]) & (self._ids[rows] != ids[columns])
+            self._finds.append(np.stack((rows, ids[columns], scores))[:, enters])
+            if sum(finds.shape[1] + 1 for finds in self._finds[1:]) > len(self._ids):
+                self._keep_best()
+        self._keep_best()
+
+    def best(self) -> pa.Table:
+        rows, ids, scores = self._finds[0]
+        return self._queries.select(_QUERY).take(rows).append_column("vec_id", [ids]).append_column("score", [scores])
+
+    def _keep_best(self) -> None:
+        finds = np.concatenate(self._finds, axis=1)
+        rows, _, scores = finds = finds[:, np.lexsort((finds[1], ~finds[2], finds[0]))]
+        ranks = ranges(1, np.bincount(rows))
+        self.floors[rows[ranks == self._k]] = scores[ranks == self._k]
+        self._finds = [finds[:, ranks <= self._k]]
+
+
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<double>) AS vector")
+    # Behind a generator the vector is computed once. The filter would otherwise get its own copy of that work.
+    rows = rows.selectExpr("bigint(vec_id) AS vec_id", "explode(array(CAST(vector AS array<double>))) AS vector")
     rows = rows.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
     return rows.where(F.isnotnull("vec_id") & (F.col("length") < float("inf")))
 
 
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    ranking = Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id")
-    return scores.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
+def _rotation(items: DataFrame, width: int) -> _Rotation:
+    """The singular value decomposition of all items, from their Gram matrix of `width` by `width` sums."""
+
+    def add_products(gram: np.ndarray, batch: pa.RecordBatch) -> None:
+        vectors = _matrix(batch["vector"], width)
+        gram += (vectors.T @ vectors).ravel()
+
+    gram = np.nan_to_num(sum_over(items.select("vector"), width * width, add_products))
+    energies, basis = np.linalg.eigh(gram.reshape(width, width) / max(np.abs(gram).max(), 1))
+    held = np.cumsum(np.maximum(energies[::-1], 0))
+    return _Rotation(basis[:, ::-1].copy(), 1 + int(np.searchsorted(held, _LEADING_ENERGY * held[-1])))
 
 
-def _still_open(queries: DataFrame, best: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Each query once for each further `item_block` whose longest vector could reach its k-th score so far."""
-    longest = items.groupBy("item_block").agg(F.max("length")).orderBy("item_block").toArrow()[1].to_numpy()
+def _with_floors(queries: DataFrame, seeds: Broadcast[pa.Table], rotation: _Rotation, k: int) -> DataFrame:
+    """Add each query's `floor`: its k-th best score among the seeds."""
 
-    def blocks_in_reach(floors: pa.Array, lengths: pa.Array) -> pa.Array:
-        needed = floors.to_numpy() / np.maximum(lengths.to_numpy() * (1 + _ROUNDING), 0.5)
-        return pa.array(np.searchsorted(-longest, -needed, "right"))
+    def score_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scan = _Scan(pa.table(batch.append_column("floor", np.full(len(batch), _LOWEST))), rotation, k)
+            scan.visit(seeds.value)
+            yield batch.append_column("floor", scan.floors)
 
-    floors = best.groupBy(*_QUERY).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    queries = queries.join(floors, _QUERY, "left").withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
-    in_reach = F.arrow_udf(blocks_in_reach, "bigint").asNondeterministic()("floor", "length")
-    reaching = queries.withColumn("blocks", in_reach).where("blocks > 1")
-    return reaching.selectExpr("*", "explode(sequence(1L, blocks - 1)) AS item_block")
+    return queries.mapInArrow(score_seeds, f"{queries.schema.toDDL()}, floor bigint")
 
 
-def _rotation(items: DataFrame, width: int) -> _Rotation:
-    """The singular value decomposition of all items, from their Gram matrix of `width` by `width` sums."""
+def _search(block: Broadcast[pa.Table], items: DataFrame, rotation: _Rotation, k: int) -> DataFrame:
+    """Rank the items for one block of queries. Files of items too short for all of them are not read."""
 
-    def gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width))
+    def scan_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scan = _Scan(block.value, rotation, k)
         for batch in batches:
-            vectors = _matrix(batch["vector"], width)
-            gram += vectors.T @ vectors
-        yield pa.record_batch({"cell": np.flatnonzero(gram), "total": gram[gram != 0]})
+            scan.visit(batch)
+        yield from scan.best().to_batches()
 
-    cells = items.select("vector").mapInArrow(gram_cells, "cell bigint, total double").groupBy("cell").sum("total")
-    cells, gram = cells.toArrow(), np.zeros(width * width)
-    gram[cells[0].to_numpy()] = np.nan_to_num(cells[1].to_numpy())
-    energies, basis = np.linalg.eigh(gram.reshape(width, width) / max(np.abs(gram).max(), 1))
-    held = np.cumsum(np.maximum(energies[::-1], 0))
-    return _Rotation(basis[:, ::-1].copy(), 1 + int(np.searchsorted(held, _LEADING_ENERGY * held[-1])))
+    lengths = np.maximum(block.value["length"].to_numpy(), 1) * (1 + _ROUNDING)
+    shortest = float(np.min(block.value["floor"].to_numpy() / lengths, initial=np.inf))
+    columns = "query_id bigint, version bigint, vec_id bigint, score bigint"
+    scores = items.where(F.col("length") >= shortest).mapInArrow(scan_items, columns)
+    rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
+    return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     lists = Lists.from_arrow(vectors)
     matrix = np.zeros((len(lists), width))
-    matrix[lists.owners(), ranges(0, lists.lengths)] = lists.values
+    matrix[np.arange(width) < lists.lengths[:, None]] = lists.values
     return matrix
 
 
-def _scan(queries: pa.Table, items: pa.Table, rotation: _Rotation, k: int) -> pa.Table:
-    items = items.sort_by([("length", "descending"), ("vec_id", "ascending")])
-    query_vectors, item_vectors = (_matrix(rows["vector"], len(rotation.basis)) for rows in (queries, items))
-    query_bounds, item_bounds = rotation.split(query_vectors), rotation.split(item_vectors)
-    query_lengths, item_lengths = queries["length"].to_numpy(), items["length"].to_numpy()
-    query_ids, item_ids = queries["query_id"].to_numpy(), items["vec_id"].to_numpy()
-
-    # The rows of `best` are the query's number, the item's id and their score.
-    best, floors = np.empty((3, 0), np.int64), queries["floor"].to_numpy().copy()
-    step = _PAIRS_PER_STEP // max(len(queries), 256) + 1
-    for start in range(0, len(items), step):
-        most = query_lengths * item_lengths[start]
-        needed = np.where(floors == _LOWEST, -np.inf, floors - most * _ROUNDING)
-        active = np.flatnonzero(most >= needed)
-        if not len(active):
-            break
-        rows, columns = np.nonzero(query_bounds[active] @ item_bounds[start : start + step].T >= needed[active, None])
-        rows, columns = active[rows], columns + start
-        scores = _exact_products(query_vectors, item_vectors, rows, columns, most[rows])
-        enters = (scores >= floors[rows]) & (query_ids[rows] != item_ids[columns])
-        if enters.any():
-            best = np.concatenate((best, np.stack((rows, item_ids[columns], scores))[:, enters]), axis=1)
-            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
-            ranks = ranges(1, np.bincount(best[0]))
-            floors[best[0, ranks == k]] = best[2, ranks == k]
-            best = best[:, ranks <= k]
-    return pa.table({name: queries[name].take(best[0]) for name in _QUERY} | {"vec_id": best[1], "score": best[2]})
-
-
 def _exact_products(
     queries: np.ndarray, items: np.ndarray, rows: np.ndarray, columns: np.ndarray, most: np.ndarray
 ) -> np.ndarray:
