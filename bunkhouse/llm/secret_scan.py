@@ -35,7 +35,7 @@ def secret_spans(text: Column | str, model: RandomnessModel, min_length: int = 1
     Places are code points from 0. Spans are ordered by start, then by kind as in `KNOWN_FORMS`. Each
     known form is matched on its own, leftmost and without overlaps, and stays whatever it scores. Any
     other token of at least `min_length` characters that scores above `threshold` has the kind `random`.
-    A null or empty text has no spans.
+    A null or empty text has no spans, and bytes that are not UTF-8 count as replacement characters.
     """
     forms = [(re.compile(pattern, re.ASCII), least) for pattern, least in KNOWN_FORMS.values()]
     token = re.compile(f"{_TOKEN_CHARACTER}{{{min_length:d},}}={{0,2}}")
@@ -63,7 +63,8 @@ def secret_spans(text: Column | str, model: RandomnessModel, min_length: int = 1
                 spans[row].append((_KINDS[kind], start, end, score))
         return pa.array(spans, pa.list_(_SPAN))
 
-    return map_slices(text, scan_for_secrets, "array<struct<kind: string, start: bigint, end: bigint, score: double>>")
+    span = "struct<kind: string, start: bigint, end: bigint, score: double>"
+    return map_slices(F.make_valid_utf8(text), scan_for_secrets, f"array<{span}>")
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16, threshold: float = 0.5) -> DataFrame:

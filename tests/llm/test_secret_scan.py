@@ -73,6 +73,11 @@ def test_every_row_is_scanned_whatever_its_id(spark, model):
     assert bag(found) == bag([(None, 1), (1, 1), (1, 1), (1, 0)])
 
 
+def test_bytes_that_are_not_text_do_no_harm(spark, model):
+    docs = spark.sql("SELECT 1 AS doc_id, concat(string(X'FF'), 'token=abcdefgh') AS text")
+    assert [span[:3] for span in scan_secrets(docs, model).first().secrets] == [("assign", 7, 15)]
+
+
 def test_without_usable_samples_nothing_looks_random(spark):
     untrained = train_randomness_model(frame(spark, [(None, True), ("x", None)], "text string, is_random boolean"))
     assert untrained.score(pa.array(["x7Kq9ZpL2vRt8WmB4nYc", "", None])).tolist() == [0, 0, 0]
