@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
-from bunkhouse.llm.arrays import Lists, map_slices
+from bunkhouse.llm.arrays import Lists, lengths_of, map_slices, once_per_task
 from bunkhouse.llm.merges import MergeTable, merge_words
 
 # About the most memory that a task spends on chunks it has encoded, each of which costs some beyond its bytes.
@@ -37,15 +37,19 @@ _SPACE_STARTS = [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What a tokenizer file says. `text_steps` is the file without its model and added tokens."""
+    """What a tokenizer file says.
 
-    tokens: list[str]
+    Ids decode to their `spellings` with the `separator` between them. A byte starts out with its id
+    in `inner_ids` or, at a word's end, in `last_ids`. `text_steps` is the file without model and added tokens.
+    """
+
+    spellings: pa.BinaryArray
+    separator: bytes
     added: dict[str, int]
     merges: MergeTable
     inner_ids: np.ndarray
     last_ids: np.ndarray
     text_steps: str
-    decodes_bytes: bool
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -57,31 +61,30 @@ def read_vocabulary(path: str) -> Vocabulary:
     _check_supported(spec)
     ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    names = {number: token for token, number in (ids | added).items()}
+    spell, separator = (_bytes_of, b"") if spec["decoder"] else (str.encode, b" ")
+    spellings = {number: spell(token) for token, number in (ids | added).items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
 
     def ids_by_code_point(ending: str) -> np.ndarray:
         return np.array([ids.get(chr(point) + ending, -1) for point in range(ord(max(_BYTE_OF)) + 1)])
 
     return Vocabulary(
-        tokens=[names.get(number) for number in range(max(names) + 1)],
+        spellings=pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary()),
+        separator=separator,
         added=added,
         merges=MergeTable.of([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
         inner_ids=ids_by_code_point(""),
         last_ids=ids_by_code_point(suffix),
         text_steps=json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}),
-        decodes_bytes=spec["decoder"] is not None,
     )
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of the whole `text`, none for a null. Added tokens that it spells out become their ids."""
-    encoders: list[_Encoder] = []
+    encoder = once_per_task(lambda: _Encoder(vocabulary))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(_Encoder(vocabulary))
-        return encoders[0].encode(texts).to_arrow()
+        return encoder().encode(texts)
 
     return map_slices(text, encode_texts, "array<int>", _SLICE_BYTES)
 
@@ -91,24 +94,28 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     A file without a decoder gives its tokens as it spells them, joined by spaces.
     """
-    if vocabulary.decodes_bytes:
-        spellings, separator = pa.array([token and _bytes_of(token) for token in vocabulary.tokens], pa.binary()), b""
-    else:
-        spellings, separator = pa.array(vocabulary.tokens, pa.binary()), b" "
 
     def decode_ids(lists: pa.Array) -> pa.Array:
-        flat = pc.list_flatten(lists).fill_null(-1).to_numpy()
-        tokens = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
-        known = Lists(flat, Lists.from_arrow(lists).offsets).where(np.asarray(tokens.is_valid()))
-        joined = pc.binary_join(pa.ListArray.from_arrays(known.offsets, tokens.drop_null()), separator)
-        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+        return _decode(lists, vocabulary)
+
+    return map_slices(ids, decode_ids, "string")
+
 
-    return map_slices(ids, decode_ids, "string", _SLICE_BYTES // 8)
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the `token_ids` of `text` and what they are `decoded` to, from one pass through Python."""
+    encoder = once_per_task(lambda: _Encoder(vocabulary))
 
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode(texts)
+        return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["token_ids", "decoded"])
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each row of `docs`, whatever its id: `doc_id` and the `token_ids` of `text`."""
-    return docs.select("doc_id", encode("text", vocabulary).alias("token_ids"))
+    return map_slices(text, encode_and_decode, "struct<token_ids: array<int>, decoded: string>", _SLICE_BYTES)
+
+
+def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each row of `docs`, whatever its id: `doc_id`, `n_tokens`, and the `round_trip` of `text`."""
+    tokenized = docs.select("doc_id", round_trip("text", vocabulary).alias("tokens"))
+    return tokenized.selectExpr("doc_id", "bigint(size(tokens.token_ids)) AS n_tokens", "tokens.*")
 
 
 class _Encoder:
@@ -123,7 +130,7 @@ class _Encoder:
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
-    def encode(self, texts: pa.Array) -> Lists:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         data = Lists.of_bytes(texts)
         cuts = _chunk_edges(data, self._starts_word)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data.values)]
@@ -135,7 +142,7 @@ class _Encoder:
         self._learn([chunk for chunk in distinct if chunk not in self._cache])
         encoded = pa.array(map(self._cache.__getitem__, distinct), pa.large_binary(), size=len(distinct))
         packed = Lists.of_bytes(encoded.take(chunks.indices))
-        return Lists(packed.values.view(np.int32), packed.offsets[np.searchsorted(cuts, data.offsets)] // 4)
+        return Lists(packed.values.view(np.int32), packed.offsets[np.searchsorted(cuts, data.offsets)] // 4).to_arrow()
 
     def _learn(self, chunks: list[bytes]) -> None:
         """Put the ids of each chunk into the cache, as packed 32-bit numbers."""
@@ -161,11 +168,23 @@ class _Encoder:
         self._cached_bytes += len(packed) + len(points) + _ENTRY_BYTES * len(chunks)
 
 
+def _decode(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = Lists.of_lengths(pc.list_flatten(lists).fill_null(-1).to_numpy(), lengths_of(lists))
+    is_unknown = (ids.values < 0) | (ids.values >= len(vocabulary.spellings))
+    tokens = vocabulary.spellings.take(pa.array(ids.values, mask=is_unknown))
+    known = pa.ListArray.from_arrays(ids.where(np.asarray(tokens.is_valid())).offsets, tokens.drop_null())
+    joined = pc.binary_join(known, vocabulary.separator)
+    return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+
+
 def _chunk_edges(data: Lists, starts_word: np.ndarray) -> np.ndarray:
     """Cut between texts, and before the space or line break in front of a word, where no token can span."""
     is_edge = np.zeros(len(data.values) + 1, bool)
     spaces = np.flatnonzero((data.values[:-1] == ord(" ")) | (data.values[:-1] == ord("\n")))
-    is_edge[spaces[starts_word[data.values[spaces + 1]]]] = is_edge[data.offsets] = True
+    is_edge[spaces[starts_word[data.values[spaces + 1]]]] = True
+    # What follows a text's last byte belongs to the next text.
+    is_edge[data.offsets - 1] = False
+    is_edge[data.offsets] = True
     return np.flatnonzero(is_edge)
 
 

@@ -98,12 +98,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its number of tokens and digests of their ids and of the text they decode to."""
-    vocabulary = word_vocabulary()
-    return bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.tokenize_documents(read_table(spark, data_dir, "documents"), word_vocabulary()).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -25,8 +25,9 @@ def tokenizer_file(name):
 
 def awkward_texts():
     random = Random(1)
-    pieces = [" ", " ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", "　", "\0", "'s", "'LL", "the", "ing", "12", "!?", "½"]
-    pieces += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "é", "́", "İ", "ΟΔΟΣ", "ß", "한", "家", "🏠", "</w>"]
+    pieces = [" ", " ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", "\u3000", "\0", "'s", "'LL", "the"]
+    pieces += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "é", "\u0301", "İ", "ΟΔΟΣ"]
+    pieces += ["ing", "12", "!?", "½", "ß", "한", "家", "🏠", "</w>"]
     points = [point for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     return [
         *[None, "", " ", "a" * 5000, prose(30_000, 2), prose(3000, 3).replace(" ", ""), "=" * 1001],
@@ -39,12 +40,12 @@ def awkward_texts():
 def test_ids_and_decoded_texts_equal_the_librarys(spark, name):
     texts, vocabulary = awkward_texts(), bpe.read_vocabulary(tokenizer_file(name))
     library = Tokenizer.from_file(tokenizer_file(name))
-    encoded = bpe.encode_documents(documents(spark, texts), vocabulary)
+    encoded = documents(spark, texts).select("doc_id", bpe.encode("text", vocabulary).alias("token_ids"))
     found = sorted(in_order(encoded.withColumn("decoded", bpe.decode("token_ids", vocabulary))))
     for (_, ids, decoded), text in zip(found, texts, strict=True):
         assert ids == library.encode(text or "", add_special_tokens=False).ids, repr(text)
         assert decoded == library.decode(ids, skip_special_tokens=False)
-        assert decoded == (text or "") or not vocabulary.decodes_bytes
+        assert decoded == (text or "") or vocabulary.separator
 
 
 def test_merging_equals_the_textbook_loop_even_with_merges_out_of_order():
@@ -65,8 +66,8 @@ def test_merging_equals_the_textbook_loop_even_with_merges_out_of_order():
 
 def test_every_row_is_encoded_whatever_its_id(spark):
     vocabulary = bpe.read_vocabulary(tokenizer_file("word_bpe_49k.json"))
-    encoded = bpe.encode_documents(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), vocabulary)
-    assert bag(encoded.selectExpr("doc_id", "size(token_ids)")) == bag([(1, 2), (1, 2), (None, 0)])
+    encoded = bpe.tokenize_documents(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), vocabulary)
+    assert bag(encoded.drop("token_ids")) == bag([(1, 2, "a</w> b</w>")] * 2 + [(None, 0, "")])
 
 
 def test_decoding_skips_null_and_unknown_ids(spark):
