@@ -5,9 +5,8 @@ and keep a row whose text is null or empty. Rows that are equal in id and text l
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bunkhouse.llm.bpe import encode_documents
+from bunkhouse.llm.bpe import tokenize_documents
 from bunkhouse.llm.decontamination import drop_contaminated
 from bunkhouse.llm.jaccard import drop_near_duplicates
 from bunkhouse.llm.pii import pseudonymize_documents
@@ -38,8 +37,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's `doc_id`, `token_ids` and `n_tokens`. A null text has no tokens."""
-    return encode_documents(docs, word_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Give each document's `doc_id`, `n_tokens`, `token_ids` and their `decoded` text. A null text has no tokens."""
+    return tokenize_documents(docs, word_vocabulary())
 
 
 STAGES = [
