@@ -11,7 +11,6 @@ only within the `scope` columns, which lets one plan serve many databases.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bunkhouse.functions.names import with_name_key
 from bunkhouse.operators.constraints import first_per_key

@@ -12,13 +12,15 @@ from bunkhouse.plans.reports import room_labels
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# Every task that scans sends its sketches to the one that merges them, so this bounds that task's input.
-_MOST_TASKS = 4096
+# Sketches are merged in two levels: first those of so many scanning tasks, and then the results.
+_TASKS_PER_MERGE = 1024
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def daily_distinct_keys(student_records: DataFrame) -> DataFrame:
     """Records and estimated distinct students and rooms for each day, and for the `period` named `all`."""
-    days = student_records.coalesce(_MOST_TASKS).groupBy(F.expr("CAST(sent_at AS date) AS day")).agg(
+    days = _with_merge(student_records).groupBy("merge", F.expr("CAST(sent_at AS date) AS day")).agg(
         F.expr("count(*) AS records"),
         F.hll_sketch_agg("id", _REGISTER_BITS).alias("students"),
         F.hll_sketch_agg("room", _REGISTER_BITS).alias("rooms"),
@@ -35,11 +37,18 @@ def birthday_quantiles(
     students: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), rank_error: float = 0.0002
 ) -> DataFrame:
     """For each sex and percentile `pct`, a birthday whose rank is within `rank_error` of it."""
-    quantiles = F.percentile_approx("birthday", [pct / 100 for pct in percents], math.ceil(1 / rank_error))
+    # A KLL sketch of size k misses a rank by about 3 / k at worst.
+    size = min(max(math.ceil(4 / rank_error), 8), 65_535)
+    parts = _with_merge(students.where("birthday IS NOT NULL")).groupBy("merge", "sex").agg(
+        F.expr("count(*) AS students"),
+        F.expr(f"kll_sketch_agg_bigint(timestampdiff(MICROSECOND, {_EPOCH}, birthday), {size}) AS sketch"),
+    )
+    ranks = ", ".join(f"{pct / 100}D" for pct in percents)
+    moments = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch, {size}), array({ranks}))"
+    birthdays = f"transform({moments}, moment -> timestampadd(MICROSECOND, moment, {_EPOCH})) AS birthday"
     return (
-        students.coalesce(_MOST_TASKS)
-        .groupBy("sex")
-        .agg(F.expr("count(*) AS student_count"), quantiles.alias("birthday"))
+        parts.groupBy("sex")
+        .agg(F.expr("sum(students) AS student_count"), F.expr(birthdays))
         .withColumn("pct", F.lit(list(percents)))
         .selectExpr("sex", "student_count", "inline(arrays_zip(pct, birthday))")
         .select("sex", "pct", "student_count", "birthday")
@@ -53,8 +62,11 @@ def crowded_rooms(student_records: DataFrame, rooms: DataFrame, share: float = 0
     sized for an error below a quarter of `share`, and the cut lies midway between the two bounds.
     """
     counters, most_rooms = math.ceil(16 / share), math.ceil(2 / share)
-    named = student_records.where("room IS NOT NULL").coalesce(_MOST_TASKS)
-    sketch = named.selectExpr("count(*) AS records", f"approx_top_k(room, {most_rooms}, {counters}) AS top")
+    named = _with_merge(student_records.where("room IS NOT NULL")).groupBy("merge")
+    parts = named.agg(F.expr("count(*) AS records"), F.expr(f"approx_top_k_accumulate(room, {counters}) AS sketch"))
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_rooms}) AS top"
+    # Without a grouping key, a task that has no sketch to combine would fail.
+    sketch = parts.groupBy(F.lit("all")).agg(F.expr("sum(records) AS records"), F.expr(top))
     crowded = (
         sketch.selectExpr("records", "inline(top) AS (room_id, estimated_records)")
         .where(F.col("estimated_records") >= F.col("records") * (0.75 * share))
@@ -62,3 +74,7 @@ def crowded_rooms(student_records: DataFrame, rooms: DataFrame, share: float = 0
     )
     names = look_up(room_labels(rooms), crowded.select("room_id"), most_rooms)
     return crowded.join(names, "room_id", "left").select("room_id", "room_name", "estimated_records")
+
+
+def _with_merge(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge", F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}"))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from bunkhouse.plans import sketches
 from bunkhouse.plans.linkage import link_students
 from bunkhouse.queries import estimates
 from tests import model
@@ -176,3 +177,13 @@ def test_linking_learns_that_a_resemblance_is_chance(spark):
     strangers = [person() for _ in range(2000)]
     records = [(seq, 1, None, -1 - seq, name, str(born), *rest) for seq, (name, born, *rest) in enumerate(strangers)]
     assert link_students(frame(spark, records, "student_records"), frame(spark, students, "students")).isEmpty()
+
+
+def test_sketches_of_many_tasks_merge_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 3)
+    moment = "TIMESTAMP_NTZ '1000-01-01 00:00:00' + make_dt_interval(0, 0, 0, id)"
+    columns = ("id", "if(id % 2 = 0, 0, id) AS room", "'F' AS sex", f"{moment} AS birthday", f"{moment} AS sent_at")
+    rows = spark.range(0, 100, numPartitions=10).selectExpr(*columns)
+    assert in_order(sketches.daily_distinct_keys(rows).where("period = 'all'")) == [("all", 100, 100, 51)]
+    assert str(sketches.birthday_quantiles(rows, [50]).first().birthday) == "1000-01-01 00:00:49"
+    assert in_order(sketches.crowded_rooms(rows, frame(spark, [], "rooms"), 0.1)) == [(0, None, 50)]
