@@ -78,7 +78,8 @@ def test_header_names_ignore_case_and_lines_may_be_folded(spark, tmp_path):
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     shared, small, forged, long = "é" * 50, "s" * 99, record(b"forged").decode() * 3, prose(200_000, 1)
     rows = [(7, "http://a", shared), (3, "http://b c\r\nX: y", shared), (3, None, shared), (None, "http://d", shared)]
-    rows += [(1, "", small), (2, "u" * 10**6, small), (4, "http://e", None), (5, "http://f", forged), (6, "http://g", long)]
+    rows += [(1, "", small), (2, "u" * 10**6, small), (4, "http://e", None)]
+    rows += [(5, "http://f", forged), (6, "http://g", long)]
     path = f"{tmp_path}/archives"
     write_warc(pages(spark, rows), path, datetime(2020, 1, 2, 3, 4, 5, tzinfo=UTC))
 
