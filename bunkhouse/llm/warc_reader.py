@@ -64,22 +64,31 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
         tasks = max(min(count, 4 * spark.sparkContext.defaultParallelism), count // _SPLITS_PER_TASK, 1)
         found = splits.repartition(tasks).mapInArrow(scan_splits, f"{splits.schema.toDDL()}, {_CANDIDATES}")
         candidates = materialize(found)
-
-        # A chain enters a split only at the start of its file or where it left another split.
-        entries = candidates.selectExpr("path", "length", "explode(array_union(exits, array(0L))) AS entry").distinct()
-        hops = entries.withColumn("split", F.expr(f"entry div {split_bytes:d}")).join(
-            candidates.drop("length"), _SPLIT, "left"
-        )
-        hops = hops.selectExpr(*entries.columns, "split", "get(exits, int(array_position(offsets, entry)) - 1) AS exit")
-        chains = materialize(hops.groupBy("path").applyInArrow(_hops_from_start, hops.schema))
+        chains = materialize(_chains(candidates, split_bytes))
 
     starts = candidates.join(chains.where("exit IS NOT NULL").select(*_SPLIT, "entry"), _SPLIT)
     columns = "path string, offset bigint, headers map<string, string>, block binary"
-    records = starts.repartition(tasks).mapInArrow(_read_records, columns)
-    return Archives(records, chains.where("exit IS NULL AND entry != length").selectExpr("path", "entry AS offset"))
+    ends = chains.groupBy("path", "length").agg(F.expr("coalesce(max(exit), 0) AS offset"))
+    return Archives(
+        records=starts.repartition(tasks).mapInArrow(_read_records, columns),
+        breaks=ends.where("offset != length").drop("length"),
+    )
+
+
+def _chains(candidates: DataFrame, split_bytes: int) -> DataFrame:
+    """The `entry` and `exit` of each file's true chain in the splits that it visits.
+
+    A chain enters a split only at the start of its file or where it left another split, so a file has
+    just a few such hops for each split. A file that does not start with a record has one, without an exit.
+    """
+    leaving = f"filter(exits, exit -> exit div {split_bytes:d} > split)"
+    entries = candidates.selectExpr("path", f"explode(array_union({leaving}, array(0L))) AS entry").distinct()
+    hops = entries.withColumn("split", F.expr(f"entry div {split_bytes:d}")).join(candidates, _SPLIT)
+    hops = hops.selectExpr(*_SPLIT, "length", "entry", "get(exits, int(array_position(offsets, entry)) - 1) AS exit")
+    return hops.where("exit IS NOT NULL OR entry = 0").groupBy("path").applyInArrow(_hops_from_start, hops.schema)
 
 
-def reachable(offsets: np.ndarray, successors: np.ndarray, start: int) -> np.ndarray:
+def _reachable(offsets: np.ndarray, successors: np.ndarray, start: int) -> np.ndarray:
     """Which of the ascending `offsets` lie on the chain from `start`. Each round doubles the stretch known."""
     jumps, on_chain = _pointers(offsets, successors), offsets == start
     for _ in range(len(offsets).bit_length()):
@@ -114,15 +123,14 @@ def _candidates(path: str, start: int, size: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _hops_from_start(hops: pa.Table) -> pa.Table:
-    """Of one file's hops, a few for each split, those on the chain from its start."""
     hops = hops.sort_by("entry")
-    return hops.filter(reachable(hops["entry"].to_numpy(), hops["exit"].fill_null(-1).to_numpy(), 0))
+    return hops.filter(_reachable(hops["entry"].to_numpy(), hops["exit"].fill_null(-1).to_numpy(), 0))
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
         offsets, ends = np.array(split["offsets"]), np.array(split["successors"])
-        on_chain = reachable(offsets, ends, split["entry"])
+        on_chain = _reachable(offsets, ends, split["entry"])
         offsets, ends, is_gzip = offsets[on_chain], ends[on_chain], split["path"].endswith(_GZIP_SUFFIX)
         with _open(split["path"]) as file:
             for rows in slices(ends - offsets, _READ_BYTES):
