@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.llm.arrays import Lists, map_slices
@@ -23,7 +23,7 @@ from bunkhouse.llm.signature_tree import FAN_OUT, SignatureTree, is_similar
 from bunkhouse.llm.steps import shuffles_released
 from bunkhouse.llm.words import hash_words, shingles
 from bunkhouse.operators.components import connected_components
-from bunkhouse.operators.joins import totals_to_join
+from bunkhouse.operators.joins import matching, totals_to_join
 from bunkhouse.operators.running import running_totals
 from bunkhouse.storage.scratch import materialize, materialize_counted
 
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     """For each row of `docs`: `doc_id`, `n_shingles`, and the smallest id reachable by links as `component_id`.
 
     Only `doc_id` and `text` are read. Each row is judged by its own text, even if its id is null or
-    repeated. `component_id` is null only where no row of the group has an id.
+    repeated. `component_id` is null only where no row of the group has an id. No rows give no rows.
     """
     with shuffles_released(docs.sparkSession):
         forest = _Forest(docs, width, threshold, tile_shingles)
@@ -84,7 +84,8 @@ def similar_texts(
         forest = _Forest(docs, width, threshold, tile_shingles)
         links = forest.all_links()
     for end in ("a", "b"):
-        links = links.join(forest.sets.selectExpr(f"node AS {end}", f"text_id AS text_{end}", f"size AS size_{end}"), end)
+        texts = forest.sets.selectExpr(f"node AS {end}", f"text_id AS text_{end}", f"size AS size_{end}")
+        links = links.join(texts, end)
     links = links.selectExpr(
         "least(text_a, text_b) AS left_text",
         "greatest(text_a, text_b) AS right_text",
@@ -110,7 +111,10 @@ class _Forest:
 
         docs = docs.select("doc_id", "text")
         self.loners = materialize(self._loners(docs, width))
-        self.suspects = materialize(docs.join(self.loners, "doc_id", "left_anti").select("*", _text_id()))
+        # Inside a struct, null ids match each other.
+        keyed = docs.withColumn("key", F.struct("doc_id"))
+        others, count = materialize_counted(keyed.join(self.loners, "doc_id", "left_anti").select("key").distinct())
+        self.suspects = materialize(matching(keyed, others, count).select("doc_id", "text", _text_id()))
         texts = self.suspects.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
         sets = texts.withColumns({"set": _shingle_set(width), "node": F.monotonically_increasing_id()})
         self.sets = materialize(sets.select("node", "text_id", "first_id", "set.*"))
@@ -124,18 +128,25 @@ class _Forest:
         """
         tiles, crowded = materialize_counted(self._tiles_with_hubs(), F.col("tiles") > 1)
         alone = tiles.selectExpr("block", "tile AS left", "tile AS right", "node AS side", "node", "node AS component")
-        found = connected_components(self._traverse(alone, spanning=True))
+        found = connected_components(self._spanning_links(alone))
         texts = _relabel(self.sets.drop("shingles").withColumn("component", F.col("node")), found)
         if crowded:
             members = tiles.where("tiles > 1 AND (node != hub OR tile = 0)").withColumn("component", F.col("node"))
-            across = self._traverse(self._tile_pairs(_relabel(members, found)), spanning=True)
+            across = self._spanning_links(self._tile_pairs(_relabel(members, found)))
             texts = _relabel(texts, connected_components(across))
         return texts
 
     def all_links(self) -> DataFrame:
         """Each pair of similar nodes `a` and `b`, with their `overlap`."""
-        pairs = self._tile_pairs(self._members.withColumn("component", F.col("node")))
-        return self._traverse(pairs, spanning=False).distinct()
+        threshold = self._threshold
+
+        def join_tiles(rows: pa.Table) -> pa.Table:
+            tree, sides, nodes = _tree_of(rows)
+            left, right, overlap = np.array(list(tree.links(threshold, sides)), np.int64).reshape(-1, 3).T
+            return pa.table([*np.sort([nodes[left], nodes[right]], axis=0), overlap], ["a", "b", "overlap"])
+
+        members = self._tile_pairs(self._members.withColumn("component", F.col("node")))
+        return self._by_tiles(members).applyInArrow(join_tiles, "a bigint, b bigint, overlap bigint").distinct()
 
     def _can_link(self, shared: Column) -> Column:
         """Whether a set can be similar to any other if it shares at most so many shingles."""
@@ -218,23 +229,28 @@ class _Forest:
         apart = pairs.where("a.number <= b.number AND (a.lowest != b.highest OR a.highest != b.lowest)")
         return apart.where(may_link).selectExpr("block", "a.number AS left", "b.number AS right")
 
-    def _traverse(self, members: DataFrame, spanning: bool) -> DataFrame:
-        """Build a tree for each pair of tiles, and give the linked components `a` and `b` with their `overlap`."""
+    def _spanning_links(self, members: DataFrame) -> DataFrame:
+        """Enough edges `(a, b)` between components to join all that links within a pair of tiles join."""
         threshold = self._threshold
 
-        def traverse(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([("side", "ascending")] if rows["left"][0] != rows["right"][0] else "size")
-            sets = Lists.from_arrow(rows["shingles"])
-            tree = SignatureTree(Lists(sets.values.view(np.uint64), sets.offsets))
-            sides, components = rows["side"].to_numpy(), rows["component"].to_numpy()
-            links = tree.spanning_links(threshold, sides, components) if spanning else tree.links(threshold, sides)
-            left, right, overlap = np.array(list(links), np.int64).reshape(-1, 3).T
-            a, b = components[left], components[right]
-            a, b = _as_stars(a, b) if spanning else (np.minimum(a, b), np.maximum(a, b))
-            return pa.table({"a": a, "b": b, "overlap": overlap})
-
-        loaded = members.join(self.sets.select("node", "size", "shingles"), "node")
-        return loaded.groupBy("block", "left", "right").applyInArrow(traverse, "a bigint, b bigint, overlap bigint")
+        def span_tiles(rows: pa.Table) -> pa.Table:
+            tree, sides, components = _tree_of(rows)
+            left, right, _ = np.array(list(tree.spanning_links(threshold, sides, components)), int).reshape(-1, 3).T
+            return pa.table(list(_as_stars(components[left], components[right])), ["a", "b"])
+
+        return self._by_tiles(members).applyInArrow(span_tiles, "a bigint, b bigint")
+
+    def _by_tiles(self, members: DataFrame) -> GroupedData:
+        return members.join(self.sets.select("node", "size", "shingles"), "node").groupBy("block", "left", "right")
+
+
+def _tree_of(rows: pa.Table) -> tuple[SignatureTree, np.ndarray, np.ndarray]:
+    """The tree over one tile or two, with the side and the component of each leaf."""
+    order = ["size"] if rows["left"][0] == rows["right"][0] else ["side", "size"]
+    rows = rows.sort_by([(name, "ascending") for name in order])
+    sets = Lists.from_arrow(rows["shingles"])
+    tree = SignatureTree(Lists(sets.values.view(np.uint64), sets.offsets))
+    return tree, rows["side"].to_numpy(), rows["component"].to_numpy()
 
 
 def _as_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
