@@ -4,11 +4,14 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from bunkhouse.llm.arrays import map_slices
 from bunkhouse.llm.markov import ALPHABET, RandomnessModel
@@ -24,51 +27,64 @@ RANDOM = "random"
 SAMPLE_DOCUMENTS = 4000
 
 _KINDS = [*KNOWN_FORMS, RANDOM]
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, secret_start: bigint, score: double>>"
 # An equals sign pads the end of an encoded value. Elsewhere it stands between two tokens.
 _TOKEN_CHARACTER = f"[{re.escape(ALPHABET.replace('=', ''))}]"
 
 
+class _Span(NamedTuple):
+    """Spans sort by start, then by the number of their kind."""
+
+    start: int
+    kind: int
+    end: int
+    secret_start: int
+
+
 def secret_spans(text: Column | str, model: RandomnessModel, min_length: int = 16, threshold: float = 0.5) -> Column:
-    """The secrets in `text`, as structs of `kind`, `start`, exclusive `end` and the model's `score`.
+    """The secrets in `text`, as structs of `kind`, `start`, exclusive `end`, `secret_start` and the model's `score`.
 
-    Places are code points from 0. Spans are ordered by start, then by kind as in `KNOWN_FORMS`. Each
-    known form is matched on its own, leftmost and without overlaps, and stays whatever it scores. Any
-    other token of at least `min_length` characters that scores above `threshold` has the kind `random`.
-    A null or empty text has no spans, and bytes that are not UTF-8 count as replacement characters.
+    Places are code points from 0. The span of an assignment starts with the name, and its secret after that.
+    Spans are ordered by start, then by kind as in `KNOWN_FORMS`. Each known form is matched on its own,
+    leftmost and without overlaps, and stays whatever it scores. Any other token of at least `min_length`
+    characters that scores above `threshold` has the kind `random`.
     """
     forms = [(re.compile(pattern, re.ASCII), least) for pattern, least in KNOWN_FORMS.values()]
     token = re.compile(f"{_TOKEN_CHARACTER}{{{min_length:d},}}={{0,2}}")
 
-    def candidates(content: str) -> Iterator[tuple[int, int, int]]:
+    def candidates(content: str) -> Iterator[_Span]:
         known = sorted(
-            (match.start(1), kind, match.end(1))
+            _Span(match.start(), kind, match.end(), match.start(1))
             for kind, (form, least) in enumerate(forms)
             for match in form.finditer(content)
             if len(match[1]) >= least
         )
         yield from known
-        covered_to = [0, *accumulate((end for _, _, end in known), max)]
+        covered_to = [0, *accumulate((span.end for span in known), max)]
         for match in token.finditer(content):
             if covered_to[bisect_left(known, (match.end(),))] <= match.start():
-                yield match.start(), _KINDS.index(RANDOM), match.end()
+                yield _Span(match.start(), _KINDS.index(RANDOM), match.end(), match.start())
 
     def scan_for_secrets(texts: pa.Array) -> pa.Array:
         contents = texts.fill_null("").to_pylist()
-        found = [(row, *span) for row, content in enumerate(contents) for span in sorted(candidates(content))]
-        scores = model.score(pa.array([contents[row][start:end] for row, start, _, end in found], pa.string()))
+        found = [(row, span) for row, content in enumerate(contents) for span in sorted(candidates(content))]
+        secrets = pa.array([contents[row][span.secret_start : span.end] for row, span in found], pa.string())
         spans = [[] for _ in contents]
-        for (row, start, kind, end), score in zip(found, np.round(scores, 4).tolist()):
-            if _KINDS[kind] != RANDOM or score > threshold:
-                spans[row].append((_KINDS[kind], start, end, score))
-        return pa.array(spans, pa.list_(_SPAN))
+        for (row, span), score in zip(found, np.round(model.score(secrets), 4).tolist()):
+            if _KINDS[span.kind] != RANDOM or score > threshold:
+                spans[row].append(span._asdict() | {"kind": _KINDS[span.kind], "score": score})
+        return pa.array(spans, arrow_type)
 
-    span = "struct<kind: string, start: bigint, end: bigint, score: double>"
-    return map_slices(F.make_valid_utf8(text), scan_for_secrets, f"array<{span}>")
+    arrow_type = to_arrow_type(DataType.fromDDL(_SPANS))
+    return map_slices(F.make_valid_utf8(text), scan_for_secrets, _SPANS)
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16, threshold: float = 0.5) -> DataFrame:
-    """For each row of `docs`, whatever its id: `doc_id` and the `secret_spans` of `text` as `secrets`."""
+    """For each row of `docs`, if any: `doc_id` and the `secret_spans` of its whole `text` as `secrets`.
+
+    Other columns are ignored, and ids may be null or repeated. A null or empty text has no spans, and
+    bytes that are not UTF-8 count as replacement characters.
+    """
     return docs.select("doc_id", secret_spans("text", model, min_length, threshold).alias("secrets"))
 
 

@@ -63,7 +63,7 @@ def test_token_digests_equal_the_librarys(spark, data_dir):
 def test_the_secret_report_lists_spans_by_start_and_kind(spark, tmp_path):
     # The token is made up for the test.
     rows = [(1, f'token = "{"0a" * 16}"', None, None, None), (2, None, None, None, None)]
-    listing = "assign:9:41,hex:9:41"
+    listing = "assign:0:41,hex:9:41"
     expected = [(1, 1, 0, 1, digest(listing), listing, 0), (2, 0, 0, 0, digest(""), "", 0)]
     assert bag(queries.secret_report(spark, write_corpus(tmp_path, documents=rows))) == bag(expected)
 

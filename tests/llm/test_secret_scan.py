@@ -49,7 +49,8 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(model):
 
 def test_the_model_adds_bare_keys_and_takes_no_known_form_away(spark, model):
     text = "é🏠 x7Kq9ZpL2vRt8WmB4nYc session_manager_factory password: 'username' token=Zq8xV2kP9wLm4RtY7bNc"
-    assert spans_of(spark, model, [text]) == [[("random", 3, 23), ("assign", 59, 67), ("assign", 75, 95)]]
+    found = [span[:4] for span in scan_secrets(documents(spark, [text]), model).first().secrets]
+    assert found == [("random", 3, 23, 3), ("assign", 48, 67, 59), ("assign", 69, 95, 75)]
 
 
 def test_known_forms_equal_their_plain_patterns(spark, model):
@@ -59,7 +60,7 @@ def test_known_forms_equal_their_plain_patterns(spark, model):
     texts = [None, "", "a" * 300_000, *("".join(random.choices(pieces, k=random.randrange(40))) for _ in range(1500))]
     for text, found in zip(texts, spans_of(spark, model, texts)):
         expected = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in PLAIN_FORMS
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -75,7 +76,7 @@ def test_every_row_is_scanned_whatever_its_id(spark, model):
 
 def test_bytes_that_are_not_text_do_no_harm(spark, model):
     docs = spark.sql("SELECT 1 AS doc_id, concat(string(X'FF'), 'token=abcdefgh') AS text")
-    assert [span[:3] for span in scan_secrets(docs, model).first().secrets] == [("assign", 7, 15)]
+    assert [span[:3] for span in scan_secrets(docs, model).first().secrets] == [("assign", 1, 15)]
 
 
 def test_without_usable_samples_nothing_looks_random(spark):
