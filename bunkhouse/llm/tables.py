@@ -1,19 +1,21 @@
 """The Parquet tables of a corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from bunkhouse.operators.constraints import project
 from bunkhouse.session import warn_about_settings
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
     "pages": "page_id bigint, url string, html string",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder."""
+    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder, cast to its columns in `SCHEMAS`."""
     warn_about_settings(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return project(spark.read.parquet(f"{data_dir}/{name}.parquet"), StructType.fromDDL(SCHEMAS[name]))
