@@ -113,7 +113,11 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each row of `docs`, whatever its id: `doc_id`, `n_tokens`, and the `round_trip` of `text`."""
+    """For each row of `docs`, if any: `doc_id`, `n_tokens`, and the `round_trip` of `text`.
+
+    Other columns are ignored, and ids may be null or repeated. No text is truncated, and a null or
+    empty one has no tokens and decodes to empty text.
+    """
     tokenized = docs.select("doc_id", round_trip("text", vocabulary).alias("tokens"))
     return tokenized.selectExpr("doc_id", "bigint(size(tokens.token_ids)) AS n_tokens", "tokens.*")
 

@@ -43,9 +43,10 @@ def find_contamination(
 ) -> DataFrame:
     """Each `doc_id` and `item_id` where the document holds at least `threshold` of the item's shingles.
 
-    `n_shared` and `containment` are exact. Only the ids and `text` of both inputs are read. Every row of
-    `docs` is searched, whatever its id, and items equal in id and text count once. A text that is null or
-    has no words matches nothing. An item of fewer than `width` words matches only a document of just those.
+    `n_shared` and `containment` are exact, over whole texts of any length. Columns other than the ids and
+    `text` are ignored. Every row of `docs` is searched, even if its id is null or repeated, and items equal
+    in id and text count once. A text that is null or has no words matches nothing, and neither does an
+    empty table. An item of fewer than `width` words matches only a document of just those.
     """
     rows = docs.select("doc_id", "text")
     found = _search(rows, items, width, threshold, index_bytes)

@@ -61,7 +61,10 @@ def pseudonymize(text: Column | str, key: str, inverse: bool = False) -> Column:
 
 
 def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
-    """Every row and column of `docs`, with pseudonyms in `text` and any column `n_chars` moved by as much as it."""
+    """Every row and column of `docs`, with pseudonyms throughout `text`. A column `n_chars` follows its length.
+
+    Null and empty texts, null ids, repeated rows and all other columns stay as they are, as does an empty table.
+    """
     rows = docs.select(F.struct("*").alias("row"), pseudonymize("text", key)["text"].alias("text"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

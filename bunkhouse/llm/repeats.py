@@ -47,9 +47,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_pieces: int = BUCK
     the remaining bytes as `kept`, which may end within a character. Every occurrence goes, also the
     first, and repeats within one text count. No match crosses from one text to another.
 
-    Only `doc_id` and `text` are read, and a null text is empty. Every row is a document, even if its id
-    is null or repeated, so a row that comes twice repeats itself. Pieces with the same 64-bit anchor
-    and the same 64-bit hash are taken to be equal.
+    Columns other than `doc_id` and `text` are ignored. A text of any length is read whole, and a null one
+    is empty. Every row is a document, even if its id is null or repeated, so a row that comes twice repeats
+    itself. No rows give no rows. Pieces with the same 64-bit anchor and 64-bit hash are taken to be equal.
     """
     if length < 1:
         raise ValueError(f"A repeat has at least one byte, not {length}")

@@ -26,7 +26,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     No shard has more than `max_bytes` of UTF-8 text, except that a larger document gets one to itself.
     A null text has no bytes. The hash is of `doc_id` and `text`, so null or repeated ids spread like any
     others. Rows that are equal in both cannot be told apart by any bit, and fill numbered overflow
-    shards such as `h0110-1`.
+    shards such as `h0110-1`. All other columns pass through, and an empty table has no shards.
     """
     if max_bytes < 1:
         raise ValueError(f"A shard holds at least one byte, not {max_bytes}")

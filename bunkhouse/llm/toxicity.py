@@ -81,7 +81,11 @@ def toxicity(spark: SparkSession, text: Column | str, model: ToxicityModel) -> C
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """`docs` with all its columns, without the rows whose `text` scores `threshold` or more."""
+    """`docs` with all its columns, without the rows whose `text` scores `threshold` or more.
+
+    Each row is judged by its whole text alone, so repeated rows share a fate and ids may be null.
+    An empty table stays empty.
+    """
     return docs.where(toxicity(docs.sparkSession, "text", model) < threshold)
 
 

@@ -25,7 +25,9 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 def write_warc(pages: DataFrame, path: str, date: datetime | None = None, revisit_bytes: int = REVISIT_BYTES) -> None:
     """Write a record for every row of `pages` into `.warc` files in the new folder `path`.
 
-    Only `page_id`, `url` and `html` are read. The payload is the html in UTF-8, empty if that is null.
+    Columns other than `page_id`, `url` and `html` are ignored, and an empty table gives an empty archive.
+    The payload is the whole html in UTF-8, empty if that is null.
+
     Of pages with equal payloads of at least `revisit_bytes`, the one with the smallest id is a response
     and the others revisit it. Null ids come last, and rows that tie for the smallest id are all responses.
     White space and control characters in a URL are percent-encoded, and a URL that is null or too long
