@@ -1,7 +1,9 @@
 """From raw documents to token ids for training.
 
-Each stage takes all that the one before it kept. All but the last return the columns they were given,
-and keep a row whose text is null or empty. Rows that are equal in id and text leave the second stage as one.
+Each stage takes all that the one before it kept and reads whole texts of any length. All but the last
+return the columns they were given, whatever their names, and keep a row whose text is null or empty.
+Other columns may be null too. Rows that are equal in id and text leave the second stage as one, and
+an empty table passes through all stages empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
