@@ -1,7 +1,6 @@
 """Telling random strings from ordinary identifiers with two character Markov models."""
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.llm.arrays import Lists, lengths_of, slices
+from bunkhouse.llm.sums import sum_over
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 
@@ -43,9 +43,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     Rows with a null in either are passed over. A class without samples gets the uniform model.
     """
     labelled = samples.select("text", F.col("is_random").cast("int")).dropna()
-    counted = labelled.mapInArrow(_count_trigrams, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros(2 * _SYMBOLS**3)
-    counts[counted[0].to_numpy()] = counted[1].to_numpy()
+    counts = sum_over(labelled, 2 * _SYMBOLS**3, _count_trigrams)
     ordinary, random = map(_probabilities, counts.reshape(2, _SYMBOLS, _SYMBOLS, _SYMBOLS))
     return RandomnessModel(np.log2(random / ordinary).astype(np.float32).ravel())
 
@@ -56,15 +54,11 @@ def _trigrams(data: Lists) -> np.ndarray:
     return trigrams[symbols[2:] != _START]
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 * _SYMBOLS**3, np.int64)
-    for batch in batches:
-        for rows in slices(lengths_of(batch["text"])):
-            data = Lists.of_bytes(batch["text"][rows])
-            classes = batch["is_random"][rows].to_numpy()[data.owners()]
-            counts += np.bincount(classes * _SYMBOLS**3 + _trigrams(data), minlength=len(counts))
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts[cells]})
+def _count_trigrams(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+    for rows in slices(lengths_of(batch["text"])):
+        data = Lists.of_bytes(batch["text"][rows])
+        classes = batch["is_random"][rows].to_numpy()[data.owners()]
+        np.add.at(counts, classes * _SYMBOLS**3 + _trigrams(data), 1.0)
 
 
 def _probabilities(trigrams: np.ndarray) -> np.ndarray:
