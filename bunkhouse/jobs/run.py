@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from bunkhouse.jobs.export import export_reports
 from bunkhouse.jobs.load import Loaded, load
-from bunkhouse.plans.intake import check_files, check_table_files
+from bunkhouse.plans.intake import check_files, check_listed_files, check_table_files
 from bunkhouse.plans.reports import room_statistics
 from bunkhouse.schema import TABLES
+from bunkhouse.session import run_together
 from bunkhouse.sinks.formats import layout_of
+from bunkhouse.sources.deliveries import find_delivery_files
 from bunkhouse.storage.database import Database, check_name
 from bunkhouse.storage.scratch import released
 
@@ -62,9 +65,9 @@ def load_and_report(
     """
     layout_of(output_format)
     check_name(database_name)
+    check = partial(check_listed_files, *find_delivery_files(spark, rooms_path, students_path))
     with released(spark):
-        intake = check_files(spark, rooms_path, students_path)
-        database = Database(spark, database_name, warehouse)
+        intake, database = run_together(spark, check, partial(Database, spark, database_name, warehouse))
         loaded = load(database, intake)
     statistics = room_statistics(database.rooms(), database.students(), as_of)
     return Outcome(database, loaded, export_reports(statistics, output, output_format))

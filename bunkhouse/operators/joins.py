@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key is crowded or one side is tiny."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ FILTERED_ROWS = BROADCAST_ROWS * KEYS_PER_BLOCK
 # The most keys that are collected to find their ranges.
 PUSHED_ROWS = 100_000
 
+_KEY_BYTES = 8
+
 
 def totals_to_join(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
     """Aggregate by `key`, for joining back on that key to rows among which it may be crowded.
@@ -57,7 +60,7 @@ def narrow_to(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) ->
     if wanted_rows is None or wanted_rows > FILTERED_ROWS:
         return stored
     if wanted_rows > BROADCAST_ROWS:
-        return bloom_filtered(stored, wanted, min(BROADCAST_ROWS, 4 * wanted_rows // KEYS_PER_BLOCK + 1))
+        return bloom_filtered(stored, wanted, math.ceil(min(4 * wanted_rows, FILTERED_ROWS) / KEYS_PER_BLOCK))
     name, key_type = wanted.dtypes[-1]
     if wanted_rows <= PUSHED_ROWS and key_type in ("int", "bigint", "string") and _outgrows_a_task(stored):
         stored = stored.where(in_ranges_of(name, wanted.select(name).toArrow()[name]))
@@ -74,8 +77,10 @@ def look_up(stored: DataFrame, wanted: DataFrame, wanted_rows: int | None) -> Da
     """Prepare a large table for a join on the columns of `wanted`, which are a unique key of it.
 
     Few keys have as few rows, so one scan finds them and neither side of the join is shuffled.
+    A table that is no larger than the wanted keys themselves is not worth narrowing.
     """
-    return broadcast_if_few(narrow_to(stored, wanted, wanted_rows), wanted_rows)
+    is_small = wanted_rows is not None and _expected_bytes(stored) <= _KEY_BYTES * wanted_rows
+    return broadcast_if_few(stored if is_small else narrow_to(stored, wanted, wanted_rows), wanted_rows)
 
 
 def _are_few(rows: int | None) -> bool:
@@ -84,5 +89,8 @@ def _are_few(rows: int | None) -> bool:
 
 def _outgrows_a_task(rows: DataFrame) -> bool:
     """Whether Spark expects more bytes than it gives one task to scan. Fewer are read sooner than skipped."""
-    expected = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return expected > rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return _expected_bytes(rows) > rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _expected_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

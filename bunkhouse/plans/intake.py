@@ -12,7 +12,7 @@ from bunkhouse.plans import validation
 from bunkhouse.schema import ROOMS, STUDENTS, TableSpec
 from bunkhouse.session import run_together
 from bunkhouse.sources.deliveries import find_delivery_files, records_in_files
-from bunkhouse.sources.numbered_files import find_files
+from bunkhouse.sources.numbered_files import NumberedFiles, find_files
 from bunkhouse.storage.scratch import materialize_counted, materialize_observed
 
 _FROM_FEED = ("file_id", "seq AS turn", "CAST(NULL AS bigint) AS delivery_id", "seq")
@@ -97,7 +97,11 @@ def check_table_files(spark: SparkSession, path: str, spec: TableSpec) -> Intake
 
 def check_files(spark: SparkSession, rooms_path: str, students_path: str) -> DeliveryIntake:
     """Check two JSON files, or two folders in which files with the same number make a delivery."""
-    rooms, students = find_delivery_files(spark, rooms_path, students_path)
+    return check_listed_files(*find_delivery_files(spark, rooms_path, students_path))
+
+
+def check_listed_files(rooms: NumberedFiles, students: NumberedFiles) -> DeliveryIntake:
+    """Like `check_files`, for files that `find_delivery_files` has listed."""
     intake = _check_deliveries(validation.typed_file_records(rooms, students))
     return intake if rooms.is_folder else _unnumbered(intake)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bunkhouse.plans.intake import Intake, check_feeds
 from bunkhouse.plans.reports import occupancy, room_statistics
 from bunkhouse.schema import ROOMS, STUDENTS
-from bunkhouse.session import run_together
+from bunkhouse.session import run_together, spread
 from bunkhouse.sources.tables import read_tables
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.scratch import unused_path
@@ -31,6 +31,7 @@ def working_copy(spark: SparkSession, data_dir: str) -> Database:
     """A new database that starts with the rooms and students of `data_dir`."""
     database = empty_database(spark)
     rooms, students = read_tables(spark, data_dir, "rooms", "students")
+    students = spread(students, "id")
     run_together(spark, lambda: database.room_rows.append(rooms, 1), lambda: database.student_rows.append(students, 2))
     return database
 

@@ -8,7 +8,7 @@ from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +21,22 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark would otherwise report average block sizes, which hide a crowded key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A megabyte of these records is tens of thousands of rows, which is enough for several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Small files are then dealt to tasks by their sizes and not by their number, which gives one task all the largest.
+    "spark.sql.files.openCostInBytes": "8k",
     # Stream state has a row per room, which is more than the default store can hold in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # A load has more generated classes than the default cache holds, and a stream repeats them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # These two slow down the compiling of each class and the building of each column.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -60,6 +67,12 @@ def warn_about_settings(spark: SparkSession) -> None:
         log.warning("One task will get all rows of a crowded join key unless the session has %s", needed)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal `rows` over all cores by `key` if their scan has fewer splits than that, as a small table's does."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

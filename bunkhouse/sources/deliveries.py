@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.schema import TableSpec
-from bunkhouse.session import run_together
+from bunkhouse.session import run_together, spread
 from bunkhouse.sources.json_arrays import parse_array_files, parse_arrays
 from bunkhouse.sources.json_lines import parse_lines
 from bunkhouse.sources.numbered_files import NumberedFiles, find_files
@@ -49,6 +49,4 @@ def file_texts(deliveries: DataFrame, spec: TableSpec, *others: str) -> DataFram
     JSON compresses so well that one Parquet split can hold a lot of parsing, so a table with fewer
     splits than there are cores is spread over all of them.
     """
-    texts = deliveries.select("delivery_id", *others, F.col(f"{spec.name}_json").alias("text"))
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(cores, "delivery_id") if texts.rdd.getNumPartitions() < cores else texts
+    return spread(deliveries.select("delivery_id", *others, F.col(f"{spec.name}_json").alias("text")), "delivery_id")

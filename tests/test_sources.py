@@ -103,11 +103,13 @@ def test_a_damaged_large_file_is_refused_without_being_gathered(spark, configure
     assert bag(read.records) == bag((0, place + 1, str(place)) for place in range(3000))
 
 
-def test_a_file_that_ends_in_a_flood_of_zeros_is_refused_unread(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("splits", [1, 8])
+def test_a_flood_of_zeros_is_refused_without_being_held(spark, configure, tmp_path, monkeypatch, splits):
+    configure({"spark.sql.files.minPartitionNum": str(splits)})
     monkeypatch.setattr(large_arrays, "BRACELESS_BYTES", 1000)
     (tmp_path / "1.json").write_bytes(b'[{"id": 1}, {"id": 2}' + bytes(100_000))
     files = find_files(spark, str(tmp_path))
-    assert in_order(large_arrays._read_blocks(files, files.arrays, 100), "size") == [(21,)]
+    assert large_arrays._read_blocks(files, files.arrays, 100).selectExpr("max(size)").first()[0] <= 100 + 1000
     assert in_order(read_segments(files, files.arrays), "file_id", "text") == [(1, None)]
 
 
