@@ -174,8 +174,9 @@ class _Forest:
         that one on, whose number is the reach, so a set joins a block only if its reach is enough.
         """
         postings = self.sets.selectExpr("node", "size", "explode(shingles) AS shingle")
-        ranks = totals_to_join(postings, ["shingle"], F.count("*").alias("holders"), F.min("node").alias("block"))
-        runs = postings.join(ranks.where("holders > 1"), "shingle").groupBy("node", "size", "holders", "block").count()
+        ranks = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("block"))
+        shared = postings.join(materialize(ranks.where("holders > 1")), "shingle")
+        runs = shared.groupBy("node", "size", "holders", "block").count()
         commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("block"))
         reaching = runs.withColumn("reach", F.sum("count").over(commonest_first)).where(self._can_link(F.col("reach")))
         return reaching.groupBy("node", "size", "block").agg(F.max("reach").alias("reach"))
