@@ -20,6 +20,17 @@ type Permute = Callable[[Column, Column], Column]
 
 # The days of the years 1900 to 2099 are as many as the product of these two radices.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# Two in five days lie before the 13th, so a walk of this many steps meets only those about once in 10^25 times.
+_WALK_STEPS = 64
+
+# Countries whose IBANs end with a full group of four, by length. Only the length tells such a group from a next word.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -156,20 +167,28 @@ def _ip_address(value: Column, permute: Permute) -> Column:
     return F.array_join(permute(F.split(value, r"\."), _array(256, 256, 256, 256)).cast("array<string>"), ".")
 
 
-def _date(layout: str, value: Column, permute: Permute) -> Column:
-    """Another real day, the same in every `layout`. The letters `y`, `m` and `d` there mark the fields."""
+def _date(layout: str, value: Column, permute: Permute, least_day: int = 1) -> Column:
+    """Another real day, the same in every `layout`. The letters `y`, `m` and `d` there mark the fields.
+
+    A layout that is recognized only from the `least_day` of a month on gets such a day again: where the
+    pseudonym of the other layouts is an earlier one, it is permuted further (cycle walking).
+    """
     fields = {"yyyy": (F.year, "%04d"), "mm": (F.month, "%02d"), "dd": (F.day, "%02d")}
     year, month, day = (F.substring(value, layout.index(name) + 1, len(name)) for name in fields)
-    days = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DAY))
-    radix = _DAY_RADICES[1]
+    original, radix = F.concat_ws("-", year, month, day).try_cast("date"), _DAY_RADICES[1]
 
-    def written(moved: Column) -> Column:
-        new = F.date_add(F.lit(_FIRST_DAY), (moved[0] * radix + moved[1]).cast("int"))
+    def step(current: Column, steps_taken: Column) -> Column:
+        days = F.datediff(current, F.lit(_FIRST_DAY))
+        moved = permute(F.array(F.floor(days / radix), days % radix), _array(*_DAY_RADICES))
+        following = let(moved, lambda moved: F.date_add(F.lit(_FIRST_DAY), (moved[0] * radix + moved[1]).cast("int")))
+        return F.when((steps_taken > 0) & (F.day(current) >= least_day), current).otherwise(following)
+
+    def written(new: Column) -> Column:
         template = reduce(lambda text, name: text.replace(name, fields[name][1]), fields, layout)
         return F.format_string(template, *(fields[name][0](new) for name in sorted(fields, key=layout.index)))
 
-    moved = permute(F.array(F.floor(days / radix), days % radix), _array(*_DAY_RADICES))
-    return F.when(F.isnotnull(days), let(moved, written))
+    steps = F.sequence(F.lit(0), F.lit(_WALK_STEPS - 1 if least_day > 1 else 0))
+    return F.when(F.isnotnull(original), F.aggregate(steps, original, step, written))
 
 
 def _array(*numbers: int) -> Column:
@@ -195,11 +214,15 @@ def _interleave(gaps: Column, items: Column) -> Column:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
+_IBANS = [
+    *(rf"(?:{names})\d\d(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, names in _FULL_GROUP_IBANS.items()),
+    r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+]
 
 # Where two formats match at one place, the earlier one counts.
 FORMATS = (
     Format("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})", _iban),
     Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
     Format(
@@ -210,6 +233,7 @@ FORMATS = (
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
     Format("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Format("date", rf"{_YEAR}-\d\d-\d\d", partial(_date, "yyyy-mm-dd")),
+    Format("date", rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}", partial(_date, "dd/mm/yyyy", least_day=13)),
     Format("date", rf"\d\d/\d\d/{_YEAR}", partial(_date, "mm/dd/yyyy")),
     Format("date", rf"\d\d\.\d\d\.{_YEAR}", partial(_date, "dd.mm.yyyy")),
 )

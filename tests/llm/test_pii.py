@@ -74,6 +74,26 @@ def test_equal_values_stay_linked_across_documents_and_layouts_but_not_across_ke
     assert not set(one) & set(replaced(spark, texts, key="another")[0].text.split("|"))
 
 
+def test_an_iban_is_told_from_the_capitals_or_digits_after_it(spark):
+    ibans = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332"]
+    endings = ["", " BIC", " EUR 20", " 2024"]
+    results = iter(replaced(spark, [iban + ending for iban in ibans for ending in endings]))
+    for iban in ibans:
+        texts = [next(results).text for _ in endings]
+        assert texts[0] != iban
+        assert passes_mod_97(texts[0])
+        assert texts == [texts[0] + ending for ending in endings]
+
+
+def test_dates_that_can_only_be_day_first_stay_so_and_turn_back(spark):
+    dates = [f"{day}/{month:02d}/2024" for month in range(1, 13) for day in range(13, 30)]
+    [(text, kinds)] = replaced(spark, [" ".join([*dates, "31/04/2024"])])
+    *pseudonyms, impossible = text.split(" ")
+    assert (kinds, impossible) == (["date"] * len(dates), "31/04/2024")
+    assert all(datetime.strptime(new, "%d/%m/%Y").day > 12 and new != old for new, old in zip(pseudonyms, dates))
+    assert replaced(spark, [text], inverse=True)[0].text.split(" ")[:-1] == dates
+
+
 def test_what_fails_validation_is_left_alone(spark):
     texts = ["4111111111111112", "DE88370400440532013000", "666-12-3456", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "4.0"]
     texts += ["x4111111111111111", "123-555-0100", "@home", "", None, "7" * 200_000, "a." * 100_000 + "@"]
