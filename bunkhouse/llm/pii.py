@@ -230,7 +230,7 @@ FORMATS = (
         r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1 ?[2-9]\d\d[2-9]\d{6}",
         _north_american_phone,
     ),
-    Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
+    Format("phone", r"\+[2-9](?:(?:[ -]?\d){7,14}|\d{0,2} ?\(\d{1,4}\)(?:[ -]?\d){5,10})", _international_phone),
     Format("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Format("date", rf"{_YEAR}-\d\d-\d\d", partial(_date, "yyyy-mm-dd")),
     Format("date", rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}", partial(_date, "dd/mm/yyyy", least_day=13)),

@@ -43,7 +43,7 @@ VALID = [
     ("iban", passes_mod_97, ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]),
     ("ssn", re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch, ["665-01-0001", "667-99-9999"]),
     ("phone", re.compile(r"([2-9]\d\d\D*){2}\d{4}$").search, ["+1 (988) 555-2485", "988.555.2485", "+19885552485"]),
-    ("phone", re.compile(r"\+4[49]").match, ["+44 20 7946 0958", "+4930901820"]),
+    ("phone", re.compile(r"\+4[49]").match, ["+44 20 7946 0958", "+44 (20) 7946-0958", "+4930901820"]),
     ("ip_address", ipaddress.IPv4Address, ["0.0.0.0", "192.0.2.17", "255.255.255.255"]),
     ("date", day_of, ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"]),
     ("email", re.compile(r".+@.+\.(com|org)").fullmatch, ["Ana.Vel+7@mail8.example.com", "a@b.org"]),
