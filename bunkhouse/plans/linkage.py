@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from bunkhouse.functions.names import with_name_key
 from bunkhouse.operators.constraints import coerce, first_per_key
-from bunkhouse.operators.joins import keys_to_join, totals_to_join
+from bunkhouse.operators.joins import narrow_to, totals_to_join
+from bunkhouse.operators.slips import with_gaps
 from bunkhouse.schema import STUDENTS
 from bunkhouse.storage.scratch import materialize, materialize_counted
+from bunkhouse.storage.steps import shuffles_released
 
 _PERSON = ["name_key", "birthday", "sex"]
 _EVIDENCE = ["edit_distance", "length_change", "sex_differs", "birthday_crowding"]
@@ -28,22 +30,20 @@ def link_students(student_records: DataFrame, students: DataFrame, min_probabili
     and accents. A person who is stored under several ids is named by the lowest.
     """
     named = coerce(student_records, STUDENTS).where("id IS NOT NULL AND trim(name) != '' AND birthday IS NOT NULL")
-    records, size = materialize_counted(
-        with_name_key(named.join(students.select("id"), "id", "left_anti"))
-        .fillna("", ["sex"])
-        .select("seq", "id", "name", *_PERSON)
-    )
+    new = named.join(students.select("id"), "id", "left_anti").fillna("", ["sex"])
     stored = with_name_key(students).selectExpr("id AS stored_id", "name AS stored_name", *_PERSON)
     # A birthday that very many people have, such as a placeholder, says less than a rare one.
     crowding = totals_to_join(students, ["birthday"], F.expr("floor(log10(count(*))) AS birthday_crowding"))
-    incoming = materialize(_with_decoys(records.select(*_PERSON).distinct(), size))
-    pairs = materialize(_resemblances(incoming, stored).join(crowding, "birthday"))
+    with shuffles_released(students.sparkSession):
+        records, size = materialize_counted(with_name_key(new).select("seq", "id", "name", *_PERSON))
+        incoming = materialize(_with_decoys(materialize(records.select(*_PERSON).distinct()), size))
+        pairs = materialize(_resemblances(incoming, stored).join(crowding, "birthday"))
 
-    likely = _with_probability(pairs).where(F.col("probability") > min_probability)
-    best = materialize(first_per_key(likely, _PERSON, F.expr("struct(-probability, edit_distance, stored_id)")))
-    return records.join(best, _PERSON).select(
-        "seq", "id", "name", "stored_id", "stored_name", "edit_distance", "probability"
-    )
+        likely = _with_probability(pairs).where(F.col("probability") > min_probability)
+        likeliest = first_per_key(likely, _PERSON, F.expr("struct(-probability, edit_distance, stored_id)"))
+        best, linked = materialize_counted(likeliest)
+    links = narrow_to(records, best.select(*_PERSON), linked).join(best, _PERSON)
+    return links.select("seq", "id", "name", "stored_id", "stored_name", "edit_distance", "probability")
 
 
 def _with_probability(pairs: DataFrame) -> DataFrame:
@@ -72,10 +72,15 @@ def _resemblances(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     Such names are equal once each drops at most one letter, from the same or a neighbouring
     place. Copies of a person are merged first, and only near-identical names share a shortened
-    form, so a birthday or a name that very many people have never pairs them all.
+    form, so a birthday or a name that very many people have never pairs them all. Only the forms
+    that `with_gaps` leaves are joined, since a row for every letter would be many times the input.
     """
-    stored = materialize(first_per_key(_sharing_a_half(stored, incoming), _PERSON, "stored_id"))
-    ours = _shortened(_sharing_a_half(incoming, stored).distinct())
+    people = incoming.withColumn("is_stored", F.lit(False)).unionByName(
+        stored.where("birthday IS NOT NULL").withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+    )
+    near, gaps = with_gaps(people), F.collect_set("gap").alias("gaps")
+    stored = first_per_key(near.where("is_stored"), _PERSON, "stored_id", gaps).select(*stored.columns, "gaps")
+    ours = _shortened(near.where("NOT is_stored").groupBy(*incoming.columns).agg(gaps))
     theirs = _shortened(stored).withColumnsRenamed({"name_key": "stored_key", "sex": "stored_sex", "gap": "stored_gap"})
     # Spark sizes both sides as they were before the letters were dropped, and must not take them for small.
     pairs = ours.join(theirs.hint("merge"), ["birthday", "shortened"]).where("(abs(gap - stored_gap) > 1) IS NOT TRUE")
@@ -94,23 +99,10 @@ def _resemblances(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_half(people: DataFrame, others: DataFrame) -> DataFrame:
-    """The people who can have a match among the `others`, some of them more than once.
-
-    A slip leaves one half of a name intact, so this cheap test loses no match. The halves are
-    also cut for a partner whose name is one letter shorter.
-    """
-    lengths = ("(length(name_key) - 1) div 2", "(length(name_key) - 2) div 2")
-    halves = (f"xxhash64(birthday, {side}(name_key, {length}))" for side in ("left", "right") for length in lengths)
-    half = f"explode(array_distinct(array({', '.join(halves)}))) AS half"
-    known = keys_to_join(others.selectExpr(half), ["half"])
-    return people.selectExpr("*", half).join(known, "half", "left_semi").drop("half")
-
-
 def _shortened(people: DataFrame) -> DataFrame:
-    """Each person once for each letter dropped at `gap`, and once with the whole name and a null gap."""
-    return people.selectExpr("*", "explode(sequence(0, length(name_key))) AS gap").selectExpr(
-        *people.columns,
+    """Each person once for each of their `gaps`, with the letter at `gap` dropped. A whole name has a null gap."""
+    return people.selectExpr("*", "explode(gaps) AS gap").selectExpr(
+        *people.drop("gaps").columns,
         "concat(left(name_key, gap), substring(name_key, gap + 2)) AS shortened",
         "nullif(gap, length(name_key)) AS gap",
     )

@@ -3,13 +3,16 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from bunkhouse.plans import sketches
+from bunkhouse.operators import slips
+from bunkhouse.plans import linkage, sketches
 from bunkhouse.plans.linkage import link_students
 from bunkhouse.queries import estimates
 from tests import model
@@ -179,6 +182,53 @@ def test_linking_learns_that_a_resemblance_is_chance(spark):
     assert link_students(frame(spark, records, "student_records"), frame(spark, students, "students")).isEmpty()
 
 
+def test_linking_joins_no_shortened_names_of_people_who_only_share_a_half(spark, monkeypatch):
+    # The people are made up for the test. All have one birthday, and a first and last name that many others have.
+    born, parts = datetime(2000, 1, 1), [letter * 8 for letter in ascii_lowercase[:21]]
+    names = list(map(" ".join, product(parts, parts)))
+    students = [(number, name, born, "F", 1) for number, name in enumerate([*names[::2], "Ana Vel"])]
+    sent = ["Ana Vl", names[0], *names[1::2]]
+    records = [(seq, 1, None, -1 - seq, name, str(born), "F", 1) for seq, name in enumerate(sent)]
+    shortened, joined = linkage._shortened, []
+
+    def counted(people):
+        joined.append(shortened(people).count())
+        return shortened(people)
+
+    monkeypatch.setattr(linkage, "_shortened", counted)
+    links = link_students(frame(spark, records, "student_records"), frame(spark, students, "students"))
+
+    assert bag(links, "name", "stored_name") == bag([("Ana Vl", "Ana Vel"), (names[0], names[0])])
+    assert joined == [2, 2]
+
+
+@pytest.mark.parametrize("block_people", [slips.BLOCK_PEOPLE, 25])
+def test_resemblances_equal_comparing_all_pairs_however_crowded_the_blocks(spark, monkeypatch, block_people):
+    # Made-up names of a few odd letters, so that many are one slip apart.
+    random, days = Random(13), [datetime(1000, 1, 1)] * 20 + [datetime(2000, 1, 1), datetime(9999, 1, 1)]
+    monkeypatch.setattr(slips, "BLOCK_PEOPLE", block_people)
+    monkeypatch.setattr(slips, "_TURN_PEOPLE", 600)
+
+    def person():
+        return "".join(random.choices("ab\0🏠", k=random.randrange(8))), random.choice(days), "F"
+
+    def forms(name, gap):
+        return {name, name[:gap] + name[gap + 1 :], name[: gap + 1] + name[gap + 2 :]}
+
+    stored, incoming = [person() for _ in range(400)], {person() for _ in range(400)}
+    columns = "name_key string, birthday timestamp_ntz, sex string"
+    ours = frame(spark, list(incoming), columns).selectExpr("*", "false AS decoy")
+    theirs = frame(spark, [(*row, number) for number, row in enumerate(stored)], f"{columns}, stored_id bigint")
+
+    pairs = linkage._resemblances(ours, theirs.selectExpr("*", "name_key AS stored_name"))
+
+    assert bag(pairs, "name_key", "stored_id") == bag(
+        (one[0], stored.index(other))
+        for one, other in product(incoming, set(stored))
+        if one[1] == other[1] and any(forms(one[0], gap) & forms(other[0], gap) for gap in range(8))
+    )
+
+
 def test_sketches_of_many_tasks_merge_in_two_levels(spark, monkeypatch):
     monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 3)
     moment = "TIMESTAMP_NTZ '1000-01-01 00:00:00' + make_dt_interval(0, 0, 0, id)"
