@@ -4,6 +4,9 @@ Each stage takes all that the one before it kept and reads whole texts of any le
 return the columns they were given, whatever their names, and keep a row whose text is null or empty.
 Other columns may be null too. Rows that are equal in id and text leave the second stage as one, and
 an empty table passes through all stages empty.
+
+An executor carries the memory that one stage took into the next, so each stage that hands texts to
+Python first limits the session's Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +18,25 @@ from bunkhouse.llm.pii import pseudonymize_documents
 from bunkhouse.llm.queries import pseudonym_key, training_labels, word_vocabulary
 from bunkhouse.llm.tables import read_table
 from bunkhouse.llm.toxicity import drop_toxic, train_toxicity_model
+from bunkhouse.session import limit_arrow_batches
 from bunkhouse.storage.scratch import released, unused_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train a classifier on the labelled documents, and drop those it finds toxic."""
+    limit_arrow_batches(spark)
     return drop_toxic(docs, train_toxicity_model(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), width=5, threshold=0.8)
 
 
@@ -40,6 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's `doc_id`, `n_tokens`, `token_ids` and their `decoded` text. A null text has no tokens."""
+    limit_arrow_batches(spark)
     return tokenize_documents(docs, word_vocabulary())
 
 
